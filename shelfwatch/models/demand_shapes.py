@@ -56,15 +56,14 @@ def cluster_demand_shapes(orders: DataFrame, clusters: int = 4, min_orders: int
 
 
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
-    count = profiles.count()
-    if count == 0:
+    count, shapes = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
+    if min(clusters, shapes) <= 1:
         return profiles.withColumn("cluster", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     # The first centres are drawn per partition, so a rerun needs the same rows in the same places.
-    points = (
-        profiles.repartition(-(-count // _PROFILES_PER_TASK), "product_id")
-        .sortWithinPartitions("product_id")
-        .withColumn("features", array_to_vector(F.col("profile")))
-    )
-    runs = [KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster") for seed in _SEEDS]
-    best = min((run.fit(points) for run in runs), key=lambda model: round(model.summary.trainingCost, 9))
-    return best.transform(profiles.withColumn("features", array_to_vector(F.col("profile"))))
+    tasks = -(-count // _PROFILES_PER_TASK)
+    placed = points.repartition(tasks, "product_id").sortWithinPartitions("product_id")
+    # MLlib fails if it draws fewer centres than were asked for, so it gets a step for each.
+    learner = KMeans(k=min(clusters, shapes), initSteps=clusters, maxIter=50, predictionCol="cluster")
+    models = [learner.setSeed(seed).fit(placed) for seed in _SEEDS]
+    return min(models, key=lambda model: round(model.summary.trainingCost, 9)).transform(points)

@@ -2,9 +2,10 @@
 
 One failure reason often hides several faults: ``invalid_json`` may be a cut connection or a sender
 that writes single quotes. Each payload is described by *traits* that keep its form and drop its
-content. The traits that are common within its reason are its *signature*, and letters with equal
-signatures are a cluster, as in Vaarandi, "A data clustering algorithm for mining patterns from
-event logs" (2003). That takes two counts and compares no letter with another.
+content, and letters with the same traits are a cluster. A detail that is rare within its reason,
+such as a stray key, is blurred so that it does not split a cluster, much as in Vaarandi, "A data
+clustering algorithm for mining patterns from event logs" (2003). That takes two counts and compares
+no letter with another.
 """
 
 from functools import reduce
@@ -30,7 +31,7 @@ def cluster_dead_letters(letters: DataFrame, min_support: float = 0.05) -> DataF
     shapes = materialize(_summarise(describe_payloads(letters), "traits"))
     totals = shapes.groupBy(*_KIND).agg(F.sum("letters").alias("all_letters"))
     common = (
-        shapes.select(*_KIND, "letters", F.explode("traits").alias("trait"))
+        shapes.select(*_KIND, "letters", F.explode("traits.exact").alias("trait"))
         .groupBy(*_KIND, "trait")
         .agg(F.sum("letters").alias("letters"))
         .join(totals, _KIND)
@@ -38,9 +39,14 @@ def cluster_dead_letters(letters: DataFrame, min_support: float = 0.05) -> DataF
         .groupBy(*_KIND)
         .agg(F.collect_list("trait").alias("common"))
     )
-    signature = F.array_join(F.sort_array(F.array_intersect("traits", "common")), "; ")
+
+    def wording(trait: Column) -> Column:
+        is_common = F.array_contains("common", trait["exact"])
+        return F.when(is_common, trait["exact"]).otherwise(trait["blurred"])
+
+    signature = F.array_join(F.sort_array(F.transform("traits", wording)), "; ")
     signed = shapes.join(common, _KIND, "left").withColumn(
-        "signature", F.coalesce(F.nullif(signature, F.lit("")), F.lit("no common trait"))
+        "signature", F.coalesce(F.nullif(signature, F.lit("")), F.lit("nothing unusual"))
     )
     by_size = Window.partitionBy(*_KIND).orderBy(F.desc("letters"), "signature")
     return (
@@ -62,19 +68,21 @@ def cluster_dead_letters(letters: DataFrame, min_support: float = 0.05) -> DataF
 def describe_payloads(letters: DataFrame) -> DataFrame:
     """Each letter as a cluster of one, with the ``traits`` of its payload."""
     parsed, raw = F.col("parsed"), F.col("raw_message")
+    fault = F.when(F.col("failure_reason") == validation.INVALID_UTF8, _encoding_fault(raw)).when(
+        ~payloads.is_json(parsed), _syntax_fault(raw)
+    )
     traits = (
-        F.when(F.col("failure_reason") == validation.INVALID_UTF8, F.array(_encoding_fault(raw)))
-        .when(~payloads.is_json(parsed), F.array(_syntax_fault(raw)))
+        F.when(present("fault"), F.array(_trait(F.col("fault"))))
         .when(present("document"), _document_traits(F.col("document")))
         .otherwise(_envelope_traits(parsed))
     )
     document = payloads.payload_part(parsed, validation.DOCUMENT_PATH, "map<string, variant>")
     return (
         validation.parse_messages(letters.withColumn("value", raw))
-        .withColumn("document", document)
+        .withColumns({"fault": fault, "document": document})
         .select(
             *_KIND,
-            F.sort_array(F.array_compact(traits)).alias("traits"),
+            F.sort_array(traits).alias("traits"),
             F.lit(1).alias("letters"),
             F.struct("timestamp", "message_id", "raw_message").alias("earliest"),
             F.col("timestamp").alias("last_ts"),
@@ -92,7 +100,7 @@ def _summarise(clusters: DataFrame, by: str) -> DataFrame:
 
 def _encoding_fault(hex_bytes: Column) -> Column:
     repaired = F.make_valid_utf8(F.try_to_binary(hex_bytes, F.lit("hex")).cast("string"))
-    return F.when(repaired.startswith("�"), "stray bytes before the payload").otherwise(
+    return F.when(repaired.startswith("\N{REPLACEMENT CHARACTER}"), "stray bytes before the payload").otherwise(
         "text in another encoding"
     )
 
@@ -102,7 +110,7 @@ def _syntax_fault(text: Column) -> Column:
     opened, closed = (F.regexp_count(skeleton, F.lit(marks)) for marks in (r"[{\[]", r"[}\]]"))
     return (
         F.when(text.rlike(r"\A\s*\z"), "empty")
-        .when(text.startswith("﻿"), "byte-order mark")
+        .when(text.startswith("\N{BYTE ORDER MARK}"), "byte-order mark")
         .when(~text.rlike(r"\A\s*[{\[]"), "plain text")
         .when(text.rlike(r"\A[\s{\[]*'"), "single quotes")
         .when(skeleton.contains('"') | (opened > closed), "cut short")
@@ -120,8 +128,8 @@ def _envelope_traits(parsed: Column) -> Column:
     document = payloads.payload_part(parsed, validation.DOCUMENT_PATH, "variant")
     operation = payloads.payload_part(parsed, ".operationType", "string")
     found = F.when(document.isNull(), "absent").otherwise(payloads.json_type(document))
-    return F.when(message != "object", F.array(_words("message is ", message))).otherwise(
-        F.array(_words("document is ", found), _words("operation ", operation))
+    return F.when(message != "object", F.array(_trait(_words("message is ", message)))).otherwise(
+        F.array(_trait(_words("document is ", found)), _detail(_words("operation ", operation)))
     )
 
 
@@ -132,11 +140,12 @@ def _document_traits(document: Column) -> Column:
     key = F.substring_index("failure_reason", validation.BAD_TYPE, -1)
     value = document[key]
     kind = payloads.json_type(value)
+    mistyped = F.when(value.isNotNull(), _words(key, " is ", kind))
     outline = F.when(kind.isin("string", "number"), _words(" like <", _outline(value), ">"))
     return F.concat(
-        F.transform(F.array_except(expected, keys), lambda name: _words("lacks ", name)),
-        F.transform(F.array_except(keys, expected), lambda name: _words("adds ", name)),
-        F.array(F.when(value.isNotNull(), F.concat_ws("", _words(key, " is ", kind), outline))),
+        F.transform(F.array_except(expected, keys), lambda name: _trait(_words("lacks ", name))),
+        F.transform(F.array_except(keys, expected), lambda name: _detail(_words("adds ", name))),
+        F.array(_detail(_words(mistyped, outline.otherwise("")), blurred=mistyped)),
     )
 
 
@@ -146,5 +155,15 @@ def _outline(value: Column) -> Column:
     return reduce(lambda text, rule: F.regexp_replace(text, *rule), classes, value.try_cast("string"))
 
 
+def _trait(text: Column) -> Column:
+    """A trait that counts however rare it is. There is only a fixed number of these."""
+    return _detail(text, blurred=text)
+
+
+def _detail(text: Column, blurred: Column | None = None) -> Column:
+    """A trait that gives way to ``blurred``, or to nothing, where it is rare."""
+    return F.struct(text.alias("exact"), F.lit(blurred).cast("string").alias("blurred"))
+
+
 def _words(*parts: Column | str) -> Column:
     return F.concat(*map(F.lit, parts))

@@ -1,16 +1,18 @@
 """How much demand stockouts hide, and what to reorder so that they stop."""
 
 from datetime import datetime, timedelta
+from itertools import accumulate
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import times
-from shelfwatch.functions.terms import is_failed, is_sale, or_zero, present
+from shelfwatch.functions.terms import is_failed, is_sale
 from shelfwatch.operators.keyed import last_landed
 from shelfwatch.operators.stock import current_stock
-from shelfwatch.operators.stockouts import stockout_episodes
+from shelfwatch.operators.stockouts import sold_out_periods
 from shelfwatch.sources.folders import materialize
 
 HISTORY = timedelta(days=14)
@@ -33,28 +35,20 @@ def estimate_hidden_demand(
     with a failure, so that retries count once. ``hidden_units`` is the estimate, never below that,
     and ``silent_units`` is the rest, from customers who saw the empty shelf and never tried.
     """
-    trade = materialize(_recent_trade(orders, as_of, history))
-    per_product = _daily_trade(trade).groupBy("product_id").agg(
-        F.sum("units").alias("units_sold"), (F.sum("refused") * _typical_quantity()).alias("attempts")
-    )
-    missed = F.col("traffic_missed")
-    attempted = or_zero("attempts")
-    # Adding a little to the traffic seen in stock keeps one lucky minute from being extrapolated.
-    expected = or_zero("units_sold") * missed / (1 - missed + times.HOUR / history)
-    hidden = F.greatest(expected, attempted)
+    hidden = F.col("hidden_units")
     return (
-        _time_sold_out(stockout_episodes(orders.limit(0), movements), trade, as_of, history)
+        _true_demand(orders, movements, as_of, history)
+        .where(F.col("stockouts") > 0)
         .join(products, "product_id")
-        .join(per_product, "product_id", "left")
         .select(
             "product_id",
             "stockouts",
             "sold_out_hours",
             "traffic_missed",
-            or_zero("units_sold").alias("units_sold"),
-            attempted.alias("attempted_units"),
-            (hidden - attempted).alias("silent_units"),
-            hidden.alias("hidden_units"),
+            "units_sold",
+            "attempted_units",
+            (hidden - F.col("attempted_units")).alias("silent_units"),
+            hidden,
             (hidden * F.col("price")).alias("hidden_revenue"),
         )
     )
@@ -74,15 +68,16 @@ def plan_restocks(
 
     An order is due when stock falls to the ``reorder_point``: the demand expected during the
     ``lead_time`` plus a safety stock that covers its variation with probability ``service_level``.
-    It brings stock up to that plus a cycle's demand. Demand includes the customers who were
-    refused, or a product that is often sold out would be ordered less and less.
+    It brings stock up to that plus a cycle's demand. Demand includes what stockouts hid, or a
+    product that is often sold out would be ordered less and less.
     """
     lead_days, cycle_days = lead_time / times.DAY, cycle / times.DAY
-    demand = _demand_rates(_recent_trade(orders, as_of, history))
+    demand = _true_demand(orders, movements, as_of, history)
     rate, on_hand = F.col("daily_units"), F.greatest("stock", F.lit(0))
-    safety = NormalDist().inv_cdf(service_level) * F.sqrt(F.col("daily_variance") * lead_days)
+    variance = rate * F.col("dispersion") * lead_days
+    safety = NormalDist().inv_cdf(service_level) * F.sqrt(variance)
     point = F.col("reorder_point")
-    days_left = F.greatest((on_hand - point) / rate, F.lit(0.0))
+    days_left = F.greatest(F.try_divide(on_hand - point, rate), F.lit(0.0))
     urgency = (
         F.when(on_hand == 0, "sold_out").when(on_hand <= point, "order_now").otherwise("order_soon")
     )
@@ -91,7 +86,7 @@ def plan_restocks(
         current_stock(movements, products, before=as_of)
         .join(demand, "product_id")
         .withColumn("reorder_point", F.ceil(rate * lead_days + safety))
-        .where(days_left < cycle_days)
+        .where((rate > 0) & (days_left < cycle_days))
         .select(
             "product_id",
             "product_name",
@@ -107,71 +102,80 @@ def plan_restocks(
     )
 
 
+def _true_demand(
+    orders: DataFrame, movements: DataFrame, as_of: datetime, history: timedelta
+) -> DataFrame:
+    """Per product: what it sold, what it would have sold besides, and how much that varies."""
+    trade = materialize(_recent_trade(orders, as_of, history))
+    sold_out = _time_sold_out(sold_out_periods(movements), trade, as_of, history)
+    days = trade.agg(F.max("age") + 1).first()[0] or 1
+    sold, missed = F.col("units_sold"), F.col("traffic_missed")
+    # Adding a little to the traffic seen in stock keeps one lucky minute from being extrapolated.
+    expected = sold * missed / (1 - missed + times.HOUR / history)
+    # Orders arrive at random, so a few calm days do not prove less variance than Poisson's.
+    dispersion = F.greatest(F.try_divide("squares", sold) - sold / days, F.lit(1.0))
+    return (
+        _recorded_demand(trade)
+        .join(sold_out, "product_id", "full")
+        .fillna(0)
+        .withColumn("hidden_units", F.greatest(expected, "attempted_units"))
+        .withColumn("daily_units", F.round((sold + F.col("hidden_units")) / days, 6))
+        .withColumn("dispersion", dispersion)
+    )
+
+
 def _recent_trade(orders: DataFrame, as_of: datetime, history: timedelta) -> DataFrame:
     """Sales and failed orders, with their ``age`` in whole days before ``as_of``."""
     ts, now = F.col("timestamp"), times.instant(as_of)
     counts = (is_sale() | is_failed()) & (ts >= times.instant(as_of - history)) & (ts < now)
-    columns = ["product_id", "customer_id", "order_status", "quantity", "timestamp"]
+    outcomes = orders.withColumns(
+        {
+            "units": F.when(is_sale(), F.col("quantity")),
+            "refused": F.when(is_failed(), F.coalesce("customer_id", "id")),
+        }
+    )
     age = times.floor_divide(times.micros_between(ts, now) - 1, times.micros(times.DAY))
-    return last_landed(orders, *columns, where=counts).withColumn("age", age)
+    trade = last_landed(outcomes, "product_id", "timestamp", "units", "refused", where=counts)
+    return trade.drop("id").withColumn("age", age)
 
 
-def _daily_trade(trade: DataFrame) -> DataFrame:
-    return trade.groupBy("product_id", "age").agg(
-        F.count_if(is_sale()).alias("sales"),
-        or_zero(F.sum(F.when(is_sale(), F.col("quantity")))).alias("units"),
-        F.count_if(is_failed()).alias("failures"),
-        F.count_distinct(F.when(is_failed(), F.coalesce("customer_id", "id"))).alias("refused"),
+def _recorded_demand(trade: DataFrame) -> DataFrame:
+    """Per product: units sold, their daily ``squares``, and the units of refused customers."""
+    daily = trade.groupBy("product_id", "age").agg(
+        F.count("units").alias("sales"),
+        F.sum("units").alias("units"),
+        F.count("refused").alias("failures"),
+        F.count_distinct("refused").alias("refused"),
     )
-
-
-def _typical_quantity(total=F.sum) -> Column:
-    """A product's mean units per sale, or 1 without sales."""
-    return F.coalesce(F.try_divide(total("units"), total("sales")), F.lit(1.0))
-
-
-def _demand_rates(trade: DataFrame) -> DataFrame:
-    """The mean and variance of each product's daily demand over the days the shop has traded."""
-    daily = materialize(_daily_trade(trade))
-    days = daily.agg(F.max("age") + 1).scalar()
-    product = Window.partitionBy("product_id")
-    typical = _typical_quantity(lambda column: F.sum(column).over(product))
-    wanted, mean = F.col("wanted"), F.col("daily_units")
-    return (
-        daily.withColumn("wanted", F.col("units") + F.col("refused") * typical)
-        .groupBy("product_id")
-        .agg(
-            F.sum(wanted).alias("total"),
-            F.sum(wanted * wanted).alias("squares"),
-            or_zero(F.sum(F.when(F.col("age") == 0, F.col("failures")))).alias("failed_orders_24h"),
-        )
-        .withColumn("daily_units", F.round(F.col("total") / days, 6))
-        # Orders arrive at random, so a few calm days do not prove less variance than Poisson's.
-        .withColumn("daily_variance", F.greatest(F.col("squares") / days - mean * mean, mean))
+    typical_order = F.coalesce(F.try_divide(F.sum("units"), F.sum("sales")), F.lit(1.0))
+    return daily.groupBy("product_id").agg(
+        F.sum("units").alias("units_sold"),
+        F.sum(F.pow("units", 2)).alias("squares"),
+        (F.sum("refused") * typical_order).alias("attempted_units"),
+        F.sum(F.when(F.col("age") == 0, F.col("failures"))).alias("failed_orders_24h"),
     )
 
 
 def _time_sold_out(
-    episodes: DataFrame, trade: DataFrame, as_of: datetime, history: timedelta
+    periods: DataFrame, trade: DataFrame, as_of: datetime, history: timedelta
 ) -> DataFrame:
-    """Per product, its stockouts within the history: their number, hours and share of traffic."""
-    now = times.instant(as_of)
+    """Per product, its stockouts within the history: their number, hours and share of traffic.
+
+    The traffic of a period is all traffic up to its end, less all traffic up to its start.
+    """
+    now, sign, hour = times.instant(as_of), F.col("sign"), times.micros(times.HOUR)
     start, end = F.greatest("start_ts", times.instant(as_of - history)), F.least("end_ts", now)
-    ends = [F.struct(ts.alias("ts"), F.lit(sign).alias("sign")) for ts, sign in ((start, -1), (end, 1))]
-    into_hour = F.pmod(F.unix_micros("ts"), F.lit(times.micros(times.HOUR)))
-    passed = F.col("share_before") + F.col("share") * into_hour / times.micros(times.HOUR)
+    passed = F.col("share_before") + F.col("share") * F.pmod(F.unix_micros("ts"), F.lit(hour)) / hour
     return (
-        episodes.where(start < end)
-        .select("product_id", F.inline(F.array(*ends)))
+        periods.where(start < end)
+        .select("product_id", F.stack(F.lit(2), start, F.lit(-1), end, F.lit(1)).alias("ts", "sign"))
         .withColumn("hour", times.period_of("ts", times.HOUR))
         .join(F.broadcast(_hourly_traffic(trade, as_of, history)), "hour")
         .groupBy("product_id")
         .agg(
-            F.count_if(F.col("sign") > 0).alias("stockouts"),
-            (F.sum(F.col("sign") * times.micros_between(now, "ts")) / times.micros(times.HOUR)).alias(
-                "sold_out_hours"
-            ),
-            F.round(F.sum(F.col("sign") * passed), 9).alias("traffic_missed"),
+            F.count_if(sign > 0).alias("stockouts"),
+            (F.sum(sign * times.micros_between(now, "ts")) / hour).alias("sold_out_hours"),
+            F.round(F.sum(sign * passed), 9).alias("traffic_missed"),
         )
     )
 
@@ -179,13 +183,10 @@ def _time_sold_out(
 def _hourly_traffic(trade: DataFrame, as_of: datetime, history: timedelta) -> DataFrame:
     """One row per hour of the history: its ``share`` of all orders, and that of the hours before."""
     first, last = (times.period_at(moment, times.HOUR) for moment in (as_of - history, as_of))
-    counts = trade.groupBy(times.period_of("timestamp", times.HOUR).alias("hour")).count()
-    hours = trade.sparkSession.range(first, last + 1, numPartitions=1).toDF("hour")
-    in_order = Window.orderBy("hour")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share = or_zero(F.try_divide("count", F.sum("count").over(whole)))
-    return (
-        hours.join(counts, "hour", "left")
-        .select("hour", share.alias("share"))
-        .withColumn("share_before", F.sum("share").over(in_order) - F.col("share"))
+    counts = dict(trade.groupBy(times.period_of("timestamp", times.HOUR)).count().collect())
+    hours, orders = range(first, last + 1), sum(counts.values()) or 1
+    shares = [counts.get(hour, 0) / orders for hour in hours]
+    before = [0.0, *accumulate(shares[:-1])]
+    return trade.sparkSession.createDataFrame(
+        pa.table({"hour": hours, "share": shares, "share_before": before})
     )

@@ -87,7 +87,7 @@ def version_history(changes: DataFrame) -> DataFrame:
 
 def _seniority() -> list[Column]:
     """Which of two rows that claim one order came first."""
-    return [*nulls_last("timestamp"), F.col("id")]
+    return [*nulls_last("timestamp"), *nulls_last("id")]
 
 
 def _is_delete() -> Column:

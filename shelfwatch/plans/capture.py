@@ -4,6 +4,7 @@ from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwatch.feeds import FEEDS, INVENTORY, ORDERS, Feed
 from shelfwatch.operators.publishing import count_messages, describe_messages
@@ -63,7 +64,9 @@ def changes_to_alerts(
         ChangeListener(workspace, every).run(partial(_changes, spark, data_dir))
 
     def ingest() -> None:
-        Ingest.run(workspace, lambda feed: workspace.topic(feed).stream(), every=every)
+        # A failure is dated by its change, so a backlog does not alert as if it were one burst.
+        clock = F.col("publish_ts")
+        Ingest.run(workspace, lambda feed: workspace.topic(feed).stream(), FEEDS, every, clock)
 
     def alert() -> None:
         orders, letters = workspace.landed(ORDERS).stream(), workspace.dead_letters().stream()

@@ -1,10 +1,11 @@
 """Continuous ingest: messages in, typed rows and dead letters out."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,11 +15,14 @@ from shelfwatch.sources.workspace import Workspace
 from shelfwatch.streaming.job import StreamingJob, side_by_side
 
 
-class TopicConsumer(StreamingJob):
+class TopicConsumer(StreamingJob, ABC):
     """Validates a topic's messages, hands the good ones to ``accept`` and quarantines the rest.
 
     Each message is parsed once and nothing is shuffled. The two writes of a micro-batch are not
     atomic together; if the job dies between them, its restart completes the pair.
+
+    ``clock`` dates the landings and failures. By default it is the time of the micro-batch, which
+    is the same in a retry.
     """
 
     def __init__(self, workspace: Workspace, feed: Feed, name: str, every: timedelta | None = None):
@@ -26,14 +30,14 @@ class TopicConsumer(StreamingJob):
         self.feed = feed
         self.name = name
 
-    def start(self, messages: DataFrame) -> StreamingQuery:
-        judged = judge(on_topic(messages, self.feed), self.feed)
-        # In a stream this is the time of the micro-batch, which is the same in a retry.
-        stamped = judged.withColumn("processed_ts", F.current_timestamp())
-        return self._start_batches(self.name, stamped, self._store)
+    def start(self, messages: DataFrame, clock: Column | None = None) -> StreamingQuery:
+        clock = F.current_timestamp() if clock is None else clock
+        judged = judge(on_topic(messages, self.feed), self.feed).withColumn("processed_ts", clock)
+        return self._start_batches(self.name, judged, self._store)
 
+    @abstractmethod
     def accept(self, rows: DataFrame, batch: int) -> None:
-        raise NotImplementedError
+        """Store what the job makes of a micro-batch's accepted rows."""
 
     def quarantine(self, letters: DataFrame, batch: int) -> None:
         """Keep refused messages apart from ingest's, where they would count twice in alerts."""
@@ -64,10 +68,11 @@ class Ingest(TopicConsumer):
         messages_of: Callable[[Feed], DataFrame],
         feeds: Sequence[Feed] = FEEDS,
         every: timedelta | None = None,
+        clock: Column | None = None,
     ) -> None:
         """Ingest the feeds until they end. Each has its own position, and fails on its own."""
 
         def ingest(feed: Feed) -> None:
-            cls(workspace, feed, every).start(messages_of(feed)).awaitTermination()
+            cls(workspace, feed, every).start(messages_of(feed), clock).awaitTermination()
 
         side_by_side(partial(ingest, feed) for feed in feeds)
