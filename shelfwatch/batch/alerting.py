@@ -6,12 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from shelfwatch.concurrency import side_by_side
 from shelfwatch.functions import times
 from shelfwatch.operators import alerts
 from shelfwatch.schemas import LONG, TEXT, TIMESTAMP, record
-from shelfwatch.sources.tables import BatchTable
+from shelfwatch.sources.tables import AppendTable
 from shelfwatch.sources.workspace import Workspace
-from shelfwatch.streaming.job import side_by_side
 
 
 def run_checks(
@@ -28,17 +28,16 @@ def run_checks(
     does not keep the other from being stored.
     """
 
-    def run(alert_type: str, check: Callable, rows: DataFrame | None) -> None:
-        if rows is not None:
-            outbox = workspace.outbox().writer(alert_type)
-            outbox.append(check(rows, as_of, lookback), times.epoch_micros(as_of))
+    def run(alert_type: str, check: Callable, rows: DataFrame) -> None:
+        outbox = workspace.outbox().writer(alert_type)
+        outbox.append(check(rows, as_of, lookback), times.epoch_micros(as_of))
 
-    side_by_side(
-        [
-            partial(run, alerts.HEALTH, alerts.health_alert, letters),
-            partial(run, alerts.STOCKOUT, alerts.stockout_alert, orders),
-        ]
-    )
+    checks = []
+    if letters is not None:
+        checks.append(partial(run, alerts.HEALTH, alerts.health_alert, letters))
+    if orders is not None:
+        checks.append(partial(run, alerts.STOCKOUT, alerts.stockout_alert, orders))
+    side_by_side(workspace.spark, checks)
     return workspace.outbox().read()
 
 
@@ -46,7 +45,7 @@ def catch_up_checks(
     workspace: Workspace, orders: DataFrame, letters: DataFrame, until: datetime
 ) -> DataFrame:
     """Run all periodic checks up to ``until`` that have not been run, and return their outbox."""
-    outbox = BatchTable(
+    outbox = AppendTable(
         workspace.table_folder("scheduled_outbox"),
         record(as_of=TIMESTAMP, alert_type=TEXT, row_count=LONG, item_count=LONG),
     )

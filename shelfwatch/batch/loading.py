@@ -7,14 +7,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.concurrency import side_by_side
 from shelfwatch.feeds import FEEDS, Feed
 from shelfwatch.functions.times import utc_date
 from shelfwatch.operators import validation
 from shelfwatch.schemas import BOOLEAN, LONG, TEXT, TIMESTAMP, record
 from shelfwatch.sources.folders import materialize
-from shelfwatch.sources.tables import BatchTable, SharedTable, UpsertTable, no_rows
+from shelfwatch.sources.tables import AppendTable, SharedTable, UpsertTable, no_rows
 from shelfwatch.sources.workspace import Workspace
-from shelfwatch.streaming.job import side_by_side
 
 IMPORT_WRITER = "import"
 
@@ -46,7 +46,7 @@ def backfill(workspace: Workspace, messages: DataFrame, load: int = 0) -> None:
             letters = validation.dead_letters(judged, feed, clock)
             workspace.dead_letters().writer(writer).append(letters, load)
 
-    side_by_side(partial(ingest, feed) for feed in FEEDS)
+    side_by_side(workspace.spark, [partial(ingest, feed) for feed in FEEDS])
 
 
 @contextmanager
@@ -83,7 +83,7 @@ def reprocess_dead_letters(
     # A run is complete once its outcomes are stored. Its letters are set aside first, so that the
     # retry of an interrupted run works on the same ones even if more have failed since.
     run = outcomes.next_batch()
-    worklist = BatchTable(workspace.table_folder("replay_worklist"), _LETTER)
+    worklist = AppendTable(workspace.table_folder("replay_worklist"), _LETTER)
     worklist.append(
         letters.where(F.col("failure_reason") != validation.INVALID_UTF8)
         .select(_LETTER.names)
@@ -104,5 +104,6 @@ def reprocess_dead_letters(
         landed = [F.when(recovered, F.col(name)).alias(name) for name in _REPORTED_COLUMNS]
         return judged.select("letter.*", recovered.alias("recovered"), "failure_reason", *landed)
 
-    outcomes.upsert(reduce(DataFrame.unionByName, map(land, FEEDS)), run)
+    verdicts = side_by_side(workspace.spark, [partial(land, feed) for feed in FEEDS])
+    outcomes.upsert(reduce(DataFrame.unionByName, verdicts), run)
     return outcomes.read()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import times
 from shelfwatch.functions.terms import is_failed, or_zero, present
-from shelfwatch.operators.keyed import first_landed
+from shelfwatch.operators.keyed import first_landed, join_on
 from shelfwatch.operators.timeline import Timeline, nearest, total
 from shelfwatch.sources.folders import materialize
 
@@ -40,8 +40,10 @@ def recommend(
         .where("failed")
         .drop("failed")
     )
-    known = history.join(affected, "customer_id", "left_semi").select("customer_id", "product_id")
-    by_rule = known.join(association_rules(history, min_confidence), "product_id").select(
+    pairs = history.select("customer_id", "product_id")
+    known = join_on(pairs, affected, ["customer_id"], "left_semi")
+    rules = materialize(association_rules(history, min_confidence))
+    by_rule = known.join(rules, "product_id").select(
         "customer_id", F.col("consequent").alias("product_id"), "confidence"
     )
     # However many of the most popular products a customer knows, this leaves enough that they don't.
@@ -86,7 +88,7 @@ def association_rules(history: DataFrame, min_confidence: float) -> DataFrame:
     totals = links.groupBy("product_id").agg(F.sum("links").alias("all_links"))
     confidence = F.col("links") / (F.col("all_links") + _PRIOR_LINKS)
     return (
-        links.join(totals, "product_id")
+        join_on(links, totals, ["product_id"], "inner")
         .select("product_id", "consequent", confidence.alias("confidence"))
         .where(F.col("confidence") >= min_confidence)
     )

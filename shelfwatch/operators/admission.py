@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.feeds import ORDERS
 from shelfwatch.functions.terms import COMPLETED, FAILED, REDUCTION, is_completed, or_zero, present
+from shelfwatch.operators.keyed import join_on
 from shelfwatch.operators.timeline import SLICE, Timeline
 from shelfwatch.schemas import record
 from shelfwatch.sources.folders import materialize
@@ -35,7 +36,7 @@ def enrich_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
     The catalogue grows with the shop, so it is not forced into a broadcast: Spark broadcasts it
     while it is small, and otherwise shuffles and splits the partitions of hot products.
     """
-    return requests.join(products, "product_id", "left").select(
+    return join_on(requests, products, ["product_id"], "left").select(
         *requests.columns,
         present("opening_stock").alias("known_product"),
         "product_name",
@@ -57,10 +58,9 @@ def admit(enriched: DataFrame, timeline: Timeline) -> DataFrame:
     Each slice of ``timeline`` is settled in one pass by one task. A product that is cut into
     several slices first needs the stock with which each of them starts.
     """
-    requests = timeline.sliced(enriched.drop("known_product"))
+    requests = timeline.pinned(enriched.drop("known_product"))
     requests = requests.withColumnRenamed("opening_stock", "stock")
     if timeline.cuts is not None:
-        requests = materialize(requests)
         starts = _starting_stocks(requests.where(present(SLICE)))
         requests = (
             requests.join(F.broadcast(starts), _SLICE_KEY, "left")

@@ -14,7 +14,7 @@ from shelfwatch.functions.terms import (
     present,
 )
 from shelfwatch.operators.alerts import PRODUCT_LABEL
-from shelfwatch.operators.keyed import first_landed, last_landed, nulls_last
+from shelfwatch.operators.keyed import first_landed, join_on, last_landed, nulls_last
 
 _REQUIRED_VALUES = ["order_id", "product_id", "quantity", "price", "order_status", "timestamp"]
 
@@ -54,7 +54,7 @@ def order_id_collisions(orders: DataFrame) -> DataFrame:
     documents = first_landed(orders, *columns, where=present("order_id"))
     shared = documents.groupBy("order_id").count().where(F.col("count") > 1)
     return (
-        documents.join(shared, "order_id", "left_semi")
+        join_on(documents, shared, ["order_id"], "left_semi")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("documents"),
@@ -92,3 +92,20 @@ def redelivery_inflation(orders: DataFrame) -> DataFrame:
         )
         .withColumn("inflation", F.try_divide("failed_rows", "failed_documents"))
     )
+
+
+def describe_dates(stored_orders: DataFrame) -> DataFrame:
+    """What each ``event_date`` of a stored order table holds, and in how many files."""
+    contents = stored_orders.groupBy("event_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("id").alias("documents"),
+        F.count_if(is_failed()).alias("failed_rows"),
+        F.min("landed_ts").alias("first_landed_ts"),
+        F.max("landed_ts").alias("last_landed_ts"),
+    )
+    files = (
+        stored_orders.withColumn("file", F.input_file_name())
+        .groupBy("event_date")
+        .agg(F.count_distinct("file").alias("data_files"))
+    )
+    return join_on(contents, files, ["event_date"], "inner")

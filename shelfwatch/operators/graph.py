@@ -7,6 +7,7 @@ of them is no harder than any other hot key. Each step is written out before the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.keyed import join_on
 from shelfwatch.sources.folders import materialize
 
 
@@ -30,12 +31,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Composed from the last step back, so that each join is only as large as its step was.
     leaders = merges.pop()
     for merged in reversed(merges):
-        leaders = merged.join(leaders.toDF("leader", "final"), "leader", "left").select(
+        leaders = join_on(merged, leaders.toDF("leader", "final"), ["leader"], "left").select(
             "node", F.coalesce("final", "leader").alias("leader")
         )
     leaders = materialize(leaders)
     names = leaders.groupBy("leader").agg(F.min("node").alias("component"))
-    return leaders.join(names, "leader").select("node", "component")
+    return join_on(leaders, names, ["leader"], "inner").select("node", "component")
 
 
 def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:

@@ -38,7 +38,12 @@ def last_landed(events: DataFrame, *columns: str, where: Column | None = None) -
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left equi-join in which null is a key like any other."""
+    """An inner or left equi-join in which null is a key like any other, and any key may be hot.
+
+    Adaptive execution splits a hot key's partition only if both sides come straight from a shuffle,
+    which a side that was just aggregated by the same key does not. Null-safe keys are hashed in a
+    form of their own, so here both sides always do, unless one is small enough to be broadcast.
+    """
     others = {key: f"_other_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in others.items()]
     return left.join(right.withColumnsRenamed(others), matches, how).drop(*others.values())

@@ -92,6 +92,7 @@ def mark_matched(
     """Add ``matched``: a reduction of the sale's product and size followed within ``window``.
 
     Both sides have the columns ``product_id``, ``quantity`` and ``timestamp``, without nulls.
+    Repeated rows count once.
     """
     history = sales.withColumn("is_reduction", F.lit(False)).unionByName(
         reductions.withColumn("is_reduction", F.lit(True)), allowMissingColumns=True
@@ -101,7 +102,7 @@ def mark_matched(
     matched = F.col("reduced_ts") <= times.shifted("timestamp", window)
     return (
         timeline.balanced_for(history)
-        .after(history, reduced_ts=nearest(reduced_ts))
+        .after(history.distinct(), reduced_ts=nearest(reduced_ts))
         .where(~F.col("is_reduction"))
         .select(*sales.columns, F.coalesce(matched, F.lit(False)).alias("matched"))
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.terms import or_zero
 from shelfwatch.functions.times import floor_divide
 from shelfwatch.operators.admission import REQUEST_ORDER, WIDE, valid_requests
+from shelfwatch.operators.keyed import join_on
 from shelfwatch.operators.timeline import Timeline, total
 from shelfwatch.sources.folders import materialize
 
@@ -59,7 +60,7 @@ def _placed_requests(requests: DataFrame, percent: int) -> DataFrame:
     """Each request's place, whether it is certain to complete, and the certain units after it."""
     timeline = REQUEST_ORDER.balanced_for(requests)
     units = F.col("units")
-    queue = (
+    queue = timeline.pinned(
         valid_requests(requests)
         .select("product_id", *timeline.order, F.col("requested_quantity").alias("units"))
         .distinct()
@@ -80,10 +81,9 @@ def _contested_requests(placed: DataFrame, open_places: DataFrame) -> DataFrame:
     """
     beyond = placed.where(~F.col("within_target"))
     by_size = Timeline(["product_id", "units"], ["place"]).balanced_for(beyond)
-    reserves = (
-        by_size.before(beyond, same_size_before=total(F.lit(1)))
-        .join(open_places, "product_id")
-        .where(F.col("same_size_before") < F.col("open_places"))
+    queued = by_size.before(beyond, same_size_before=total(F.lit(1)))
+    reserves = join_on(queued, open_places, ["product_id"], "inner").where(
+        F.col("same_size_before") < F.col("open_places")
     )
     uncertain = placed.where(F.col("within_target") & ~F.col("certain"))
     return uncertain.unionByName(reserves.select(placed.columns))

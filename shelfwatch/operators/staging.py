@@ -71,6 +71,7 @@ def version_history(changes: DataFrame) -> DataFrame:
         *[f"full_document.{name}" for name in tracked],
     )
     timeline = Timeline(["document_id"], ["change_id"]).balanced_for(changes)
+    events = timeline.pinned(events)
     events = timeline.before(events, earlier_versions=total((~_is_delete()).cast("long")))
     events = timeline.after(events, successor=nearest(F.struct("wall_time", "operation_type")))
     return events.where(~_is_delete()).select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import times
 from shelfwatch.functions.terms import is_completed, is_failed, present
 from shelfwatch.operators.graph import connected_components, nearest_goals
-from shelfwatch.operators.keyed import last_landed
+from shelfwatch.operators.keyed import join_on, last_landed
 from shelfwatch.operators.timeline import Timeline, nearest
 from shelfwatch.sources.folders import materialize
 
@@ -88,7 +88,7 @@ def substitute_groups(switches: DataFrame) -> DataFrame:
         .groupBy("group_id")
         .agg(F.count("*").alias("group_size"), F.sum("switches").alias("group_switches"))
     )
-    return members.join(groups, "group_id").select(
+    return join_on(members, groups, ["group_id"], "inner").select(
         "product_id", "group_id", "group_size", "group_switches"
     )
 

@@ -16,6 +16,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.barriers import computed_once
 from shelfwatch.functions.terms import or_zero
 from shelfwatch.functions.times import shifted
 from shelfwatch.operators.keyed import join_on
@@ -106,20 +107,26 @@ class Timeline:
         if self.cuts is None:
             return rows.withColumn(SLICE, F.lit(None).cast("int"))
         rows = join_on(rows, F.broadcast(self.cuts), self.keys, "left").withColumns(
-            {SLICE: F.when(F.col("_cuts").isNotNull(), 0), "_position": self._position()}
+            {"_passed": F.when(F.col("_cuts").isNotNull(), 0), "_position": self._position()}
         )
         # A binary search, spelled out so that it stays inside generated code.
+        passed = F.col("_passed")
         for bit in reversed(range(self.most_cuts.bit_length())):
-            further = F.col(SLICE) + 2**bit
-            is_past = F.try_element_at("_cuts", further) < F.col("_position")
-            rows = rows.withColumn(SLICE, F.when(is_past, further).otherwise(F.col(SLICE)))
-        return rows.drop("_cuts", "_position")
+            is_past = F.try_element_at("_cuts", passed + 2**bit) < F.col("_position")
+            rows = rows.withColumn("_passed", passed + F.when(is_past, 2**bit).otherwise(0))
+        return rows.select("*", computed_once(passed.alias(SLICE))).drop(
+            "_cuts", "_position", "_passed"
+        )
 
-    def before(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add ``columns``, each computed over the key's rows strictly before the row.
+    def pinned(self, rows: DataFrame) -> DataFrame:
+        """Prepare rows for a chain of scans, which then share one shuffle.
 
-        The result keeps ``SLICE``, so that a further call needs no further shuffle.
+        Each scan reads the rows of cut keys once more, so if there are any, the rows are stored.
         """
+        return self.sliced(rows) if self.cuts is None else materialize(self.sliced(rows))
+
+    def before(self, rows: DataFrame, **columns: Running) -> DataFrame:
+        """Add ``columns``, each computed over the key's rows strictly before the row."""
         return self._scan(rows, columns, F.asc, F.max_by)
 
     def after(self, rows: DataFrame, **columns: Running) -> DataFrame:
@@ -132,7 +139,7 @@ class Timeline:
         A span starts at the timeline's first order column and lasts until ``end``.
         """
         start = F.col(self.order[0])
-        spans = self.before(spans, _reach=highest(F.col(end)))
+        spans = self.before(self.pinned(spans), _reach=highest(F.col(end)))
         opening = F.when(F.col("_reach").isNull() | (start > shifted("_reach", gap)), start)
         spans = self.before(spans, _opened=highest(opening))
         return spans.withColumn("run_start", F.coalesce(opening, "_opened")).drop(
@@ -142,37 +149,42 @@ class Timeline:
     def _scan(
         self, rows: DataFrame, columns: dict[str, Running], direction: Callable, closest: Callable
     ) -> DataFrame:
-        rows = self.sliced(rows)
-        in_slice = _so_far([*self.keys, SLICE], self.order, direction)
-        near = {name: run.aggregate(run.value).over(in_slice) for name, run in columns.items()}
-        if self.cuts is None:
-            nothing = F.lit(None)
-            return rows.withColumns(
-                {name: run.combine(near[name], nothing) for name, run in columns.items()}
-            )
+        sliced = self.sliced(rows)
+        slice_key = [*self.keys, SLICE]
+        in_slice = _so_far(slice_key, self.order, direction)
+        result = sliced.withColumns(
+            {name: run.aggregate(run.value).over(in_slice) for name, run in columns.items()}
+        )
+        far = dict.fromkeys(columns, F.lit(None))
+        if self.cuts is not None:
+            carried = self._carried(sliced, columns, direction, closest)
+            # A lone scan stays lazy, so that both readings of its input share one shuffle. In a
+            # chain, every later scan would compute this summary twice more.
+            carried = materialize(carried) if SLICE in rows.columns else carried
+            result = join_on(result, F.broadcast(carried), slice_key, "left")
+            far = {name: F.col("_far")[name] for name in columns}
+        return result.withColumns(
+            {name: run.combine(F.col(name), far[name]) for name, run in columns.items()}
+        ).drop("_far")
+
+    def _carried(
+        self, sliced: DataFrame, columns: dict[str, Running], direction: Callable, closest: Callable
+    ) -> DataFrame:
+        """One row per slice, with ``_far``: the aggregates over the slices on one side of it."""
 
         def summary(run: Running) -> Column:
             if run.follows_order:
                 return closest(run.value, F.when(run.value.isNotNull(), self._position()))
             return run.aggregate(run.value)
 
-        far = {name: f"_far_{name}" for name in columns}
         other_slices = _so_far(self.keys, [SLICE], direction)
-        carried = (
-            rows.where(F.col(SLICE).isNotNull())
+        far = [run.aggregate(F.col(name)).over(other_slices).alias(name) for name, run in columns.items()]
+        return (
+            sliced.where(F.col(SLICE).isNotNull())
             .groupBy(*self.keys, SLICE)
-            .agg(*[summary(run).alias(far[name]) for name, run in columns.items()])
-            .withColumns(
-                {
-                    far[name]: run.aggregate(F.col(far[name])).over(other_slices)
-                    for name, run in columns.items()
-                }
-            )
+            .agg(*[summary(run).alias(name) for name, run in columns.items()])
+            .select(*self.keys, SLICE, F.struct(*far).alias("_far"))
         )
-        joined = join_on(rows.withColumns(near), F.broadcast(carried), [*self.keys, SLICE], "left")
-        return joined.withColumns(
-            {name: run.combine(F.col(name), F.col(far[name])) for name, run in columns.items()}
-        ).drop(*far.values())
 
     def _position(self) -> Column:
         return F.struct(*self.order)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.feeds import Feed
 from shelfwatch.functions import payloads
+from shelfwatch.functions.barriers import computed_once
 from shelfwatch.functions.times import utc_date
 from shelfwatch.schemas import DOUBLE, LONG, TEXT, TIMESTAMP
 
@@ -73,8 +74,8 @@ def judge(messages: DataFrame, feed: Feed, stand_ins: Mapping[str, str] | None =
 
     return (
         _extract(parse_messages(messages), keys, stand_ins or {})
-        .select("*", _computed_once(*typed))
-        .select("*", _computed_once(reason.alias("failure_reason")))
+        .select("*", computed_once(*typed))
+        .select("*", computed_once(reason.alias("failure_reason")))
         .withColumn("raw_message", F.when(is_refused(), F.coalesce("text", F.hex("value"))))
         .drop("value", "text", "values", "fault")
     )
@@ -134,20 +135,11 @@ def _extract(parsed: DataFrame, keys: list[str], stand_ins: Mapping[str, str]) -
     fault = F.when(document.isNull(), _why_no_document())
     return (
         parsed.withColumn("document", found)
-        .select("*", _computed_once(values.alias("values"), fault.alias("fault")))
+        .select("*", computed_once(values.alias("values"), fault.alias("fault")))
         .drop("parsed", "document")
     )
 
 
-def _computed_once(*columns: Column) -> Column:
-    """Select columns through a one-row generator, which the optimizer does not look into.
-
-    A later filter on a plain column would be pushed down with a copy of the JSON parse for every
-    mention. This also splits the generated code into methods small enough for the JIT compiler.
-    """
-    return F.inline(F.array(F.struct(*columns)))
-
-
 def _why_no_document() -> Column:
     parsed = F.col("parsed")
     envelope = payloads.payload_part(parsed, "", "struct<fullDocument: variant>")

@@ -72,7 +72,7 @@ def changes_to_alerts(
         orders, letters = workspace.landed(ORDERS).stream(), workspace.dead_letters().stream()
         alerts.start(orders, letters).awaitTermination()
 
-    run_stages([publish, ingest, alert], every)
+    run_stages(spark, [publish, ingest, alert], every)
     return alerts.table.read()
 
 

@@ -9,17 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.batch.loading import IMPORT_WRITER, backfill, import_rows
+from shelfwatch.concurrency import side_by_side
 from shelfwatch.feeds import FEEDS, INVENTORY, ORDERS, Feed
-from shelfwatch.functions.terms import is_failed
 from shelfwatch.functions.times import utc_date
-from shelfwatch.operators.keyed import join_on
+from shelfwatch.operators.audits import describe_dates
 from shelfwatch.operators.validation import refusing_layer
 from shelfwatch.sources.inputs import read_table, stream_table
 from shelfwatch.sources.replay import Replay
-from shelfwatch.sources.tables import BatchTable
+from shelfwatch.sources.tables import AppendTable
 from shelfwatch.sources.workspace import Workspace
 from shelfwatch.streaming.ingest import Ingest
-from shelfwatch.streaming.job import side_by_side
 
 
 def stream_ingest_orders(
@@ -89,7 +88,7 @@ def backfill_ingest(
         for name, table in tables.items()
     ]
     messages = read_table(spark, data_dir, "feed_messages")
-    side_by_side([*imports, partial(backfill, workspace, messages, load)])
+    side_by_side(spark, [*imports, partial(backfill, workspace, messages, load)])
 
     parts = [
         table.writer(writer)
@@ -110,31 +109,14 @@ def compact_landed_orders(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, appends: int = 48
 ) -> DataFrame:
     """Store the orders as small appends, rewrite them by event date, and describe the result."""
-    workspace = Workspace(spark, work_dir)
+    folder = Workspace(spark, work_dir).table_folder("compacted_orders")
     orders = read_table(spark, data_dir, "order_events")
-    landing = Replay(workspace.table_folder("order_appends"), orders, "landed_ts", appends)
-    landing.deliver()
-
-    dated = landing.table.read().withColumn("event_date", utc_date("timestamp"))
-    folder = workspace.table_folder("orders_by_date")
-    table = BatchTable(folder, dated.schema, partition_by=["event_date"], sort_by=["timestamp"])
-    table.replace(table.laid_out(dated), landing.table.next_batch())
-
-    stored = table.read()
-    return join_on(
-        stored.groupBy("event_date").agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("id").alias("documents"),
-            F.count_if(is_failed()).alias("failed_rows"),
-            F.min("landed_ts").alias("first_landed_ts"),
-            F.max("landed_ts").alias("last_landed_ts"),
-        ),
-        stored.groupBy("event_date").agg(
-            F.count_distinct("_metadata.file_path").alias("data_files")
-        ),
-        ["event_date"],
-        "inner",
-    )
+    dated = orders.withColumn("event_date", utc_date("timestamp"))
+    Replay(folder, dated, by="landed_ts", deliveries=appends).deliver()
+
+    table = AppendTable(folder, dated.schema, partition_by=["event_date"], sort_by=["timestamp"])
+    table.compact()
+    return describe_dates(table.read())
 
 
 class _CrashingIngest(Ingest):

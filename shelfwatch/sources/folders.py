@@ -1,6 +1,9 @@
 """Folders on the file system that the whole cluster shares."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,19 +48,29 @@ class Folder:
         if system.exists(destination) or not system.rename(source, destination):
             raise OSError(f"cannot publish {self.path} as {target.path}")
 
-    def new_temporary_child(self) -> "Folder":
-        """Make a folder with a fresh name inside this one. It goes when the application ends."""
-        child = self / f"shelfwatch-scratch-{uuid4().hex}"
-        system, path = child._resolve()
-        system.mkdirs(path)
-        system.deleteOnExit(path)
-        return child
-
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+class _Scratch(Folder):
+    """A folder that this run made under a fresh name, and the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{shared_folder(spark).path}/shelfwatch-scratch-{uuid4().hex}")
+        system, path = self._resolve()
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+
+    def discard(self) -> None:
+        system, path = self._resolve()
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
+
+
+_scope: ContextVar[list[_Scratch]] = ContextVar("scratch folders of the current scope")
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -74,9 +87,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives the loss of executors.
 
     A written table is preferred to ``checkpoint()`` because it gives the optimizer a true size
-    and lets later steps read only the columns they need.
+    and lets later steps read only the columns they need. It lasts until the application ends, or
+    the enclosing ``scratch_scope``.
     """
     spark = rows.sparkSession
-    folder = shared_folder(spark).new_temporary_child()
+    folder = _Scratch(spark)
+    _scope.get([]).append(folder)
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard what is materialized within, so that a job that never ends does not fill the disk."""
+    folders = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.discard()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.schemas import record
 from shelfwatch.sources.folders import Folder
-from shelfwatch.sources.tables import BatchTable
+from shelfwatch.sources.tables import AppendTable
 
 _ROWS_PER_CORE = 2_000_000
 
@@ -24,7 +24,7 @@ class Replay:
     """
 
     def __init__(self, folder: Folder, rows: DataFrame, by: str, deliveries: int = 3):
-        self.table = BatchTable(folder, record(rows.schema))
+        self.table = AppendTable(folder, record(rows.schema))
         self._waiting = folder / "waiting"
         if not self._waiting.exists():
             attempt = folder / "staging" / uuid4().hex
@@ -33,8 +33,8 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """The delivered rows. A micro-batch always holds whole deliveries."""
-        reader = self.table.folder.spark.readStream.schema(self.table.schema)
-        return reader.option("recursiveFileLookup", True).parquet(self.table.batch_folder("*").path)
+        reader = self._waiting.spark.readStream.schema(self.table.schema)
+        return reader.option("recursiveFileLookup", True).parquet(self.table.log.folder("*").path)
 
     def waiting(self) -> list[int]:
         """The numbers of the deliveries that are still held back."""
@@ -43,7 +43,7 @@ class Replay:
     def deliver(self, count: int | None = None) -> None:
         """Make the next ``count`` deliveries visible, by default all that are left."""
         for batch in self.waiting()[:count]:
-            (self._waiting / f"batch={batch}").publish_as(self.table.batch_folder(batch))
+            (self._waiting / f"batch={batch}").publish_as(self.table.log.folder(batch))
 
     def play(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
         """Deliver the rows bit by bit, each time starting a job and letting it catch up."""

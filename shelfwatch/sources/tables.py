@@ -5,11 +5,12 @@ reader sees all of it or none, and a batch that is already in place is not writt
 turns the at-least-once calls of ``foreachBatch``, and reruns of batch jobs, into exactly-once
 output. Nothing is ever overwritten or deleted::
 
-    <table>/log/batch=7/         the rows that batch 7 added
-    <table>/snapshots/batch=5/   the whole table as of batch 5, which stands in for older batches
-    <table>/staging/             attempts that have not finished
+    <table>/log/batch=7/    the rows that batch 7 added or changed
+    <table>/base/batch=5/   rewritten rows that stand in for the log up to batch 5
+    <table>/staging/        attempts that have not finished
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import reduce
 from uuid import uuid4
@@ -24,18 +25,87 @@ from shelfwatch.sources.folders import Folder
 from shelfwatch.sources.inputs import file_stream
 
 DELETED = "deleted"
+BATCHES_PER_COMPACTION_SETTING = "spark.shelfwatch.batchesPerCompaction"
 
-_LOG = "log"
-_SNAPSHOTS = "snapshots"
 _BATCHES_PER_COMPACTION = 64
 
 
-class BatchTable:
-    """A table with one writer, who appends to it or replaces it.
+class Batches:
+    """A folder of numbered batches of rows."""
 
-    ``partition_by`` names the columns that become folders, and ``sort_by`` those that order the
-    rows within compacted files.
-    """
+    def __init__(self, table: Folder, name: str, schema: StructType, partition_by: Sequence[str]):
+        self.root = table / name
+        self.schema = schema
+        self.partition_by = list(partition_by)
+        self._staging = table / "staging"
+
+    def folder(self, batch: int | str) -> Folder:
+        return self.root / f"batch={batch}"
+
+    def numbers(self, before: int | None = None) -> list[int]:
+        return [batch for batch in self.root.numbers("batch=") if before is None or batch < before]
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Store the schema's columns of ``rows``, unless that batch is there already."""
+        if not self.folder(batch).exists():
+            attempt = self._staging / uuid4().hex
+            casts = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema]
+            rows.selectExpr(*casts).write.partitionBy(*self.partition_by).parquet(attempt.path)
+            attempt.publish_as(self.folder(batch))
+
+    def read(self, batches: Sequence[int]) -> DataFrame:
+        """The rows of some batches, each with the number of its ``batch``."""
+        schema = record(self.schema, batch=LONG)
+        if not batches:
+            return no_rows(self.root.spark, schema)
+        reader = self.root.spark.read.schema(schema).option("basePath", self.root.path)
+        rows = reader.parquet(*[self.folder(batch).path for batch in batches])
+        return rows.selectExpr(*schema.names)
+
+
+class Table(ABC):
+    """A table with a single writer. ``partition_by`` names the columns that become folders."""
+
+    def __init__(self, folder: Folder, schema: StructType, partition_by: Sequence[str] = ()):
+        self.schema = schema
+        self.log = Batches(folder, "log", schema, partition_by)
+        self.base = Batches(folder, "base", schema, partition_by)
+
+    @abstractmethod
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table, or what it held before a batch: the view that a retry of that batch needs."""
+
+    def last_batch(self) -> int | None:
+        return max(self.log.numbers() + self.base.numbers(), default=None)
+
+    def next_batch(self) -> int:
+        last = self.last_batch()
+        return 0 if last is None else last + 1
+
+    def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
+        """The batches of the base, and those of the log that it does not stand in for."""
+        base = self.base.numbers(before)
+        return base, [batch for batch in self.log.numbers(before) if not base or batch > base[-1]]
+
+    def _is_compaction_due(self) -> bool:
+        settings = self.log.root.spark.conf
+        limit = int(settings.get(BATCHES_PER_COMPACTION_SETTING, str(_BATCHES_PER_COMPACTION)))
+        return len(self._parts()[1]) >= limit
+
+
+class SnapshotTable(Table):
+    """A table that is replaced as a whole."""
+
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Make ``rows`` the table as of ``batch``, by default a new last batch."""
+        self.base.write(rows, self.next_batch() if batch is None else batch)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return self.base.read(self.base.numbers(before)[-1:]).drop("batch")
+
+
+class AppendTable(Table):
+    """A table that only grows. ``sort_by`` orders the rows within its compacted files."""
 
     def __init__(
         self,
@@ -44,89 +114,80 @@ class BatchTable:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
     ):
-        self.folder = folder
-        self.schema = schema
-        self.partition_by = list(partition_by)
+        super().__init__(folder, schema, partition_by)
         self.sort_by = list(sort_by)
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Add ``rows`` as batch number ``batch``, unless that batch is stored already."""
-        self._write(rows, self.batch_folder(batch))
-
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Make ``rows`` the whole table as of ``batch``, by default a new last batch."""
-        batch = self.next_batch() if batch is None else batch
-        self._write(rows, self.folder / _SNAPSHOTS / f"batch={batch}")
+        self.log.write(rows, batch)
+        if self._is_compaction_due():
+            self.compact()
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table, or what it held before a batch: the view that a retry of that batch needs."""
-        snapshot, later = self._current(before)
-        if not later:
-            return self._scan(_SNAPSHOTS, snapshot).drop("batch")
-        base = self._scan(_SNAPSHOTS, snapshot) if snapshot else None
-        return self._combine(base, self._scan(_LOG, later)).select(self.schema.names)
+        base, recent = self._parts(before)
+        rows = self.base.read(base) if base else self.log.read(recent)
+        if base and recent:
+            rows = rows.unionByName(self.log.read(recent))
+        return rows.drop("batch")
 
     def read_batch(self, batch: int) -> DataFrame:
-        return self._scan(_LOG, [batch]).drop("batch")
+        return self.log.read([batch]).drop("batch")
 
-    def compact(self, min_batches: int = 1) -> None:
-        """Rewrite the table as one snapshot, if ``min_batches`` have come since the last."""
-        _, later = self._current()
-        if len(later) >= min_batches:
-            self.replace(self.laid_out(self.read(before=later[-1] + 1)), later[-1])
+    def compact(self) -> None:
+        """Rewrite the batches since the last compaction into few, large, sorted files.
 
-    def laid_out(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows for few, large, sorted files: a small partition gets one, a large one many."""
-        rows = rows.hint("rebalance", *self.partition_by)
-        order = self.partition_by + self.sort_by
-        return rows.sortWithinPartitions(*order) if order else rows
+        So each row is rewritten once, however old the table. Rebalancing gives a small partition
+        one task and a large one many.
+        """
+        _, recent = self._parts()
+        if recent:
+            rows = self.log.read(recent).hint("rebalance", *self.base.partition_by)
+            order = self.base.partition_by + self.sort_by
+            self.base.write(rows.sortWithinPartitions(*order) if order else rows, recent[-1])
 
-    def last_batch(self) -> int | None:
-        return max(self._numbers(_LOG) + self._numbers(_SNAPSHOTS), default=None)
 
-    def next_batch(self) -> int:
-        last = self.last_batch()
-        return 0 if last is None else last + 1
+class KeyedTable(SnapshotTable):
+    """A table with one row per key, updated without being read or rewritten.
 
-    def batch_folder(self, batch: int | str) -> Folder:
-        return self.folder / _LOG / f"batch={batch}"
+    An update only logs its own rows. A reader sets the log against the latest snapshot, and since
+    the log is the small side of that join, the snapshot is usually not even shuffled.
+    """
 
-    def _combine(self, base: DataFrame | None, later: DataFrame) -> DataFrame:
-        return later if base is None else base.unionByName(later)
+    def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str]):
+        super().__init__(folder, schema)
+        self.keys = list(keys)
 
-    def _write(self, rows: DataFrame, target: Folder) -> None:
-        if not target.exists():
-            attempt = self.folder / "staging" / uuid4().hex
-            typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-            typed.write.partitionBy(*self.partition_by).parquet(attempt.path)
-            attempt.publish_as(target)
+    def read(self, before: int | None = None) -> DataFrame:
+        base, recent = self._parts(before)
+        if not recent:
+            return self.base.read(base[-1:]).drop("batch")
+        changes = self.log.read(recent)
+        if not base:
+            return (changes if len(recent) == 1 else self._apply(changes, None)).drop("batch")
+        snapshot, changed = self.base.read(base[-1:]), changes.select(self.keys)
+        current = self._apply(changes, join_on(snapshot, changed, self.keys, "left_semi"))
+        unchanged = join_on(snapshot, changed, self.keys, "left_anti")
+        return unchanged.drop("batch").unionByName(current.drop("batch"))
 
-    def _numbers(self, area: str, before: int | None = None) -> list[int]:
-        numbers = (self.folder / area).numbers("batch=")
-        return [number for number in numbers if before is None or number < before]
+    def compact(self) -> None:
+        """Fold the log into a new snapshot."""
+        _, recent = self._parts()
+        if recent:
+            self.replace(self.read(before=recent[-1] + 1), recent[-1])
 
-    def _current(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if any, and the batches that came after it."""
-        snapshot = self._numbers(_SNAPSHOTS, before)[-1:]
-        batches = self._numbers(_LOG, before)
-        return snapshot, [batch for batch in batches if not snapshot or batch > snapshot[0]]
+    def _log_changes(self, one_row_per_key: DataFrame, batch: int) -> None:
+        self.log.write(one_row_per_key, batch)
+        if self._is_compaction_due():
+            self.compact()
 
-    def _scan(self, area: str, batches: list[int]) -> DataFrame:
-        schema = record(self.schema, batch=LONG)
-        if not batches:
-            return no_rows(self.folder.spark, schema)
-        root = self.folder / area
-        reader = root.spark.read.schema(schema).option("basePath", root.path)
-        paths = [(root / f"batch={batch}").path for batch in batches]
-        return reader.parquet(*paths).select(schema.names)
+    @abstractmethod
+    def _apply(self, changes: DataFrame, previous: DataFrame | None) -> DataFrame:
+        """The present row of each changed key, given its row in the snapshot if there is one."""
 
 
-class MergeTable(BatchTable):
-    """A table with one row per key, updated without being read or rewritten.
+class MergeTable(KeyedTable):
+    """A keyed table whose rows combine, for example by adding up or by keeping the newest.
 
-    ``merge`` reduces rows to one per key, for example by adding up counts or keeping the newest
-    version, and must not care in which groupings it meets them. Only keys that changed since the
-    last snapshot go through it.
+    ``combine`` reduces rows to one per key, and must not care in which groupings it meets them.
     """
 
     def __init__(
@@ -134,50 +195,38 @@ class MergeTable(BatchTable):
         folder: Folder,
         schema: StructType,
         keys: Sequence[str],
-        merge: Callable[[DataFrame], DataFrame],
+        combine: Callable[[DataFrame], DataFrame],
     ):
-        super().__init__(folder, schema, sort_by=keys)
-        self.keys = list(keys)
-        self._merge = merge
+        super().__init__(folder, schema, keys)
+        self._combine = combine
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        self.append(self._merge(rows), batch)
-        self.compact(min_batches=_BATCHES_PER_COMPACTION)
+        self._log_changes(self._combine(rows), batch)
 
-    def _combine(self, base: DataFrame | None, later: DataFrame) -> DataFrame:
-        if base is None:
-            return self._merge(later.drop("batch"))
-        changed = later.select(self.keys)
-        touched = join_on(base, changed, self.keys, "left_semi").unionByName(later).drop("batch")
-        untouched = join_on(base, changed, self.keys, "left_anti").drop("batch")
-        return untouched.unionByName(self._merge(touched))
+    def _apply(self, changes: DataFrame, previous: DataFrame | None) -> DataFrame:
+        rows = changes if previous is None else changes.unionByName(previous)
+        return self._combine(rows.drop("batch"))
 
 
-class UpsertTable(BatchTable):
-    """A table with one row per key, in which a later batch replaces or deletes a key's row."""
+class UpsertTable(KeyedTable):
+    """A keyed table in which a later batch replaces or deletes a key's row."""
 
     def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str]):
-        super().__init__(folder, record(schema, **{DELETED: BOOLEAN}), sort_by=keys)
-        self.keys = list(keys)
+        super().__init__(folder, record(schema, **{DELETED: BOOLEAN}), keys)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store at most one row per key. A row whose ``deleted`` column is true removes its key."""
-        self.append(rows, batch)
-        self.compact(min_batches=_BATCHES_PER_COMPACTION)
+        marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+        self._log_changes(marked, batch)
+
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+        super().replace(rows.withColumn(DELETED, F.lit(False)), batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         return super().read(before).where(~F.col(DELETED)).drop(DELETED)
 
-    def _combine(self, base: DataFrame | None, later: DataFrame) -> DataFrame:
-        newest = greatest_row(later, self.keys, ["batch"])
-        if base is None:
-            return newest
-        return join_on(base, later.select(self.keys), self.keys, "left_anti").unionByName(newest)
-
-    def _write(self, rows: DataFrame, target: Folder) -> None:
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        super()._write(rows, target)
+    def _apply(self, changes: DataFrame, previous: DataFrame | None) -> DataFrame:
+        return greatest_row(changes, self.keys, ["batch"])
 
 
 class SharedTable:
@@ -188,9 +237,9 @@ class SharedTable:
         self.schema = schema
         self._layout = layout
 
-    def writer(self, name: str) -> BatchTable:
+    def writer(self, name: str) -> AppendTable:
         """The part of the table that one job writes."""
-        return BatchTable(self.folder / name, self.schema, **self._layout)
+        return AppendTable(self.folder / name, self.schema, **self._layout)
 
     def writers(self) -> list[str]:
         return self.folder.names()
@@ -201,9 +250,9 @@ class SharedTable:
 
     def stream(self) -> DataFrame:
         """Every appended row, present and future, without the partition columns."""
+        logs = self.writer("*").log
         reader = file_stream(self.folder.spark, self.schema).option("recursiveFileLookup", True)
-        any_writer = self.writer("*")
-        return reader.parquet(any_writer.batch_folder("*").path).drop(*any_writer.partition_by)
+        return reader.parquet(logs.folder("*").path).drop(*logs.partition_by)
 
     def compact(self) -> None:
         for name in self.writers():

@@ -9,7 +9,7 @@ from shelfwatch.feeds import Feed
 from shelfwatch.schemas import ALERT, DATE, DEAD_LETTER, HEARTBEAT, LONG, MESSAGE, TIMESTAMP, record
 from shelfwatch.session import apply_job_defaults
 from shelfwatch.sources.folders import Folder, shared_folder
-from shelfwatch.sources.tables import BatchTable, SharedTable
+from shelfwatch.sources.tables import SharedTable, SnapshotTable
 
 _BY_EVENT_TIME = {"partition_by": ["event_date"], "sort_by": ["timestamp"]}
 
@@ -65,6 +65,6 @@ class Workspace:
 
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` as the new content of a table and return the stored rows."""
-        table = BatchTable(self.table_folder(name), record(rows.schema), partition_by)
-        table.replace(table.laid_out(rows) if partition_by else rows)
+        table = SnapshotTable(self.table_folder(name), record(rows.schema), partition_by)
+        table.replace(rows.hint("rebalance", *partition_by) if partition_by else rows)
         return table.read()

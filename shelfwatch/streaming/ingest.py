@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwatch.concurrency import side_by_side
 from shelfwatch.feeds import FEEDS, Feed
 from shelfwatch.operators.validation import accepted_rows, dead_letters, judge, on_topic
 from shelfwatch.sources.workspace import Workspace
-from shelfwatch.streaming.job import StreamingJob, side_by_side
+from shelfwatch.streaming.job import StreamingJob
 
 
 class TopicConsumer(StreamingJob, ABC):
@@ -33,7 +34,7 @@ class TopicConsumer(StreamingJob, ABC):
     def start(self, messages: DataFrame, clock: Column | None = None) -> StreamingQuery:
         clock = F.current_timestamp() if clock is None else clock
         judged = judge(on_topic(messages, self.feed), self.feed).withColumn("processed_ts", clock)
-        return self._start_batches(self.name, judged, self._store)
+        return self._start(self.name, judged, self._store)
 
     @abstractmethod
     def accept(self, rows: DataFrame, batch: int) -> None:
@@ -75,4 +76,4 @@ class Ingest(TopicConsumer):
         def ingest(feed: Feed) -> None:
             cls(workspace, feed, every).start(messages_of(feed), clock).awaitTermination()
 
-        side_by_side(partial(ingest, feed) for feed in feeds)
+        side_by_side(workspace.spark, [partial(ingest, feed) for feed in feeds])

@@ -13,7 +13,7 @@ from shelfwatch.operators.keyed import greatest_row
 from shelfwatch.operators.timeline import Timeline, highest, nearest, total
 from shelfwatch.schemas import BOOLEAN, LONG, TEXT, TIMESTAMP, record
 from shelfwatch.sources.folders import materialize
-from shelfwatch.sources.tables import BatchTable, MergeTable, UpsertTable
+from shelfwatch.sources.tables import AppendTable, MergeTable, UpsertTable
 from shelfwatch.sources.workspace import Workspace
 from shelfwatch.streaming.ingest import TopicConsumer
 from shelfwatch.streaming.job import StreamingJob
@@ -77,8 +77,7 @@ class Mirror(StreamingJob):
 
     def start(self, changes: DataFrame) -> StreamingQuery:
         states = staging.document_states(changes, self.feed)
-        writer = states.writeStream.foreachBatch(self.table.merge)
-        return self._start(f"mirror-{self.feed.name}", writer)
+        return self._start(f"mirror-{self.feed.name}", states, self.table.merge, single_pass=True)
 
 
 class LowStockWarnings(StreamingJob):
@@ -88,9 +87,9 @@ class LowStockWarnings(StreamingJob):
     """
 
     @property
-    def table(self) -> BatchTable:
+    def table(self) -> AppendTable:
         schema = record(record(product_id=TEXT, warning_no=LONG), _READING)
-        return BatchTable(self.workspace.table_folder("low_stock_outbox"), schema)
+        return AppendTable(self.workspace.table_folder("low_stock_outbox"), schema)
 
     @property
     def state(self) -> UpsertTable:
@@ -105,7 +104,7 @@ class LowStockWarnings(StreamingJob):
         readings = movements.where(present(*_READING.names)).select(
             *_READING.names, F.when(level <= low, True).when(level >= recovered, False).alias("low")
         )
-        return self._start_batches("low-stock-warnings", readings, self._store)
+        return self._start("low-stock-warnings", readings, self._store)
 
     def _store(self, readings: DataFrame, batch: int) -> None:
         judged = materialize(_advance(self.state.read(before=batch), readings))
@@ -120,7 +119,7 @@ def _advance(state: DataFrame, readings: DataFrame) -> DataFrame:
     """
     timeline = Timeline(["product_id"], ["landed_ts", "id"]).balanced_for(readings)
     seeds = state.join(readings.select("product_id").distinct(), "product_id", "left_semi")
-    history = readings.distinct().unionByName(seeds, allowMissingColumns=True)
+    history = timeline.pinned(readings.distinct().unionByName(seeds, allowMissingColumns=True))
 
     age = F.struct("timestamp", "id")
     history = timeline.before(history, newest=highest(age))

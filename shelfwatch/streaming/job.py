@@ -1,14 +1,16 @@
 """What all streaming jobs share: triggers, checkpoints and micro-batch handling."""
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from shelfwatch.concurrency import side_by_side
 from shelfwatch.operators.keyed import least_row
+from shelfwatch.sources.folders import scratch_scope
 from shelfwatch.sources.workspace import Workspace
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -25,39 +27,51 @@ class StreamingJob:
         self.workspace = workspace
         self.every = every
 
-    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        if self.every is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=interval(self.every))
-        progress = self.workspace.progress_folder(name).path
-        return writer.queryName(progress).option("checkpointLocation", progress).start()
-
-    def _start_batches(
-        self, name: str, stream: DataFrame, store: Callable[[DataFrame, int], None]
+    def _start(
+        self,
+        name: str,
+        stream: DataFrame,
+        store: Callable[[DataFrame, int], None],
+        single_pass: bool = False,
     ) -> StreamingQuery:
-        """Call ``store`` with the new or changed rows of each micro-batch that has any.
+        """Call ``store`` with the new or changed rows and the number of each micro-batch.
 
         After a failure it is called again with the same rows and number, so it must be idempotent.
+        The rows are computed once and cached, unless ``single_pass`` says that the stream has no
+        state and ``store`` reads them only once.
         """
 
         def run_batch(rows: DataFrame, batch: int) -> None:
-            settings = rows.sparkSession.conf
-            was_adaptive = settings.get(_ADAPTIVE)
-            rows.persist()
-            try:
-                # Counting computes the batch once for all its outputs, and commits the stream's
-                # state even if ``store`` finds that an earlier attempt left it nothing to write.
-                if rows.count():
-                    # A stateful stream turns adaptive execution off, but the joins in ``store``
-                    # are ordinary batch work and need it to split hot keys.
-                    settings.set(_ADAPTIVE, self.workspace.spark.conf.get(_ADAPTIVE))
+            with scratch_scope():
+                if single_pass:
                     store(rows, batch)
-            finally:
-                settings.set(_ADAPTIVE, was_adaptive)
-                rows.unpersist()
+                    return
+                try:
+                    # Counting also commits the stream's state, which must happen even if an earlier
+                    # attempt has left ``store`` nothing to write.
+                    if rows.persist().count():
+                        with self._adaptive(rows.sparkSession):
+                            store(rows, batch)
+                finally:
+                    rows.unpersist()
+
+        writer = stream.writeStream.outputMode("update").foreachBatch(run_batch)
+        if self.every is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=interval(self.every))
+        progress = self.workspace.progress_folder(name).path
+        return writer.queryName(progress).option("checkpointLocation", progress).start()
 
-        return self._start(name, stream.writeStream.outputMode("update").foreachBatch(run_batch))
+    @contextmanager
+    def _adaptive(self, stream_session: SparkSession) -> Iterator[None]:
+        """A stateful stream turns adaptive execution off, but batch joins need it for hot keys."""
+        previous = stream_session.conf.get(_ADAPTIVE)
+        stream_session.conf.set(_ADAPTIVE, self.workspace.spark.conf.get(_ADAPTIVE))
+        try:
+            yield
+        finally:
+            stream_session.conf.set(_ADAPTIVE, previous)
 
 
 def interval(span: timedelta) -> str:
@@ -65,23 +79,15 @@ def interval(span: timedelta) -> str:
     return f"{span // timedelta(milliseconds=1)} milliseconds"
 
 
-def side_by_side(tasks: Iterable[Callable[[], object]]) -> None:
-    """Run tasks at the same time. One that fails is reported once the others have ended."""
-    tasks = list(tasks)
-    pool = ThreadPoolExecutor(len(tasks))
-    running = [pool.submit(task) for task in tasks]
-    pool.shutdown(wait=False)
-    if failures := [failure for task in running if (failure := task.exception())]:
-        raise ExceptionGroup(f"{len(failures)} of {len(tasks)} tasks failed", failures)
-
-
-def run_stages(stages: Sequence[Callable[[], object]], every: timedelta | None) -> None:
+def run_stages(
+    spark: SparkSession, stages: Sequence[Callable[[], None]], every: timedelta | None
+) -> None:
     """Run jobs that feed each other: in turn when they catch up, together when they never end."""
     if every is None:
         for stage in stages:
             stage()
     else:
-        side_by_side(stages)
+        side_by_side(spark, stages)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:

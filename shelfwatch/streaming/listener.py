@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwatch.concurrency import side_by_side
 from shelfwatch.feeds import FEEDS, Feed
 from shelfwatch.functions import times
 from shelfwatch.operators.liveness import HEARTBEAT_PERIOD
 from shelfwatch.operators.publishing import encode_changes
 from shelfwatch.sources.workspace import Workspace
-from shelfwatch.streaming.job import StreamingJob, side_by_side
-
-_BEATS_PER_COMPACTION = 120
+from shelfwatch.streaming.job import StreamingJob
 
 
 class ChangeListener(StreamingJob):
@@ -34,12 +33,13 @@ class ChangeListener(StreamingJob):
 
     def run(self, changes_of: Callable[[Feed], DataFrame], feeds: Sequence[Feed] = FEEDS) -> None:
         """Watch the feeds until they end. Each has its own position, and fails on its own."""
-        side_by_side(partial(self._watch, feed, changes_of) for feed in feeds)
+        watchers = [partial(self._watch, feed, changes_of) for feed in feeds]
+        side_by_side(self.workspace.spark, watchers)
 
     def start(self, feed: Feed, changes: DataFrame) -> StreamingQuery:
         topic = self.workspace.topic(feed).writer("listener")
-        writer = encode_changes(changes, feed).writeStream.foreachBatch(topic.append)
-        return self._start(f"listen-{feed.name}", writer)
+        messages = encode_changes(changes, feed)
+        return self._start(f"listen-{feed.name}", messages, topic.append, single_pass=True)
 
     def _watch(self, feed: Feed, changes_of: Callable[[Feed], DataFrame]) -> None:
         query = self.start(feed, changes_of(feed))
@@ -60,4 +60,3 @@ class ChangeListener(StreamingJob):
         )
         beats = self.workspace.heartbeats().writer(f"{feed.name}-{self.watcher_id}")
         beats.append(beat, times.epoch_micros(now))
-        beats.compact(min_batches=_BEATS_PER_COMPACTION)

@@ -11,7 +11,7 @@ from shelfwatch.functions.terms import is_completed, is_sale, present
 from shelfwatch.operators import admission
 from shelfwatch.operators.reconciliation import SALE
 from shelfwatch.schemas import INPUT_TABLES, LONG, TEXT, TIMESTAMP, record
-from shelfwatch.sources.tables import BatchTable, MergeTable, UpsertTable
+from shelfwatch.sources.tables import AppendTable, MergeTable, UpsertTable
 from shelfwatch.streaming.job import StreamingJob, first_arrivals, interval
 
 VELOCITY_WINDOW = timedelta(hours=1)
@@ -22,12 +22,12 @@ class CleanOrders(StreamingJob):
     """Appends the first arrival of each order, and drops every later one however late it comes."""
 
     @property
-    def table(self) -> BatchTable:
-        return BatchTable(self.workspace.table_folder("clean_orders"), INPUT_TABLES["order_events"])
+    def table(self) -> AppendTable:
+        return AppendTable(self.workspace.table_folder("clean_orders"), INPUT_TABLES["order_events"])
 
     def start(self, orders: DataFrame, key: str = "order_id") -> StreamingQuery:
         firsts = first_arrivals(orders, [key], ["landed_ts", "id"])
-        return self._start_batches("clean-orders", firsts, self.table.append)
+        return self._start("clean-orders", firsts, self.table.append)
 
 
 class OrderAdmission(StreamingJob):
@@ -38,13 +38,13 @@ class OrderAdmission(StreamingJob):
     """
 
     @property
-    def table(self) -> BatchTable:
+    def table(self) -> AppendTable:
         schema = record(ORDERS.row, requested_quantity=LONG, stock_after=LONG)
-        return BatchTable(self.workspace.table_folder("admitted_orders"), schema)
+        return AppendTable(self.workspace.table_folder("admitted_orders"), schema)
 
     @property
-    def movements(self) -> BatchTable:
-        return BatchTable(self.workspace.table_folder("admitted_movements"), INVENTORY.row)
+    def movements(self) -> AppendTable:
+        return AppendTable(self.workspace.table_folder("admitted_movements"), INVENTORY.row)
 
     @property
     def stock(self) -> UpsertTable:
@@ -67,7 +67,7 @@ class OrderAdmission(StreamingJob):
             self.stock.upsert(left, batch)
 
         new_requests = first_arrivals(admission.valid_requests(requests), ["id"])
-        return self._start_batches("order-admission", new_requests, store)
+        return self._start("order-admission", new_requests, store)
 
 
 class SalesVelocity(StreamingJob):
@@ -103,4 +103,4 @@ class SalesVelocity(StreamingJob):
             self.table.merge(additions, batch)
 
         sales = orders.where(is_sale() & present(*SALE)).select(SALE)
-        return self._start_batches("sales-velocity", first_arrivals(sales, SALE), store)
+        return self._start("sales-velocity", first_arrivals(sales, SALE), store)

@@ -14,7 +14,7 @@ from shelfwatch.operators.keyed import join_on
 from shelfwatch.operators.timeline import Timeline
 from shelfwatch.schemas import DATE, LONG, TEXT, TIMESTAMP, record
 from shelfwatch.sources.folders import materialize
-from shelfwatch.sources.tables import DELETED, BatchTable, MergeTable, UpsertTable
+from shelfwatch.sources.tables import DELETED, AppendTable, MergeTable, SnapshotTable, UpsertTable
 from shelfwatch.sources.workspace import Workspace
 from shelfwatch.streaming.ingest import TopicConsumer
 from shelfwatch.streaming.job import StreamingJob, on_dates_of
@@ -44,7 +44,7 @@ class MessageStockouts(TopicConsumer):
         return MergeTable(folder, schema, _PRODUCT_WINDOW.names, add_up)
 
     def accept(self, rows: DataFrame, batch: int) -> None:
-        counted = BatchTable(
+        counted = AppendTable(
             self.workspace.table_folder("message_stockout_orders"),
             record(_PRODUCT_WINDOW, id=TEXT, event_date=DATE),
             partition_by=["event_date"],
@@ -89,7 +89,7 @@ class StockoutIncidents(StreamingJob):
         failures = orders.where(is_failed() & present("timestamp")).select(
             *PRODUCT_LABEL, "id", "timestamp", times.period_of("timestamp", self.gap).alias("period")
         )
-        return self._start_batches("stockout-incidents", failures, self._store)
+        return self._start("stockout-incidents", failures, self._store)
 
     def _store(self, failures: DataFrame, batch: int) -> None:
         key = self.table.keys
@@ -123,7 +123,7 @@ class StockoutIncidents(StreamingJob):
 
     def _count_orders(self, incidents: DataFrame, failures: DataFrame, batch: int) -> DataFrame:
         """Add ``failed_orders``. Distinct counts do not add up, so the orders' ids are kept."""
-        orders = BatchTable(
+        orders = AppendTable(
             self.workspace.table_folder("stockout_incident_orders"),
             record(_LABEL, period=LONG, id=TEXT, event_date=DATE),
             partition_by=["event_date"],
@@ -155,15 +155,15 @@ class HotProducts(StreamingJob):
         self.counters = counters
 
     @property
-    def table(self) -> BatchTable:
+    def table(self) -> SnapshotTable:
         folder = self.workspace.table_folder("hot_product_summary")
-        return BatchTable(folder, record(product_id=TEXT, failures=LONG))
+        return SnapshotTable(folder, record(product_id=TEXT, failures=LONG))
 
     def start(self, orders: DataFrame) -> StreamingQuery:
         failures = orders.where(is_failed() & present("product_id")).select(
             "product_id", F.lit(1).alias("failures")
         )
-        return self._start("hot-products", failures.writeStream.foreachBatch(self._store))
+        return self._start("hot-products", failures, self._store, single_pass=True)
 
     def report(self, min_share: float = 0.005) -> DataFrame:
         """Every product that may account for ``min_share`` of all failed orders."""

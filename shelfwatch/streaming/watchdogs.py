@@ -12,7 +12,7 @@ from shelfwatch.operators.liveness import LONGEST_SILENCE, beat_spans, gaps_betw
 from shelfwatch.operators.reconciliation import MATCH_WINDOW, SALE, mark_matched
 from shelfwatch.operators.timeline import Timeline
 from shelfwatch.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIMESTAMP, record
-from shelfwatch.sources.tables import DELETED, BatchTable, UpsertTable
+from shelfwatch.sources.tables import DELETED, AppendTable, SnapshotTable, UpsertTable
 from shelfwatch.streaming.job import StreamingJob, on_dates_of
 
 _SALE = record(id=TEXT, product_id=TEXT, quantity=LONG, timestamp=TIMESTAMP)
@@ -37,12 +37,12 @@ class UnmatchedSales(StreamingJob):
             .select(*SALE, F.lit(False).alias("is_sale"))
         )
         events = sales.unionByName(reductions).where(present(*SALE))
-        return self._start_batches("unmatched-sales", events, self._store)
+        return self._start("unmatched-sales", events, self._store)
 
     def _store(self, events: DataFrame, batch: int) -> None:
-        reductions = BatchTable(
+        reductions = AppendTable(
             self.workspace.table_folder("seen_reductions"),
-            record(_SALE, event_date=DATE),
+            record(product_id=TEXT, quantity=LONG, timestamp=TIMESTAMP, event_date=DATE),
             partition_by=["event_date"],
         )
         reductions.append(_dated(events.where(~F.col("is_sale"))), batch)
@@ -55,10 +55,9 @@ class UnmatchedSales(StreamingJob):
             events.where("is_sale")
             .select(*SALE, F.lit(False).alias("listed"))
             .unionByName(listed.select(*SALE, F.lit(True).alias("listed")))
-            .groupBy(*SALE)
-            .agg(F.bool_or("listed").alias("listed"))
         )
-        seen = on_dates_of(reductions.read(before=batch + 1), touched).select(SALE)
+        seen = on_dates_of(reductions.read(before=batch + 1), touched).drop("event_date")
+        # A listed sale that is now matched goes, and a new one that is not is added.
         changes = mark_matched(sales, seen).where(F.col("matched") == F.col("listed"))
         self.table.upsert(changes.withColumnRenamed("matched", DELETED), batch)
 
@@ -71,7 +70,7 @@ class FeedOutages(StreamingJob):
     """
 
     @property
-    def table(self) -> BatchTable:
+    def table(self) -> SnapshotTable:
         schema = record(
             feed=TEXT,
             silent_from=TIMESTAMP,
@@ -79,10 +78,10 @@ class FeedOutages(StreamingJob):
             silent_seconds=DOUBLE,
             still_open=BOOLEAN,
         )
-        return BatchTable(self.workspace.table_folder("feed_outages"), schema)
+        return SnapshotTable(self.workspace.table_folder("feed_outages"), schema)
 
     def start(self, beats: DataFrame, tolerance: timedelta = LONGEST_SILENCE) -> StreamingQuery:
-        alive = BatchTable(
+        alive = SnapshotTable(
             self.workspace.table_folder("feed_alive_spans"),
             record(feed=TEXT, first_ts=TIMESTAMP, last_ts=TIMESTAMP),
         )
@@ -102,7 +101,7 @@ class FeedOutages(StreamingJob):
             outages = gaps_between(spans, ["feed"], latest_beat, tolerance)
             self.table.replace(outages.toDF(*self.table.schema.names), batch)
 
-        return self._start("feed-outages", beats.select("feed", "ts").writeStream.foreachBatch(store))
+        return self._start("feed-outages", beats.select("feed", "ts"), store, single_pass=True)
 
 
 def _dated(rows: DataFrame) -> DataFrame:

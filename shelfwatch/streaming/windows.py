@@ -64,7 +64,7 @@ class StockoutWindows(WindowCounts):
 
     def start(self, orders: DataFrame) -> StreamingQuery:
         counts = self._count(orders.where(is_failed()), PRODUCT_LABEL, "failed_orders")
-        return self._start_batches("stockout-windows", counts, self.table.upsert)
+        return self._start("stockout-windows", counts, self.table.upsert)
 
 
 class HealthWindows(WindowCounts):
@@ -77,7 +77,7 @@ class HealthWindows(WindowCounts):
     def start(self, letters: DataFrame) -> StreamingQuery:
         counts = self._count(letters, [], "dead_letters").withColumnRenamed("window_end", "as_of")
         notifications = alerts.health_notifications(counts, self.length)
-        return self._start_batches("health-windows", notifications, self.table.upsert)
+        return self._start("health-windows", notifications, self.table.upsert)
 
 
 class WindowAlerts(WindowCounts):
@@ -94,7 +94,7 @@ class WindowAlerts(WindowCounts):
     def start(self, orders: DataFrame, letters: DataFrame) -> StreamingQuery:
         signals = alerts.alert_signals(orders, letters)
         counts = self._count(signals, ["alert_type", *PRODUCT_LABEL], "rows")
-        return self._start_batches("window-alerts", counts, self._store)
+        return self._start("window-alerts", counts, self._store)
 
     def _store(self, changed: DataFrame, batch: int) -> None:
         # A stream cannot count distinct products, so the changed windows are summed up again from

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwatch.schemas import LONG, TEXT, record
 from shelfwatch.sources.folders import materialize, shared_folder
 from shelfwatch.sources.replay import Replay
-from shelfwatch.sources.tables import BatchTable, MergeTable, SharedTable, UpsertTable
+from shelfwatch.sources.tables import AppendTable, MergeTable, SharedTable, UpsertTable
 from tests.support import assert_same, at, frame, tuples
 
 SCHEMA = record(key=TEXT, value=LONG)
@@ -27,7 +27,7 @@ def rows(spark):
 
 
 def test_a_batch_is_stored_once(folder, rows):
-    table = BatchTable(folder, SCHEMA)
+    table = AppendTable(folder, SCHEMA)
     assert tuples(table.read()) == [] and table.next_batch() == 0
     table.append(rows(("a", 1)), 0)
     table.append(rows(("a", 1), ("b", 2)), 1)
@@ -37,7 +37,7 @@ def test_a_batch_is_stored_once(folder, rows):
 
 
 def test_a_write_that_fails_halfway_leaves_no_trace_in_the_table(spark, folder):
-    table = BatchTable(folder, SCHEMA)
+    table = AppendTable(folder, SCHEMA)
     good = spark.range(100, numPartitions=4).select(F.lit("a").alias("key"), F.col("id").alias("value"))
     with pytest.raises(PySparkException):
         table.append(good.withColumn("value", 1 / (F.col("value") - 99)), 0)
@@ -47,7 +47,7 @@ def test_a_write_that_fails_halfway_leaves_no_trace_in_the_table(spark, folder):
 
 
 def test_compaction_keeps_every_row_in_fewer_files(folder, rows):
-    table = BatchTable(folder, SCHEMA, partition_by=["key"], sort_by=["value"])
+    table = AppendTable(folder, SCHEMA, partition_by=["key"], sort_by=["value"])
     for batch in range(3):
         table.append(rows(("a", -batch), ("a", 7), (None, batch)), batch)
     earlier_reader = table.read()
@@ -57,6 +57,9 @@ def test_compaction_keeps_every_row_in_fewer_files(folder, rows):
     assert_same(table.read(), earlier_reader)
     table.append(rows(("b", 1)), 3)
     assert table.read().count() == 10
+    compacted_before = set(table.read(before=3).inputFiles())
+    table.compact()
+    assert table.read().count() == 10 and compacted_before < set(table.read().inputFiles())
 
 
 def test_upserts_replace_and_delete_across_a_compaction(folder, rows):
