@@ -5,10 +5,11 @@ from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwatch.concurrency import side_by_side
 from shelfwatch.functions import times
-from shelfwatch.operators import alerts
+from shelfwatch.operators import alerts, backlog
 from shelfwatch.schemas import LONG, TEXT, TIMESTAMP, record
 from shelfwatch.sources.tables import AppendTable
 from shelfwatch.sources.workspace import Workspace
@@ -55,3 +56,16 @@ def catch_up_checks(
         after = None if done is None else times.EPOCH + done * alerts.CADENCE
         outbox.append(alerts.scheduled_checks(orders, letters, until, after), due)
     return outbox.read()
+
+
+def notify_of_backlogs(workspace: Workspace, deliveries: DataFrame, until: datetime) -> DataFrame:
+    """Store the backlog alerts and recoveries since the last run, and return all so far."""
+    outbox = workspace.outbox().writer("backlog")
+    done, due = outbox.last_batch(), times.epoch_micros(until)
+    if done is None or done < due:
+        moment = F.unix_micros("as_of")
+        news = backlog.backlog_notifications(backlog.backlog_episodes(deliveries, until))
+        if done is not None:
+            news = news.where(moment >= done)
+        outbox.append(news.where(moment < due), due)
+    return outbox.read()

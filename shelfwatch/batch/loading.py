@@ -1,4 +1,4 @@
-"""Filling the landed tables outside the stream: imports, backfills and reprocessed dead letters."""
+"""Filling a workspace in bulk: imports, admissions, backfills and reprocessed dead letters."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.concurrency import side_by_side
-from shelfwatch.feeds import FEEDS, Feed
+from shelfwatch.feeds import FEEDS, INVENTORY, ORDERS, Feed
 from shelfwatch.functions.times import utc_date
 from shelfwatch.operators import validation
+from shelfwatch.operators.admission import admit_requests, stock_movements
+from shelfwatch.operators.publishing import as_inserts
 from shelfwatch.schemas import BOOLEAN, LONG, TEXT, TIMESTAMP, record
 from shelfwatch.sources.folders import materialize
 from shelfwatch.sources.tables import AppendTable, SharedTable, UpsertTable, no_rows
@@ -32,6 +34,14 @@ def import_rows(table: SharedTable, rows: DataFrame) -> None:
     table.writer(IMPORT_WRITER).append(padded, batch=0)
 
 
+def record_admissions(workspace: Workspace, requests: DataFrame, products: DataFrame) -> None:
+    """Judge requests, and start both change logs with the orders and movements that result."""
+    orders = materialize(admit_requests(requests, products))
+    movements = stock_movements(orders).withColumnRenamed("request_id", "id")
+    for feed, rows in ((ORDERS, orders), (INVENTORY, movements)):
+        workspace.change_log(feed).writer("admission").append(as_inserts(rows, feed), batch=0)
+
+
 def backfill(workspace: Workspace, messages: DataFrame, load: int = 0) -> None:
     """Ingest stored messages in one go, as if each had landed or failed when it was published.
 

@@ -24,7 +24,8 @@ class StagedOrders:
     def initialise(self, orders: DataFrame) -> None:
         """Build the table from the landed orders, unless it exists."""
         if self.table.last_batch() is None:
-            self.table.replace(staging.deduplicate_orders(orders).withColumn("action", F.lit("kept")))
+            earliest = staging.deduplicate_orders(orders)
+            self.table.replace(earliest.withColumn("action", F.lit("kept")))
 
     def merge(self, messages: DataFrame, load: int = 0) -> None:
         """Merge order messages in. Refused ones are quarantined, once for each ``load``."""

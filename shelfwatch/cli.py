@@ -51,8 +51,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
-    job, output, file_format = JOBS[options.pop("job")], options.pop("output"), options.pop("format")
-    result = job(build_session(), **options)
+    job, output, file_format = (options.pop(name) for name in ("job", "output", "format"))
+    result = JOBS[job](build_session(), **options)
     if output:
         result.write.format(file_format).option("header", True).save(output)
     else:
@@ -69,5 +69,5 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
             default=option.default,
             help=f"{_OPTION_HELP.get(option.name, '')} (default: %(default)s)",
         )
-    command.add_argument("--output", help="write the result to this new folder instead of showing it")
+    command.add_argument("--output", help="write the whole result to this new folder")
     command.add_argument("--format", choices=["parquet", "orc", "json", "csv"], default="parquet")

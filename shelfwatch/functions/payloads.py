@@ -111,7 +111,8 @@ def parse_timestamp(text: Column) -> Column:
     clock = F.when(has_offset, F.left(text, F.length(text) - 6)).otherwise(
         F.substring_index(text, "Z", 1)
     )
-    minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.right(text, F.lit(2)).try_cast("long")
+    hours = F.substring(text, -5, 2).try_cast("long")
+    minutes = hours * 60 + F.substring(text, -2, 2).try_cast("long")
     offset = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
     clock_micros = F.unix_micros(F.concat(clock, F.lit("Z")).try_cast("timestamp"))
     return F.when(

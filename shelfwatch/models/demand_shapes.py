@@ -64,6 +64,8 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     tasks = -(-count // _PROFILES_PER_TASK)
     placed = points.repartition(tasks, "product_id").sortWithinPartitions("product_id")
     # MLlib fails if it draws fewer centres than were asked for, so it gets a step for each.
-    learner = KMeans(k=min(clusters, shapes), initSteps=clusters, maxIter=50, predictionCol="cluster")
+    learner = KMeans(
+        k=min(clusters, shapes), initSteps=clusters, maxIter=50, predictionCol="cluster"
+    )
     models = [learner.setSeed(seed).fit(placed) for seed in _SEEDS]
     return min(models, key=lambda model: round(model.summary.trainingCost, 9)).transform(points)

@@ -8,8 +8,6 @@ clustering algorithm for mining patterns from event logs" (2003). That takes two
 no letter with another.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,9 +98,8 @@ def _summarise(clusters: DataFrame, by: str) -> DataFrame:
 
 def _encoding_fault(hex_bytes: Column) -> Column:
     repaired = F.make_valid_utf8(F.try_to_binary(hex_bytes, F.lit("hex")).cast("string"))
-    return F.when(repaired.startswith("\N{REPLACEMENT CHARACTER}"), "stray bytes before the payload").otherwise(
-        "text in another encoding"
-    )
+    starts_badly = repaired.startswith("\N{REPLACEMENT CHARACTER}")
+    return F.when(starts_badly, "stray leading bytes").otherwise("text in another encoding")
 
 
 def _syntax_fault(text: Column) -> Column:
@@ -151,8 +148,10 @@ def _document_traits(document: Column) -> Column:
 
 def _outline(value: Column) -> Column:
     """A value's form: ``12 pcs`` becomes ``9 a``, and digits beyond 64 bits become ``#``."""
-    classes = [(r"\p{L}+", "a"), (r"\d{19,}", "#"), (r"\d+", "9")]
-    return reduce(lambda text, rule: F.regexp_replace(text, *rule), classes, value.try_cast("string"))
+    text = value.try_cast("string")
+    for pattern, symbol in ((r"\p{L}+", "a"), (r"\d{19,}", "#"), (r"\d+", "9")):
+        text = F.regexp_replace(text, pattern, symbol)
+    return text
 
 
 def _trait(text: Column) -> Column:

@@ -24,7 +24,7 @@ _SPIKE_DEVIATIONS = 3
 
 
 def daily_demand(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """``orders`` per listed product and ``day``, a day-long period. Days without any have no row."""
+    """``orders`` per listed product and ``day``, a day-long period, if there were any."""
     return (
         first_landed(orders, "product_id", "timestamp", where=present("product_id", "timestamp"))
         .groupBy("product_id", times.period_of("timestamp", times.DAY).alias("day"))
@@ -33,7 +33,9 @@ def daily_demand(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def forecast_demand(orders: DataFrame, products: DataFrame, start: date, days: int = 3) -> DataFrame:
+def forecast_demand(
+    orders: DataFrame, products: DataFrame, start: date, days: int = 3
+) -> DataFrame:
     """Forecast every product for ``days`` from ``start``, learning only from earlier orders.
 
     For judging it, ``actual_orders`` is what happened and ``naive_orders`` the last known day.

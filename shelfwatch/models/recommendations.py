@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import times
 from shelfwatch.functions.terms import is_failed, or_zero, present
 from shelfwatch.operators.keyed import first_landed, join_on
-from shelfwatch.operators.timeline import Timeline, nearest, total
+from shelfwatch.operators.timeline import Timeline, nearest, numbered, total
 from shelfwatch.sources.folders import materialize
 
 MIN_CONFIDENCE = 0.02
@@ -34,21 +34,19 @@ def recommend(
 ) -> DataFrame:
     """The best ``offers`` among the products that each affected customer has not yet ordered."""
     history = materialize(_history(orders, products, before))
-    affected = (
-        history.groupBy("customer_id")
-        .agg(F.count("*").alias("known_products"), F.bool_or("failed").alias("failed"))
-        .where("failed")
-        .drop("failed")
+    affected = history.where("failed").select("customer_id").distinct()
+    known = join_on(history, affected, ["customer_id"], "left_semi").select(
+        "customer_id", "product_id", "place"
     )
-    pairs = history.select("customer_id", "product_id")
-    known = join_on(pairs, affected, ["customer_id"], "left_semi")
     rules = materialize(association_rules(history, min_confidence))
     by_rule = known.join(rules, "product_id").select(
         "customer_id", F.col("consequent").alias("product_id"), "confidence"
     )
-    # However many of the most popular products a customer knows, this leaves enough that they don't.
-    ranks = F.explode(F.sequence(F.lit(1).cast("long"), F.col("known_products") + offers))
-    by_popularity = affected.select("customer_id", ranks.alias("rank")).join(
+    # Each product that a customer knows brings in one more of the most popular, so that ``offers``
+    # of those are left even if the customer knows nothing else.
+    place = F.col("place")
+    ranks = F.sequence(F.when(place == 1, place).otherwise(place + offers), place + offers)
+    by_popularity = known.select("customer_id", F.explode(ranks).alias("rank")).join(
         _popularity_ranks(history, products), "rank"
     )
 
@@ -56,9 +54,9 @@ def recommend(
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         by_rule.unionByName(by_popularity, allowMissingColumns=True)
-        .unionByName(known.withColumn("known", F.lit(True)), allowMissingColumns=True)
+        .unionByName(known, allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(score.alias("score"), F.count("known").alias("known"))
+        .agg(score.alias("score"), F.count("place").alias("known"))
         .where(F.col("known") == 0)
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= offers)
@@ -72,16 +70,10 @@ def association_rules(history: DataFrame, min_confidence: float) -> DataFrame:
     A product's confidences add up to less than one, so it has fewer than ``1 / min_confidence``
     rules. One that everybody orders says nothing about a customer, and has next to none.
     """
-    timeline = Timeline(["customer_id"], ["first_ts", "product_id"]).balanced_for(history)
-    this, previous = F.col("product_id"), F.col("previous")
-    both_ways = [
-        F.struct(source.alias("product_id"), target.alias("consequent"))
-        for source, target in ((this, previous), (previous, this))
-    ]
+    both_ways = F.stack(F.lit(2), "product_id", "previous", "previous", "product_id")
     links = (
-        timeline.before(history, previous=nearest(this))
-        .where(present("previous"))
-        .select(F.inline(F.array(*both_ways)))
+        history.where(present("previous"))
+        .select(both_ways.alias("product_id", "consequent"))
         .groupBy("product_id", "consequent")
         .agg(F.count("*").alias("links"))
     )
@@ -95,22 +87,30 @@ def association_rules(history: DataFrame, min_confidence: float) -> DataFrame:
 
 
 def _history(orders: DataFrame, products: DataFrame, before: datetime) -> DataFrame:
-    """One row per customer and listed product that they ordered, with or without success."""
+    """The listed products that each customer tried to order, in the order of their first tries.
+
+    ``place`` counts them from 1, and ``previous`` is the one before.
+    """
     counts = present("customer_id") & (F.col("timestamp") < times.instant(before))
-    return (
+    taken_up = (
         first_landed(orders, "customer_id", "product_id", "timestamp", "order_status", where=counts)
         .groupBy("customer_id", "product_id")
-        .agg(F.min("timestamp").alias("first_ts"), F.bool_or(is_failed()).alias("failed"))
+        .agg(F.min("timestamp").alias("timestamp"), F.bool_or(is_failed()).alias("failed"))
         .join(products, "product_id", "left_semi")
     )
+    timeline = Timeline(["customer_id"], ["timestamp", "product_id"])
+    return (
+        timeline.balanced_for(orders.where(counts))
+        .before(taken_up, previous=nearest(F.col("product_id")), earlier=total(F.lit(1)))
+        .withColumn("place", F.col("earlier") + 1)
+        .select("customer_id", "product_id", "failed", "previous", "place")
+    )
 
 
 def _popularity_ranks(history: DataFrame, products: DataFrame) -> DataFrame:
     """The whole catalogue, ranked from 1 by number of customers."""
     customers = history.groupBy("product_id").agg(F.count("*").alias("customers"))
     catalogue = products.join(customers, "product_id", "left").select(
-        "product_id", (-or_zero("customers")).alias("obscurity"), F.lit("all").alias("range")
+        "product_id", (-or_zero("customers")).alias("obscurity")
     )
-    timeline = Timeline(["range"], ["obscurity", "product_id"]).balanced_for(catalogue)
-    ranked = timeline.before(catalogue, ahead=total(F.lit(1)))
-    return ranked.select("product_id", (F.col("ahead") + 1).alias("rank"))
+    return numbered(materialize(catalogue), ["obscurity", "product_id"], "rank").drop("obscurity")

@@ -165,10 +165,12 @@ def _time_sold_out(
     """
     now, sign, hour = times.instant(as_of), F.col("sign"), times.micros(times.HOUR)
     start, end = F.greatest("start_ts", times.instant(as_of - history)), F.least("end_ts", now)
-    passed = F.col("share_before") + F.col("share") * F.pmod(F.unix_micros("ts"), F.lit(hour)) / hour
+    into_hour = F.pmod(F.unix_micros("ts"), F.lit(hour)) / hour
+    passed = F.col("share_before") + F.col("share") * into_hour
+    both_ends = F.stack(F.lit(2), start, F.lit(-1), end, F.lit(1))
     return (
         periods.where(start < end)
-        .select("product_id", F.stack(F.lit(2), start, F.lit(-1), end, F.lit(1)).alias("ts", "sign"))
+        .select("product_id", both_ends.alias("ts", "sign"))
         .withColumn("hour", times.period_of("ts", times.HOUR))
         .join(F.broadcast(_hourly_traffic(trade, as_of, history)), "hour")
         .groupBy("product_id")
@@ -181,7 +183,7 @@ def _time_sold_out(
 
 
 def _hourly_traffic(trade: DataFrame, as_of: datetime, history: timedelta) -> DataFrame:
-    """One row per hour of the history: its ``share`` of all orders, and that of the hours before."""
+    """One row per hour of the history: its ``share`` of all orders, and the ``share_before`` it."""
     first, last = (times.period_at(moment, times.HOUR) for moment in (as_of - history, as_of))
     counts = dict(trade.groupBy(times.period_of("timestamp", times.HOUR)).count().collect())
     hours, orders = range(first, last + 1), sum(counts.values()) or 1

@@ -8,7 +8,7 @@ removed: they move the features by a percent or so, which is not worth a shuffle
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,17 +79,19 @@ def train(examples: DataFrame) -> LogisticRegressionModel | None:
     if training.isEmpty():
         return None
     learner = LogisticRegression(family="binomial", regParam=_REGULARISATION, tol=1e-4)
-    return learner.fit(training.select("label", array_to_vector(F.col("features")).alias("features")))
+    return learner.fit(training.withColumn("features", array_to_vector(F.col("features"))))
 
 
 def score(model: LogisticRegressionModel | None, examples: DataFrame) -> DataFrame:
-    """The probability of a failure on each day that was not trained on; one half without a model."""
+    """The probability of a failure on each day after training; one half without a model."""
     days = examples.where(~F.col("is_training"))
     probability = F.lit(0.5)
     if model is not None:
-        days = model.transform(days.withColumn("features", array_to_vector(F.col("features"))))
-        # Rounding hides the last digits, which depend on the order in which tasks were summed.
-        probability = F.round(1 - vector_to_array(F.col("probability"))[0], 6)
+        # The last digits of the weights depend on the order in which tasks finished.
+        *weights, log_odds = (round(float(w), 8) for w in [*model.coefficients, model.intercept])
+        for index, weight in enumerate(weights):
+            log_odds += F.col("features")[index] * weight
+        probability = 1 / (1 + F.exp(-log_odds))
     return days.select("product_id", "risk_date", "had_failure", probability.alias("probability"))
 
 

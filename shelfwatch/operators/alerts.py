@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import times
 from shelfwatch.functions.terms import is_failed, present
 from shelfwatch.operators.keyed import first_landed
+from shelfwatch.operators.timeline import numbered
+from shelfwatch.sources.folders import materialize
 
 LOOKBACK = timedelta(minutes=5)
 CADENCE = timedelta(minutes=5)
@@ -62,20 +64,20 @@ def recent_dead_letters(
 def stockout_alert(orders: DataFrame, as_of: datetime, lookback: timedelta = LOOKBACK) -> DataFrame:
     """One notification with a line per failing product, or none.
 
-    Orders are counted first, so only the finished lines meet in the task that joins them.
+    Orders are counted first, so only the finished lines meet in the task that joins them. Where
+    even those are too many for one message, use ``stockout_alert_pages``.
     """
-    label = [F.coalesce(column, F.lit(_NO_VALUE)) for column in PRODUCT_LABEL]
-    line = F.format_string(_STOCKOUT_LINE, *label, "failed_orders")
-    digest = recent_stockouts(orders, as_of, lookback).agg(
-        F.count("*").alias("item_count"),
-        F.array_join(F.sort_array(F.collect_list(line)), "\n").alias("lines"),
-    )
-    return _notifications(
-        digest.withColumn("as_of", times.instant(as_of)),
-        STOCKOUT,
-        subject=F.format_string(_STOCKOUT_SUBJECT, "item_count"),
-        body=F.format_string(_STOCKOUT_BODY, "lines", times.iso_text("as_of")),
-    )
+    return _stockout_notifications(_stockout_lines(orders, as_of, lookback), as_of)
+
+
+def stockout_alert_pages(
+    orders: DataFrame, as_of: datetime, lines_per_page: int, lookback: timedelta = LOOKBACK
+) -> DataFrame:
+    """The stockout notification as numbered pages of bounded size, the worst products first."""
+    lines = _stockout_lines(orders, as_of, lookback).withColumn("calm", -F.col("failed_orders"))
+    page = times.floor_divide(F.col("rank") - 1, lines_per_page) + 1
+    paged = numbered(materialize(lines), ["calm", "line"], "rank").withColumn("page", page)
+    return _stockout_notifications(paged, as_of, "page")
 
 
 def health_alert(letters: DataFrame, as_of: datetime, lookback: timedelta = LOOKBACK) -> DataFrame:
@@ -194,10 +196,33 @@ def _checks_that_see_row(cadence: timedelta, lookback: timedelta) -> tuple[Colum
     )
 
 
-def _notifications(found: DataFrame, alert_type: str, subject: Column, body: Column) -> DataFrame:
+def _stockout_lines(orders: DataFrame, as_of: datetime, lookback: timedelta) -> DataFrame:
+    label = [F.coalesce(column, F.lit(_NO_VALUE)) for column in PRODUCT_LABEL]
+    line = F.format_string(_STOCKOUT_LINE, *label, "failed_orders")
+    return recent_stockouts(orders, as_of, lookback).select("failed_orders", line.alias("line"))
+
+
+def _stockout_notifications(lines: DataFrame, as_of: datetime, *keys: str) -> DataFrame:
+    digests = lines.groupBy(*keys).agg(
+        F.count("*").alias("item_count"),
+        F.array_join(F.sort_array(F.collect_list("line")), "\n").alias("lines"),
+    )
+    return _notifications(
+        digests.withColumn("as_of", times.instant(as_of)),
+        STOCKOUT,
+        *keys,
+        subject=F.format_string(_STOCKOUT_SUBJECT, "item_count"),
+        body=F.format_string(_STOCKOUT_BODY, "lines", times.iso_text("as_of")),
+    )
+
+
+def _notifications(
+    found: DataFrame, alert_type: str, *keys: str, subject: Column, body: Column
+) -> DataFrame:
     return found.where(F.col("item_count") > 0).select(
         F.lit(alert_type).alias("alert_type"),
         "as_of",
+        *keys,
         "item_count",
         subject.alias("subject"),
         body.alias("body"),

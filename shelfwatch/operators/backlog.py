@@ -63,6 +63,28 @@ def backlog_episodes(
     )
 
 
+def backlog_notifications(episodes: DataFrame) -> DataFrame:
+    """A notification for the start of each episode, and another for its end if it has one."""
+    stalled = F.format_string("%s is not keeping up: a message is overdue.", "subscription")
+    caught_up = F.format_string(
+        "%s has caught up after %s overdue message(s).", "subscription", "overdue_messages"
+    )
+    firing = [F.lit("firing"), "fired_ts", stalled]
+    recovered = [F.lit("recovered"), "recovered_ts", caught_up]
+    events = F.stack(F.lit(2), *firing, *recovered)
+    return (
+        episodes.select("subscription", events.alias("state", "as_of", "news"))
+        .where(F.col("as_of").isNotNull())
+        .select(
+            F.concat(F.lit("backlog_"), "state").alias("alert_type"),
+            "as_of",
+            F.lit(1).alias("item_count"),
+            F.format_string("[BACKLOG ALERT] %s %s", "subscription", "state").alias("subject"),
+            F.format_string("%s\n\nTimestamp: %s", "news", times.iso_text("as_of")).alias("body"),
+        )
+    )
+
+
 def backlog_timeline(
     deliveries: DataFrame, as_of: datetime, max_age: timedelta = MAX_AGE
 ) -> DataFrame:

@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """``(node, hops, goal)`` for each other node from which edges lead to one of ``goals``.
 
-    ``goals`` has the columns ``node`` and ``goal``; among equally near ones the least ``goal`` wins.
+    ``goals`` has the columns ``node`` and ``goal``; of equally near ones the least ``goal`` wins.
     The search runs backwards from all goals at once, and forgets a node's edges once it is reached.
     """
     frontier = goals.select("node", F.lit(0).cast("long").alias("hops"), "goal")

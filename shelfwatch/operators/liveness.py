@@ -30,7 +30,7 @@ def beat_spans(beats: DataFrame, keys: Sequence[str], tolerance: timedelta) -> D
 def gaps_between(
     spans: DataFrame, keys: Sequence[str], now: Column, tolerance: timedelta
 ) -> DataFrame:
-    """Silences longer than ``tolerance`` between a key's disjoint spans, or from its last to now."""
+    """Silences over ``tolerance`` between a key's disjoint spans, or from its last one to now."""
     resumed = F.lead("first_ts").over(Window.partitionBy(*keys).orderBy("first_ts"))
     return (
         spans.select(

@@ -1,9 +1,11 @@
-"""Turning change records into messages, and back."""
+"""Turning rows into change records, and change records into messages and back."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.feeds import Feed
+from shelfwatch.functions.times import iso_text
+from shelfwatch.operators.timeline import numbered
 from shelfwatch.schemas import change_log_of, column_name, record
 
 # The key under which each column of a change log travels.
@@ -24,6 +26,20 @@ _JSON_OPTIONS = {
 }
 
 
+def as_inserts(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The change log of inserting ``rows`` into an empty collection in the order of their times."""
+    fields = {key: F.col(column_name(key)) for key in feed.document.names}
+    fields["timestamp"] = iso_text("timestamp")
+    return numbered(rows, ["timestamp", "id"], "change_id").select(
+        "change_id",
+        F.lit("insert").alias("operation_type"),
+        F.col("timestamp").alias("wall_time"),
+        F.col("id").alias("document_id"),
+        F.struct(*[value.alias(key) for key, value in fields.items()]).alias("full_document"),
+        F.lit(None).alias("updated_fields"),
+    )
+
+
 def encode_changes(changes: DataFrame, feed: Feed) -> DataFrame:
     """One UTF-8 JSON message per change, whatever its operation.
 

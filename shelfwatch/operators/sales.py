@@ -52,7 +52,7 @@ def fast_sellers(orders: DataFrame, products: DataFrame, day: date, top: int = 1
 def demand_spikes(
     orders: DataFrame, baseline_hours: int = 72, min_lift: int = 10, min_orders: int = 5
 ) -> DataFrame:
-    """Hours in which a product's orders, failed ones included, far exceed its recent hourly mean."""
+    """Hours in which a product's orders, failed ones too, far exceed its recent hourly mean."""
     hourly = (
         first_landed(orders, "product_id", "timestamp", where=present("product_id", "timestamp"))
         .groupBy("product_id", times.period_of("timestamp", times.HOUR).alias("hour"))
@@ -155,7 +155,7 @@ def affected_customer_sketches(orders: DataFrame, log2_entries: int = 13) -> Dat
 def rolling_affected_customers(
     sketches: DataFrame, days: int = 7, log2_entries: int = 13
 ) -> DataFrame:
-    """Distinct customers per day and over the ``days`` that end with it, from the sketches alone."""
+    """Distinct customers per day and over the ``days`` that end with it, from sketches alone."""
     period = Window.partitionBy("category").orderBy(F.unix_date("event_date"))
     pooled = F.theta_union_agg("customers", log2_entries).over(period.rangeBetween(1 - days, 0))
     return sketches.select(

@@ -21,7 +21,7 @@ def deduplicate_orders(orders: DataFrame, key: str = "order_id") -> DataFrame:
 
 
 def staging_changes(staged: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The arrived orders that belong in the staging table, with the ``action`` that puts them there.
+    """The arrived orders that belong in the staging table, each with its ``action``.
 
     Only three columns of the staged rows are read, and rows that stay as they are do not appear.
     """
@@ -41,7 +41,7 @@ def staging_changes(staged: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def document_states(changes: DataFrame, feed: Feed) -> DataFrame:
-    """The state in which each change leaves its document. A deletion is a row marked ``deleted``."""
+    """The state in which each change leaves its document, which may be ``deleted``."""
     fields = [f"full_document.{key}" for key in feed.document.names if key != "_id"]
     return _effective(changes).select(
         F.col("document_id").alias("id"),

@@ -61,7 +61,7 @@ def stock_cover(
 def daily_stock(
     movements: DataFrame, products: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
-    """Every listed product's closing stock and flows on each day, also on days without movements."""
+    """Every listed product's closing stock and flows on each day, with or without movements."""
     first, last = (times.period_at(day, times.DAY) for day in (first_day, last_day))
     day = times.period_of("timestamp", times.DAY)
     columns = ["product_id", "timestamp", "quantity_before", "quantity_after"]
@@ -98,7 +98,9 @@ def ledger_breaks(movements: DataFrame) -> DataFrame:
     columns = ["product_id", "timestamp", "quantity_before", "quantity_after"]
     chain = last_landed(movements, *columns, where=present(*columns))
     timeline = Timeline(["product_id"], ["timestamp", "id"]).balanced_for(movements)
-    link = F.struct(F.col("id").alias("previous_id"), F.col("quantity_after").alias("previous_after"))
+    link = F.struct(
+        F.col("id").alias("previous_id"), F.col("quantity_after").alias("previous_after")
+    )
     return (
         timeline.before(chain, previous=nearest(link))
         .select("id", "product_id", "timestamp", "quantity_before", "previous.*")

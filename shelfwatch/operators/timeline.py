@@ -178,7 +178,10 @@ class Timeline:
             return run.aggregate(run.value)
 
         other_slices = _so_far(self.keys, [SLICE], direction)
-        far = [run.aggregate(F.col(name)).over(other_slices).alias(name) for name, run in columns.items()]
+        far = [
+            run.aggregate(F.col(name)).over(other_slices).alias(name)
+            for name, run in columns.items()
+        ]
         return (
             sliced.where(F.col(SLICE).isNotNull())
             .groupBy(*self.keys, SLICE)
@@ -190,6 +193,14 @@ class Timeline:
         return F.struct(*self.order)
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 by ``order``, without gathering them in one task."""
+    rows = rows.withColumn("_all", F.lit(True))
+    timeline = Timeline(["_all"], order).balanced_for(rows)
+    counted = timeline.before(rows, _ahead=total(F.lit(1)))
+    return counted.withColumn(name, F.col("_ahead") + 1).drop("_all", "_ahead", SLICE)
+
+
 def exact_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
     """Each key's ``median``, from one row per distinct ``value`` that occurs ``weight`` times.
 

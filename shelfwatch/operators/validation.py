@@ -63,7 +63,9 @@ def judge(messages: DataFrame, feed: Feed, stand_ins: Mapping[str, str] | None =
     keys = feed.document.names
     values = {key: F.col("values")[key] for key in keys}
     fields = dict(zip(keys, feed.row))
-    typed = [_READERS[field.dataType](values[key]).alias(field.name) for key, field in fields.items()]
+    typed = [
+        _READERS[field.dataType](values[key]).alias(field.name) for key, field in fields.items()
+    ]
 
     reason = F.when(F.col("fault").isNotNull(), F.col("fault"))
     for key in keys:
@@ -113,6 +115,20 @@ def dead_letters(judged: DataFrame, feed: Feed, clock: Column) -> DataFrame:
     )
 
 
+def count_outcomes(messages: DataFrame, feed: Feed) -> DataFrame:
+    """How many of a feed's messages have each ``outcome``: ``landed``, or a failure reason."""
+    outcome = F.coalesce("failure_reason", F.lit("landed"))
+    return (
+        judge(on_topic(messages, feed), feed)
+        .groupBy(F.lit(feed.name).alias("feed"), outcome.alias("outcome"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("publish_ts").alias("first_publish_ts"),
+            F.max("publish_ts").alias("last_publish_ts"),
+        )
+    )
+
+
 def refusing_layer() -> Column:
     """Which layer a dead letter's ``source`` stands for: parse, extract or insert."""
     source = F.col("source")

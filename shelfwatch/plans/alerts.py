@@ -22,7 +22,8 @@ def stockout_recent(
     lookback: timedelta = alerts.LOOKBACK,
 ) -> DataFrame:
     """Count each product's orders that failed for lack of stock in the last five minutes."""
-    return alerts.recent_stockouts(read_table(spark, data_dir, "order_events"), as_of, lookback)
+    orders = read_table(spark, data_dir, "order_events", dated=True)
+    return alerts.recent_stockouts(orders, as_of, lookback)
 
 
 def failed_events_recent(
@@ -31,8 +32,9 @@ def failed_events_recent(
     as_of: datetime = DEFAULT_AS_OF,
     lookback: timedelta = alerts.LOOKBACK,
 ) -> DataFrame:
-    """Count the dead letters of the last five minutes; unlike an alert, also when there are none."""
-    return alerts.recent_dead_letters(read_table(spark, data_dir, "failed_events"), as_of, lookback)
+    """Count the dead letters of the last five minutes; unlike an alert, also if there are none."""
+    letters = read_table(spark, data_dir, "failed_events", dated=True)
+    return alerts.recent_dead_letters(letters, as_of, lookback)
 
 
 def stockout_alert(
@@ -43,10 +45,22 @@ def stockout_alert(
     lookback: timedelta = alerts.LOOKBACK,
 ) -> DataFrame:
     """Put one notification in the outbox that lists all products with recent failed orders."""
-    orders = read_table(spark, data_dir, "order_events")
+    orders = read_table(spark, data_dir, "order_events", dated=True)
     return run_checks(Workspace(spark, work_dir), as_of, orders=orders, lookback=lookback)
 
 
+def stockout_alert_pages(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    lookback: timedelta = alerts.LOOKBACK,
+    lines_per_page: int = 20,
+) -> DataFrame:
+    """Split the stockout notification into pages, worst products first, for a large catalogue."""
+    orders = read_table(spark, data_dir, "order_events", dated=True)
+    return alerts.stockout_alert_pages(orders, as_of, lines_per_page, lookback)
+
+
 def health_alert(
     spark: SparkSession,
     data_dir: str,
@@ -55,7 +69,7 @@ def health_alert(
     lookback: timedelta = alerts.LOOKBACK,
 ) -> DataFrame:
     """Put one notification in the outbox if any message recently became a dead letter."""
-    letters = read_table(spark, data_dir, "failed_events")
+    letters = read_table(spark, data_dir, "failed_events", dated=True)
     return run_checks(Workspace(spark, work_dir), as_of, letters=letters, lookback=lookback)
 
 
@@ -73,7 +87,7 @@ def alert_run(
     stored, reads no table and adds nothing.
     """
     workspace = Workspace(spark, work_dir)
-    orders, letters = read_tables(spark, data_dir, "order_events", "failed_events")
+    orders, letters = read_tables(spark, data_dir, "order_events", "failed_events", dated=True)
     for _ in range(attempts):
         run_checks(workspace, as_of, orders=orders, letters=letters, lookback=lookback)
     return workspace.outbox().read()
@@ -83,7 +97,7 @@ def scheduled_alert_runs(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Catch up on every five-minute check, each seeing only what had landed by its time."""
-    orders, letters = read_tables(spark, data_dir, "order_events", "failed_events")
+    orders, letters = read_tables(spark, data_dir, "order_events", "failed_events", dated=True)
     return catch_up_checks(Workspace(spark, work_dir), orders, letters, as_of)
 
 

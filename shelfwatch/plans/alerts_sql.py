@@ -17,17 +17,23 @@ GROUP BY ALL
 
 FAILED_EVENTS_RECENT = f"SELECT count(*) AS dead_letters FROM failed_events WHERE {_RECENT}"
 
-STOCKOUT_ALERT = f"""
-SELECT 'stockout' AS alert_type, {AS_OF} AS as_of, count(*) AS item_count,
-    '[STOCKOUT ALERT] ' || count(*) || ' product(s) out of stock' AS subject,
-    'The following products have insufficient stock and are failing orders:' || {_BREAK}
-        || string_agg(line, chr(10) ORDER BY line) || {_BREAK} || {_STAMP} AS body
-FROM (
+_LINES = f"""(
     SELECT '- ' || coalesce(product_name, 'None') || ' (' || coalesce(category, 'None') || '): '
-        || failed_orders || ' failed orders' AS line
+        || failed_orders || ' failed orders' AS line,
+        (row_number() OVER (ORDER BY failed_orders DESC, line) + 19) // 20 AS page
     FROM ({STOCKOUT_RECENT})
-)
-HAVING count(*) > 0
+)"""
+_DIGEST = f"""count(*) AS item_count,
+    '[STOCKOUT ALERT] ' || count(*) || ' product(s) out of stock' AS subject,
+    'The following products have insufficient stock and are failing orders:' || {_BREAK}
+        || string_agg(line, chr(10) ORDER BY line) || {_BREAK} || {_STAMP} AS body"""
+
+STOCKOUT_ALERT = f"""
+SELECT 'stockout' AS alert_type, {AS_OF} AS as_of, {_DIGEST} FROM {_LINES} HAVING count(*) > 0
+"""
+
+STOCKOUT_ALERT_PAGES = f"""
+SELECT 'stockout' AS alert_type, {AS_OF} AS as_of, page, {_DIGEST} FROM {_LINES} GROUP BY page
 """
 
 HEALTH_ALERT = f"""

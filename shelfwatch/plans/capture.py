@@ -6,9 +6,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.batch.loading import record_admissions
 from shelfwatch.feeds import FEEDS, INVENTORY, ORDERS, Feed
 from shelfwatch.operators.publishing import count_messages, describe_messages
-from shelfwatch.sources.inputs import read_table, stream_table
+from shelfwatch.sources.inputs import read_table, read_tables, stream_table
 from shelfwatch.sources.replay import Replay
 from shelfwatch.sources.workspace import Workspace
 from shelfwatch.streaming.ingest import Ingest
@@ -40,7 +41,7 @@ def change_listener_restart(
         feed: Replay(
             workspace.replay_folder(feed.change_table),
             read_table(spark, data_dir, feed.change_table),
-            by="wall_time",
+            by="change_id",
             deliveries=2,
         )
         for feed in FEEDS
@@ -76,6 +77,15 @@ def changes_to_alerts(
     return alerts.table.read()
 
 
+def requests_to_alerts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Run the whole system from the shop's door: admit the requests, and alert on the refusals."""
+    workspace = Workspace(spark, work_dir)
+    record_admissions(workspace, *read_tables(spark, data_dir, "order_requests", "products"))
+    return changes_to_alerts(spark, workspace.root.path, workspace.root.path)
+
+
 def _changes(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return stream_table(spark, data_dir, feed.change_table)
 

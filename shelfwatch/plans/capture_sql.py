@@ -1,5 +1,6 @@
 """What the change-capture jobs return, in DuckDB SQL."""
 
+from shelfwatch.plans.admission_sql import ORDER_ADMISSION
 from shelfwatch.plans.shared_sql import floor_to, read_time
 
 CHANGE_LISTENER_RESTART = """
@@ -38,3 +39,9 @@ UNION ALL
 SELECT {floor_to("ts", 5)}, 'stockout', count(*), count(DISTINCT (product_name, category))
 FROM judged WHERE NOT dead AND order_status = 'failed' AND ts IS NOT NULL GROUP BY ALL
 """
+
+REQUESTS_TO_ALERTS = f"""
+SELECT {floor_to("timestamp", 5)} AS window_start, 'stockout' AS alert_type, count(*) AS row_count,
+    count(DISTINCT (product_name, category)) AS item_count
+FROM ({ORDER_ADMISSION}) WHERE order_status = 'failed' GROUP BY ALL
+"""

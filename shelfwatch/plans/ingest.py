@@ -13,7 +13,7 @@ from shelfwatch.concurrency import side_by_side
 from shelfwatch.feeds import FEEDS, INVENTORY, ORDERS, Feed
 from shelfwatch.functions.times import utc_date
 from shelfwatch.operators.audits import describe_dates
-from shelfwatch.operators.validation import refusing_layer
+from shelfwatch.operators.validation import count_outcomes, refusing_layer
 from shelfwatch.sources.inputs import read_table, stream_table
 from shelfwatch.sources.replay import Replay
 from shelfwatch.sources.tables import AppendTable
@@ -21,6 +21,12 @@ from shelfwatch.sources.workspace import Workspace
 from shelfwatch.streaming.ingest import Ingest
 
 
+def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the waiting messages that would land, or fail and why, without storing anything."""
+    messages = read_table(spark, data_dir, "feed_messages")
+    return reduce(DataFrame.unionByName, [count_outcomes(messages, feed) for feed in FEEDS])
+
+
 def stream_ingest_orders(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: timedelta | None = None
 ) -> DataFrame:

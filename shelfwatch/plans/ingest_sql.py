@@ -11,6 +11,13 @@ _OUTCOMES = f"""(
     FROM {judged("inventory")}
 )"""
 
+INGEST_DRY_RUN = f"""
+SELECT feed, coalesce(failure_reason, 'landed') AS outcome, count(*) AS messages,
+    min(publish_ts) AS first_publish_ts, max(publish_ts) AS last_publish_ts
+FROM {_OUTCOMES}
+GROUP BY ALL
+"""
+
 STREAM_INGEST_ORDERS = f"SELECT message_id, {ORDER_COLUMNS} FROM {accepted('orders')}"
 
 STREAM_INGEST_INVENTORY = f"SELECT message_id, {INVENTORY_COLUMNS} FROM {accepted('inventory')}"

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwatch.batch.alerting import notify_of_backlogs
 from shelfwatch.operators import backlog, liveness
 from shelfwatch.plans import DEFAULT_AS_OF
 from shelfwatch.sources.inputs import read_table, read_tables, stream_table
@@ -47,6 +48,14 @@ def backlog_episodes(
     return backlog.backlog_episodes(read_table(spark, data_dir, "delivery_log"), as_of)
 
 
+def backlog_notifications(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Put a notification in the outbox whenever a backlog alert has fired or recovered."""
+    deliveries = read_table(spark, data_dir, "delivery_log")
+    return notify_of_backlogs(Workspace(spark, work_dir), deliveries, as_of)
+
+
 def backlog_timeline(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

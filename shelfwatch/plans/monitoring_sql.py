@@ -72,6 +72,23 @@ FROM overdue o ASOF JOIN openings e ON e.subscription = o.subscription AND due_t
 GROUP BY ALL
 """
 
+BACKLOG_NOTIFICATIONS = f"""
+WITH episodes AS ({BACKLOG_EPISODES}), events(subscription, state, as_of, news) AS (
+    SELECT subscription, 'firing', fired_ts, ' is not keeping up: a message is overdue.'
+    FROM episodes
+    UNION ALL
+    SELECT subscription, 'recovered', recovered_ts,
+        ' has caught up after ' || overdue_messages || ' overdue message(s).'
+    FROM episodes
+)
+SELECT 'backlog_' || state AS alert_type, as_of, 1::BIGINT AS item_count,
+    '[BACKLOG ALERT] ' || subscription || ' ' || state AS subject,
+    subscription || news || chr(10) || chr(10) || 'Timestamp: '
+        || replace(strftime(timezone('UTC', as_of), '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '')
+        AS body
+FROM events WHERE as_of < {AS_OF}
+"""
+
 BACKLOG_TIMELINE = f"""
 WITH minutes AS (
     SELECT subscription,

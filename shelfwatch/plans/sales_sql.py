@@ -66,7 +66,8 @@ SELECT product_id, count(*) FILTER (failed) AS failed_orders,
     typical_quantity * coalesce(sum(price) FILTER (failed AND priced), 0) AS lost_revenue,
     lost_revenue / nullif(lost_revenue + revenue, 0) AS lost_share
 FROM (
-    SELECT *, order_status = 'failed' AS failed, order_status = 'completed' AND quantity > 0 AS sold,
+    SELECT *, order_status = 'failed' AS failed,
+        order_status = 'completed' AND quantity > 0 AS sold,
         price > 0 AND isfinite(price) AS priced
     FROM {LAST_ORDERS} WHERE product_id IS NOT NULL
 )

@@ -72,7 +72,7 @@ def read_time(text: str) -> str:
 
 
 def parsed(messages: str) -> str:
-    """The messages with ``text``, ``body`` (if it is standard JSON), and their documents' fields."""
+    """The messages with their ``text``, ``body`` (if it is standard JSON) and ``fields``."""
     return rf"""(
         WITH texts AS MATERIALIZED (
             SELECT row_number() OVER () AS n, * EXCLUDE (value),

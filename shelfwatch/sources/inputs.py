@@ -1,42 +1,67 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them."""
+"""Finding the input tables in a folder.
+
+A table is ``<data_dir>/<name>.parquet``, ``.orc`` or ``.json``, either one file or a folder of
+them. Failing that, ``data_dir`` is taken as a workspace and the table is what jobs have stored
+there. So the ``work_dir`` of one job can be the ``data_dir`` of the next.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from shelfwatch.schemas import INPUT_TABLES
 from shelfwatch.session import apply_job_defaults
 from shelfwatch.sources.folders import Folder
+from shelfwatch.sources.streams import file_stream
+from shelfwatch.sources.tables import SharedTable
+from shelfwatch.sources.workspace import Workspace
+
+FORMATS = ("parquet", "orc", "json")
 
-BATCH_BYTES_SETTING = "spark.shelfwatch.batchBytes"
-_BATCH_BYTES_PER_CORE = 128 * 2**20
 
+def read_table(spark: SparkSession, data_dir: str, name: str, dated: bool = False) -> DataFrame:
+    """An input table with its declared columns.
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, read with its declared schema so that no footer is opened to infer one."""
-    apply_job_defaults(spark)
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    With ``dated``, a table that is laid out by ``event_date`` keeps that column to be pruned by.
+    """
+    schema = INPUT_TABLES[name]
+    if file_format := _format_of(apply_job_defaults(spark), data_dir, name):
+        rows = spark.read.load(f"{data_dir}/{name}.{file_format}", file_format, schema)
+    else:
+        rows = reduce(DataFrame.union, [part.read() for part in _stored(spark, data_dir, name)])
+    date = ["event_date"] if dated and "event_date" in rows.columns else []
+    return rows.selectExpr(*schema.names, *date)
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+def read_tables(
+    spark: SparkSession, data_dir: str, *names: str, dated: bool = False
+) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name, dated) for name in names]
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream: its present files first, then any that are added."""
-    path = f"{data_dir}/{name}.parquet"
-    if Folder(spark, path).is_file():
-        # The file source refuses a lone file but accepts a pattern that matches only that file.
-        path = f"{data_dir}/{{{name}.parquet}}"
-    return file_stream(spark, INPUT_TABLES[name]).parquet(path)
+    """An input table as a stream: its present rows first, then any that are added."""
+    schema = INPUT_TABLES[name]
+    if file_format := _format_of(apply_job_defaults(spark), data_dir, name):
+        entry = f"{name}.{file_format}"
+        if Folder(spark, f"{data_dir}/{entry}").is_file():
+            # The file source refuses a lone file but accepts a pattern that matches only that file.
+            entry = "{" + entry + "}"
+        rows = file_stream(spark, schema).format(file_format).load(f"{data_dir}/{entry}")
+    else:
+        rows = reduce(DataFrame.union, [part.stream() for part in _stored(spark, data_dir, name)])
+    return rows.selectExpr(*schema.names)
 
 
-def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
-    """A reader that works off a backlog of any size in micro-batches that fit the cluster."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark))
+def _format_of(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    found = (kind for kind in FORMATS if Folder(spark, f"{data_dir}/{name}.{kind}").exists())
+    return next(found, None)
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """The input of one micro-batch: one full task for each core, unless configured."""
-    default = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
+def _stored(spark: SparkSession, data_dir: str, name: str) -> list[SharedTable]:
+    """The parts of a table in a workspace. A mistyped path must not pass for a quiet shop."""
+    workspace = Workspace(spark, data_dir)
+    parts = workspace.inputs_for_other_jobs().get(name)
+    if not parts or not workspace.is_in_use():
+        raise FileNotFoundError(f"no table {name} in {data_dir}")
+    return parts

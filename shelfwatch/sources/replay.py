@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwatch.schemas import record
+from shelfwatch.schemas import TIMESTAMP, record
 from shelfwatch.sources.folders import Folder
 from shelfwatch.sources.tables import AppendTable
 
@@ -15,7 +15,7 @@ _ROWS_PER_CORE = 2_000_000
 
 
 class Replay:
-    """Rows cut by a time column into consecutive deliveries of about equal size.
+    """Rows cut by a time or sequence number into consecutive deliveries of about equal size.
 
     Spark's file source follows the age of files, not their content, so a job whose result depends
     on arrival order cannot read a stored table directly. Each delivery is written by many tasks
@@ -57,6 +57,6 @@ def _numbered(rows: DataFrame, by: str, at_least: int) -> DataFrame:
     capacity = _ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     count = max(at_least, -(-rows.count() // capacity))
     shares = [step / count for step in range(1, count + 1)]
-    moment = F.unix_micros(by)
+    moment = F.unix_micros(by) if rows.schema[by].dataType == TIMESTAMP else F.col(by)
     ends = rows.agg(F.percentile_approx(moment, shares, 100 * count)).first()[0] or [0]
     return rows.withColumn("batch", F.size(F.filter(F.lit(ends), lambda end: end < moment)))

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from shelfwatch.operators.keyed import greatest_row, join_on
 from shelfwatch.schemas import BOOLEAN, LONG, record
 from shelfwatch.sources.folders import Folder
-from shelfwatch.sources.inputs import file_stream
+from shelfwatch.sources.streams import file_stream
 
 DELETED = "deleted"
 BATCHES_PER_COMPACTION_SETTING = "spark.shelfwatch.batchesPerCompaction"
@@ -49,7 +49,7 @@ class Batches:
         """Store the schema's columns of ``rows``, unless that batch is there already."""
         if not self.folder(batch).exists():
             attempt = self._staging / uuid4().hex
-            casts = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema]
+            casts = [f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.schema]
             rows.selectExpr(*casts).write.partitionBy(*self.partition_by).parquet(attempt.path)
             attempt.publish_as(self.folder(batch))
 
@@ -105,7 +105,10 @@ class SnapshotTable(Table):
 
 
 class AppendTable(Table):
-    """A table that only grows. ``sort_by`` orders the rows within its compacted files."""
+    """A table that only grows. ``sort_by`` orders the rows within its compacted files.
+
+    It compacts itself every so many batches, unless its writer must not be held up for that.
+    """
 
     def __init__(
         self,
@@ -113,13 +116,15 @@ class AppendTable(Table):
         schema: StructType,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        self_compacting: bool = True,
     ):
         super().__init__(folder, schema, partition_by)
         self.sort_by = list(sort_by)
+        self.self_compacting = self_compacting
 
     def append(self, rows: DataFrame, batch: int) -> None:
         self.log.write(rows, batch)
-        if self._is_compaction_due():
+        if self.self_compacting and self._is_compaction_due():
             self.compact()
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -230,9 +235,12 @@ class UpsertTable(KeyedTable):
 
 
 class SharedTable:
-    """An append-only table that several jobs fill, each numbering its own batches."""
+    """An append-only table that several jobs fill, each numbering its own batches.
+
+    ``layout`` holds the further arguments of ``AppendTable``.
+    """
 
-    def __init__(self, folder: Folder, schema: StructType, **layout: Sequence[str]):
+    def __init__(self, folder: Folder, schema: StructType, **layout):
         self.folder = folder
         self.schema = schema
         self._layout = layout

@@ -5,13 +5,27 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.feeds import Feed
-from shelfwatch.schemas import ALERT, DATE, DEAD_LETTER, HEARTBEAT, LONG, MESSAGE, TIMESTAMP, record
+from shelfwatch.feeds import FEEDS, Feed
+from shelfwatch.schemas import (
+    ALERT,
+    DATE,
+    DEAD_LETTER,
+    HEARTBEAT,
+    LONG,
+    MESSAGE,
+    TIMESTAMP,
+    change_log_of,
+    record,
+)
 from shelfwatch.session import apply_job_defaults
 from shelfwatch.sources.folders import Folder, shared_folder
 from shelfwatch.sources.tables import SharedTable, SnapshotTable
 
-_BY_EVENT_TIME = {"partition_by": ["event_date"], "sort_by": ["timestamp"]}
+_BY_EVENT_TIME = {
+    "partition_by": ["event_date"],
+    "sort_by": ["timestamp"],
+    "self_compacting": False,
+}
 
 
 class Workspace:
@@ -28,6 +42,9 @@ class Workspace:
         else:
             self.root = shared_folder(spark) / f"shelfwatch-{uuid4().hex}"
 
+    def is_in_use(self) -> bool:
+        return bool({"tables", "topics", "progress"} & set(self.root.names()))
+
     def table_folder(self, name: str) -> Folder:
         return self.root / "tables" / name
 
@@ -42,9 +59,14 @@ class Workspace:
         versions = self.root / "models" / name
         return versions / f"version={max(versions.numbers('version='), default=0) + 1}"
 
+    def change_log(self, feed: Feed) -> SharedTable:
+        """The changes that jobs have made to a feed's collection."""
+        folder = self.table_folder(feed.change_table)
+        return SharedTable(folder, change_log_of(feed.document), self_compacting=False)
+
     def topic(self, feed: Feed) -> SharedTable:
         """The messages published for a feed."""
-        return SharedTable(self.root / "topics" / feed.topic, MESSAGE)
+        return SharedTable(self.root / "topics" / feed.topic, MESSAGE, self_compacting=False)
 
     def landed(self, feed: Feed) -> SharedTable:
         """The accepted rows of a feed, by the UTC date of their own timestamp."""
@@ -63,6 +85,21 @@ class Workspace:
         """Notifications that wait to be delivered."""
         return SharedTable(self.table_folder("outbox"), ALERT, sort_by=["as_of"])
 
+    def inputs_for_other_jobs(self) -> dict[str, list[SharedTable]]:
+        """What jobs store here that can serve as an input table, by the name of that table."""
+        return {
+            **{feed.change_table: [self.change_log(feed)] for feed in FEEDS},
+            "feed_messages": [self.topic(feed) for feed in FEEDS],
+            **{feed.landed_table: [self.landed(feed)] for feed in FEEDS},
+            "failed_events": [self.dead_letters()],
+            "heartbeats": [self.heartbeats()],
+        }
+
+    def compact_landed_tables(self) -> None:
+        """Rewrite what ingest has appended since the last time. Ingest can go on meanwhile."""
+        for table in [*map(self.landed, FEEDS), self.dead_letters()]:
+            table.compact()
+
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` as the new content of a table and return the stored rows."""
         table = SnapshotTable(self.table_folder(name), record(rows.schema), partition_by)

@@ -23,7 +23,8 @@ class CleanOrders(StreamingJob):
 
     @property
     def table(self) -> AppendTable:
-        return AppendTable(self.workspace.table_folder("clean_orders"), INPUT_TABLES["order_events"])
+        folder = self.workspace.table_folder("clean_orders")
+        return AppendTable(folder, INPUT_TABLES["order_events"])
 
     def start(self, orders: DataFrame, key: str = "order_id") -> StreamingQuery:
         firsts = first_arrivals(orders, [key], ["landed_ts", "id"])

@@ -56,7 +56,8 @@ class MessageStockouts(TopicConsumer):
             .select(*order, F.col("publish_ts").alias("first_publish_ts"))
         )
         earlier = on_dates_of(counted.read(before=batch), failures)
-        counted.append(join_on(failures.select(order).distinct(), earlier, order, "left_anti"), batch)
+        new_orders = join_on(failures.select(order).distinct(), earlier, order, "left_anti")
+        counted.append(new_orders, batch)
 
         # Only new orders add to a count, but a repeat may still have been published earlier.
         additions = counted.read_batch(batch).withColumn("failed_orders", F.lit(1))
@@ -86,8 +87,9 @@ class StockoutIncidents(StreamingJob):
 
     def start(self, orders: DataFrame) -> StreamingQuery:
         # All rows of a period as long as the gap are in the same incident.
+        period = times.period_of("timestamp", self.gap).alias("period")
         failures = orders.where(is_failed() & present("timestamp")).select(
-            *PRODUCT_LABEL, "id", "timestamp", times.period_of("timestamp", self.gap).alias("period")
+            *PRODUCT_LABEL, "id", "timestamp", period
         )
         return self._start("stockout-incidents", failures, self._store)
 

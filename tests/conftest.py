@@ -7,7 +7,7 @@ from shelfwatch.operators.timeline import MIN_SLICE_ROWS_SETTING
 from shelfwatch.session import build_session
 from shelfwatch.sources.workspace import Workspace
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -59,6 +59,5 @@ def workspace(spark, tmp_path) -> Workspace:
 @pytest.fixture
 def tiny_slices(spark):
     """Makes timelines cut even the small keys of a test, as they would cut a hot one."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "2")
-    yield
-    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: "2"}):
+        yield

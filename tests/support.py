@@ -1,7 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
-import importlib
+import importlib.util
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -25,6 +26,18 @@ def at(seconds: float = 0, **span: float) -> datetime:
     return DEFAULT_AS_OF + timedelta(seconds=seconds, **span)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Give settings that are otherwise unset a value for a while."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     """A DataFrame from dicts or tuples. ``schema`` is DDL, or the name of an input table."""
     fields = INPUT_TABLES.get(schema) or StructType.fromDDL(schema)
@@ -33,7 +46,7 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
 
 
 def write_tables(folder: Path, tables: dict[str, Rows], part: int = 0) -> str:
-    """Add a file to every input table in ``folder``; an empty one if ``tables`` has no rows for it."""
+    """Add a file to every input table in ``folder``, empty if ``tables`` has no rows for it."""
     for name, schema in INPUT_TABLES.items():
         path = folder / f"{name}.parquet"
         path.mkdir(parents=True, exist_ok=True)
@@ -54,7 +67,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         database.sql("SET TimeZone = 'UTC'")
         for name in INPUT_TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 
@@ -69,7 +83,7 @@ def sql_of(job: str) -> str | None:
 def dicts(result: DataFrame | pa.Table) -> Rows:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return [
-        {name: as_utc(value) if isinstance(value, datetime) else value for name, value in row.items()}
+        {name: as_utc(cell) if isinstance(cell, datetime) else cell for name, cell in row.items()}
         for row in table.to_pylist()
     ]
 

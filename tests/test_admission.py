@@ -18,13 +18,14 @@ HUGE = 2**63 - 1
 def shop(spark, products: dict[str, tuple[int, list[int]]]):
     """Requests and a catalogue from each product's opening stock and requested quantities."""
     requests = [
-        {"id": f"{key}-{n:04}", "product_id": key, "requested_quantity": units, "timestamp": at(n // 3)}
+        dict(id=f"{key}-{n:04}", product_id=key, requested_quantity=units, timestamp=at(n // 3))
         for key, (_, quantities) in products.items()
         for n, units in enumerate(quantities)
     ]
     random.Random(0).shuffle(requests)
-    catalogue = [{"product_id": key, "opening_stock": stock} for key, (stock, _) in products.items()]
-    return frame(spark, "order_requests", requests + requests[:5]), frame(spark, "products", catalogue)
+    requests += requests[:5]
+    catalogue = [dict(product_id=key, opening_stock=stock) for key, (stock, _) in products.items()]
+    return frame(spark, "order_requests", requests), frame(spark, "products", catalogue)
 
 
 def test_a_small_request_completes_after_a_larger_one_failed(spark):
@@ -50,7 +51,7 @@ def test_a_small_request_completes_after_a_larger_one_failed(spark):
         {"runs out": (301, [2, 3, 1] * 100), "plenty": (999, [3] * 60), "none": (0, [1] * 60)},
         {"odd unit left for the very last": (101, [2] * 200 + [1])},
         {"large request fails early": (500, [2] * 20 + [470] + [2] * 300)},
-        {"every other just too large": (60, [units for n in range(70) for units in (1, 60 - n % 60)])},
+        {"every other just too large": (60, [q for n in range(70) for q in (1, 60 - n % 60)])},
         {"beyond 64 bits in sum": (HUGE, [1, HUGE, HUGE - 5, HUGE, 3] * 8), "debt": (-3, [1] * 30)},
     ],
     ids=lambda products: next(iter(products)),
@@ -85,7 +86,7 @@ def test_the_ledger_has_a_stable_movement_for_each_completed_request(spark, awkw
 
 
 @pytest.mark.parametrize("percent", [95, 60, 100])
-def test_the_least_sufficient_stock_is_found_although_more_can_do_worse(spark, tiny_slices, percent):
+def test_the_least_stock_is_found_although_more_can_do_worse(spark, tiny_slices, percent):
     draw = random.Random(percent)
     pools = [[1, 2, 3], [1, 1, 1, 2, 40], [1, 2, 4, 8, 16, 32], [5, 6], range(1, 30)]
     products = {

@@ -10,9 +10,18 @@ from shelfwatch.batch.loading import import_rows
 from shelfwatch.feeds import ORDERS
 from shelfwatch.operators import alerts
 from shelfwatch.plans import alerts_sql
-from shelfwatch.plans.alerts import stockout_recent
+from shelfwatch.plans.alerts import stockout_recent, stream_health_windows
 from shelfwatch.sources.inputs import read_tables
-from tests.support import assert_same, at, dicts, frame, physical_plan, run_sql, tuples
+from tests.support import (
+    assert_same,
+    at,
+    dicts,
+    frame,
+    physical_plan,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -37,7 +46,8 @@ def letters(spark):
 
 
 def test_recent_failures_are_counted_by_name_and_category(orders):
-    assert tuples(alerts.recent_stockouts(orders, at())) == [("Zip 100%", None, 1), ("widget", "A", 3)]
+    counts = alerts.recent_stockouts(orders, at())
+    assert tuples(counts) == [("Zip 100%", None, 1), ("widget", "A", 3)]
 
 
 def test_the_stockout_notification_lists_every_product(orders):
@@ -105,3 +115,24 @@ def test_the_check_opens_only_recent_dates_of_a_landed_table(workspace, orders):
     result = alerts.recent_stockouts(workspace.landed(ORDERS).read(), at())
     assert ">= 2025-03-16)" in physical_plan(result).partition("PartitionFilters")[2]
     assert_same(result, alerts.recent_stockouts(orders, at()))
+
+
+def test_pages_hold_every_line_once_with_the_worst_products_first(orders, tiny_slices):
+    pages = dicts(alerts.stockout_alert_pages(orders, at(), lines_per_page=1).orderBy("page"))
+    assert [(page["page"], page["body"].split("\n\n")[1]) for page in pages] == [
+        (1, "- widget (A): 3 failed orders"),
+        (2, "- Zip 100% (None): 1 failed orders"),
+    ]
+
+
+def test_a_window_takes_late_rows_unless_told_when_to_close(spark, tmp_path):
+    for part, minutes in enumerate([(1, 60), (2, 55)]):
+        letters = [{"timestamp": at(minutes=minute)} for minute in minutes]
+        data_dir = write_tables(tmp_path / "input", {"failed_events": letters}, part)
+        patient, strict = (
+            stream_health_windows(spark, data_dir, str(tmp_path / name), lateness=lateness)
+            for name, lateness in (("patient", None), ("strict", timedelta(minutes=10)))
+        )
+    later = [(at(minutes=55), 1), (at(minutes=60), 1)]
+    assert tuples(patient, "window_start", "dead_letters") == [(at(), 2), *later]
+    assert tuples(strict, "window_start", "dead_letters") == [(at(), 1), *later]

@@ -12,12 +12,13 @@ import pytest
 from shelfwatch.feeds import FEEDS, INVENTORY, ORDERS
 from shelfwatch.operators.publishing import decode_changes, encode_changes
 from shelfwatch.plans import capture, capture_sql, ingest
-from shelfwatch.sources.inputs import BATCH_BYTES_SETTING, read_table, stream_table
+from shelfwatch.sources.inputs import read_table, stream_table
+from shelfwatch.sources.streams import BATCH_BYTES_SETTING
 from shelfwatch.streaming.listener import ChangeListener
 from shelfwatch.streaming.windows import WindowAlerts
 from tests import plain
 from tests.awkward import awkward_tables
-from tests.support import assert_same, dicts, run_sql, stored_rows, tuples, write_tables
+from tests.support import assert_same, dicts, run_sql, settings, stored_rows, tuples, write_tables
 
 PUBLISHERS = {ORDERS: capture.publish_order_changes, INVENTORY: capture.publish_inventory_changes}
 MOMENT = timedelta(milliseconds=200)
@@ -70,7 +71,7 @@ def test_every_change_is_published_once_as_standard_json(spark, awkward_dir, tmp
         assert repr([row[name] for name in feed.row.names]) == repr(fields)
 
 
-def test_an_idle_feed_keeps_beating_and_outlives_the_failure_of_the_other(spark, workspace, tmp_path):
+def test_an_idle_feed_keeps_beating_and_outlives_the_other(spark, workspace, tmp_path):
     data_dir = write_tables(tmp_path / "input", {})
     # A file that is made up to be unreadable.
     (tmp_path / "input/inventory_changes.parquet/broken.parquet").write_text("not Parquet")
@@ -126,11 +127,8 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, workspace, tmp_path):
     messages = awkward_tables(seed=6, size=90)["feed_messages"]
     for part in range(3):
         data_dir = write_tables(tmp_path / "input", {"feed_messages": messages[part::3]}, part)
-    spark.conf.set(BATCH_BYTES_SETTING, "1")
-    try:
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
         ingest.stream_ingest_orders(spark, data_dir, workspace.root.path)
-    finally:
-        spark.conf.unset(BATCH_BYTES_SETTING)
     assert workspace.landed(ORDERS).writer("ingest-orders").last_batch() == 2
 
 
@@ -138,7 +136,8 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, workspace, tmp_path):
 def test_compaction_leaves_every_order_in_one_file_per_date(spark, request, workspace, folder):
     data_dir = request.getfixturevalue(folder)
     expected = """
-        SELECT timestamp::DATE AS event_date, count(*) AS row_count, count(DISTINCT id) AS documents,
+        SELECT timestamp::DATE AS event_date, count(*) AS row_count,
+            count(DISTINCT id) AS documents,
             count(*) FILTER (order_status = 'failed') AS failed_rows,
             min(landed_ts) AS first_landed_ts, max(landed_ts) AS last_landed_ts, 1 AS data_files
         FROM order_events GROUP BY event_date"""

@@ -12,7 +12,8 @@ from tests.support import assert_same, at
 def test_options_follow_the_jobs_arguments():
     arguments = ["alert_run", "in", "--as-of", "2025-03-17T02:00+02:00", "--lookback", "10m"]
     options = cli.build_parser().parse_args(arguments)
-    assert (options.as_of, options.lookback, options.work_dir) == (at(), timedelta(minutes=10), None)
+    assert (options.as_of, options.lookback) == (at(), timedelta(minutes=10))
+    assert options.work_dir is None
 
 
 def test_a_malformed_duration_is_refused(capsys):

@@ -125,13 +125,14 @@ def test_a_sample_has_up_to_five_distinct_letters_of_each_kind(spark, request, f
     assert drawn.keys() == letters.keys()
     for kind, rows in drawn.items():
         size = min(5, len(letters[kind]))
-        assert tuples(rows, "sample_no", "letters") == [(n + 1, len(letters[kind])) for n in range(size)]
+        numbering = [(n + 1, len(letters[kind])) for n in range(size)]
+        assert tuples(rows, "sample_no", "letters") == numbering
         assert len(letters[kind] & set(tuples(rows, "message_id", "raw_message"))) == size
 
 
 def test_every_letter_has_the_same_chance_however_often_it_failed(spark):
     rows = [
-        {"feed": "orders", "failure_reason": f"kind {kind}", "message_id": n, "raw_message": "x" * n}
+        dict(feed="orders", failure_reason=f"kind {kind}", message_id=n, raw_message="x" * n)
         for kind in range(200)
         for n in [*range(10), *[0] * 20]
     ]

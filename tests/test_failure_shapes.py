@@ -31,7 +31,9 @@ FAULTS = {
     "quantity_after is number like <9.9>": lambda n: movement(n, quantity_after=n + 0.5),
     "quantity_after is boolean": lambda n: movement(n, quantity_after=n > 9),
     "message is array": lambda n: f"[{movement(n)}]",
-    "document is null; operation update": lambda n: '{"operationType":"update","fullDocument":null}',
+    "document is null; operation update": lambda n: json.dumps(
+        {"operationType": "update", "fullDocument": None}
+    ),
 }
 
 
@@ -69,6 +71,7 @@ def test_a_rare_fault_is_not_drowned_by_a_common_one(spark):
 @pytest.mark.parametrize("folder", ["shop_dir", "awkward_dir"])
 def test_every_letter_is_in_exactly_one_cluster(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    clusters, letters = dicts(dead_letter_clusters(spark, data_dir)), stored_rows(data_dir, "failed_events")
+    clusters = dicts(dead_letter_clusters(spark, data_dir))
+    letters = stored_rows(data_dir, "failed_events")
     assert sum(row["letters"] for row in clusters) == len(letters)
     assert len(set(tuples(letters, "feed", "failure_reason"))) < len(clusters) < len(letters) / 4

@@ -55,7 +55,7 @@ def test_components_are_named_after_their_least_node(spark, edges):
 def test_the_nearest_goal_wins_and_then_the_least(spark, edges, goals):
     expected = []
     for node in {a for a, _ in edges} - set(goals):
-        reachable = [(hops, -goal) for goal, hops in distances(edges, node).items() if goal in goals]
+        reachable = [(hops, -end) for end, hops in distances(edges, node).items() if end in goals]
         expected += [(node, *min(reachable))] if reachable else []
     result = nearest_goals(
         frame(spark, "source long, target long", edges),

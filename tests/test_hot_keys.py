@@ -1,0 +1,43 @@
+"""The plans must stay sound when a third of all rows share one key."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from shelfwatch.catalog import JOBS
+from shelfwatch.operators.keyed import join_on
+from tests.support import physical_plan, settings
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+EAGER_SPLITTING = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
+
+def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark):
+    key = F.when(F.col("id") % 3 > 0, F.col("id"))
+    rows = spark.range(60_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id"))
+    with settings(spark, NO_BROADCASTS | EAGER_SPLITTING):
+        joined = join_on(rows, rows.groupBy("key").count(), ["key"], "inner")
+        assert len(joined.collect()) == 60_000
+    assert "skew=true" in physical_plan(joined)
+
+
+@pytest.mark.parametrize("job", ["enrich_requests", "current_stock", "fast_sellers", "stock_cover"])
+def test_the_catalogue_is_never_forced_into_a_broadcast(spark, shop_dir, job):
+    with settings(spark, NO_BROADCASTS):
+        assert "Broadcast" not in physical_plan(JOBS[job](spark, shop_dir))
+
+
+@pytest.mark.parametrize("job", ["fast_sellers", "substitute_pairs", "dead_letter_sample"])
+def test_rankings_are_cut_down_before_their_shuffle(spark, shop_dir, job):
+    lines = physical_plan(JOBS[job](spark, shop_dir)).splitlines()
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in lines)
+
+
+@pytest.mark.parametrize(
+    "job", ["match_movements_to_orders", "stock_at_failed_order", "stockout_episodes"]
+)
+def test_orders_and_movements_are_never_paired(spark, shop_dir, job):
+    assert "Join" not in physical_plan(JOBS[job](spark, shop_dir))

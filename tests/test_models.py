@@ -35,7 +35,8 @@ def trade_without(data_dir: str, folder, is_hidden) -> str:
 def history_dir(shop_dir, tmp_path_factory) -> str:
     """The ordinary trade without the orders of the held-out days."""
     held_out = {row["id"] for row in first_orders(shop_dir) if row["timestamp"] >= BACKTEST_AS_OF}
-    return trade_without(shop_dir, tmp_path_factory.mktemp("past"), lambda row: row["id"] in held_out)
+    folder = tmp_path_factory.mktemp("past")
+    return trade_without(shop_dir, folder, lambda row: row["id"] in held_out)
 
 
 def orders_at(spark, moments: dict[str, list]):
@@ -49,7 +50,8 @@ def orders_at(spark, moments: dict[str, list]):
 
 class TestForecast:
     def checked(self, spark, data_dir: str) -> list[dict]:
-        demand = Counter((row["product_id"], row["timestamp"].date()) for row in first_orders(data_dir))
+        orders = first_orders(data_dir)
+        demand = Counter((row["product_id"], row["timestamp"].date()) for row in orders)
         rows = dicts(planning.demand_forecast(spark, data_dir))
         assert tuples(rows, "product_id", "forecast_date") == sorted(
             (product["product_id"], at(days=-back).date())
@@ -157,7 +159,8 @@ class TestDemandShapes:
         self.checked(spark, awkward_dir)
 
     def test_does_not_depend_on_row_order(self, spark, shop_dir, tmp_path):
-        backwards = write_tables(tmp_path, {"order_events": stored_rows(shop_dir, "order_events")[::-1]})
+        orders = stored_rows(shop_dir, "order_events")
+        backwards = write_tables(tmp_path, {"order_events": orders[::-1]})
         assert_same(*(planning.demand_shape_clusters(spark, d) for d in (shop_dir, backwards)))
 
     def test_fewer_shapes_than_clusters(self, spark):
@@ -192,7 +195,8 @@ class TestRecommendations:
             assert len(products) == len(rows) and products <= unknown
             assert scores == sorted(scores, reverse=True) and all(map(math.isfinite, scores))
             hits += len(products & later[customer])
-            popular_hits += len(later[customer] & set([key for key in popular if key in unknown][:5]))
+            obvious = [key for key in popular if key in unknown][:5]
+            popular_hits += len(later[customer].intersection(obvious))
         return hits, popular_hits
 
     @each_scale
@@ -204,4 +208,5 @@ class TestRecommendations:
         self.checked(spark, awkward_dir)
 
     def test_ignore_later_orders(self, spark, shop_dir, history_dir):
-        assert_same(*(planning.substitute_recommendations(spark, d) for d in (shop_dir, history_dir)))
+        job = planning.substitute_recommendations
+        assert_same(job(spark, shop_dir), job(spark, history_dir))

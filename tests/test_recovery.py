@@ -9,10 +9,11 @@ import pytest
 from shelfwatch.catalog import JOBS
 from shelfwatch.feeds import FEEDS
 from shelfwatch.sources.folders import Folder
+from shelfwatch.sources.tables import BATCHES_PER_COMPACTION_SETTING
 from shelfwatch.sources.workspace import Workspace
 from shelfwatch.streaming.orders import OrderAdmission
 from tests.awkward import awkward_tables
-from tests.support import assert_same, run_sql, sql_of, tuples, write_tables
+from tests.support import assert_same, run_sql, settings, sql_of, tuples, write_tables
 
 # Jobs that accept their input in any order, with the number of writes in one of their batches.
 UNORDERED_STREAMS = {
@@ -76,6 +77,20 @@ def test_rows_in_any_order_over_batches_with_crashes(spark, tmp_path, job):
     assert_same(result, run_sql(sql_of(job), str(data_dir)))
 
 
+@pytest.mark.parametrize(
+    "job", ["stream_stockout_incidents", "stream_unmatched_orders", "stream_inventory_mirror"]
+)
+def test_tables_that_compact_themselves_midstream(spark, tmp_path, job):
+    tables = awkward_tables(seed=7)
+    with settings(spark, {BATCHES_PER_COMPACTION_SETTING: "2"}):
+        for part in range(5):
+            arrivals = {name: rows[part::5] for name, rows in tables.items()}
+            data_dir = write_tables(tmp_path / "input", arrivals, part)
+            result = JOBS[job](spark, data_dir, str(tmp_path / "work"))
+    assert any("/base/" in file for file in result.inputFiles())
+    assert_same(result, run_sql(sql_of(job), data_dir))
+
+
 @pytest.mark.parametrize("job", RESUMABLE_JOBS)
 def test_interrupted_and_repeated_runs_end_alike(spark, awkward_dir, tmp_path, job):
     for writes in RESUMABLE_JOBS[job]:

@@ -46,7 +46,7 @@ def shop(spark):
                 wanted[product] += 2
                 for _ in range(draw.choice([0, 0, 2])):
                     record(orders, product, order_status="failed", quantity=0, **visit)
-    catalogue = [{"product_id": key, "price": 5.0, "opening_stock": 0} for key in [*PRODUCTS, "idle"]]
+    catalogue = [dict(product_id=key, price=5.0, opening_stock=0) for key in [*PRODUCTS, "idle"]]
     return (
         frame(spark, "order_events", orders + orders[::10]),
         frame(spark, "inventory_events", movements),

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfwatch.schemas import LONG, TEXT, record
-from shelfwatch.sources.folders import materialize, shared_folder
+from shelfwatch.sources.folders import Folder, materialize, scratch_scope, shared_folder
 from shelfwatch.sources.replay import Replay
 from shelfwatch.sources.tables import AppendTable, MergeTable, SharedTable, UpsertTable
 from tests.support import assert_same, at, frame, tuples
@@ -38,7 +38,7 @@ def test_a_batch_is_stored_once(folder, rows):
 
 def test_a_write_that_fails_halfway_leaves_no_trace_in_the_table(spark, folder):
     table = AppendTable(folder, SCHEMA)
-    good = spark.range(100, numPartitions=4).select(F.lit("a").alias("key"), F.col("id").alias("value"))
+    good = spark.range(100, numPartitions=4).selectExpr("'a' AS key", "id AS value")
     with pytest.raises(PySparkException):
         table.append(good.withColumn("value", 1 / (F.col("value") - 99)), 0)
     assert table.last_batch() is None
@@ -117,3 +117,11 @@ def test_a_cluster_must_name_its_shared_folder():
     )
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_scratch_is_discarded_with_its_scope(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope():
+        files = [Folder(spark, path) for path in materialize(spark.range(3)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and lasting.count() == 3

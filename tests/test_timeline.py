@@ -25,7 +25,8 @@ def expected_scan(rows: list[tuple], backwards: bool) -> list[tuple]:
     seen, result = {}, []
     for key, _, number, value in in_order(rows)[:: -1 if backwards else 1]:
         values = seen.setdefault(key, [])
-        result.append((number, values[-1] if values else None, sum(values), max(values, default=None)))
+        closest = values[-1] if values else None
+        result.append((number, closest, sum(values), max(values, default=None)))
         values += [] if value is None else [value]
     return in_order(result)
 

@@ -1,4 +1,4 @@
-"""The three layers of validation. All payloads, the corrupted ones too, are made up for the tests."""
+"""The three layers of validation. All payloads, corrupted or not, are made up for the tests."""
 
 import json
 
@@ -159,7 +159,8 @@ def test_odd_but_usable_messages_land(outcome_of, payload, column, value):
 def damaged_orders(draw) -> bytes:
     payload = order()
     start = draw(st.integers(0, len(payload)))
-    patch = draw(st.text('{}[]",:\\ 019.eE+-Ztnu', max_size=3).map(str.encode) | st.binary(max_size=2))
+    syntax = st.text('{}[]",:\\ 019.eE+-Ztnu', max_size=3).map(str.encode)
+    patch = draw(syntax | st.binary(max_size=2))
     return payload[:start] + patch + payload[start + draw(st.integers(0, 3)) :]
 
 
