@@ -1,6 +1,6 @@
 """The command line: ``python -m shelfwatch JOB DATA_DIR [options]``.
 
-A job's options are its function's optional arguments.
+A job's options are its function's optional arguments, except that ``--as-of`` defaults to now.
 """
 
 import argparse
@@ -23,6 +23,12 @@ _OPTION_HELP = {
     "lookback": "how far back a check looks, such as 5m",
     "lateness": "forget windows older than this, and drop rows that come later still",
     "load": "identifies these messages; a load that was stored before is not stored again",
+    "attempts": "how often to make the same run",
+    "key": "the column that identifies an order: order_id or id",
+    "appends": "the least number of small appends to store the orders in",
+    "days": "the number of days to cover",
+    "top": "how many to name in each group",
+    "percent": "the share of requests that should complete",
 }
 
 
@@ -66,7 +72,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument(
             "--" + option.name.replace("_", "-"),
             type={datetime: moment, timedelta: duration}.get(kind, kind),
-            default=option.default,
+            default="now" if option.name == "as_of" else option.default,
             help=f"{_OPTION_HELP.get(option.name, '')} (default: %(default)s)",
         )
     command.add_argument("--output", help="write the whole result to this new folder")

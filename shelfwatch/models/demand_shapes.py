@@ -1,5 +1,7 @@
 """Grouping products by the time of day at which they are ordered."""
 
+from math import ceil
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -61,7 +63,7 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     # The first centres are drawn per partition, so a rerun needs the same rows in the same places.
-    tasks = -(-count // _PROFILES_PER_TASK)
+    tasks = ceil(count / _PROFILES_PER_TASK)
     placed = points.repartition(tasks, "product_id").sortWithinPartitions("product_id")
     # MLlib fails if it draws fewer centres than were asked for, so it gets a step for each.
     learner = KMeans(

@@ -31,11 +31,12 @@ def stock_for_service_level(
     totals = placed.groupBy("product_id").agg(
         F.count("*").alias("requests"),
         F.count_if("within_target").alias("completed_requests"),
-        F.count_if(F.col("within_target") & ~F.col("certain")).alias("open_places"),
+        F.count_if("uncertain").alias("open_places"),
+        F.max(F.when(F.col("uncertain"), F.col("units"))).alias("largest_uncertain"),
         or_zero(F.sum(F.when(F.col("certain"), F.col("units").cast(WIDE)))).alias("certain_units"),
     )
     contested = (
-        _contested_requests(placed, totals.select("product_id", "open_places"))
+        _contested_requests(placed, totals)
         .groupBy("product_id")
         .agg(F.collect_list(F.struct("place", "units", "certain_after")).alias("contested"))
     )
@@ -70,23 +71,31 @@ def _placed_requests(requests: DataFrame, percent: int) -> DataFrame:
     still_needed = target - F.col("place")
     queue = queue.withColumns({"within_target": still_needed > 0, "certain": units <= still_needed})
     queue = timeline.after(queue, certain_after=total(F.when(F.col("certain"), units.cast(WIDE))))
-    return queue.select("product_id", "place", "units", "within_target", "certain", "certain_after")
+    return queue.select(
+        "product_id",
+        "place",
+        "units",
+        "within_target",
+        "certain",
+        (F.col("within_target") & ~F.col("certain")).alias("uncertain"),
+        "certain_after",
+    )
 
 
-def _contested_requests(placed: DataFrame, open_places: DataFrame) -> DataFrame:
+def _contested_requests(placed: DataFrame, totals: DataFrame) -> DataFrame:
     """The uncertain requests within the target, and those beyond it that could replace them.
 
-    Stock only falls, so requests of one size complete in order: of each size, only as many can
-    matter as there are places to fill.
+    Stock only falls, so requests of one size complete in order. No more of them can complete than
+    there are places to fill, nor than fit in the stock that an uncertain request has failed on.
     """
     beyond = placed.where(~F.col("within_target"))
     by_size = Timeline(["product_id", "units"], ["place"]).balanced_for(beyond)
     queued = by_size.before(beyond, same_size_before=total(F.lit(1)))
-    reserves = join_on(queued, open_places, ["product_id"], "inner").where(
-        F.col("same_size_before") < F.col("open_places")
+    fitting = floor_divide(F.col("largest_uncertain") - 1, F.col("units"))
+    reserves = join_on(queued, totals, ["product_id"], "inner").where(
+        F.col("same_size_before") < F.least("open_places", fitting)
     )
-    uncertain = placed.where(F.col("within_target") & ~F.col("certain"))
-    return uncertain.unionByName(reserves.select(placed.columns))
+    return placed.where("uncertain").unionByName(reserves.select(placed.columns))
 
 
 def _cheapest_choice(last_to_first: Column, places: Column) -> Column:

@@ -12,8 +12,9 @@ Cuts only balance the work. Whatever they are, the result is that of the plain w
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.barriers import computed_once
@@ -28,9 +29,9 @@ MIN_SLICE_ROWS_SETTING = "spark.shelfwatch.minSliceRows"
 _MIN_SLICE_ROWS = 100_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
-# Slices grow with the input once there are this many, which bounds the cuts and the per-slice
-# summaries. They are the only things that a timeline broadcasts.
-_MAX_SLICES = 100_000
+# Slices grow with the input once there are this many cuts. That bounds the cuts and the per-slice
+# summaries, which are the only things that a timeline broadcasts.
+_MAX_CUTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -77,13 +78,8 @@ class Timeline:
         ``rows`` need only resemble the rows to be processed. Callers pass the raw table where they
         can, which costs a scan of the key and order columns and no shuffle of them.
         """
-        settings = rows.sparkSession.conf
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
         row_count = rows.count()
-        slice_rows = max(
-            int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))),
-            -(-row_count // min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)),
-        )
+        slice_rows = _slice_rows(rows.sparkSession, row_count)
         if row_count <= 2 * slice_rows:
             return self
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -94,6 +90,7 @@ class Timeline:
         cuts = materialize(
             sample.withColumn("ends_slice", rank % stride == 0)
             .where("ends_slice")
+            .limit(_MAX_CUTS)
             .groupBy(*self.keys)
             .agg(F.sort_array(F.collect_set("cut")).alias("_cuts"))
         )
@@ -195,7 +192,8 @@ class Timeline:
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 by ``order``, without gathering them in one task."""
-    rows = rows.withColumn("_all", F.lit(True))
+    # A key that the optimizer knew to be constant would be dropped from the timeline's joins.
+    rows = rows.select("*", computed_once(F.lit(True).alias("_all")))
     timeline = Timeline(["_all"], order).balanced_for(rows)
     counted = timeline.before(rows, _ahead=total(F.lit(1)))
     return counted.withColumn(name, F.col("_ahead") + 1).drop("_all", "_ahead", SLICE)
@@ -213,6 +211,15 @@ def exact_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
+def _slice_rows(spark: SparkSession, row_count: int) -> int:
+    """A fraction of a shuffle partition, so that hashing spreads the slices evenly."""
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(_SLICES_PER_PARTITION * partitions, _MAX_CUTS)
+    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+    return max(smallest, ceil(row_count / slices))
+
+
 def _so_far(keys: Sequence[str], order: Sequence[str], direction: Callable) -> WindowSpec:
     ordered = Window.partitionBy(*keys).orderBy(*map(direction, order))
     return ordered.rowsBetween(Window.unboundedPreceding, -1)

@@ -26,9 +26,17 @@ STARTUP_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def apply_job_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the settings of ``JOB_DEFAULTS`` that the session leaves unset."""
-    for key, value in JOB_DEFAULTS.items():
+    defaults = dict(JOB_DEFAULTS)
+    if is_local(spark):
+        # A stream opens a state store per partition, and 200 of them slow one machine fivefold.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -1,6 +1,7 @@
 """Delivering stored history to a streaming job in the order in which it happened."""
 
 from collections.abc import Callable
+from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -55,7 +56,7 @@ class Replay:
 
 def _numbered(rows: DataFrame, by: str, at_least: int) -> DataFrame:
     capacity = _ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    count = max(at_least, -(-rows.count() // capacity))
+    count = max(at_least, ceil(rows.count() / capacity))
     shares = [step / count for step in range(1, count + 1)]
     moment = F.unix_micros(by) if rows.schema[by].dataType == TIMESTAMP else F.col(by)
     ends = rows.agg(F.percentile_approx(moment, shares, 100 * count)).first()[0] or [0]

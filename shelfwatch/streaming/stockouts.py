@@ -55,9 +55,11 @@ class MessageStockouts(TopicConsumer):
             .withColumn("window_start", times.floor_to("timestamp", CADENCE))
             .select(*order, F.col("publish_ts").alias("first_publish_ts"))
         )
+        # The history is filtered by the batch, the small side, before it is set against it.
+        orders = failures.select(order).distinct()
         earlier = on_dates_of(counted.read(before=batch), failures)
-        new_orders = join_on(failures.select(order).distinct(), earlier, order, "left_anti")
-        counted.append(new_orders, batch)
+        repeats = join_on(earlier, orders, order, "left_semi")
+        counted.append(join_on(orders, repeats, order, "left_anti"), batch)
 
         # Only new orders add to a count, but a repeat may still have been published earlier.
         additions = counted.read_batch(batch).withColumn("failed_orders", F.lit(1))

@@ -15,7 +15,8 @@ from shelfwatch.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIMESTAMP, rec
 from shelfwatch.sources.tables import DELETED, AppendTable, SnapshotTable, UpsertTable
 from shelfwatch.streaming.job import StreamingJob, on_dates_of
 
-_SALE = record(id=TEXT, product_id=TEXT, quantity=LONG, timestamp=TIMESTAMP)
+_REDUCTION = record(product_id=TEXT, quantity=LONG, timestamp=TIMESTAMP)
+_SALE = record(record(id=TEXT), _REDUCTION)
 
 
 class UnmatchedSales(StreamingJob):
@@ -40,25 +41,24 @@ class UnmatchedSales(StreamingJob):
         return self._start("unmatched-sales", events, self._store)
 
     def _store(self, events: DataFrame, batch: int) -> None:
-        reductions = AppendTable(
+        history = AppendTable(
             self.workspace.table_folder("seen_reductions"),
-            record(product_id=TEXT, quantity=LONG, timestamp=TIMESTAMP, event_date=DATE),
+            record(_REDUCTION, event_date=DATE),
             partition_by=["event_date"],
         )
-        reductions.append(_dated(events.where(~F.col("is_sale"))), batch)
-
-        # Only the days that this batch touches are looked at again.
-        reach = [times.shifted("timestamp", side * MATCH_WINDOW) for side in (-1, 1)]
-        touched = _dated(events.select(F.explode(F.array(*reach)).alias("timestamp")))
-        listed = on_dates_of(_dated(self.table.read(before=batch)), touched)
-        sales = (
-            events.where("is_sale")
-            .select(*SALE, F.lit(False).alias("listed"))
-            .unionByName(listed.select(*SALE, F.lit(True).alias("listed")))
+        sales = events.where("is_sale").select(SALE)
+        reductions = events.where(~F.col("is_sale")).select(_REDUCTION.names)
+        history.append(_dated(reductions), batch)
+
+        # Of the past, only what lies next to a row of this batch is looked at again.
+        listed = _near(_dated(self.table.read(before=batch)), reductions)
+        earlier = _near(history.read(before=batch), sales)
+        candidates = sales.withColumn("listed", F.lit(False)).unionByName(
+            listed.withColumn("listed", F.lit(True))
         )
-        seen = on_dates_of(reductions.read(before=batch + 1), touched).drop("event_date")
-        # A listed sale that is now matched goes, and a new one that is not is added.
-        changes = mark_matched(sales, seen).where(F.col("matched") == F.col("listed"))
+        judged = mark_matched(candidates, reductions.unionByName(earlier))
+        # A listed sale that is now matched goes, and a new one that is not matched is added.
+        changes = judged.where(F.col("matched") == F.col("listed"))
         self.table.upsert(changes.withColumnRenamed("matched", DELETED), batch)
 
 
@@ -106,3 +106,16 @@ class FeedOutages(StreamingJob):
 
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("event_date", times.utc_date("timestamp"))
+
+
+def _near(dated_history: DataFrame, rows: DataFrame) -> DataFrame:
+    """The history of the same product and size in the minutes that ``rows`` could match in."""
+    keys, minute = ["product_id", "quantity", "minute"], times.period_of("timestamp", times.MINUTE)
+    ends = F.array(*[times.shifted("timestamp", side * MATCH_WINDOW) for side in (-1, 1)])
+    reach = rows.withColumn("timestamp", F.explode(ends))
+    return (
+        on_dates_of(dated_history, _dated(reach))
+        .withColumn("minute", minute)
+        .join(reach.withColumn("minute", minute).select(keys).distinct(), keys, "left_semi")
+        .drop("minute", "event_date")
+    )

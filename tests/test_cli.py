@@ -1,6 +1,6 @@
 """The command line."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -16,6 +16,11 @@ def test_options_follow_the_jobs_arguments():
     assert options.work_dir is None
 
 
+def test_a_check_is_about_the_present_unless_told_otherwise():
+    started = datetime.now(UTC)
+    assert started <= cli.build_parser().parse_args(["alert_run", "in"]).as_of <= datetime.now(UTC)
+
+
 def test_a_malformed_duration_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["stream_ingest_orders", "in", "--every", "soon"])
@@ -30,6 +35,7 @@ def test_help_describes_every_job():
 def test_a_job_runs_and_writes_its_result(spark, shop_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     output = str(tmp_path / "result")
-    cli.main(["stockout_recent", shop_dir, "--lookback", "7d", "--output", output])
+    options = ["--as-of", at().isoformat(), "--lookback", "7d", "--output", output]
+    cli.main(["stockout_recent", shop_dir, *options])
     expected = JOBS["stockout_recent"](spark, shop_dir, lookback=timedelta(days=7))
     assert_same(spark.read.parquet(output), expected)
