@@ -5,18 +5,21 @@ from itertools import accumulate
 from statistics import NormalDist
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import times
-from shelfwatch.functions.terms import is_failed, is_sale
-from shelfwatch.operators.keyed import last_landed
+from shelfwatch.functions.terms import FAILED, is_failed, is_sale, or_zero, present
+from shelfwatch.operators.keyed import last_landed, least_row
 from shelfwatch.operators.stock import current_stock
-from shelfwatch.operators.stockouts import sold_out_periods
+from shelfwatch.operators.stockouts import stockout_episodes
 from shelfwatch.sources.folders import materialize
 
 HISTORY = timedelta(days=14)
 
+# The weight, in customers, of the shop's behaviour against a product's own.
+_PRIOR_CUSTOMERS = 20
+
 
 def estimate_hidden_demand(
     orders: DataFrame,
@@ -27,15 +30,13 @@ def estimate_hidden_demand(
 ) -> DataFrame:
     """The units that each product would have sold while it was sold out during ``history``.
 
-    Time is measured in shop-wide traffic, so a night without stock weighs less than a Saturday
-    afternoon. ``traffic_missed`` is the share of that traffic for which the product was sold out,
-    and it is taken to have been wanted then at the rate at which it sold the rest of the time.
+    ``attempted_units`` is on record: a typical order for each customer and day with a failure, so
+    that retries count once. ``silent_units`` is estimated, for the customers who saw the empty
+    shelf and never tried. ``hidden_units`` is both together.
 
-    ``attempted_units`` is the part that is on record: a typical order for each customer and day
-    with a failure, so that retries count once. ``hidden_units`` is the estimate, never below that,
-    and ``silent_units`` is the rest, from customers who saw the empty shelf and never tried.
+    Time is measured in shop-wide traffic, so a night without stock weighs less than a Saturday
+    afternoon: ``traffic_missed`` is the share of it for which the product was sold out.
     """
-    hidden = F.col("hidden_units")
     return (
         _true_demand(orders, movements, as_of, history)
         .where(F.col("stockouts") > 0)
@@ -47,9 +48,9 @@ def estimate_hidden_demand(
             "traffic_missed",
             "units_sold",
             "attempted_units",
-            (hidden - F.col("attempted_units")).alias("silent_units"),
-            hidden,
-            (hidden * F.col("price")).alias("hidden_revenue"),
+            "silent_units",
+            "hidden_units",
+            (F.col("hidden_units") * F.col("price")).alias("hidden_revenue"),
         )
     )
 
@@ -105,25 +106,48 @@ def plan_restocks(
 def _true_demand(
     orders: DataFrame, movements: DataFrame, as_of: datetime, history: timedelta
 ) -> DataFrame:
-    """Per product: what it sold, what it would have sold besides, and how much that varies."""
+    """Per product: what it sold, what it would have sold besides, and how much that varies.
+
+    Customers are taken to come in step with the shop's traffic. All of them are seen while the
+    product is in stock, and the share that still tries while it is not.
+    """
     trade = materialize(_recent_trade(orders, as_of, history))
-    sold_out = _time_sold_out(sold_out_periods(movements), trade, as_of, history)
     days = trade.agg(F.max("age") + 1).first()[0] or 1
-    sold, missed = F.col("units_sold"), F.col("traffic_missed")
-    # Adding a little to the traffic seen in stock keeps one lucky minute from being extrapolated.
-    expected = sold * missed / (1 - missed + times.HOUR / history)
+    episodes = stockout_episodes(_first_refusals(trade), movements)
+    sold_out = _time_sold_out(episodes, trade, as_of, history)
+    seen = materialize(_recorded_demand(trade).join(sold_out, "product_id", "full").fillna(0))
+
+    unseen = F.col("traffic_missed") * (1 - _share_who_still_try(seen))
+    silent = or_zero(F.try_divide(F.col("customers") * unseen, 1 - unseen))
+    sold = F.col("units_sold")
     # Orders arrive at random, so a few calm days do not prove less variance than Poisson's.
     dispersion = F.greatest(F.try_divide("squares", sold) - sold / days, F.lit(1.0))
     return (
-        _recorded_demand(trade)
-        .join(sold_out, "product_id", "full")
-        .fillna(0)
-        .withColumn("hidden_units", F.greatest(expected, "attempted_units"))
+        seen.withColumn("attempted_units", F.col("refused") * F.col("typical_order"))
+        .withColumn("silent_units", silent * F.col("typical_order"))
+        .withColumn("hidden_units", F.col("attempted_units") + F.col("silent_units"))
         .withColumn("daily_units", F.round((sold + F.col("hidden_units")) / days, 6))
         .withColumn("dispersion", dispersion)
     )
 
 
+def _share_who_still_try(seen: DataFrame) -> Column:
+    """A product's rate of customers at an empty shelf, relative to its rate at a stocked one.
+
+    Short stockouts say little, so it is drawn towards the share of the whole shop (a
+    Mantel-Haenszel rate ratio). A product that is mostly sold out, being stocked only for short
+    sales perhaps, has no rate that holds for the rest of the day, and takes the shop's share.
+    """
+    missed, while_out = F.col("traffic_missed"), F.col("refused_while_out")
+    while_stocked = F.greatest(F.col("customers") - while_out, F.lit(0))
+    is_mostly_stocked = missed <= 0.5
+    ratio = F.try_divide(F.sum(while_out * (1 - missed)), F.sum(while_stocked * missed))
+    shop = seen.where(is_mostly_stocked).agg(F.round(F.least(ratio, F.lit(1.0)), 6)).first()[0]
+    expected = while_stocked * missed / (1 - missed)
+    own = (while_out + shop * _PRIOR_CUSTOMERS) / (expected + _PRIOR_CUSTOMERS)
+    return F.when(is_mostly_stocked, F.least(own, F.lit(1.0))).otherwise(shop)
+
+
 def _recent_trade(orders: DataFrame, as_of: datetime, history: timedelta) -> DataFrame:
     """Sales and failed orders, with their ``age`` in whole days before ``as_of``."""
     ts, now = F.col("timestamp"), times.instant(as_of)
@@ -136,11 +160,19 @@ def _recent_trade(orders: DataFrame, as_of: datetime, history: timedelta) -> Dat
     )
     age = times.floor_divide(times.micros_between(ts, now) - 1, times.micros(times.DAY))
     trade = last_landed(outcomes, "product_id", "timestamp", "units", "refused", where=counts)
-    return trade.drop("id").withColumn("age", age)
+    return trade.withColumn("age", age)
+
+
+def _first_refusals(trade: DataFrame) -> DataFrame:
+    """Each customer's first failed order of a product on a day, in the shape of a landed order."""
+    refusals = trade.where(present("refused"))
+    return least_row(refusals, ["product_id", "age", "refused"], ["timestamp", "id"]).withColumns(
+        {"order_status": F.lit(FAILED), "landed_ts": F.col("timestamp")}
+    )
 
 
 def _recorded_demand(trade: DataFrame) -> DataFrame:
-    """Per product: units sold, their daily ``squares``, and the units of refused customers."""
+    """Per product: its ``customers``, served or ``refused``, and the units that it sold."""
     daily = trade.groupBy("product_id", "age").agg(
         F.count("units").alias("sales"),
         F.sum("units").alias("units"),
@@ -149,9 +181,11 @@ def _recorded_demand(trade: DataFrame) -> DataFrame:
     )
     typical_order = F.coalesce(F.try_divide(F.sum("units"), F.sum("sales")), F.lit(1.0))
     return daily.groupBy("product_id").agg(
+        (F.sum("sales") + F.sum("refused")).alias("customers"),
+        F.sum("refused").alias("refused"),
+        typical_order.alias("typical_order"),
         F.sum("units").alias("units_sold"),
         F.sum(F.pow("units", 2)).alias("squares"),
-        (F.sum("refused") * typical_order).alias("attempted_units"),
         F.sum(F.when(F.col("age") == 0, F.col("failures"))).alias("failed_orders_24h"),
     )
 
@@ -170,12 +204,13 @@ def _time_sold_out(
     both_ends = F.stack(F.lit(2), start, F.lit(-1), end, F.lit(1))
     return (
         periods.where(start < end)
-        .select("product_id", both_ends.alias("ts", "sign"))
+        .select("product_id", "failed_orders", both_ends.alias("ts", "sign"))
         .withColumn("hour", times.period_of("ts", times.HOUR))
         .join(F.broadcast(_hourly_traffic(trade, as_of, history)), "hour")
         .groupBy("product_id")
         .agg(
             F.count_if(sign > 0).alias("stockouts"),
+            F.sum(F.when(sign > 0, F.col("failed_orders"))).alias("refused_while_out"),
             (F.sum(sign * times.micros_between(now, "ts")) / hour).alias("sold_out_hours"),
             F.round(F.sum(sign * passed), 9).alias("traffic_missed"),
         )

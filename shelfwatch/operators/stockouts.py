@@ -77,12 +77,6 @@ def stockout_episodes(orders: DataFrame, movements: DataFrame) -> DataFrame:
     )
 
 
-def sold_out_periods(movements: DataFrame) -> DataFrame:
-    """Just the product, start and end of each episode, for which no order has to be read."""
-    no_orders = movements.limit(0).withColumn("order_status", F.lit(None).cast("string"))
-    return stockout_episodes(no_orders, movements).select("product_id", "start_ts", "end_ts")
-
-
 def backtest_low_stock_warnings(
     orders: DataFrame,
     movements: DataFrame,

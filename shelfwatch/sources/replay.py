@@ -60,4 +60,4 @@ def _numbered(rows: DataFrame, by: str, at_least: int) -> DataFrame:
     shares = [step / count for step in range(1, count + 1)]
     moment = F.unix_micros(by) if rows.schema[by].dataType == TIMESTAMP else F.col(by)
     ends = rows.agg(F.percentile_approx(moment, shares, 100 * count)).first()[0] or [0]
-    return rows.withColumn("batch", F.size(F.filter(F.lit(ends), lambda end: end < moment)))
+    return rows.withColumn("batch", sum((moment > end).cast("int") for end in sorted(set(ends))))

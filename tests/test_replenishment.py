@@ -90,3 +90,10 @@ def test_estimates_and_proposals_stay_sensible_on_dirty_tables(spark, request, f
         assert 0 <= row["traffic_missed"] <= 1 and 0 < row["sold_out_hours"] <= 14 * 24
         assert 0 <= row["attempted_units"] <= row["hidden_units"] < float("inf")
     assert all(row["order_quantity"] > 0 and at() <= row["order_by"] < at(days=7) for row in plan)
+
+
+def test_a_product_that_is_stocked_only_for_short_sales_is_not_blown_up(spark, shop_dir):
+    estimates = planning.hidden_demand_estimate(spark, shop_dir)
+    best_seller = max(dicts(estimates), key=lambda row: row["units_sold"])
+    assert best_seller["traffic_missed"] > 0.5
+    assert best_seller["silent_units"] < best_seller["units_sold"]
