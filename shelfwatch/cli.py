@@ -28,6 +28,10 @@ _OPTION_HELP = {
     "appends": "the least number of small appends to store the orders in",
     "days": "the number of days to cover",
     "top": "how many to name in each group",
+    "tolerance": "the longest silence that is no gap",
+    "max_age": "the longest that a message may wait",
+    "lead_time": "how long a restock takes to arrive",
+    "cycle": "how long a restock should last",
     "percent": "the share of requests that should complete",
 }
 

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import times
 from shelfwatch.functions.terms import FAILED, is_failed, is_sale, or_zero, present
-from shelfwatch.operators.keyed import last_landed, least_row
+from shelfwatch.operators.keyed import last_landed_between, least_row
 from shelfwatch.operators.stock import current_stock
 from shelfwatch.operators.stockouts import stockout_episodes
 from shelfwatch.sources.folders import materialize
 
 HISTORY = timedelta(days=14)
+LEAD_TIME = timedelta(days=1)
+ORDER_CYCLE = timedelta(days=7)
 
 # The weight, in customers, of the shop's behaviour against a product's own.
 _PRIOR_CUSTOMERS = 20
@@ -60,8 +62,8 @@ def plan_restocks(
     movements: DataFrame,
     products: DataFrame,
     as_of: datetime,
-    lead_time: timedelta = times.DAY,
-    cycle: timedelta = 7 * times.DAY,
+    lead_time: timedelta = LEAD_TIME,
+    cycle: timedelta = ORDER_CYCLE,
     service_level: float = 0.95,
     history: timedelta = HISTORY,
 ) -> DataFrame:
@@ -150,17 +152,17 @@ def _share_who_still_try(seen: DataFrame) -> Column:
 
 def _recent_trade(orders: DataFrame, as_of: datetime, history: timedelta) -> DataFrame:
     """Sales and failed orders, with their ``age`` in whole days before ``as_of``."""
-    ts, now = F.col("timestamp"), times.instant(as_of)
-    counts = (is_sale() | is_failed()) & (ts >= times.instant(as_of - history)) & (ts < now)
     outcomes = orders.withColumns(
         {
             "units": F.when(is_sale(), F.col("quantity")),
             "refused": F.when(is_failed(), F.coalesce("customer_id", "id")),
         }
     )
-    age = times.floor_divide(times.micros_between(ts, now) - 1, times.micros(times.DAY))
-    trade = last_landed(outcomes, "product_id", "timestamp", "units", "refused", where=counts)
-    return trade.withColumn("age", age)
+    elapsed = times.micros_between("timestamp", times.instant(as_of))
+    columns = ["product_id", "timestamp", "units", "refused"]
+    return last_landed_between(
+        outcomes, as_of - history, as_of, *columns, where=is_sale() | is_failed()
+    ).withColumn("age", times.floor_divide(elapsed - 1, times.micros(times.DAY)))
 
 
 def _first_refusals(trade: DataFrame) -> DataFrame:

@@ -5,10 +5,13 @@ so even a key that holds a third of the table sends one row per task into the sh
 """
 
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.times import instant
+
 Order = Sequence[Column | str]
 
 
@@ -37,6 +40,18 @@ def last_landed(events: DataFrame, *columns: str, where: Column | None = None) -
     return _landed_version(F.max_by, events, columns, where)
 
 
+def last_landed_between(
+    events: DataFrame, start: datetime | date, end: datetime | date, *columns: str, where: Column
+) -> DataFrame:
+    """``last_landed`` for documents dated from ``start`` up to ``end``, however long the history.
+
+    What landed before the first row of that period can supersede none of them, and is not read.
+    """
+    where &= (F.col("timestamp") >= instant(start)) & (F.col("timestamp") < instant(end))
+    first_landing = events.where(where).agg(F.min("landed_ts")).scalar()
+    return last_landed(events.where(F.col("landed_ts") >= first_landing), *columns, where=where)
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left equi-join in which null is a key like any other, and any key may be hot.
 

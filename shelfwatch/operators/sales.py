@@ -14,7 +14,7 @@ from shelfwatch.functions.terms import (
     or_zero,
     present,
 )
-from shelfwatch.operators.keyed import first_landed, last_landed
+from shelfwatch.operators.keyed import first_landed, last_landed, last_landed_between
 
 
 def fast_sellers(orders: DataFrame, products: DataFrame, day: date, top: int = 10) -> DataFrame:
@@ -24,9 +24,9 @@ def fast_sellers(orders: DataFrame, products: DataFrame, day: date, top: int = 1
     def units_sold(back: int) -> Column:
         return or_zero(F.sum(F.when(days_back == back, F.col("quantity"))))
 
-    counts = is_sale() & days_back.isin(0, 1)
+    columns = ["product_id", "quantity", "timestamp"]
     sold = (
-        last_landed(orders, "product_id", "quantity", "timestamp", where=counts)
+        last_landed_between(orders, day - times.DAY, day + times.DAY, *columns, where=is_sale())
         .groupBy("product_id")
         .agg(units_sold(0).alias("units"), units_sold(1).alias("previous_units"))
         .where(F.col("units") > 0)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import times
 from shelfwatch.functions.terms import is_sale, or_zero, present, units_taken
-from shelfwatch.operators.keyed import greatest_row, last_landed
+from shelfwatch.operators.keyed import greatest_row, last_landed, last_landed_between
 from shelfwatch.operators.timeline import Timeline, nearest
 
 
@@ -35,10 +35,9 @@ def stock_cover(
     orders: DataFrame, movements: DataFrame, products: DataFrame, as_of: datetime
 ) -> DataFrame:
     """How many hours each product's stock lasts if it keeps selling as in the last 24 hours."""
-    ts = F.col("timestamp")
-    is_recent = (ts >= times.instant(as_of - times.DAY)) & (ts < times.instant(as_of))
+    start = as_of - times.DAY
     sold = (
-        last_landed(orders, "product_id", "quantity", where=is_sale() & is_recent)
+        last_landed_between(orders, start, as_of, "product_id", "quantity", where=is_sale())
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("units"))
     )

@@ -13,10 +13,13 @@ from shelfwatch.streaming.watchdogs import FeedOutages
 
 
 def heartbeat_gaps(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    tolerance: timedelta = liveness.LONGEST_SILENCE,
 ) -> DataFrame:
     """Find when each watcher was silent for over a minute, and which still are."""
-    return liveness.heartbeat_gaps(read_table(spark, data_dir, "heartbeats"), as_of)
+    return liveness.heartbeat_gaps(read_table(spark, data_dir, "heartbeats"), as_of, tolerance)
 
 
 def feed_silence_diagnosis(
@@ -36,9 +39,14 @@ def stream_feed_outages(
     return job.table.read()
 
 
-def backlog_age(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def backlog_age(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    max_age: timedelta = backlog.MAX_AGE,
+) -> DataFrame:
     """Check whether a subscription's oldest unacknowledged message is over five minutes old."""
-    return backlog.backlog_age(read_table(spark, data_dir, "delivery_log"), as_of)
+    return backlog.backlog_age(read_table(spark, data_dir, "delivery_log"), as_of, max_age)
 
 
 def backlog_episodes(

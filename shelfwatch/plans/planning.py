@@ -1,6 +1,6 @@
 """Looking ahead: forecasts, risks, offers and what to reorder."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +65,13 @@ def hidden_demand_estimate(
     return replenishment.estimate_hidden_demand(*read_tables(spark, data_dir, *_TRADE), as_of)
 
 
-def restock_plan(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def restock_plan(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    lead_time: timedelta = replenishment.LEAD_TIME,
+    cycle: timedelta = replenishment.ORDER_CYCLE,
+) -> DataFrame:
     """Propose what to reorder in the coming week, how much and by when."""
-    return replenishment.plan_restocks(*read_tables(spark, data_dir, *_TRADE), as_of)
+    tables = read_tables(spark, data_dir, *_TRADE)
+    return replenishment.plan_restocks(*tables, as_of, lead_time, cycle)

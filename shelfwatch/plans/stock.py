@@ -11,7 +11,7 @@ from shelfwatch.plans import DEFAULT_AS_OF
 from shelfwatch.sources.inputs import read_table, read_tables, stream_table
 from shelfwatch.sources.replay import Replay
 from shelfwatch.sources.workspace import Workspace
-from shelfwatch.streaming.inventory import LiveStock, LowStockWarnings, Mirror
+from shelfwatch.streaming.inventory import READING, LiveStock, LowStockWarnings, Mirror
 
 _EVENTS = ["order_events", "inventory_events"]
 
@@ -78,7 +78,7 @@ def stream_low_stock_warnings(
 ) -> DataFrame:
     """Replay the movements as they landed, warning once each time that a product runs low."""
     job = LowStockWarnings(Workspace(spark, work_dir))
-    movements = read_table(spark, data_dir, "inventory_events")
+    movements = read_table(spark, data_dir, "inventory_events").select(READING.names)
     replay = Replay(job.workspace.replay_folder("inventory_events"), movements, by="landed_ts")
     replay.play(job.start)
     return job.table.read()

@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, dated: bool = Fals
     else:
         rows = reduce(DataFrame.union, [part.read() for part in _stored(spark, data_dir, name)])
     date = ["event_date"] if dated and "event_date" in rows.columns else []
-    return rows.selectExpr(*schema.names, *date)
+    return rows.select(*schema.names, *date)
 
 
 def read_tables(
@@ -50,7 +50,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         rows = file_stream(spark, schema).format(file_format).load(f"{data_dir}/{entry}")
     else:
         rows = reduce(DataFrame.union, [part.stream() for part in _stored(spark, data_dir, name)])
-    return rows.selectExpr(*schema.names)
+    return rows.select(schema.names)
 
 
 def _format_of(spark: SparkSession, data_dir: str, name: str) -> str | None:

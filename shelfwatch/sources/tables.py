@@ -49,7 +49,7 @@ class Batches:
         """Store the schema's columns of ``rows``, unless that batch is there already."""
         if not self.folder(batch).exists():
             attempt = self._staging / uuid4().hex
-            casts = [f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.schema]
+            casts = [f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema]
             rows.selectExpr(*casts).write.partitionBy(*self.partition_by).parquet(attempt.path)
             attempt.publish_as(self.folder(batch))
 
@@ -60,7 +60,7 @@ class Batches:
             return no_rows(self.root.spark, schema)
         reader = self.root.spark.read.schema(schema).option("basePath", self.root.path)
         rows = reader.parquet(*[self.folder(batch).path for batch in batches])
-        return rows.selectExpr(*schema.names)
+        return rows.select(schema.names)
 
 
 class Table(ABC):

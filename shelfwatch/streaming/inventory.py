@@ -21,7 +21,7 @@ from shelfwatch.streaming.job import StreamingJob
 LOW_STOCK = 5
 RECOVERED_STOCK = 10
 
-_READING = record(
+READING = record(
     product_id=TEXT, id=TEXT, timestamp=TIMESTAMP, landed_ts=TIMESTAMP, quantity_after=LONG
 )
 
@@ -88,7 +88,7 @@ class LowStockWarnings(StreamingJob):
 
     @property
     def table(self) -> AppendTable:
-        schema = record(record(product_id=TEXT, warning_no=LONG), _READING)
+        schema = record(record(product_id=TEXT, warning_no=LONG), READING)
         return AppendTable(self.workspace.table_folder("low_stock_outbox"), schema)
 
     @property
@@ -101,8 +101,8 @@ class LowStockWarnings(StreamingJob):
         self, movements: DataFrame, low: int = LOW_STOCK, recovered: int = RECOVERED_STOCK
     ) -> StreamingQuery:
         level = F.col("quantity_after")
-        readings = movements.where(present(*_READING.names)).select(
-            *_READING.names, F.when(level <= low, True).when(level >= recovered, False).alias("low")
+        readings = movements.where(present(*READING.names)).select(
+            *READING.names, F.when(level <= low, True).when(level >= recovered, False).alias("low")
         )
         return self._start("low-stock-warnings", readings, self._store)
 
@@ -131,7 +131,7 @@ def _advance(state: DataFrame, readings: DataFrame) -> DataFrame:
 
     own_warnings = F.coalesce("warning_no", F.col("warns").cast("long"))
     return timeline.before(history, earlier=total(own_warnings)).select(
-        *_READING.names,
+        *READING.names,
         "warns",
         F.coalesce("low", "was_low").alias("low"),
         (F.col("earlier") + own_warnings).alias("warning_no"),

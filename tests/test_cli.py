@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -27,9 +28,10 @@ def test_a_malformed_duration_is_refused(capsys):
     assert "invalid duration" in capsys.readouterr().err
 
 
-def test_help_describes_every_job():
+def test_the_help_and_the_readme_describe_every_job():
     text = cli.build_parser().format_help()
-    assert all(name in text for name in JOBS)
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in JOBS if name not in text or f"| `{name}` |" not in readme] == []
 
 
 def test_a_job_runs_and_writes_its_result(spark, shop_dir, tmp_path, monkeypatch):

@@ -1,11 +1,11 @@
-"""The plans must stay sound when a third of all rows share one key."""
+"""The plans must stay sound when histories are long and a third of all rows share one key."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.catalog import JOBS
-from shelfwatch.operators.keyed import join_on
-from tests.support import physical_plan, settings
+from shelfwatch.operators.keyed import join_on, last_landed_between
+from tests.support import at, frame, physical_plan, settings, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 EAGER_SPLITTING = {
@@ -41,3 +41,16 @@ def test_rankings_are_cut_down_before_their_shuffle(spark, shop_dir, job):
 )
 def test_orders_and_movements_are_never_paired(spark, shop_dir, job):
     assert "Join" not in physical_plan(JOBS[job](spark, shop_dir))
+
+
+def test_old_landings_are_skipped_but_late_and_early_ones_still_decide(spark):
+    columns = ["id", "quantity", "timestamp", "landed_ts"]
+    rows = [
+        ("long ago", 1, at(days=-9), at(days=-9)),
+        ("clock ahead", 2, at(hours=-1), at(days=-3)),
+        ("redated", 3, at(hours=-2), at(hours=-2)),
+        ("redated", 3, at(days=-9), at(days=5)),
+    ]
+    orders = frame(spark, "order_events", [dict(zip(columns, row)) for row in rows])
+    recent = last_landed_between(orders, at(days=-1), at(), "quantity", where=F.lit(True))
+    assert tuples(recent) == [("clock ahead", 2)]
