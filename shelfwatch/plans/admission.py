@@ -13,17 +13,27 @@ _INPUTS = ["order_requests", "products"]
 
 
 def enrich_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the catalogue's name, category, price and opening stock to every request."""
+    """Attach the catalogue's name, category, price and opening stock to every request.
+
+    No request is dropped. One for an unlisted product has ``known_product`` false and no stock.
+    """
     return admission.enrich_requests(*read_tables(spark, data_dir, *_INPUTS))
 
 
 def order_admission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete or fail each request against the stock that remains at its moment."""
+    """Complete or fail each request against the stock that remains at its moment.
+
+    There are no partial fills: a request for more than is left fails with quantity 0. Retries count
+    once, and requests for less than one unit are left out.
+    """
     return admission.admit_requests(*read_tables(spark, data_dir, *_INPUTS))
 
 
 def inventory_ledger(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write one stock movement, with the stock before and after, for each completed request."""
+    """Write one stock movement, with the stock before and after, for each completed request.
+
+    Each movement starts where the product's previous one ended, so the ledger has no breaks.
+    """
     movements = admission.stock_movements(order_admission(spark, data_dir))
     return Workspace(spark, work_dir).store("inventory_ledger", movements)
 
@@ -31,7 +41,11 @@ def inventory_ledger(spark: SparkSession, data_dir: str, work_dir: str | None =
 def stream_order_admission(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Replay the requests as they were made, judging each batch against the stock left so far."""
+    """Replay the requests as they were made, judging each batch against the stock left so far.
+
+    It stores the orders, their movements and the remaining stock, and judges exactly as
+    ``order_admission`` does. One row per request, with the stock around it.
+    """
     job = OrderAdmission(Workspace(spark, work_dir))
     requests, products = read_tables(spark, data_dir, *_INPUTS)
     replay = Replay(job.workspace.replay_folder("order_requests"), requests, by="timestamp")
@@ -49,5 +63,8 @@ def stream_order_admission(
 
 
 def stock_for_service_level(spark: SparkSession, data_dir: str, percent: int = 95) -> DataFrame:
-    """Find the least opening stock with which each product would have served 95% of requests."""
+    """Find the least opening stock with which each product would have served 95% of requests.
+
+    ``shortfall`` is how much more than its opening stock a product would have needed.
+    """
     return service_level.stock_for_service_level(*read_tables(spark, data_dir, *_INPUTS), percent)

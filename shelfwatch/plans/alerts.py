@@ -21,7 +21,11 @@ def stockout_recent(
     as_of: datetime = DEFAULT_AS_OF,
     lookback: timedelta = alerts.LOOKBACK,
 ) -> DataFrame:
-    """Count each product's orders that failed for lack of stock in the last five minutes."""
+    """Count each product's orders that failed for lack of stock in the last five minutes.
+
+    A product is a name and a category, as in the notification. Redelivered rows count again, and
+    future-dated rows count too.
+    """
     orders = read_table(spark, data_dir, "order_events", dated=True)
     return alerts.recent_stockouts(orders, as_of, lookback)
 
@@ -32,7 +36,10 @@ def failed_events_recent(
     as_of: datetime = DEFAULT_AS_OF,
     lookback: timedelta = alerts.LOOKBACK,
 ) -> DataFrame:
-    """Count the dead letters of the last five minutes; unlike an alert, also if there are none."""
+    """Count the dead letters of the last five minutes; unlike an alert, also if there are none.
+
+    This is the figure behind the health alert, for a dashboard that needs its zeros.
+    """
     letters = read_table(spark, data_dir, "failed_events", dated=True)
     return alerts.recent_dead_letters(letters, as_of, lookback)
 
@@ -44,7 +51,11 @@ def stockout_alert(
     as_of: datetime = DEFAULT_AS_OF,
     lookback: timedelta = alerts.LOOKBACK,
 ) -> DataFrame:
-    """Put one notification in the outbox that lists all products with recent failed orders."""
+    """Put one notification in the outbox that lists all products with recent failed orders.
+
+    One message per check, rather than per product, keeps a bad day from flooding the inbox. Nothing
+    is stored if no order failed.
+    """
     orders = read_table(spark, data_dir, "order_events", dated=True)
     return run_checks(Workspace(spark, work_dir), as_of, orders=orders, lookback=lookback)
 
@@ -56,7 +67,10 @@ def stockout_alert_pages(
     lookback: timedelta = alerts.LOOKBACK,
     lines_per_page: int = 20,
 ) -> DataFrame:
-    """Split the stockout notification into pages, worst products first, for a large catalogue."""
+    """Split the stockout notification into pages, worst products first, for a large catalogue.
+
+    Each page is a notification of its own, and no task has to hold more than a page.
+    """
     orders = read_table(spark, data_dir, "order_events", dated=True)
     return alerts.stockout_alert_pages(orders, as_of, lines_per_page, lookback)
 
@@ -68,7 +82,10 @@ def health_alert(
     as_of: datetime = DEFAULT_AS_OF,
     lookback: timedelta = alerts.LOOKBACK,
 ) -> DataFrame:
-    """Put one notification in the outbox if any message recently became a dead letter."""
+    """Put one notification in the outbox if any message recently became a dead letter.
+
+    Ingest never crashes on a bad message, so without this a faulty sender would go unnoticed.
+    """
     letters = read_table(spark, data_dir, "failed_events", dated=True)
     return run_checks(Workspace(spark, work_dir), as_of, letters=letters, lookback=lookback)
 
@@ -96,13 +113,21 @@ def alert_run(
 def scheduled_alert_runs(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Catch up on every five-minute check, each seeing only what had landed by its time."""
+    """Catch up on every five-minute check, each seeing only what had landed by its time.
+
+    One row per check and alert type that fired. It is what a scheduler that never missed a beat
+    would have sent, so a late order may be in no check and a future-dated one in many.
+    """
     orders, letters = read_tables(spark, data_dir, "order_events", "failed_events", dated=True)
     return catch_up_checks(Workspace(spark, work_dir), orders, letters, as_of)
 
 
 def polling_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the failed orders that five-minute checks miss, or report more than once."""
+    """List the failed orders that five-minute checks miss, or report more than once.
+
+    It shows what polling costs compared with the streaming windows: an order is ``missed`` if it
+    landed after its last check, and ``repeated`` if several checks saw it.
+    """
     return alerts.polling_blind_spots(read_table(spark, data_dir, "order_events"))
 
 
@@ -113,7 +138,10 @@ def stream_stockout_windows(
     every: timedelta | None = None,
     lateness: timedelta | None = None,
 ) -> DataFrame:
-    """Keep a table of failed orders per product and five-minute window."""
+    """Keep a table of failed orders per product and five-minute window.
+
+    It is the stockout check without polling. A late row corrects the count of its own window.
+    """
     job = StockoutWindows(Workspace(spark, work_dir), every, lateness=lateness)
     job.start(stream_table(spark, data_dir, "order_events")).awaitTermination()
     return job.table.read()
@@ -126,7 +154,10 @@ def stream_health_windows(
     every: timedelta | None = None,
     lateness: timedelta | None = None,
 ) -> DataFrame:
-    """Keep one health notification per five-minute window, and show the windows' counts."""
+    """Keep one health notification per five-minute window, and show the windows' counts.
+
+    It is the health check without polling. A late letter rewrites its window's notification.
+    """
     job = HealthWindows(Workspace(spark, work_dir), every, lateness=lateness)
     job.start(stream_table(spark, data_dir, "failed_events")).awaitTermination()
     return job.table.read().select(
@@ -139,7 +170,11 @@ def stream_health_windows(
 def stream_stockouts_from_messages(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """Count distinct failed orders per product and window on the raw topic, ahead of ingest."""
+    """Count distinct failed orders per product and window on the raw topic, ahead of ingest.
+
+    Redeliveries and updates add nothing. ``first_publish_ts`` says how early the stockout could
+    have been known.
+    """
     job = MessageStockouts(Workspace(spark, work_dir), every)
     job.start(stream_table(spark, data_dir, "feed_messages")).awaitTermination()
     return job.table.read()
@@ -148,7 +183,11 @@ def stream_stockouts_from_messages(
 def stream_stockout_incidents(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """Keep one incident per run of a product's failed orders, rather than an alert per check."""
+    """Keep one incident per run of a product's failed orders, rather than an alert per check.
+
+    An incident ends when its product has had no failure for more than 30 minutes. The result has
+    its first and last failure, and counts both rows and distinct orders.
+    """
     job = StockoutIncidents(Workspace(spark, work_dir), every)
     job.start(stream_table(spark, data_dir, "order_events")).awaitTermination()
     return job.table.read()
@@ -157,7 +196,10 @@ def stream_stockout_incidents(
 def approx_hot_products(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """Track the products with 0.5% or more of all failed orders, in a summary of fixed size."""
+    """Track the products with 0.5% or more of all failed orders, in a summary of fixed size.
+
+    An estimate is never too high, and too low by at most 0.05% of all failures.
+    """
     job = HotProducts(Workspace(spark, work_dir), every)
     job.start(stream_table(spark, data_dir, "order_events")).awaitTermination()
     return job.report()

@@ -21,21 +21,33 @@ from shelfwatch.streaming.windows import WindowAlerts
 def publish_order_changes(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """Publish every change of the order collection as JSON, and show what each message says."""
+    """Publish every change of the order collection as JSON, and show what each message says.
+
+    Deletes and changes without a document travel too, so that consumers decide what matters. The
+    result has one row per message, with its payload and the fields decoded from it.
+    """
     return _publish(Workspace(spark, work_dir), data_dir, ORDERS, every)
 
 
 def publish_inventory_changes(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """Publish every change of the inventory collection as JSON, and show what each message says."""
+    """Publish every change of the inventory collection as JSON, and show what each message says.
+
+    The inventory has a topic and a position of its own, so a stall of the orders never delays it.
+    The result has one row per message, with its payload and the fields decoded from it.
+    """
     return _publish(Workspace(spark, work_dir), data_dir, INVENTORY, every)
 
 
 def change_listener_restart(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Rehearse a listener outage: stop halfway through both logs, restart, and count the topics."""
+    """Rehearse a listener outage: stop halfway through both logs, restart, and count the topics.
+
+    One row per topic and operation. A restart has lost and repeated nothing if ``messages`` equals
+    ``changes`` throughout.
+    """
     workspace = Workspace(spark, work_dir)
     logs = {
         feed: Replay(
@@ -57,7 +69,11 @@ def change_listener_restart(
 def changes_to_alerts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """Run the whole system: publish changes, ingest the messages, and alert per five minutes."""
+    """Run the whole system: publish changes, ingest the messages, and alert per five minutes.
+
+    The result is the outbox, with one row per window and alert type. A stockout row counts failed
+    orders and their products, and a health row the changes that became dead letters.
+    """
     workspace = Workspace(spark, work_dir)
     alerts = WindowAlerts(workspace, every)
 
@@ -80,7 +96,11 @@ def changes_to_alerts(
 def requests_to_alerts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Run the whole system from the shop's door: admit the requests, and alert on the refusals."""
+    """Run the whole system from the shop's door: admit the requests, and alert on the refusals.
+
+    The judged orders and their movements are inserted into the workspace's change logs, from where
+    they take the same way as in ``changes_to_alerts``.
+    """
     workspace = Workspace(spark, work_dir)
     record_admissions(workspace, *read_tables(spark, data_dir, "order_requests", "products"))
     return changes_to_alerts(spark, workspace.root.path, workspace.root.path)

@@ -10,36 +10,59 @@ from shelfwatch.sources.workspace import Workspace
 
 
 def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which kinds of failure dominate, when each peaked, and its latest payload."""
+    """Show which kinds of failure dominate, when each peaked, and its latest payload.
+
+    It is the first thing to look at after a health alert. One row per feed, layer and reason, with
+    its ``share`` of the feed's dead letters.
+    """
     return dead_letters.triage(read_table(spark, data_dir, "failed_events"))
 
 
 def dead_letter_sample(
     spark: SparkSession, data_dir: str, size: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Draw a few payloads of each kind of failure, fairly and repeatably, for people to debug."""
+    """Draw a few payloads of each kind of failure, fairly and repeatably, for people to debug.
+
+    A message that failed many times has no better chance than one that failed once.
+    """
     return dead_letters.sample_letters(read_table(spark, data_dir, "failed_events"), size, seed)
 
 
 def dead_letter_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate the root causes behind each failure reason by the shape of the payloads."""
+    """Separate the root causes behind each failure reason by the shape of the payloads.
+
+    One row per cluster, with a ``signature`` that says in words what its payloads have in common,
+    its size and period, and an example.
+    """
     return cluster_dead_letters(read_table(spark, data_dir, "failed_events"))
 
 
 def dead_letter_replay(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Run the dead letters through ingest again, accepting ``id`` in place of ``_id``."""
+    """Run the dead letters through ingest again, accepting ``id`` in place of ``_id``.
+
+    Recovered rows are appended to the landed tables, once however often this runs. One row per
+    distinct letter, with what it landed as or why it still fails.
+    """
     letters = read_table(spark, data_dir, "failed_events")
     return reprocess_dead_letters(Workspace(spark, work_dir), letters).drop("raw_message")
 
 
 def ingest_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each feed's hourly throughput and the share lost at each layer of validation."""
+    """Track each feed's hourly throughput and the share lost at each layer of validation.
+
+    A rise at one layer points to its cause: transport for parsing, a renamed field for extraction,
+    and a changed type for insertion.
+    """
     tables = read_tables(spark, data_dir, "order_events", "inventory_events", "failed_events")
     return dead_letters.hourly_failure_rates(*tables)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover new, renamed and retyped fields in the raw messages, and when each was seen."""
+    """Discover new, renamed and retyped fields in the raw messages, and when each was seen.
+
+    Ingest ignores keys that it does not know, so a sender's changes would otherwise show only when
+    they break something. One row per topic, field and JSON type.
+    """
     return dead_letters.schema_drift(read_table(spark, data_dir, "feed_messages"))

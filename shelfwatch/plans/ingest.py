@@ -22,7 +22,10 @@ from shelfwatch.streaming.ingest import Ingest
 
 
 def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the waiting messages that would land, or fail and why, without storing anything."""
+    """Count the waiting messages that would land, or fail and why, without storing anything.
+
+    Use it before a backfill, or to try a sender's new release. One row per feed and outcome.
+    """
     messages = read_table(spark, data_dir, "feed_messages")
     return reduce(DataFrame.unionByName, [count_outcomes(messages, feed) for feed in FEEDS])
 
@@ -30,7 +33,11 @@ def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_orders(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """Turn order messages into typed rows, setting bad ones aside instead of crashing."""
+    """Turn order messages into typed rows, setting bad ones aside instead of crashing.
+
+    The result is the landed table. It is a raw history, so redeliveries and updates each add a row.
+    ``operators.validation`` has the rules for what lands.
+    """
     workspace = _ingest(Workspace(spark, work_dir), data_dir, [ORDERS], every)
     return workspace.landed(ORDERS).read().select("message_id", *ORDERS.row.names)
 
@@ -38,7 +45,11 @@ def stream_ingest_orders(
 def stream_ingest_inventory(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """Turn inventory messages into typed rows, setting bad ones aside instead of crashing."""
+    """Turn inventory messages into typed rows, setting bad ones aside instead of crashing.
+
+    The result is the landed table. It is a raw history, so redeliveries and updates each add a row.
+    ``operators.validation`` has the rules for what lands.
+    """
     workspace = _ingest(Workspace(spark, work_dir), data_dir, [INVENTORY], every)
     return workspace.landed(INVENTORY).read().select("message_id", *INVENTORY.row.names)
 
@@ -46,7 +57,11 @@ def stream_ingest_inventory(
 def stream_dead_letters(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """Ingest both feeds, and show each refused message with its payload and its first fault."""
+    """Ingest both feeds, and show each refused message with its payload and its first fault.
+
+    Both feeds share the table, so that one health check covers them. A letter is dated by when it
+    was processed, and bytes that are not text are kept as hex.
+    """
     workspace = _ingest(Workspace(spark, work_dir), data_dir, FEEDS, every)
     return workspace.dead_letters().read().drop("event_date")
 
@@ -54,7 +69,11 @@ def stream_dead_letters(
 def stream_ingest_restart(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Rehearse a crash between the two writes of a batch, restart, and count what was stored."""
+    """Rehearse a crash between the two writes of a batch, restart, and count what was stored.
+
+    One row per feed and outcome: landed, or the layer that refused the message. The counts are
+    those of an unbroken run, so ``row_count`` exceeds ``messages`` only by the broker's repeats.
+    """
     workspace = Workspace(spark, work_dir)
     messages = Replay(
         workspace.replay_folder("feed_messages"),
@@ -85,7 +104,11 @@ def stream_ingest_restart(
 def backfill_ingest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, load: int = 0
 ) -> DataFrame:
-    """Append the waiting messages to the existing tables in one batch, and count rows by date."""
+    """Append the waiting messages to the existing tables in one batch, and count rows by date.
+
+    This is how to catch up after a long outage. The tables are first imported into the workspace,
+    and the result sets ``old_rows`` against ``new_rows`` for each table and event date.
+    """
     workspace = Workspace(spark, work_dir)
     tables = {feed.landed_table: workspace.landed(feed) for feed in FEEDS}
     tables["failed_events"] = workspace.dead_letters()
@@ -114,7 +137,11 @@ def backfill_ingest(
 def compact_landed_orders(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, appends: int = 48
 ) -> DataFrame:
-    """Store the orders as small appends, rewrite them by event date, and describe the result."""
+    """Store the orders as small appends, rewrite them by event date, and describe the result.
+
+    Continuous ingest leaves many small files in landing order, which a five-minute check would all
+    have to open. One row per event date, with its contents and its number of files.
+    """
     folder = Workspace(spark, work_dir).table_folder("compacted_orders")
     orders = read_table(spark, data_dir, "order_events")
     dated = orders.withColumn("event_date", utc_date("timestamp"))

@@ -18,14 +18,22 @@ def heartbeat_gaps(
     as_of: datetime = DEFAULT_AS_OF,
     tolerance: timedelta = liveness.LONGEST_SILENCE,
 ) -> DataFrame:
-    """Find when each watcher was silent for over a minute, and which still are."""
+    """Find when each watcher was silent for over a minute, and which still are.
+
+    A watcher beats every 30 seconds, so one lost beat is tolerated. One row per silence; the last
+    may be ``still_open`` at ``as_of``.
+    """
     return liveness.heartbeat_gaps(read_table(spark, data_dir, "heartbeats"), as_of, tolerance)
 
 
 def feed_silence_diagnosis(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Say for every five minutes whether a feed was active, merely quiet, or dead."""
+    """Say for every five minutes whether a feed was active, merely quiet, or dead.
+
+    A topic without messages is harmless at night and an emergency if the listener has crashed.
+    Heartbeats tell the two apart.
+    """
     beats, deliveries = read_tables(spark, data_dir, "heartbeats", "delivery_log")
     return liveness.diagnose_silence(beats, deliveries, as_of)
 
@@ -33,7 +41,11 @@ def feed_silence_diagnosis(
 def stream_feed_outages(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """Keep a table of the periods in which a feed had no live watcher, and so lost its changes."""
+    """Keep a table of the periods in which a feed had no live watcher, and so lost its changes.
+
+    The beats of all its watchers are pooled, so one crash among them is no outage. A feed that has
+    fallen silent is measured against the latest beat of any feed.
+    """
     job = FeedOutages(Workspace(spark, work_dir), every)
     job.start(stream_table(spark, data_dir, "heartbeats")).awaitTermination()
     return job.table.read()
@@ -45,21 +57,32 @@ def backlog_age(
     as_of: datetime = DEFAULT_AS_OF,
     max_age: timedelta = backlog.MAX_AGE,
 ) -> DataFrame:
-    """Check whether a subscription's oldest unacknowledged message is over five minutes old."""
+    """Check whether a subscription's oldest unacknowledged message is over five minutes old.
+
+    A stopped consumer raises no error anywhere, and only this shows it. One row per subscription,
+    also for those with nothing pending.
+    """
     return backlog.backlog_age(read_table(spark, data_dir, "delivery_log"), as_of, max_age)
 
 
 def backlog_episodes(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """List when each subscription's backlog alert fired and when it recovered."""
+    """List when each subscription's backlog alert fired and when it recovered.
+
+    One row per episode, with its overdue messages and their longest wait. ``recovered_ts`` is null
+    while it lasts.
+    """
     return backlog.backlog_episodes(read_table(spark, data_dir, "delivery_log"), as_of)
 
 
 def backlog_notifications(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Put a notification in the outbox whenever a backlog alert has fired or recovered."""
+    """Put a notification in the outbox whenever a backlog alert has fired or recovered.
+
+    Each run covers the time since the one before, so every event is announced once.
+    """
     deliveries = read_table(spark, data_dir, "delivery_log")
     return notify_of_backlogs(Workspace(spark, work_dir), deliveries, as_of)
 
@@ -67,18 +90,29 @@ def backlog_notifications(
 def backlog_timeline(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Give the size and age of each subscription's backlog for every minute."""
+    """Give the size and age of each subscription's backlog for every minute.
+
+    Idle minutes are there with zeros, so the result can be plotted as it is.
+    """
     return backlog.backlog_timeline(read_table(spark, data_dir, "delivery_log"), as_of)
 
 
 def backlog_impact(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Count the orders and stockout signals that each consumer stall hid from the checks."""
+    """Count the orders and stockout signals that each consumer stall hid from the checks.
+
+    An order that lands more than five minutes after it was placed is in no check's lookback. One
+    row per backlog episode of the order feed.
+    """
     deliveries, orders = read_tables(spark, data_dir, "delivery_log", "order_events")
     return backlog.backlog_impact(deliveries, orders, as_of)
 
 
 def approx_ack_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each subscription's median and tail latency per hour."""
+    """Estimate each subscription's median and tail latency per hour.
+
+    Latency runs from publication to acknowledgement. The count and the maximum are exact, and the
+    quantiles come from a summary of bounded size.
+    """
     return backlog.ack_latency(read_table(spark, data_dir, "delivery_log"))

@@ -21,7 +21,11 @@ _TRADE = ["order_events", "inventory_events", "products"]
 def demand_forecast(
     spark: SparkSession, data_dir: str, as_of: datetime = BACKTEST_AS_OF, days: int = 3
 ) -> DataFrame:
-    """Forecast every product's daily orders for the next days, from earlier days only."""
+    """Forecast every product's daily orders for the next days, from earlier days only.
+
+    Each row also has the actual orders and those of the last known day, so that the forecast can be
+    judged against simply repeating that day.
+    """
     orders, products = read_tables(spark, data_dir, "order_events", "products")
     return forecast.forecast_demand(orders, products, as_utc(as_of).date(), days)
 
@@ -33,7 +37,11 @@ def stockout_risk_model(
     as_of: datetime = BACKTEST_AS_OF,
     days: int = 3,
 ) -> DataFrame:
-    """Train and store a model of next-day stockouts, and score every product with it."""
+    """Train and store a model of next-day stockouts, and score every product with it.
+
+    The model learns from what had landed before ``as_of``. One row per product and day, with the
+    ``probability`` of a failed order as it could be known that midnight.
+    """
     tables = read_tables(spark, data_dir, *_TRADE)
     examples = risk.product_days(*tables, as_utc(as_of).date(), days)
     model = risk.train(examples)
@@ -45,7 +53,10 @@ def stockout_risk_model(
 
 
 def demand_shape_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
-    """Cluster products by the hours in which they are ordered, to time checks and restocks."""
+    """Cluster products by the hours in which they are ordered, to time checks and restocks.
+
+    Products with fewer than 20 orders have no shape to speak of and are left out.
+    """
     orders = read_table(spark, data_dir, "order_events")
     return demand_shapes.cluster_demand_shapes(orders, clusters)
 
@@ -53,7 +64,10 @@ def demand_shape_clusters(spark: SparkSession, data_dir: str, clusters: int = 4)
 def substitute_recommendations(
     spark: SparkSession, data_dir: str, as_of: datetime = BACKTEST_AS_OF, offers: int = 5
 ) -> DataFrame:
-    """Choose products, new to them, to offer each customer who has met a stockout."""
+    """Choose products, new to them, to offer each customer who has met a stockout.
+
+    Only orders from before ``as_of`` are learned from. One row per offer, the best at position 1.
+    """
     orders, products = read_tables(spark, data_dir, "order_events", "products")
     return recommendations.recommend(orders, products, as_of, offers)
 
@@ -61,7 +75,11 @@ def substitute_recommendations(
 def hidden_demand_estimate(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Estimate what sold-out products would have sold, also to customers who never tried."""
+    """Estimate what sold-out products would have sold, also to customers who never tried.
+
+    One row per product that ran out in the last two weeks, with how long it was out and the units
+    and revenue that this hid.
+    """
     return replenishment.estimate_hidden_demand(*read_tables(spark, data_dir, *_TRADE), as_of)
 
 
@@ -72,6 +90,10 @@ def restock_plan(
     lead_time: timedelta = replenishment.LEAD_TIME,
     cycle: timedelta = replenishment.ORDER_CYCLE,
 ) -> DataFrame:
-    """Propose what to reorder in the coming week, how much and by when."""
+    """Propose what to reorder in the coming week, how much and by when.
+
+    One row per product that will reach its reorder point in that time. Its ``urgency`` is
+    ``sold_out``, ``order_now`` or ``order_soon``.
+    """
     tables = read_tables(spark, data_dir, *_TRADE)
     return replenishment.plan_restocks(*tables, as_of, lead_time, cycle)

@@ -13,24 +13,39 @@ _EVENTS = ["order_events", "inventory_events"]
 
 
 def ledger_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find movements that do not start from the stock that the previous one left."""
+    """Find movements that do not start from the stock that the previous one left.
+
+    Each break is a place where a movement was lost or is out of order, and ``difference`` is the
+    stock that is unaccounted for there.
+    """
     return stock.ledger_breaks(read_table(spark, data_dir, "inventory_events"))
 
 
 def sales_stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the units sold against the units taken from stock, per product and day."""
+    """Set the units sold against the units taken from stock, per product and day.
+
+    The feeds travel separately, so a day that is not ``balanced`` has lost rows in one of them.
+    """
     return reconciliation.reconcile_sales(*read_tables(spark, data_dir, *_EVENTS))
 
 
 def match_movements_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each stock reduction to the order that most likely caused it."""
+    """Link each stock reduction to the order that most likely caused it.
+
+    No key joins them, so the match is the latest completed order of the same product and size in
+    the two seconds before. ``candidates`` says how ambiguous that is.
+    """
     return reconciliation.match_movements_to_orders(*read_tables(spark, data_dir, *_EVENTS))
 
 
 def stream_unmatched_orders(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """Keep a table of the completed orders for which no stock reduction has arrived."""
+    """Keep a table of the completed orders for which no stock reduction has arrived.
+
+    A reduction matches if it has the order's product and size and is dated up to two seconds later.
+    It does not matter which feed is ahead.
+    """
     job = UnmatchedSales(Workspace(spark, work_dir), every)
     job.start(*[stream_table(spark, data_dir, name) for name in _EVENTS]).awaitTermination()
     return job.table.read()

@@ -15,7 +15,10 @@ from shelfwatch.streaming.orders import SalesVelocity
 def fast_sellers(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, top: int = 10
 ) -> DataFrame:
-    """Rank each category's best sellers of the last complete day, against the day before."""
+    """Rank each category's best sellers of the last complete day, against the day before.
+
+    ``growth`` is the ratio of the two days' units, so it shows which of them are still speeding up.
+    """
     orders, products = read_tables(spark, data_dir, "order_events", "products")
     return sales.fast_sellers(orders, products, as_utc(as_of).date() - DAY, top)
 
@@ -23,53 +26,86 @@ def fast_sellers(
 def stream_sales_velocity(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """Keep a table of each product's sales over an hour that slides by quarters."""
+    """Keep a table of each product's sales over an hour that slides by quarters.
+
+    Every sale is in four windows. The result counts orders and units per window and product.
+    """
     job = SalesVelocity(Workspace(spark, work_dir), every)
     job.start(stream_table(spark, data_dir, "order_events")).awaitTermination()
     return job.table.read()
 
 
 def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect hours in which a product's demand is ten times its level of the last three days."""
+    """Detect hours in which a product's demand is ten times its level of the last three days.
+
+    A spike can empty a shelf that looked safe. Hours with fewer than five orders are ignored as
+    noise.
+    """
     return sales.demand_spikes(read_table(spark, data_dir, "order_events"))
 
 
 def lost_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the revenue that each product lost to failed orders."""
+    """Estimate the revenue that each product lost to failed orders.
+
+    One row per product with a failure, with ``lost_share`` of what it could have earned.
+    """
     return sales.lost_revenue(read_table(spark, data_dir, "order_events"))
 
 
 def failure_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report failures and affected customers by day, category and channel, with all subtotals."""
+    """Report failures and affected customers by day, category and channel, with all subtotals.
+
+    ``level`` adds 4 if the date is left out, 2 for the category and 1 for the channel, which tells
+    a subtotal from a value that is really null.
+    """
     return sales.failure_rate_cube(read_table(spark, data_dir, "order_events"))
 
 
 def approx_affected_customers(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the customers who met a stockout per category, daily and over a rolling week."""
+    """Estimate the customers who met a stockout per category, daily and over a rolling week.
+
+    Distinct counts do not add up, so a small sketch per category and day is stored, from which any
+    longer period can be estimated without reading the orders again.
+    """
     sketches = sales.affected_customer_sketches(read_table(spark, data_dir, "order_events"))
     stored = Workspace(spark, work_dir).store("affected_customer_sketches", sketches)
     return sales.rolling_affected_customers(stored)
 
 
 def customer_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether customers retry, switch product, fail again or leave after a failed order."""
+    """Show whether customers retry, switch product, fail again or leave after a failed order.
+
+    The reaction is the customer's next order within 30 minutes. A product whose customers leave is
+    more urgent to restock than one whose customers switch.
+    """
     return substitution.customer_reactions(read_table(spark, data_dir, "order_events"))
 
 
 def substitute_pairs(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
-    """Name the products that customers most often bought instead of each failing one."""
+    """Name the products that customers most often bought instead of each failing one.
+
+    ``share`` is a substitute's part of all switches away from the product.
+    """
     return substitution.top_substitutes(_switches(spark, data_dir), top)
 
 
 def substitute_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group products that absorb each other's demand, so that they can be restocked together."""
+    """Group products that absorb each other's demand, so that they can be restocked together.
+
+    Products belong together if any chain of switches links them. A group is named after its least
+    product id.
+    """
     return substitution.substitute_groups(_switches(spark, data_dir))
 
 
 def nearest_stocked_substitute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow customers' substitutions from each sold-out product to the nearest one in stock."""
+    """Follow customers' substitutions from each sold-out product to the nearest one in stock.
+
+    The favourite substitute is often sold out too. ``hops`` counts the switches on the way, and all
+    is null if none leads to stock.
+    """
     levels = stock.current_stock(*read_tables(spark, data_dir, "inventory_events", "products"))
     return substitution.nearest_stocked_substitutes(_switches(spark, data_dir), levels)
 

@@ -13,7 +13,11 @@ from shelfwatch.streaming.orders import CleanOrders
 def dedup_orders(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, key: str = "order_id"
 ) -> DataFrame:
-    """Write a staging table with the earliest row of each order; the raw table stays as it is."""
+    """Write a staging table with the earliest row of each order; the raw table stays as it is.
+
+    The broker delivers at least once, so counts on the raw table run high. ``copies`` says how many
+    rows each order had there.
+    """
     orders = staging.deduplicate_orders(read_table(spark, data_dir, "order_events"), key)
     return Workspace(spark, work_dir).store("deduplicated_orders", orders)
 
@@ -21,7 +25,11 @@ def dedup_orders(
 def stream_dedup_orders(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, key: str = "order_id"
 ) -> DataFrame:
-    """Replay the orders as they landed, passing on only the first arrival of each."""
+    """Replay the orders as they landed, passing on only the first arrival of each.
+
+    Unlike ``dedup_orders`` it never revises a row, so readers downstream can treat the clean table
+    as append-only.
+    """
     job = CleanOrders(Workspace(spark, work_dir))
     orders = read_table(spark, data_dir, "order_events")
     replay = Replay(job.workspace.replay_folder("order_events"), orders, by="landed_ts")
@@ -32,7 +40,11 @@ def stream_dedup_orders(
 def merge_staged_orders(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, load: int = 0
 ) -> DataFrame:
-    """Merge waiting order messages into the staging table, writing only the rows that change."""
+    """Merge waiting order messages into the staging table, writing only the rows that change.
+
+    A new order is ``inserted``, and a staged one ``replaced`` only by an earlier claim to its id.
+    All others are ``kept``. The result is the table after the merge.
+    """
     orders, messages = read_tables(spark, data_dir, "order_events", "feed_messages")
     staged = StagedOrders(Workspace(spark, work_dir))
     staged.initialise(orders)
@@ -43,7 +55,11 @@ def merge_staged_orders(
 def apply_order_changes(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Bring a table of current orders up to date with the log's inserts, updates and deletes."""
+    """Bring a table of current orders up to date with the log's inserts, updates and deletes.
+
+    The table starts from each document's last landed row. The result has the surviving documents,
+    each with the change that last set it, if any did.
+    """
     orders, changes = read_tables(spark, data_dir, "order_events", "order_changes")
     current = CurrentOrders(Workspace(spark, work_dir))
     current.initialise(orders)
@@ -54,22 +70,36 @@ def apply_order_changes(
 def order_version_history(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Write an audit trail of every order document's versions and when each held."""
+    """Write an audit trail of every order document's versions and when each held.
+
+    A version lasts until the document's next version or its deletion, which ``ended_by`` names.
+    """
     history = staging.version_history(read_table(spark, data_dir, "order_changes"))
     return Workspace(spark, work_dir).store("order_versions", history)
 
 
 def order_value_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write a table of the landed orders whose values make no sense, and the rules they break."""
+    """Write a table of the landed orders whose values make no sense, and the rules they break.
+
+    Ingest checks keys and types but not sense. This finds nulls, unknown statuses and products,
+    impossible quantities, prices and times, and names that disagree with the catalogue.
+    """
     findings = audits.audit_order_values(*read_tables(spark, data_dir, "order_events", "products"))
     return Workspace(spark, work_dir).store("order_findings", findings)
 
 
 def order_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find order ids that different documents share, which deduplication would collapse."""
+    """Find order ids that different documents share, which deduplication would collapse.
+
+    Order ids are short and random, so they collide. Each row is an id for which ``dedup_orders``
+    drops real orders unless it is given ``key="id"``.
+    """
     return audits.order_id_collisions(read_table(spark, data_dir, "order_events"))
 
 
 def redelivery_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per day how far redeliveries and updates inflate raw order and failure counts."""
+    """Measure per day how far redeliveries and updates inflate raw order and failure counts.
+
+    The alerts count rows, so ``inflation`` is the factor by which they overstate failed orders.
+    """
     return audits.redelivery_inflation(read_table(spark, data_dir, "order_events"))

@@ -17,7 +17,10 @@ _EVENTS = ["order_events", "inventory_events"]
 
 
 def current_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the latest known stock of every product, also of those that never moved."""
+    """Show the latest known stock of every product, also of those that never moved.
+
+    The latest movement decides, by its own timestamp rather than by when it landed.
+    """
     return stock.current_stock(*read_tables(spark, data_dir, "inventory_events", "products"))
 
 
@@ -28,7 +31,10 @@ def daily_stock_snapshot(
     as_of: datetime = DEFAULT_AS_OF,
     days: int = 14,
 ) -> DataFrame:
-    """Write every product's closing stock and flows for each of the last complete days."""
+    """Write every product's closing stock and flows for each of the last complete days.
+
+    Stock is carried over days without movements, so every product has a row on every date.
+    """
     movements, products = read_tables(spark, data_dir, "inventory_events", "products")
     today = as_utc(as_of).date()
     snapshot = stock.daily_stock(movements, products, today - days * DAY, today - DAY)
@@ -36,29 +42,46 @@ def daily_stock_snapshot(
 
 
 def stock_cover(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Show how many hours each product's stock will last at the last day's rate of sale."""
+    """Show how many hours each product's stock will last at the last day's rate of sale.
+
+    It warns before orders fail: a product is ``at_risk`` if it has less than a day's sales left.
+    """
     return stock.stock_cover(*read_tables(spark, data_dir, *_EVENTS, "products"), as_of)
 
 
 def stock_at_failed_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the stockout signal against the stock that was on record when each order failed."""
+    """Check the stockout signal against the stock that was on record when each order failed.
+
+    A failure is ``unexplained`` if there was enough for any normal order, which points to lost
+    movements or a fault in the checkout rather than to a stockout.
+    """
     return stockouts.stock_at_failed_order(*read_tables(spark, data_dir, *_EVENTS))
 
 
 def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each period without stock, how long it lasted and how many orders failed in it."""
+    """List each period without stock, how long it lasted and how many orders failed in it.
+
+    An episode starts with the movement that empties the shelf, and has no end until one refills it.
+    """
     return stockouts.stockout_episodes(*read_tables(spark, data_dir, *_EVENTS))
 
 
 def low_stock_warning_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare low-stock thresholds by how often and how early they foretold a failed order."""
+    """Compare low-stock thresholds by how often and how early they foretold a failed order.
+
+    A warning is a hit if an order of the product failed within a day. Use the hit rate and the
+    median lead to choose the threshold for ``stream_low_stock_warnings``.
+    """
     return stockouts.backtest_low_stock_warnings(*read_tables(spark, data_dir, *_EVENTS))
 
 
 def stream_current_stock(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """Keep a live table of each product's stock straight from the raw inventory messages."""
+    """Keep a live table of each product's stock straight from the raw inventory messages.
+
+    The movement with the latest timestamp decides, so a redelivered old message changes nothing.
+    """
     job = LiveStock(Workspace(spark, work_dir), every)
     job.start(stream_table(spark, data_dir, "feed_messages")).awaitTermination()
     return job.table.read()
@@ -67,7 +90,10 @@ def stream_current_stock(
 def stream_inventory_mirror(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """Keep a copy of the inventory collection that honours updates and deletes."""
+    """Keep a copy of the inventory collection that honours updates and deletes.
+
+    The landed table keeps every version of a document, whereas this holds only what exists now.
+    """
     job = Mirror(Workspace(spark, work_dir), INVENTORY, every)
     job.start(stream_table(spark, data_dir, "inventory_changes")).awaitTermination()
     return job.documents()
@@ -76,7 +102,11 @@ def stream_inventory_mirror(
 def stream_low_stock_warnings(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Replay the movements as they landed, warning once each time that a product runs low."""
+    """Replay the movements as they landed, warning once each time that a product runs low.
+
+    A product warns at five units or fewer, and again only after it has had ten or more, so stock
+    that hovers around the threshold does not keep alerting.
+    """
     job = LowStockWarnings(Workspace(spark, work_dir))
     movements = read_table(spark, data_dir, "inventory_events").select(READING.names)
     replay = Replay(job.workspace.replay_folder("inventory_events"), movements, by="landed_ts")
