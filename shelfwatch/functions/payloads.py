@@ -2,6 +2,10 @@
 
 Payloads are parsed to variants because, unlike ``from_json``, a variant tells an absent key (SQL
 null) from a JSON null and remembers each value's JSON type.
+
+``schema_of_variant`` describes a container in full, and a deeply nested one makes it overflow the
+stack and take the executor down. So its argument is always made null for containers. Guarding the
+call instead would not do, because Spark may hoist it out of its branch.
 """
 
 from uuid import uuid4
@@ -17,6 +21,12 @@ _WHOLE_TEXT = r"\A[+-]?\d+(\.0+)?\z"
 _TIMESTAMP_TEXT = (
     r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 )
+_CONTAINERS = ("struct<>", "array<string>")
+_SCALAR_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+
+# The JSON escapes of the two halves of a surrogate pair, and of either without the other.
+_HIGH, _LOW = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
+_LONE_SURROGATE = rf"(?=\\)(?<!\\)((?:\\\\)*+)(?:{_HIGH}(?!{_LOW})|(?<!{_HIGH}){_LOW})"
 
 # Spark's parser stops after the first value and ignores what follows. So a payload is parsed as
 # the first item of an array whose second item no sender can guess: if the parser finds that item
@@ -29,6 +39,16 @@ def utf8_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+def without_lone_surrogates(text: Column) -> Column:
+    """Make a payload safe for taking whole objects out of it as variants.
+
+    Spark turns all halves of surrogate pairs into one character after parsing, and throws on
+    copying an object in which that has made two keys equal.
+    """
+    repaired = F.regexp_replace(text, _LONE_SURROGATE, "$1\N{REPLACEMENT CHARACTER}")
+    return F.when(text.contains(r"\ud") | text.contains(r"\uD"), repaired).otherwise(text)
+
+
 def parse_payload(text: Column) -> Column:
     """Parse once; examine the result with ``is_json`` and ``payload_part``."""
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
@@ -46,22 +66,32 @@ def payload_part(parsed: Column, path: str, as_type: str) -> Column:
 
 def json_type(value: Column) -> Column:
     """A variant's type in JSON's own terms."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind == "STRING", "string")
-        .when(kind == "VOID", "null")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.startswith("OBJECT"), "object")
-        .otherwise("number")
+    is_object, is_array = (value.try_cast(kind).isNotNull() for kind in _CONTAINERS)
+    kind = F.schema_of_variant(F.when(~is_object & ~is_array, value))
+    names = F.map_from_arrays(F.lit(list(_SCALAR_TYPES)), F.lit(list(_SCALAR_TYPES.values())))
+    return F.coalesce(
+        names[kind], F.when(is_object, "object").when(is_array, "array").otherwise("number")
     )
 
 
-def unpack(value: Column) -> Column:
-    """A variant's ``kind`` and ``text``, decoded once for the readers below to share."""
-    return F.struct(
-        F.schema_of_variant(value).alias("kind"), value.try_cast("string").alias("text")
+def unpack(parsed: Column, path: str, text: Column) -> Column:
+    """The ``kind`` of the value at ``path`` beside its ``text``, for the readers below to share.
+
+    Most texts could not be anything but a string, which saves looking the value up again.
+    """
+
+    def value_as(as_type: str) -> Column:
+        return F.try_variant_get(parsed, f"$[0]{path}", as_type)
+
+    opening = F.substring(text, 1, 1)
+    is_bracketed = F.coalesce(opening.isin("{", "["), F.lit(False))
+    is_object, is_array = (value_as(kind).isNotNull() for kind in _CONTAINERS)
+    kind = (
+        F.when(~F.lit("{[tf-0123456789").contains(opening), "STRING")
+        .when(is_bracketed, F.when(is_object | is_array, "CONTAINER").otherwise("STRING"))
+        .otherwise(F.schema_of_variant(F.when(~is_bracketed, value_as("variant"))))
     )
+    return F.struct(kind.alias("kind"), text.alias("text"))
 
 
 def is_absent(value: Column) -> Column:

@@ -76,7 +76,7 @@ def describe_payloads(letters: DataFrame) -> DataFrame:
     )
     document = payloads.payload_part(parsed, validation.DOCUMENT_PATH, "map<string, variant>")
     return (
-        validation.parse_messages(letters.withColumn("value", raw))
+        validation.parse_messages(letters.withColumn("value", raw), whole_objects=True)
         .withColumns({"fault": fault, "document": document})
         .select(
             *_KIND,

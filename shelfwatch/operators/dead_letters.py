@@ -89,7 +89,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     document = payloads.payload_part(F.col("parsed"), DOCUMENT_PATH, "map<string, variant>")
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     shapes = (
-        parse_messages(messages)
+        parse_messages(messages, whole_objects=True)
         .select(
             "topic",
             "message_id",

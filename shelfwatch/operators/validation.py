@@ -45,13 +45,16 @@ def on_topic(messages: DataFrame, feed: Feed) -> DataFrame:
     return messages.where(F.col("topic") == feed.topic)
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add ``text`` (null unless ``value`` is UTF-8) and ``parsed``, for ``functions.payloads``."""
+def parse_messages(messages: DataFrame, whole_objects: bool = False) -> DataFrame:
+    """Add ``text`` (null unless ``value`` is UTF-8) and ``parsed``, for ``functions.payloads``.
+
+    Callers that take ``whole_objects`` out of the payloads pay for a precaution that ingest skips.
+    """
     # JSON allows a key to repeat, and its last value counts. Spark offers that only per session.
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return messages.withColumn("text", payloads.utf8_text(F.col("value"))).withColumn(
-        "parsed", payloads.parse_payload(F.col("text"))
-    )
+    text = payloads.without_lone_surrogates(F.col("text")) if whole_objects else F.col("text")
+    decoded = messages.withColumn("text", payloads.utf8_text(F.col("value")))
+    return decoded.withColumn("parsed", payloads.parse_payload(text))
 
 
 def judge(messages: DataFrame, feed: Feed, stand_ins: Mapping[str, str] | None = None) -> DataFrame:
@@ -61,13 +64,13 @@ def judge(messages: DataFrame, feed: Feed, stand_ins: Mapping[str, str] | None =
     one. ``stand_ins`` maps a document key to another that may take its place when it is absent.
     """
     keys = feed.document.names
-    values = {key: F.col("values")[key] for key in keys}
+    values = {key: F.col(_unpacked(key)) for key in keys}
     fields = dict(zip(keys, feed.row))
     typed = [
         _READERS[field.dataType](values[key]).alias(field.name) for key, field in fields.items()
     ]
 
-    reason = F.when(F.col("fault").isNotNull(), F.col("fault"))
+    reason = F.when(F.col("texts").isNull(), _why_no_document())
     for key in keys:
         reason = reason.when(payloads.is_absent(values[key]), MISSING_FIELD + key)
     for key, field in fields.items():
@@ -79,7 +82,7 @@ def judge(messages: DataFrame, feed: Feed, stand_ins: Mapping[str, str] | None =
         .select("*", computed_once(*typed))
         .select("*", computed_once(reason.alias("failure_reason")))
         .withColumn("raw_message", F.when(is_refused(), F.coalesce("text", F.hex("value"))))
-        .drop("value", "text", "values", "fault")
+        .drop("value", "text", "parsed", "texts", *map(_unpacked, keys))
     )
 
 
@@ -140,26 +143,30 @@ def refusing_layer() -> Column:
 
 
 def _extract(parsed: DataFrame, keys: list[str], stand_ins: Mapping[str, str]) -> DataFrame:
-    """Add the unpacked ``values`` of the document's keys, or the ``fault`` if there is none."""
-    wanted = ", ".join(f"`{key}`: variant" for key in dict.fromkeys([*keys, *stand_ins.values()]))
-    found = payloads.payload_part(F.col("parsed"), DOCUMENT_PATH, f"struct<{wanted}>")
-    document = F.col("document")
-    variants = {key: document[key] for key in keys} | {
-        key: F.coalesce(document[key], document[other]) for key, other in stand_ins.items()
-    }
-    values = F.struct(*[payloads.unpack(variants[key]).alias(key) for key in keys])
-    fault = F.when(document.isNull(), _why_no_document())
-    return (
-        parsed.withColumn("document", found)
-        .select("*", computed_once(values.alias("values"), fault.alias("fault")))
-        .drop("parsed", "document")
-    )
+    """Add the document's values as ``texts``, null if there is none, and each of them unpacked."""
+    wanted = ", ".join(f"`{key}`: string" for key in dict.fromkeys([*keys, *stand_ins.values()]))
+    texts = payloads.payload_part(F.col("parsed"), DOCUMENT_PATH, f"struct<{wanted}>")
+
+    def value_of(key: str) -> Column:
+        return payloads.unpack(F.col("parsed"), f"{DOCUMENT_PATH}['{key}']", F.col("texts")[key])
+
+    rows = parsed.withColumn("texts", texts)
+    for key in keys:
+        value = value_of(key)
+        if key in stand_ins:
+            value = F.when(payloads.is_absent(value), value_of(stand_ins[key])).otherwise(value)
+        rows = rows.select("*", computed_once(value.alias(_unpacked(key))))
+    return rows
+
+
+def _unpacked(key: str) -> str:
+    return f"unpacked_{key}"
 
 
 def _why_no_document() -> Column:
     parsed = F.col("parsed")
-    envelope = payloads.payload_part(parsed, "", "struct<fullDocument: variant>")
-    has_no_key = envelope.isNotNull() & envelope["fullDocument"].isNull()
+    envelope = payloads.payload_part(parsed, "", "map<string, string>")
+    has_no_key = ~F.map_contains_key(envelope, "fullDocument")
     return (
         F.when(F.col("text").isNull(), INVALID_UTF8)
         .when(~payloads.is_json(parsed), INVALID_JSON)

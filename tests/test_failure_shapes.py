@@ -68,6 +68,12 @@ def test_a_rare_fault_is_not_drowned_by_a_common_one(spark):
     ]
 
 
+def test_a_deeply_nested_value_is_described_without_being_walked(spark):
+    deep = json.loads('{"a":' * 900 + "1" + "}" * 900)
+    clusters = cluster_dead_letters(letters_of(spark, [movement(1, category=deep)]))
+    assert tuples(clusters, "signature") == [("category is object",)]
+
+
 @pytest.mark.parametrize("folder", ["shop_dir", "awkward_dir"])
 def test_every_letter_is_in_exactly_one_cluster(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -8,6 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfwatch.feeds import INVENTORY, ORDERS
+from shelfwatch.functions.payloads import without_lone_surrogates
+from shelfwatch.operators.dead_letters import schema_drift
 from shelfwatch.operators.validation import accepted_rows, dead_letters, judge
 from shelfwatch.sources.inputs import read_table
 from tests import plain
@@ -67,6 +69,10 @@ REFUSED = [
     (order(quantity=None, Quantity="2"), "missing_field:quantity"),
     (order(_id="1", timestamp=None), "missing_field:timestamp"),
     (order(_id='{"$oid": "a1"}'), "bad_type:_id"),
+    (order(category='{"a":' * 900 + "1" + "}" * 900), "bad_type:category"),
+    (order(category='{"\\ud800": 1, "\\ud801": 2}'), "bad_type:category"),
+    (order(category="-1", channel="[]"), "bad_type:category"),
+    (order(channel="false"), "bad_type:channel"),
     (order(category="7", price="true"), "bad_type:category"),
     *[
         (order(quantity=text), "bad_type:quantity")
@@ -106,7 +112,10 @@ ACCEPTED = [
     (order().replace(b"insert", b"delete"), "id", "a1"),
     (order(_id="null"), "id", None),
     (order(timestamp="null"), "timestamp", None),
-    (order(channel='"null"'), "channel", "null"),
+    *[
+        (order(channel=json.dumps(text)), "channel", text)
+        for text in ("null", "", "true", "-1", "[1]", '{"a":1}', "{")
+    ],
     (order(channel='" \\u00e9\\ud83c\\udf38\\n"'), "channel", " é🌸\n"),
     (order().replace(b'"channel"', b'"\\u0063hannel"'), "channel", "web"),
     (order(quantity='"x", "quantity": 3'), "quantity", 3),
@@ -200,3 +209,24 @@ def test_a_message_is_parsed_once_in_the_jvm_without_a_shuffle(spark, shop_dir):
     plan = physical_plan(accepted_rows(judged, F.col("publish_ts")).where("quantity > 1"))
     assert plan.count("parseJson") == 1
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_only_unpaired_surrogate_escapes_are_replaced(spark):
+    text = F.lit(r'"\ud83c 🌸 \\ud83c \uDF38\udf38"')
+    repaired = spark.range(1).select(without_lone_surrogates(text)).first()[0]
+    assert json.loads(repaired) == "� 🌸 \\ud83c ��"
+
+
+def test_drift_names_the_type_of_any_value_however_hostile(spark):
+    fields = {
+        "deep": ('{"a":' * 900 + "1" + "}" * 900, "object"),
+        "halves": (r'[{"\ud800": 1, "\ud801": 2}]', "array"),
+        "huge": ("1e400", "number"),
+        "lookalike": ('"{}"', "string"),
+        "twice": ('1, "twice": true', "boolean"),
+        "unset": ("null", "null"),
+    }
+    payload = order(**{key: literal for key, (literal, _) in fields.items()})
+    drift = schema_drift(messages(spark, [payload]).withColumn("topic", F.lit(ORDERS.topic)))
+    found = dict(tuples(drift, "field", "json_type"))
+    assert [found[key] for key in fields] == [kind for _, kind in fields.values()]
