@@ -21,6 +21,9 @@ _WHOLE_TEXT = r"\A[+-]?\d+(\.0+)?\z"
 _TIMESTAMP_TEXT = (
     r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 )
+
+# How the text of any other value begins. A number beyond the range of doubles reads "Infinity".
+_NON_STRING_OPENINGS = "{[tf-0123456789I"
 _CONTAINERS = ("struct<>", "array<string>")
 _SCALAR_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
@@ -87,7 +90,7 @@ def unpack(parsed: Column, path: str, text: Column) -> Column:
     is_bracketed = F.coalesce(opening.isin("{", "["), F.lit(False))
     is_object, is_array = (value_as(kind).isNotNull() for kind in _CONTAINERS)
     kind = (
-        F.when(~F.lit("{[tf-0123456789").contains(opening), "STRING")
+        F.when(~F.lit(_NON_STRING_OPENINGS).contains(opening), "STRING")
         .when(is_bracketed, F.when(is_object | is_array, "CONTAINER").otherwise("STRING"))
         .otherwise(F.schema_of_variant(F.when(~is_bracketed, value_as("variant"))))
     )

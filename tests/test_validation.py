@@ -72,7 +72,7 @@ REFUSED = [
     (order(category='{"a":' * 900 + "1" + "}" * 900), "bad_type:category"),
     (order(category='{"\\ud800": 1, "\\ud801": 2}'), "bad_type:category"),
     (order(category="-1", channel="[]"), "bad_type:category"),
-    (order(channel="false"), "bad_type:channel"),
+    *[(order(channel=text), "bad_type:channel") for text in ("true", "false", "0.5", "1e400")],
     (order(category="7", price="true"), "bad_type:category"),
     *[
         (order(quantity=text), "bad_type:quantity")
@@ -212,9 +212,10 @@ def test_a_message_is_parsed_once_in_the_jvm_without_a_shuffle(spark, shop_dir):
 
 
 def test_only_unpaired_surrogate_escapes_are_replaced(spark):
-    text = F.lit(r'"\ud83c 🌸 \\ud83c \uDF38\udf38"')
+    high, low, lost = r"\ud83c", r"\uDF38", "\N{REPLACEMENT CHARACTER}"
+    text = F.lit(f'"{high} {high}{low} \\{high} {low}{low}"')
     repaired = spark.range(1).select(without_lone_surrogates(text)).first()[0]
-    assert json.loads(repaired) == "� 🌸 \\ud83c ��"
+    assert json.loads(repaired) == f"{lost} 🌸 {high} {lost}{lost}"
 
 
 def test_drift_names_the_type_of_any_value_however_hostile(spark):
