@@ -4,10 +4,10 @@ Neighbours are only ever aggregated or joined one by one, never collected, so a
 of them is no harder than any other hot key. Each step is written out before the next begins.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.keyed import join_on
+from shelfwatch.operators.keyed import join_on, least_row
 from shelfwatch.sources.folders import materialize
 
 
@@ -43,21 +43,51 @@ def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """``(node, hops, goal)`` for each other node from which edges lead to one of ``goals``.
 
     ``goals`` has the columns ``node`` and ``goal``; of equally near ones the least ``goal`` wins.
-    The search runs backwards from all goals at once, and forgets a node's edges once it is reached.
+    At each step every node takes the best route that its successors offer, until none improves.
+    Each node also keeps one shortcut whose reach doubles at every step, so a long chain takes a
+    logarithmic number of steps. Shortcuts stand for real paths, and so cannot falsify a route.
     """
-    frontier = goals.select("node", F.lit(0).cast("long").alias("hops"), "goal")
-    reached = frontier.limit(0)
-    edges = edges.select(F.col("source").alias("node"), "target")
+    edges = edges.select(F.col("source").alias("node"), "target", F.lit(1).alias("length"))
+    edges = materialize(edges.join(goals, "node", "left_anti"))
+    longest_route = edges.count()
+    shortcuts = least_row(edges, ["node"], ["target"])
+    targets = edges.select(F.col("target").alias("node")).distinct()
+    reachable = goals.join(targets, "node", "left_semi")
+    routes = reachable.select("node", _route(F.lit(0), F.col("goal")))
     while True:
-        edges = materialize(edges.join(frontier, "node", "left_anti"))
-        frontier = materialize(
-            edges.join(frontier.withColumnRenamed("node", "target"), "target")
-            .groupBy("node")
-            .agg((F.min("hops") + 1).alias("hops"), F.min("goal").alias("goal"))
-        )
-        if frontier.isEmpty():
-            return reached
-        reached = reached.unionByName(frontier)
+        routes = materialize(_improved(routes, edges.unionByName(shortcuts)))
+        if routes.where("improved").isEmpty():
+            return routes.select("node", "route.*").where(F.col("hops") > 0)
+        shortcuts = materialize(_doubled(shortcuts).where(F.col("length") <= longest_route))
+
+
+def _route(hops: Column, goal: Column) -> Column:
+    return F.struct(hops.cast("long").alias("hops"), goal.alias("goal")).alias("route")
+
+
+def _improved(routes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each node's best ``route`` among its own and those over ``edges``, and if it ``improved``."""
+    onward = routes.select(F.col("node").alias("target"), "route.*")
+    offers = edges.join(onward, "target").select(
+        "node", _route(F.col("hops") + F.col("length"), F.col("goal"))
+    )
+    known = routes.select("node", "route", F.col("route").alias("known"))
+    best = F.min("route")
+    return (
+        known.unionByName(offers, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(best.alias("route"), (~best.eqNullSafe(F.min("known"))).alias("improved"))
+    )
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    """Each shortcut followed by that of its target."""
+    onward = shortcuts.toDF("target", "end", "further")
+    return join_on(shortcuts, onward, ["target"], "inner").select(
+        "node",
+        F.col("end").alias("target"),
+        (F.col("length").cast("long") + F.col("further")).alias("length"),
+    )
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
