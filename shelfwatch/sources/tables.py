@@ -123,6 +123,9 @@ class AppendTable(Table):
         self.self_compacting = self_compacting
 
     def append(self, rows: DataFrame, batch: int) -> None:
+        """Add a batch, unless it is there. One that readers would no longer look at is refused."""
+        if not self.log.folder(batch).exists() and any(n >= batch for n in self.base.numbers()):
+            raise ValueError(f"batch {batch} precedes the last compaction of {self.log.root.path}")
         self.log.write(rows, batch)
         if self.self_compacting and self._is_compaction_due():
             self.compact()

@@ -9,7 +9,7 @@ import pytest
 from shelfwatch.catalog import JOBS
 from shelfwatch.feeds import FEEDS
 from shelfwatch.sources.folders import Folder
-from shelfwatch.sources.tables import BATCHES_PER_COMPACTION_SETTING
+from shelfwatch.sources.tables import BATCHES_PER_COMPACTION_SETTING, Batches
 from shelfwatch.sources.workspace import Workspace
 from shelfwatch.streaming.orders import OrderAdmission
 from tests.awkward import awkward_tables
@@ -100,6 +100,22 @@ def test_interrupted_and_repeated_runs_end_alike(spark, awkward_dir, tmp_path, j
         assert_same(JOBS[job](spark, awkward_dir, str(tmp_path)), run_sql(sql_of(job), awkward_dir))
 
 
+@pytest.mark.parametrize(
+    "job", ["stream_dedup_orders", "stream_order_admission", "stream_ingest_orders"]
+)
+def test_a_micro_batch_that_is_lost_from_memory_is_recomputed_alike(
+    spark, awkward_dir, monkeypatch, job
+):
+    write = Batches.write
+
+    def lose_cache_and_write(batches: Batches, rows, batch: int) -> None:
+        spark.catalog.clearCache()
+        write(batches, rows, batch)
+
+    monkeypatch.setattr(Batches, "write", lose_cache_and_write)
+    assert_same(JOBS[job](spark, awkward_dir), run_sql(sql_of(job), awkward_dir))
+
+
 def test_streamed_admission_records_one_movement_per_completed_order(spark, awkward_dir, tmp_path):
     with crash_after(4):
         JOBS["stream_order_admission"](spark, awkward_dir, str(tmp_path))

@@ -62,6 +62,16 @@ def test_compaction_keeps_every_row_in_fewer_files(folder, rows):
     assert table.read().count() == 10 and compacted_before < set(table.read().inputFiles())
 
 
+def test_a_batch_from_before_a_compaction_may_be_retried_but_not_added(folder, rows):
+    table = AppendTable(folder, SCHEMA)
+    table.append(rows(("a", 1)), 5)
+    table.compact()
+    table.append(rows(("a", 1)), 5)
+    with pytest.raises(ValueError, match="precedes the last compaction"):
+        table.append(rows(("b", 2)), 4)
+    assert tuples(table.read()) == [("a", 1)]
+
+
 def test_upserts_replace_and_delete_across_a_compaction(folder, rows):
     table = UpsertTable(folder, SCHEMA, ["key"])
     table.upsert(rows(("a", 1), ("b", 1), ("c", 1), (None, 1)), 0)
