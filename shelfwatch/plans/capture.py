@@ -1,5 +1,6 @@
 """Change capture: from the collections' change logs to their topics, and on to alerts."""
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial, reduce
 
@@ -74,11 +75,29 @@ def changes_to_alerts(
     The result is the outbox, with one row per window and alert type. A stockout row counts failed
     orders and their products, and a health row the changes that became dead letters.
     """
+    return _run_system(Workspace(spark, work_dir), partial(_changes, spark, data_dir), every)
+
+
+def requests_to_alerts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Run the whole system from the shop's door: admit the requests, and alert on the refusals.
+
+    The judged orders and their movements are inserted into the workspace's change logs, from where
+    they take the same way as in ``changes_to_alerts``.
+    """
     workspace = Workspace(spark, work_dir)
+    record_admissions(workspace, *read_tables(spark, data_dir, "order_requests", "products"))
+    return _run_system(workspace, lambda feed: workspace.change_log(feed).stream(), every=None)
+
+
+def _run_system(
+    workspace: Workspace, changes_of: Callable[[Feed], DataFrame], every: timedelta | None
+) -> DataFrame:
     alerts = WindowAlerts(workspace, every)
 
     def publish() -> None:
-        ChangeListener(workspace, every).run(partial(_changes, spark, data_dir))
+        ChangeListener(workspace, every).run(changes_of)
 
     def ingest() -> None:
         # A failure is dated by its change, so a backlog does not alert as if it were one burst.
@@ -89,23 +108,10 @@ def changes_to_alerts(
         orders, letters = workspace.landed(ORDERS).stream(), workspace.dead_letters().stream()
         alerts.start(orders, letters).awaitTermination()
 
-    run_stages(spark, [publish, ingest, alert], every)
+    run_stages(workspace.spark, [publish, ingest, alert], every)
     return alerts.table.read()
 
 
-def requests_to_alerts(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Run the whole system from the shop's door: admit the requests, and alert on the refusals.
-
-    The judged orders and their movements are inserted into the workspace's change logs, from where
-    they take the same way as in ``changes_to_alerts``.
-    """
-    workspace = Workspace(spark, work_dir)
-    record_admissions(workspace, *read_tables(spark, data_dir, "order_requests", "products"))
-    return changes_to_alerts(spark, workspace.root.path, workspace.root.path)
-
-
 def _changes(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return stream_table(spark, data_dir, feed.change_table)
 

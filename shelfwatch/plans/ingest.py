@@ -14,7 +14,7 @@ from shelfwatch.feeds import FEEDS, INVENTORY, ORDERS, Feed
 from shelfwatch.functions.times import utc_date
 from shelfwatch.operators.audits import describe_dates
 from shelfwatch.operators.validation import count_outcomes, refusing_layer
-from shelfwatch.sources.inputs import read_table, stream_table
+from shelfwatch.sources.inputs import file_format_of, read_table, stream_table
 from shelfwatch.sources.replay import Replay
 from shelfwatch.sources.tables import AppendTable
 from shelfwatch.sources.workspace import Workspace
@@ -90,9 +90,8 @@ def stream_ingest_restart(
     messages.deliver()
     Ingest.run(workspace, lambda feed: messages.stream())
 
-    stored = workspace.dead_letters().read().select(
-        "feed", refusing_layer().alias("outcome"), "message_id"
-    )
+    letters = workspace.dead_letters().read()
+    stored = letters.select("feed", refusing_layer().alias("outcome"), "message_id")
     for feed in FEEDS:
         landed = workspace.landed(feed).read()
         stored = stored.union(landed.select(F.lit(feed.name), F.lit("landed"), "message_id"))
@@ -112,9 +111,11 @@ def backfill_ingest(
     workspace = Workspace(spark, work_dir)
     tables = {feed.landed_table: workspace.landed(feed) for feed in FEEDS}
     tables["failed_events"] = workspace.dead_letters()
+    is_own_input = Workspace(spark, data_dir).root.path == workspace.root.path
     imports = [
         partial(import_rows, table, read_table(spark, data_dir, name))
         for name, table in tables.items()
+        if file_format_of(spark, data_dir, name) or not is_own_input
     ]
     messages = read_table(spark, data_dir, "feed_messages")
     side_by_side(spark, [*imports, partial(backfill, workspace, messages, load)])

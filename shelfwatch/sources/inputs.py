@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, dated: bool = Fals
     With ``dated``, a table that is laid out by ``event_date`` keeps that column to be pruned by.
     """
     schema = INPUT_TABLES[name]
-    if file_format := _format_of(apply_job_defaults(spark), data_dir, name):
+    if file_format := file_format_of(apply_job_defaults(spark), data_dir, name):
         rows = spark.read.load(f"{data_dir}/{name}.{file_format}", file_format, schema)
     else:
         rows = reduce(DataFrame.union, [part.read() for part in _stored(spark, data_dir, name)])
@@ -42,7 +42,7 @@ def read_tables(
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream: its present rows first, then any that are added."""
     schema = INPUT_TABLES[name]
-    if file_format := _format_of(apply_job_defaults(spark), data_dir, name):
+    if file_format := file_format_of(apply_job_defaults(spark), data_dir, name):
         entry = f"{name}.{file_format}"
         if Folder(spark, f"{data_dir}/{entry}").is_file():
             # The file source refuses a lone file but accepts a pattern that matches only that file.
@@ -53,7 +53,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.select(schema.names)
 
 
-def _format_of(spark: SparkSession, data_dir: str, name: str) -> str | None:
+def file_format_of(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The format of a table that is given as files; none if it is not."""
     found = (kind for kind in FORMATS if Folder(spark, f"{data_dir}/{name}.{kind}").exists())
     return next(found, None)
 

@@ -123,6 +123,15 @@ def test_every_refused_message_becomes_one_dead_letter(spark, request, folder):
     assert all(started <= row["timestamp"] <= datetime.now(UTC) for row in dicts(letters))
 
 
+def test_the_rehearsals_really_break_off_with_input_left(spark, workspace, awkward_dir):
+    capture.change_listener_restart(spark, awkward_dir, workspace.root.path)
+    ingest.stream_ingest_restart(spark, awkward_dir, workspace.root.path)
+    for feed in FEEDS:
+        assert workspace.topic(feed).writer("listener").log.numbers() == [0, 1]
+        assert workspace.landed(feed).writer(f"ingest-{feed.name}").log.numbers() == [0, 1]
+        assert workspace.dead_letters().writer(f"ingest-{feed.name}").log.numbers() == [0, 1]
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, workspace, tmp_path):
     messages = awkward_tables(seed=6, size=90)["feed_messages"]
     for part in range(3):

@@ -40,3 +40,10 @@ def test_jobs_can_be_chained_through_a_workspace(spark, awkward_dir, workspace,
     assert "PartitionFilters: [isnotnull(event_date" in check
     silences = monitoring.heartbeat_gaps(spark, shop, as_of=at(days=100_000))
     assert tuples(silences, "feed", "still_open") == [("orders", True)]
+
+
+def test_a_backfill_does_not_import_a_workspace_into_itself(spark, awkward_dir, workspace):
+    shop = workspace.root.path
+    landed = ingest.stream_ingest_orders(spark, awkward_dir, shop).count()
+    ingest.backfill_ingest(spark, shop, shop)
+    assert workspace.landed(ORDERS).read().count() == landed
