@@ -133,7 +133,7 @@ class StockoutIncidents(StreamingJob):
             partition_by=["event_date"],
         )
         date = times.utc_date(times.period_start(F.col("period"), self.gap))
-        orders.append(failures.withColumn("event_date", date), batch)
+        orders.append(failures.drop("timestamp").distinct().withColumn("event_date", date), batch)
 
         ends = (times.period_of(end, self.gap) for end in ("first_ts", "last_ts"))
         periods = incidents.withColumn("period", times.each_period(*ends))
