@@ -20,10 +20,11 @@ from shelfwatch.sources.folders import materialize
 
 REQUEST_ORDER = Timeline(["product_id"], ["timestamp", "id"])
 
-_SLICE_KEY = ["product_id", SLICE]
 # Sums of quantities that nobody has range-checked can exceed 64 bits.
 WIDE = "decimal(38, 0)"
 
+_SLICE_KEY = ["product_id", SLICE]
+
 
 def valid_requests(requests: DataFrame) -> DataFrame:
     """The requests that ask for at least one unit."""
@@ -129,7 +130,7 @@ def _starting_stocks(requests: DataFrame) -> DataFrame:
     which all slices are settled side by side, which corrects what they take, and so on until no
     start moves. The first slice is right from the outset and each pass puts at least one more
     right, so this ends, and with the sequential result. It usually takes one or two passes,
-    because only the slice in which the stock runs out is in doubt, and only such slices are read.
+    because only the slice in which the stock runs out is in doubt, and no other is settled.
     """
     requests = requests.select(*_SLICE_KEY, *REQUEST_ORDER.order, "requested_quantity", "stock")
     wanted = F.when(F.col("requested_quantity") <= F.col("stock"), F.col("requested_quantity"))
@@ -143,6 +144,7 @@ def _starting_stocks(requests: DataFrame) -> DataFrame:
         .withColumns({"taken": F.col("demand"), "tried": F.lit(None).cast("long")})
     )
     start = F.col("start")
+    # What a slice takes from this start, or null if only settling it can tell.
     known = (
         F.when(start >= F.col("demand"), F.col("demand"))
         .when(F.col("smallest").isNull() | (start < F.col("smallest")), 0)

@@ -33,11 +33,7 @@ def gaps_between(
     """Silences over ``tolerance`` between a key's disjoint spans, or from its last one to now."""
     resumed = F.lead("first_ts").over(Window.partitionBy(*keys).orderBy("first_ts"))
     return (
-        spans.select(
-            *keys,
-            F.col("last_ts").alias("gap_start"),
-            resumed.alias("resumed"),
-        )
+        spans.select(*keys, F.col("last_ts").alias("gap_start"), resumed.alias("resumed"))
         .withColumn("gap_end", F.coalesce("resumed", now))
         .where(times.micros_between("gap_start", "gap_end") > times.micros(tolerance))
         .withColumn("gap_seconds", times.seconds_between("gap_start", "gap_end"))

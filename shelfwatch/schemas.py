@@ -90,6 +90,9 @@ DEAD_LETTER = record(
 
 HEARTBEAT = record(watcher_id=LONG, feed=TEXT, ts=TIMESTAMP)
 
+# A product as alerts name it.
+LABEL = record(product_name=TEXT, category=TEXT)
+
 ALERT = record(alert_type=TEXT, as_of=TIMESTAMP, item_count=LONG, subject=TEXT, body=TEXT)
 
 INPUT_TABLES = {

@@ -12,7 +12,7 @@ from shelfwatch.functions.terms import is_failed, or_zero, present
 from shelfwatch.operators.alerts import CADENCE, PRODUCT_LABEL
 from shelfwatch.operators.keyed import join_on
 from shelfwatch.operators.timeline import Timeline
-from shelfwatch.schemas import DATE, LONG, TEXT, TIMESTAMP, record
+from shelfwatch.schemas import DATE, LABEL, LONG, TEXT, TIMESTAMP, record
 from shelfwatch.sources.folders import materialize
 from shelfwatch.sources.tables import DELETED, AppendTable, MergeTable, SnapshotTable, UpsertTable
 from shelfwatch.sources.workspace import Workspace
@@ -21,8 +21,7 @@ from shelfwatch.streaming.job import StreamingJob, on_dates_of
 
 INCIDENT_GAP = timedelta(minutes=30)
 
-_LABEL = record(product_name=TEXT, category=TEXT)
-_PRODUCT_WINDOW = record(record(window_start=TIMESTAMP), _LABEL)
+_PRODUCT_WINDOW = record(record(window_start=TIMESTAMP), LABEL)
 
 
 class MessageStockouts(TopicConsumer):
@@ -82,7 +81,7 @@ class StockoutIncidents(StreamingJob):
     @property
     def table(self) -> UpsertTable:
         schema = record(
-            _LABEL, first_ts=TIMESTAMP, last_ts=TIMESTAMP, failed_rows=LONG, failed_orders=LONG
+            LABEL, first_ts=TIMESTAMP, last_ts=TIMESTAMP, failed_rows=LONG, failed_orders=LONG
         )
         folder = self.workspace.table_folder("stockout_incidents")
         return UpsertTable(folder, schema, [*PRODUCT_LABEL, "first_ts"])
@@ -129,7 +128,7 @@ class StockoutIncidents(StreamingJob):
         """Add ``failed_orders``. Distinct counts do not add up, so the orders' ids are kept."""
         orders = AppendTable(
             self.workspace.table_folder("stockout_incident_orders"),
-            record(_LABEL, period=LONG, id=TEXT, event_date=DATE),
+            record(LABEL, period=LONG, id=TEXT, event_date=DATE),
             partition_by=["event_date"],
         )
         date = times.utc_date(times.period_start(F.col("period"), self.gap))

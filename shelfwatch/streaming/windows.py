@@ -13,13 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.functions.terms import is_failed
 from shelfwatch.operators import alerts
 from shelfwatch.operators.alerts import CADENCE, PRODUCT_LABEL
-from shelfwatch.schemas import ALERT, LONG, TEXT, TIMESTAMP, record
+from shelfwatch.schemas import ALERT, LABEL, LONG, TEXT, TIMESTAMP, record
 from shelfwatch.sources.tables import UpsertTable
 from shelfwatch.sources.workspace import Workspace
 from shelfwatch.streaming.job import StreamingJob, interval
 
 _WINDOW = record(window_start=TIMESTAMP, window_end=TIMESTAMP)
-_LABEL = record(product_name=TEXT, category=TEXT)
 
 
 class WindowCounts(StreamingJob):
@@ -58,7 +57,7 @@ class StockoutWindows(WindowCounts):
     def table(self) -> UpsertTable:
         return UpsertTable(
             self.workspace.table_folder("stockout_windows"),
-            record(_WINDOW, _LABEL, failed_orders=LONG),
+            record(_WINDOW, LABEL, failed_orders=LONG),
             ["window_start", *PRODUCT_LABEL],
         )
 
@@ -102,7 +101,7 @@ class WindowAlerts(WindowCounts):
         alert = self.table.keys
         details = UpsertTable(
             self.workspace.table_folder("window_outbox_details"),
-            record(_WINDOW, _LABEL, alert_type=TEXT, rows=LONG),
+            record(_WINDOW, LABEL, alert_type=TEXT, rows=LONG),
             [*alert, *PRODUCT_LABEL],
         )
         details.upsert(changed, batch)
