@@ -9,7 +9,7 @@ from shelfwatch.batch.alerting import catch_up_checks, run_checks
 from shelfwatch.functions.times import shifted
 from shelfwatch.operators import alerts
 from shelfwatch.plans import DEFAULT_AS_OF
-from shelfwatch.sources.inputs import read_table, read_tables, stream_table
+from shelfwatch.sources.inputs import read_table, read_tables, stream_messages, stream_table
 from shelfwatch.sources.workspace import Workspace
 from shelfwatch.streaming.stockouts import HotProducts, MessageStockouts, StockoutIncidents
 from shelfwatch.streaming.windows import HealthWindows, StockoutWindows
@@ -176,7 +176,7 @@ def stream_stockouts_from_messages(
     have been known.
     """
     job = MessageStockouts(Workspace(spark, work_dir), every)
-    job.start(stream_table(spark, data_dir, "feed_messages")).awaitTermination()
+    job.start(stream_messages(spark, data_dir)).awaitTermination()
     return job.table.read()
 
 

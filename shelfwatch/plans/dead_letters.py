@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch.batch.loading import reprocess_dead_letters
 from shelfwatch.models.failure_shapes import cluster_dead_letters
 from shelfwatch.operators import dead_letters
-from shelfwatch.sources.inputs import read_table, read_tables
+from shelfwatch.sources.inputs import read_messages, read_table, read_tables
 from shelfwatch.sources.workspace import Workspace
 
 
@@ -65,4 +65,4 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Ingest ignores keys that it does not know, so a sender's changes would otherwise show only when
     they break something. One row per topic, field and JSON type.
     """
-    return dead_letters.schema_drift(read_table(spark, data_dir, "feed_messages"))
+    return dead_letters.schema_drift(read_messages(spark, data_dir))

@@ -14,7 +14,7 @@ from shelfwatch.feeds import FEEDS, INVENTORY, ORDERS, Feed
 from shelfwatch.functions.times import utc_date
 from shelfwatch.operators.audits import describe_dates
 from shelfwatch.operators.validation import count_outcomes, refusing_layer
-from shelfwatch.sources.inputs import file_format_of, read_table, stream_table
+from shelfwatch.sources.inputs import file_format_of, read_messages, read_table, stream_messages
 from shelfwatch.sources.replay import Replay
 from shelfwatch.sources.tables import AppendTable
 from shelfwatch.sources.workspace import Workspace
@@ -26,7 +26,7 @@ def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Use it before a backfill, or to try a sender's new release. One row per feed and outcome.
     """
-    messages = read_table(spark, data_dir, "feed_messages")
+    messages = read_messages(spark, data_dir)
     return reduce(DataFrame.unionByName, [count_outcomes(messages, feed) for feed in FEEDS])
 
 
@@ -117,7 +117,7 @@ def backfill_ingest(
         for name, table in tables.items()
         if file_format_of(spark, data_dir, name) or not is_own_input
     ]
-    messages = read_table(spark, data_dir, "feed_messages")
+    messages = read_messages(spark, data_dir)
     side_by_side(spark, [*imports, partial(backfill, workspace, messages, load)])
 
     parts = [
@@ -165,6 +165,6 @@ class _CrashingIngest(Ingest):
 def _ingest(
     workspace: Workspace, data_dir: str, feeds: Sequence[Feed], every: timedelta | None
 ) -> Workspace:
-    messages = stream_table(workspace.spark, data_dir, "feed_messages")
+    messages = stream_messages(workspace.spark, data_dir)
     Ingest.run(workspace, lambda feed: messages, feeds, every)
     return workspace

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.batch.merging import CurrentOrders, StagedOrders
 from shelfwatch.operators import audits, staging
-from shelfwatch.sources.inputs import read_table, read_tables
+from shelfwatch.sources.inputs import read_messages, read_table, read_tables
 from shelfwatch.sources.replay import Replay
 from shelfwatch.sources.workspace import Workspace
 from shelfwatch.streaming.orders import CleanOrders
@@ -45,10 +45,9 @@ def merge_staged_orders(
     A new order is ``inserted``, and a staged one ``replaced`` only by an earlier claim to its id.
     All others are ``kept``. The result is the table after the merge.
     """
-    orders, messages = read_tables(spark, data_dir, "order_events", "feed_messages")
     staged = StagedOrders(Workspace(spark, work_dir))
-    staged.initialise(orders)
-    staged.merge(messages, load)
+    staged.initialise(read_table(spark, data_dir, "order_events"))
+    staged.merge(read_messages(spark, data_dir), load)
     return staged.table.read()
 
 

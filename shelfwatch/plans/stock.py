@@ -8,7 +8,7 @@ from shelfwatch.feeds import INVENTORY
 from shelfwatch.functions.times import DAY, as_utc
 from shelfwatch.operators import stock, stockouts
 from shelfwatch.plans import DEFAULT_AS_OF
-from shelfwatch.sources.inputs import read_table, read_tables, stream_table
+from shelfwatch.sources.inputs import read_table, read_tables, stream_messages, stream_table
 from shelfwatch.sources.replay import Replay
 from shelfwatch.sources.workspace import Workspace
 from shelfwatch.streaming.inventory import READING, LiveStock, LowStockWarnings, Mirror
@@ -83,7 +83,7 @@ def stream_current_stock(
     The movement with the latest timestamp decides, so a redelivered old message changes nothing.
     """
     job = LiveStock(Workspace(spark, work_dir), every)
-    job.start(stream_table(spark, data_dir, "feed_messages")).awaitTermination()
+    job.start(stream_messages(spark, data_dir)).awaitTermination()
     return job.table.read()
 
 

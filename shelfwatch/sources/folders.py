@@ -31,6 +31,11 @@ class Folder:
         system, path = self._resolve()
         return system.isFile(path)
 
+    def size(self) -> int:
+        """The length of a file in bytes."""
+        system, path = self._resolve()
+        return system.getFileStatus(path).getLen()
+
     def names(self) -> list[str]:
         """The names of the entries in this folder; none if it does not exist."""
         system, path = self._resolve()
