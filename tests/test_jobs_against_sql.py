@@ -1,31 +1,57 @@
 """Every job whose result is exactly defined must agree with the SQL that stands beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfwatch.catalog import JOBS
-from tests.support import assert_same, run_sql, sql_of
+from shelfwatch.operators.timeline import MIN_SLICE_ROWS_SETTING
+from tests.support import assert_same, run_sql, settings, sql_of
 
 EXACT_JOBS = [name for name in JOBS if sql_of(name)]
 
 
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_ordinary_trade(spark, shop_dir, job):
-    expected = run_sql(sql_of(job), shop_dir)
-    assert expected.num_rows > 0
-    assert_same(JOBS[job](spark, shop_dir), expected)
+@pytest.fixture(scope="class")
+def runs(request, spark):
+    """The selected jobs of a class, started together: one job on small tables leaves cores idle."""
+    data_dir = request.getfixturevalue(request.cls.tables)
+    selected = [item for item in request.session.items if item.cls is request.cls]
+
+    def run(job: str):
+        return JOBS[job](spark, data_dir).toArrow()
+
+    with settings(spark, request.cls.settings), ThreadPoolExecutor(4) as pool:
+        jobs = [item.callspec.params["job"] for item in selected]
+        yield {job: pool.submit(run, job) for job in jobs}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOrdinaryTrade:
+    tables, settings = "shop_dir", {}
+
+    @pytest.mark.parametrize("job", EXACT_JOBS)
+    def test_result(self, runs, shop_dir, job):
+        expected = run_sql(sql_of(job), shop_dir)
+        assert expected.num_rows > 0
+        assert_same(runs[job].result(), expected)
+
+
+class TestAwkwardRowsWithHotKeysCut:
+    tables, settings = "awkward_dir", {MIN_SLICE_ROWS_SETTING: "2"}
 
+    @pytest.mark.parametrize("job", EXACT_JOBS)
+    def test_result(self, runs, awkward_dir, job):
+        expected = run_sql(sql_of(job), awkward_dir)
+        assert expected.num_rows > 0
+        assert_same(runs[job].result(), expected)
 
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_awkward_rows_with_hot_keys_cut(spark, awkward_dir, tiny_slices, job):
-    expected = run_sql(sql_of(job), awkward_dir)
-    assert expected.num_rows > 0
-    assert_same(JOBS[job](spark, awkward_dir), expected)
 
+class TestEmptyTables:
+    tables, settings = "empty_dir", {}
 
-@pytest.mark.parametrize("job", JOBS)
-def test_empty_tables(spark, empty_dir, job):
-    result = JOBS[job](spark, empty_dir)
-    if job in EXACT_JOBS:
-        assert_same(result, run_sql(sql_of(job), empty_dir))
-    else:
-        assert result.collect() == []
+    @pytest.mark.parametrize("job", JOBS)
+    def test_result(self, runs, empty_dir, job):
+        if job in EXACT_JOBS:
+            assert_same(runs[job].result(), run_sql(sql_of(job), empty_dir))
+        else:
+            assert runs[job].result().num_rows == 0
