@@ -62,7 +62,14 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     job, output, file_format = (options.pop(name) for name in ("job", "output", "format"))
-    result = JOBS[job](build_session(), **options)
+    spark = build_session()
+    try:
+        result = JOBS[job](spark, **options)
+    except KeyboardInterrupt:
+        # The threads that wait for the streams would otherwise keep the process alive.
+        for query in spark.streams.active:
+            query.stop()
+        raise SystemExit("interrupted") from None
     if output:
         result.write.format(file_format).option("header", True).save(output)
     else:

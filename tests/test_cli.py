@@ -7,6 +7,8 @@ import pytest
 
 from shelfwatch import cli
 from shelfwatch.catalog import JOBS
+from shelfwatch.sources.inputs import stream_table
+from shelfwatch.streaming.windows import HealthWindows
 from tests.support import assert_same, at
 
 
@@ -41,3 +43,18 @@ def test_a_job_runs_and_writes_its_result(spark, shop_dir, tmp_path, monkeypatch
     cli.main(["stockout_recent", shop_dir, *options])
     expected = JOBS["stockout_recent"](spark, shop_dir, lookback=timedelta(days=7))
     assert_same(spark.read.parquet(output), expected)
+
+
+def test_an_interrupt_stops_the_running_streams(spark, workspace, empty_dir, monkeypatch):
+    def interrupted_job(spark, data_dir):
+        """Start a stream that never ends, and be interrupted."""
+        HealthWindows(workspace, timedelta(hours=1)).start(
+            stream_table(spark, data_dir, "failed_events")
+        )
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "JOBS", {"interrupted_job": interrupted_job})
+    with pytest.raises(SystemExit, match="interrupted"):
+        cli.main(["interrupted_job", empty_dir])
+    assert spark.streams.active == []
