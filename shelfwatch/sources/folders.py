@@ -90,6 +90,13 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new shared folder that lasts until the application ends, or the enclosing scope does."""
+    folder = _Scratch(spark)
+    _scope.get([]).append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives the loss of executors.
 
@@ -98,8 +105,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     the enclosing ``scratch_scope``.
     """
     spark = rows.sparkSession
-    folder = _Scratch(spark)
-    _scope.get([]).append(folder)
+    folder = scratch_folder(spark)
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
