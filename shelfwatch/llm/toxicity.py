@@ -1,4 +1,4 @@
-"""A toxicity scorer learned from confirmed toxic texts and unlabelled ones; no text is called clean.
+"""A toxicity scorer learned from confirmed toxic texts and unlabelled ones, but no clean ones.
 
 Non-negative positive-unlabelled learning (Kiryo, Niu, du Plessis and Sugiyama, 2017). With the
 share ``prior`` of toxic texts known, the loss on clean texts can be estimated as the loss on all
@@ -73,15 +73,15 @@ def train_toxicity(
 
 
 def non_negative_risk_slope(margins: np.ndarray, is_toxic: np.ndarray, prior: float) -> np.ndarray:
-    """The gradient, in each example's margin, of the corrected risk under the logistic loss."""
+    """The gradient, in each example's margin, of the corrected risk under the sigmoid loss."""
     if not is_toxic.any() or is_toxic.all():
         return np.zeros(len(margins))
     scores = sigmoid(margins)
     toxic_weights = prior * is_toxic / is_toxic.sum()
     clean_weights = ~is_toxic / (~is_toxic).sum() - toxic_weights
-    if clean_weights @ np.logaddexp(0, margins) < 0:
-        return -clean_weights * scores
-    return toxic_weights * (scores - 1) + clean_weights * scores
+    is_overfitted = clean_weights @ scores < 0
+    weights = -clean_weights if is_overfitted else clean_weights - toxic_weights
+    return weights * scores * (1 - scores)
 
 
 def score_toxicity(docs: DataFrame, model: LinearScorer, threshold: float = THRESHOLD) -> DataFrame:
