@@ -34,8 +34,8 @@ class Turn:
         return [] if self.optional else [self.fields[0]]
 
     def read(self, record: Column) -> Column:
-        text = F.concat_ws("\n\n", *[F.nullif(_text(record, name), F.lit("")) for name in self.fields])
-        turns = F.array(_turn(F.lit(self.role), text))
+        texts = F.array_remove(F.array(*[_text(record, name) for name in self.fields]), "")
+        turns = F.array(_turn(F.lit(self.role), F.array_join(texts, "\n\n")))
         return F.filter(turns, lambda turn: turn["text"] != "") if self.optional else turns
 
 
@@ -74,14 +74,12 @@ class Layout:
 
 
 _SYSTEM = Turn("system", ("system",), optional=True)
+_SPEAKERS = {"human": "user", "gpt": "assistant"}
 
 # Layouts that are common in public instruction and chat datasets, in order of preference.
 LAYOUTS = (
     Layout("messages", (_SYSTEM, TurnList("messages", "role", "content"))),
-    Layout(
-        "speakers",
-        (_SYSTEM, TurnList("conversations", "from", "value", {"human": "user", "gpt": "assistant"})),
-    ),
+    Layout("speakers", (_SYSTEM, TurnList("conversations", "from", "value", _SPEAKERS))),
     Layout(
         "instruction",
         (_SYSTEM, Turn("user", ("instruction", "input")), Turn("assistant", ("output",))),
@@ -93,7 +91,7 @@ LAYOUTS = (
 
 
 def schema_catalogue(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Each ``fingerprint`` of the JSON column ``record``, its ``paths``, ``n_records`` and ``layout``.
+    """Each ``fingerprint`` in the column ``record``: its ``paths``, ``n_records`` and ``layout``.
 
     That is the first layout whose paths are all there, or null. Further fields do no harm.
     """
@@ -113,8 +111,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """Add the ``fingerprint``, ``layout`` and ``turns`` (role and text) of each JSON ``record``.
 
     They replace any columns of the same names. A null role or text becomes empty. A record that is
-    null, malformed or of no declared layout stays, with null ``layout`` and ``turns``, so that it can
-    be counted or set aside. Rows are converted one by one, so repeated ones stay repeated.
+    null, malformed or of no declared layout stays, with null ``layout`` and ``turns``, so that it
+    can be counted or set aside. Rows are converted one by one, so repeated ones stay repeated.
     """
     catalogue = materialize(schema_catalogue(records, layouts).select("fingerprint", "layout"))
     parsed = F.col("parsed")
@@ -134,9 +132,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 def gather_turns(rows: DataFrame) -> DataFrame:
     """Rows of ``conv_id, turn, role, text`` as one row of ``conv_id, turns`` per conversation.
 
-    Turns are ordered by ``turn``, nulls last, and then by role and text. A null role or text becomes
-    empty, a repeated row is a repeated turn, and the rows without an id make one conversation. A
-    conversation becomes one value, and so must fit in a task.
+    Turns are ordered by ``turn``, nulls last, and then by role and text. A null role or text
+    becomes empty, a repeated row is a repeated turn, and the rows without an id make one
+    conversation. A conversation becomes one value, and so must fit in a task.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     ordered = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", role, text)))
@@ -156,9 +154,8 @@ def _paths_below(value: Column, prefix: Column, depth: int) -> Column:
             return F.array(path)
         items = entry["value"].try_cast("array<variant>")
         in_list = F.transform(items, lambda item: _paths_below(item, F.lit("[]."), depth - 1))
-        below = F.coalesce(
-            F.array_distinct(F.flatten(in_list)), _paths_below(entry["value"], F.lit("."), depth - 1)
-        )
+        in_object = _paths_below(entry["value"], F.lit("."), depth - 1)
+        below = F.coalesce(F.array_distinct(F.flatten(in_list)), in_object)
         return F.array_prepend(F.transform(below, lambda rest: F.concat(path, rest)), path)
 
     entries = F.map_entries(value.try_cast("map<string, variant>"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.barriers import computed_once
+from shelfwatch.functions.terms import or_zero
 
 
 @dataclass(frozen=True)
@@ -52,10 +53,11 @@ class Template:
         """All text under the mask, unescaped, with nothing between its spans."""
 
         def spans_of(data: Column) -> Column:
-            spans = F.transform(
-                loss_mask, lambda span: F.substr(data, span["start"] + 1, span["length"])
-            )
-            return F.array_join(F.transform(spans, lambda span: self.unescape(span.cast("string"))), "")
+            def text(span: Column) -> Column:
+                escaped = F.substr(data, span["start"] + 1, span["length"])
+                return self.unescape(escaped.cast("string"))
+
+            return F.array_join(F.transform(loss_mask, text), "")
 
         # Passed through a one-item list, so that the text is encoded once and not once per span.
         return F.transform(F.array(formatted.cast("binary")), spans_of)[0]
@@ -68,27 +70,28 @@ ROLE_TAGS = Template("<|", "|>\n", "</s>\n", ("<|", "|>", "<s>", "</s>", "[INST]
 def format_chats(chats: DataFrame, template: Template = ROLE_TAGS) -> DataFrame:
     """Add each row's ``turns`` as one text, ``formatted``, and its ``loss_mask``.
 
-    The mask lists the ``start`` (from 0) and ``length``, in UTF-8 bytes, of each text spoken in one of
-    the template's trained roles. Both columns replace any of the same names. A null role or text
+    The mask lists the ``start`` (from 0) and ``length``, in UTF-8 bytes, of each text spoken in one
+    of the template's trained roles. Both columns replace any of the same names. A null role or text
     counts as empty, no turns give an empty text and mask, and null turns give nulls.
     """
 
     def rendered(turn: Column) -> Column:
         role, text = (F.coalesce(turn[name], F.lit("")) for name in ("role", "text"))
         head = F.concat(F.lit(template.opening), template.escape(role), F.lit(template.separator))
-        trained = role.isin(*template.trained_roles)
-        return F.struct(head.alias("head"), template.escape(text).alias("text"), trained.alias("loss"))
+        loss = role.isin(*template.trained_roles).alias("loss")
+        return F.struct(head.alias("head"), template.escape(text).alias("text"), loss)
 
     def span(part: Column, end: Column) -> Column:
         length = F.octet_length(part["text"])
         start = end - len(template.closing.encode()) - length
         return F.when(part["loss"], F.struct(start.alias("start"), length.alias("length")))
 
+    parts = F.transform("turns", rendered).alias("parts")
     texts = F.transform("parts", lambda p: F.concat(p["head"], p["text"], F.lit(template.closing)))
     ends = _running_sums(F.transform(texts, F.octet_length), F.size("parts"))
     return (
         chats.drop("formatted", "loss_mask")
-        .select(F.struct("*").alias("row"), computed_once(F.transform("turns", rendered).alias("parts")))
+        .select(F.struct("*").alias("row"), computed_once(parts))
         .select(
             "row.*",
             computed_once(
@@ -104,7 +107,7 @@ def _running_sums(values: Column, count: Column) -> Column:
 
     def doubled(sums: Column, step: Column) -> Column:
         reach = F.pow(F.lit(2), step).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, at: own + or_zero(F.get(sums, at - reach)))
 
     steps = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(count, F.lit(1)))).cast("int"))
     return F.aggregate(steps, values, doubled)

@@ -47,9 +47,9 @@ def find_contamination(
 
     Each of an item's ``fields``, such as its question and its answer, gives windows of
     ``window_words`` words, or one window if it has fewer. The added columns replace any of the same
-    names: ``n_words``; ``n_hit``, the words inside some window's occurrence; ``item_ids``, sorted as
-    strings; ``spans``, the hit passages as half-open ranges of words and of the original text's code
-    points; and ``contaminated``, true if some words and at least ``percent`` of them are hit.
+    names: ``n_words``; ``n_hit``, the words inside some window's occurrence; ``item_ids``, sorted
+    as strings; ``spans``, the hit passages as half-open ranges of words and of the original text's
+    code points; and ``contaminated``, true if some words and at least ``percent`` of them are hit.
 
     A broadcast automaton holds about ``max_windows`` windows at most. A larger benchmark takes one
     pass for each so many, with the same result.
@@ -82,8 +82,9 @@ def benchmark_windows(benchmark: DataFrame, fields: Sequence[str], width: int) -
     lowered = F.translate("field", _UPPER, _UPPER.lower())
     words = F.regexp_extract_all(lowered, F.lit(f"{_WORD_CHARACTER}+"), 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
+    each_field = F.explode(F.array(*fields)).alias("field")
     return (
-        benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("field"))
+        benchmark.select(F.col("item_id").cast("string"), each_field)
         .select("item_id", computed_once(words.alias("words")))
         .where(F.size("words") > 0)
         .select("item_id", "words", F.explode(starts).alias("start"))

@@ -40,7 +40,8 @@ def sample_texts(docs: DataFrame, examples: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` distinct rows of ``examples``, each with the ``text`` of its ``doc_id``.
 
     The rows are chosen by a hash, so the sample is the same for any partitioning. An id that
-    ``docs`` repeats has the least of its texts; null ids and ids that ``docs`` lacks are not chosen.
+    ``docs`` repeats has the least of its texts; null ids and ids that ``docs`` lacks are not
+    chosen.
     """
     columns = examples.columns
     chosen = (

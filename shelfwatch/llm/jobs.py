@@ -1,7 +1,7 @@
 """The corpus operators as jobs over a folder of Parquet tables, each reporting on every row.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html).
+The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +28,7 @@ def packed_documents(
     capacity: Capacity = Capacity(),
     tokenizer_file: str | None = None,
 ) -> DataFrame:
-    """Pack all documents into sequences, and give each piece's place and the checksum of its ids."""
+    """Pack all documents into sequences, and give each piece's place and its ids' checksum."""
     pieces = token_pieces(_texts(spark, data_dir), tokenizer_file, capacity.longest_piece())
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
@@ -74,7 +74,7 @@ def near_duplicates(spark: SparkSession, data_dir: str, percent: int = 85) -> Da
 def balanced_shards(
     spark: SparkSession, data_dir: str, count: int = 40, shard_dir: str | None = None
 ) -> DataFrame:
-    """Reshard the documents from the files they lie in to shards of equal bytes, and read them back."""
+    """Reshard the documents' files into shards of equal bytes, and read the shards back."""
     shard_dir = shard_dir or scratch_folder(spark).path
     shards = Shards.adopt(spark, f"{data_dir}/documents.parquet", count).reshard(count, shard_dir)
     return shards.read().select(

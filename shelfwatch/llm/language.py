@@ -73,8 +73,9 @@ def train_language_filter(
     """Count the n-grams of every whole ``text`` that has a ``lang``, and fill the filter.
 
     A language has an n-gram that makes up ``min_frequency`` of its own, unless that is less than
-    ``min_relative_frequency`` of what it makes up in another language. So quotations and mislabelled
-    rows teach it nothing. Only the filter, ``2 ** cell_bits`` bits per language, is gathered.
+    ``min_relative_frequency`` of what it makes up in another language. So quotations and
+    mislabelled rows teach it nothing. Only the filter, ``2 ** cell_bits`` bits per language, is
+    gathered.
     """
     lang, text = F.col("lang").cast("string"), F.col("text").cast("binary")
     partial = docs.select(lang, text).dropna().mapInArrow(_count, "lang string, gram long, n long")
@@ -87,8 +88,8 @@ def train_language_filter(
             frequency = F.col("n") / F.get(F.lit(list(map(float, totals.values()))), number)
             greatest = F.max(frequency).over(Window.partitionBy("gram"))
             needed = F.greatest(F.lit(min_frequency), min_relative_frequency * greatest)
-            typical = counts.select("gram", number.alias("number"), (frequency >= needed).alias("ok"))
-            filled = _filled_cells(typical.where("ok"), cell_bits).toArrow()
+            judged = counts.withColumns({"number": number, "is_typical": frequency >= needed})
+            filled = _filled_cells(judged.where("is_typical"), cell_bits).toArrow()
             cells[filled["slice"].to_numpy(), filled["cell"].to_numpy()] = filled["mask"].to_numpy()
     fill = [np.mean(cells[number // 8] >> number % 8 & 1) for number in range(len(totals))]
     return LanguageFilter(tuple(totals), cells, np.power(fill, len(_MULTIPLIERS)))
@@ -128,7 +129,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _filled_cells(members: DataFrame, cell_bits: int) -> DataFrame:
-    """The ``mask`` of each ``slice`` and ``cell`` that some ``gram`` of language ``number`` sets."""
+    """The ``mask`` of each ``slice`` and ``cell`` that a ``gram`` of language ``number`` sets."""
     probes = [
         F.shiftright((F.col("gram") * factor).bitwiseAND(2**32 - 1), 32 - cell_bits)
         for factor in _MULTIPLIERS

@@ -54,7 +54,7 @@ class LinearScorer:
     bias: float
 
     def probability(self, text: Column) -> Column:
-        """A score from 0 to 1 over the whole text. One without words gets that of the bias alone."""
+        """A score from 0 to 1 over the whole text. Without words, only the bias counts."""
 
         def score(texts: list[bytes]) -> pa.Array:
             table = np.zeros(_SLOTS, np.float32)
@@ -87,7 +87,7 @@ class Design:
         least_weight: float = -np.inf,
         epochs: int = 300,
     ) -> LinearScorer:
-        """Minimise a risk with Adam, from zero weights. ``slope`` is its gradient in the margins."""
+        """Minimise a risk with Adam from zero weights; ``slope`` is its gradient in margins."""
         parameters = np.r_[np.zeros(len(self.slots)), bias]
         steps = np.r_[np.full(len(self.slots), step), 0.05]
         mean, square = np.zeros((2, len(parameters)))

@@ -23,7 +23,7 @@ _ELEMENTS_PER_STEP = 512
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
-    """Each text's distinct shingles, sorted. Fewer words than ``width`` make one; none make none."""
+    """Each text's distinct shingles, sorted. Fewer words than ``width``, if any, make one."""
     words = Words(texts, lower=True)
     hashes = words.hashes()
     windows = window_hashes(hashes, width)
@@ -86,7 +86,7 @@ class CirculantMinHash:
         return keys.view(np.int64)
 
     def sketch(self, text: Column, width: int) -> Column:
-        """A struct of the set's size ``n_shingles``, its 128-bit ``fingerprint`` and its ``keys``."""
+        """A struct of the set's ``n_shingles``, 128-bit ``fingerprint`` and band ``keys``."""
 
         def sketches(texts: list[bytes]) -> pa.Array:
             sets = shingle_sets(texts, width)

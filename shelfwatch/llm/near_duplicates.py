@@ -51,7 +51,7 @@ class Similarity:
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_documents: int = BLOCK_DOCUMENTS
 ) -> DataFrame:
-    """One row per ``doc_id``: ``n_shingles``, ``component_id`` (the least id reachable) and ``kept``.
+    """A row per ``doc_id``: ``n_shingles``, ``component_id`` (the least id reachable), ``kept``.
 
     A null or wordless text has no shingles and is linked with nothing, not even another such text.
     Rows that share an id are one document, with the text of least ``text_hash`` among its
@@ -80,11 +80,11 @@ def near_duplicate_groups(
     original = F.coalesce("original", "doc_id")
     found = join_on(documents.withColumn("node", original), components, ["node"], "left")
     component = F.coalesce("component", "node").alias("component_id")
+    kept = (component == F.col("doc_id")).alias("kept")
     nameless = sketches.where(F.col("doc_id").isNull())
-    return found.select(
-        "doc_id", "n_shingles", component, (component == F.col("doc_id")).alias("kept"),
-        "text_hash", "n_rows",
-    ).union(nameless.select("doc_id", "n_shingles", "doc_id", F.lit(True), "text_hash", F.lit(1)))
+    return found.select("doc_id", "n_shingles", component, kept, "text_hash", "n_rows").union(
+        nameless.select("doc_id", "n_shingles", "doc_id", F.lit(True), "text_hash", F.lit(1))
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -273,7 +273,7 @@ def _relabelled(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _composed(first: DataFrame, then: DataFrame) -> DataFrame:
-    """Nodes and components after ``then`` has joined some components of ``first``, and lone nodes."""
+    """Nodes and components once ``then`` has joined components of ``first``, and lone nodes."""
     moved = first.join(then.toDF("component", "final"), "component", "left")
     moved = moved.select("node", F.coalesce("final", "component").alias("component"))
     return moved.union(then.join(first, "node", "left_anti"))

@@ -95,7 +95,8 @@ class LabelModel:
         cast = documents @ np.abs(patterns)
         for _ in range(_EM_STEPS):
             share = (documents @ good + _PRIOR_RIGHT) / (documents.sum() + _PRIOR_TOTAL)
-            right = documents * good @ (patterns == GOOD) + documents * (1 - good) @ (patterns == BAD)
+            right = (documents * good) @ (patterns == GOOD)
+            right += (documents * (1 - good)) @ (patterns == BAD)
             # No labeller is taken to be worse than chance, which keeps the classes from swapping.
             accuracies = np.maximum((right + _PRIOR_RIGHT) / (cast + _PRIOR_TOTAL), 0.5)
             good = sigmoid(logit(share) + patterns @ np.log(accuracies / (1 - accuracies)))
@@ -108,7 +109,7 @@ class LabelModel:
 
 
 def fit_label_model(docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS) -> LabelModel:
-    """Count the patterns of votes over all documents, at most 2 per labeller multiplied, and fit."""
+    """Fit on all documents. Only their patterns of votes are gathered: 2^labellers at most."""
     cast = docs.select(*votes(F.col("text"), labellers))
     tally = np.array(sorted(cast.groupBy(*cast.columns).count().collect()), np.int64)
     tally = tally.reshape(-1, len(labellers) + 1)

@@ -64,7 +64,8 @@ class DecisionList:
 
     def base_rejection(self, counts: Column) -> Column:
         repetitive = 100 * counts["n_repeat_words"] > self.max_repeat_percent * counts["n_words"]
-        return F.when(counts["n_words"] < self.min_words, "too short").when(repetitive, "repetitive")
+        short = counts["n_words"] < self.min_words
+        return F.when(short, "too short").when(repetitive, "repetitive")
 
     def rejection(self, counts: Column) -> Column:
         """The wording of the first rule that rejects a struct of ``text_counts``; else null."""
@@ -88,10 +89,10 @@ def learn_quality_rules(
 ) -> DecisionList:
     """Extend ``base`` with rules that reject the documents whose ``labels.quality`` is 0.
 
-    They are fitted on the statistics of at most ``max_examples`` labelled documents, less those that
-    ``base`` rejects. A rule must be right on ``min_precision`` of what it covers, and on at least
-    ``min_covered`` examples. Labels with a null id or quality are ignored, a repeated label counts
-    once, and contradicting ones count once each. Without usable labels nothing is added.
+    They are fitted on the statistics of at most ``max_examples`` labelled documents, less those
+    that ``base`` rejects. A rule must be right on ``min_precision`` of what it covers, and on at
+    least ``min_covered`` examples. Labels with a null id or quality are ignored, a repeated label
+    counts once, and contradicting ones count once each. Without usable labels nothing is added.
     """
     is_bad = (F.col("quality") == 0).alias("is_bad")
     known = labels.select("doc_id", is_bad).dropna()
@@ -131,7 +132,7 @@ def apply_quality_rules(docs: DataFrame, rules: DecisionList) -> DataFrame:
 def cover(
     examples: Examples, statistics: Sequence[str], min_precision: float, min_covered: int
 ) -> list[Rule]:
-    """Learn rules for ``is_bad`` until none of the three ways to split by ``fold`` gives a good one."""
+    """Learn rules for ``is_bad`` until no split by ``fold`` gives another good one."""
     rules = []
     while True:
         for fold in range(_FOLDS):

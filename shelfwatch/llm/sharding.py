@@ -6,8 +6,8 @@ many bytes each old shard sends to each new one, and these transfers are laid ou
 blocks of the old shard. A file that lies within one block is not touched, even if it changes shard.
 Only files in which a block ends are rewritten, and no text is shuffled.
 
-Rows are never looked into beyond their size, so nulls, repeats and further columns stay as they are.
-Nothing is deleted: files that the new manifest no longer lists are the caller's to expire.
+Rows are never looked into beyond their size, so nulls, repeats and further columns stay as they
+are. Nothing is deleted: files that the new manifest no longer lists are the caller's to expire.
 """
 
 import re
@@ -51,7 +51,7 @@ class Shards:
 
     @classmethod
     def adopt(cls, spark: SparkSession, path: str, count: int) -> "Shards":
-        """Take an unpartitioned Parquet table as it lies, its files dealt in turn to ``count`` shards."""
+        """Take an unpartitioned Parquet table as it lies, and deal its files to the shards."""
         table = spark.read.parquet(path)
         found = sorted(_measured(_located(table)))
         files = (ShardFile(number % count, *file) for number, file in enumerate(found))
@@ -77,7 +77,8 @@ class Shards:
         ]
         manifest = _frame(self.spark, starts, "path string, shard int, first_slot long")
         added = ("size", "shard", "slot")
-        own = [F.col("row")[name].alias(name) for name in self.schema.names if name.lower() not in added]
+        names = [name for name in self.schema.names if name.lower() not in added]
+        own = [F.col("row")[name].alias(name) for name in names]
         slot = (F.col("first_slot") + F.col("position")).alias("slot")
         rows = self._scan(self.files).join(F.broadcast(manifest), "path")
         return rows.select(*own, "size", "shard", slot)
@@ -155,15 +156,15 @@ def _measured(rows: DataFrame) -> list[tuple[str, int, int]]:
 
 
 def _middle_bytes(rows: DataFrame) -> DataFrame:
-    """Where in its file each row's ``middle`` byte lies, summed by stretches as a file may be huge."""
+    """Where each row's ``middle`` byte lies in its file; by stretches, as a file may be huge."""
     stretch = F.expr(f"position div {_ROWS_PER_STRETCH}").alias("stretch")
     sizes = materialize(rows.select("path", stretch, "position", "size"))
     stretches = sizes.groupBy("path", "stretch").agg(F.sum("size").alias("bytes"))
     before = F.sum("bytes").over(Window.partitionBy("path").orderBy("stretch")) - F.col("bytes")
     within = F.sum("size").over(Window.partitionBy("path", "stretch").orderBy("position"))
-    middle = F.col("before") + within - F.col("size") + F.expr("size div 2")
+    middle = (F.col("before") + within - F.col("size") + F.expr("size div 2")).alias("middle")
     starts = stretches.select("path", "stretch", before.alias("before"))
-    return sizes.join(starts, ["path", "stretch"]).select("path", "position", middle.alias("middle"))
+    return sizes.join(starts, ["path", "stretch"]).select("path", "position", middle)
 
 
 def _with_starts(files: Sequence[ShardFile], measure: str) -> Iterator[tuple[ShardFile, int]]:
@@ -178,10 +179,11 @@ def _with_starts(files: Sequence[ShardFile], measure: str) -> Iterator[tuple[Sha
 def _parts_of_files(files: Sequence[ShardFile], flow: np.ndarray) -> Iterator[tuple]:
     """Each file with the ``(target, first_byte, end_byte)`` of the blocks that overlap it."""
     for file, start in _with_starts(files, "bytes"):
-        targets = sorted(np.flatnonzero(flow[file.shard]).tolist(), key=lambda new: new != file.shard)
-        edges = (np.r_[0, np.cumsum(flow[file.shard, targets])] - start).tolist()
+        sent = flow[file.shard]
+        targets = sorted(np.flatnonzero(sent).tolist(), key=lambda new: new != file.shard)
+        edges = np.clip(np.r_[0, np.cumsum(sent[targets])] - start, 0, file.bytes).tolist()
         blocks = zip(targets, edges, edges[1:])
-        yield file, [(new, first, end) for new, first, end in blocks if end > 0 and first < file.bytes]
+        yield file, [(target, first, end) for target, first, end in blocks if first < end]
 
 
 def _frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

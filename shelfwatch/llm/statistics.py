@@ -50,9 +50,9 @@ def text_counts(text: Column) -> Column:
     """A struct of ``COUNTS`` over the whole text; all are 0 for null.
 
     Words are separated by ASCII white space, and ``word_chars`` are the code points in them. Lines
-    count if they have a word; ``n_dup_lines`` equal an earlier line. ``n_repeat_words`` lie in three
-    consecutive words that occur twice or more. ``n_stutters`` equal the next word, ``n_sentences``
-    end in one of ``.!?``, and ``n_marked_words`` end in any ASCII punctuation.
+    count if they have a word; ``n_dup_lines`` equal an earlier line. ``n_repeat_words`` lie in
+    three consecutive words that occur twice or more. ``n_stutters`` equal the next word,
+    ``n_sentences`` end in one of ``.!?``, and ``n_marked_words`` end in any ASCII punctuation.
     """
     return map_texts(text, _count, ", ".join(f"{name} long" for name in COUNTS))
 

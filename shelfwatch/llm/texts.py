@@ -19,7 +19,7 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def byte_class(pattern: bytes) -> bytes:
-    """A table for ``bytes.translate`` that maps the bytes matching ``pattern`` to 1, others to 0."""
+    """A table for ``bytes.translate``: 1 for the bytes that match ``pattern``, 0 for others."""
     return bytes(bool(re.fullmatch(pattern, bytes([value]))) for value in range(256))
 
 

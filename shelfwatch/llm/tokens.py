@@ -35,8 +35,8 @@ def token_pieces(
     """Tokenise each ``text``, append ``end_id``, and cut what is longer than ``max_tokens``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``
-    and ``ids`` (little-endian unsigned 32-bit integers). Only a document's first piece can be short.
-    The tokenizer's file is read where this is called and sent to the executors.
+    and ``ids`` (little-endian unsigned 32-bit integers). Only a document's first piece can be
+    short. The tokenizer's file is read where this is called and sent to the executors.
 
     A null or empty text is one piece that holds ``end_id`` alone. Every row is cut by itself, also
     if its id is null or repeated. Other columns are ignored, and no rows give no pieces.

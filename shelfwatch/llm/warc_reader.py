@@ -2,8 +2,8 @@
 
 A task that starts in the middle of a file cannot tell a record from the text of one inside another
 record's payload. So it only emits candidates: every place that looks like a record, with the offset
-at which its successor would begin. The true records are those that this chain reaches from offset 0.
-Pointer jumping finds them in a logarithmic number of steps, first within each split and then, as
+at which its successor would begin. The true records are those that this chain reaches from offset
+0. Pointer jumping finds them in a logarithmic number of steps, first within each split and then, as
 joins, across splits. Only offsets are shuffled; payloads are read once they are known to be real.
 
 Tasks open files through ``pyarrow.fs``, so archives may lie on local, HDFS, S3 or GCS paths.
@@ -80,14 +80,14 @@ def find_candidates(splits: DataFrame, split_bytes: int) -> DataFrame:
                 links = list(_links(file, split["split"] * split_bytes, split_bytes))
             offsets, successors = np.array(links, np.int64).reshape(-1, 2).T
             columns = {name: pa.repeat(value, len(links)) for name, value in split.items()}
-            chain = {"offset": offsets, "successor": successors, "exit": _exits(offsets, successors)}
-            yield pa.record_batch(columns | chain)
+            columns.update(offset=offsets, successor=successors, exit=_exits(offsets, successors))
+            yield pa.record_batch(columns)
 
     return splits.select("path", "size", "split").mapInArrow(scan, _CANDIDATES)
 
 
 def page_records(records: DataFrame) -> DataFrame:
-    """The responses and revisits among ``read_warc``'s records, with their main fields as columns."""
+    """The responses and revisits of ``read_warc``, with their main fields as columns."""
     fields = F.col("fields")
     return records.select(
         fields[PAGE_ID_FIELD.lower()].try_cast("long").alias("page_id"),
@@ -174,8 +174,8 @@ def _reachable_entries(candidates: DataFrame, most_splits: int) -> DataFrame:
 def _require_whole(files: DataFrame, entries: DataFrame) -> None:
     ends = entries.groupBy("path").agg(F.max("exit").alias("end"))
     end = F.coalesce("end", F.lit(0))
-    broken = files.join(ends, "path", "left").where(end != F.col("size")).select("path", end).first()
-    if broken:
+    unfinished = files.join(ends, "path", "left").where(end != F.col("size"))
+    if broken := unfinished.select("path", end).first():
         raise DamagedArchive(f"no record at byte {broken[1]} of {broken[0]}")
 
 

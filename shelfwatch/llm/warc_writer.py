@@ -28,10 +28,10 @@ def write_warc(
     """Write a record for each row of ``page_id, url, html`` to ``*.warc`` files in a new ``folder``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the least id is a
-    response, and the others are revisit records that refer to it. A null html is an empty payload, a
-    null url is ``about:blank``, and line breaks in a url are percent-encoded. A null id is left out of
-    the record and counts as greater than all others. A repeated row repeats its record. Other columns
-    are ignored.
+    response, and the others are revisit records that refer to it. A null html is an empty payload,
+    a null url is ``about:blank``, and line breaks in a url are percent-encoded. A null id is left
+    out of the record and counts as greater than all others. A repeated row repeats its record.
+    Other columns are ignored.
     """
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     described = _described(pages)
