@@ -31,12 +31,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on weak labels of ``docs`` rejects, and texts without words."""
+    """Drop what a classifier trained on weak labels rejects, and texts without words."""
     return docs.where(quality_score(F.col("text"), train_quality_classifier(docs)) >= THRESHOLD)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of the least id, of each group. Rows without words or without an id all stay."""
+    """Keep one row, of the least id, of each group. Rows without words or an id all stay."""
     return drop_near_duplicates(docs)
 
 
@@ -77,4 +77,5 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
 if __name__ == "__main__":
     if len(sys.argv) != 3:
         sys.exit(__doc__)
-    run(build_session(), *sys.argv[1:]).select(F.count_distinct("sequence_id"), F.sum("length")).show()
+    pieces = run(build_session(), *sys.argv[1:])
+    pieces.selectExpr("max(sequence_id) + 1 AS sequences", "sum(length) AS tokens").show()
