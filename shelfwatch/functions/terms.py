@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 COMPLETED = "completed"
 FAILED = "failed"
 REDUCTION = "reduction"
+RESTOCK = "restock"
 
 # A normal order asks for one to this many units.
 LARGEST_NORMAL_ORDER = 3
 
+# Sums of quantities that nobody has range-checked can exceed 64 bits.
+WIDE = "decimal(38, 0)"
+
 
 def is_failed() -> Column:
     """The stockout signal: the order was refused for lack of stock."""
@@ -53,3 +57,13 @@ def present(*columns: str) -> Column:
 
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
+
+
+def wide_sum(units: Column) -> Column:
+    """A sum that cannot overflow; 0 if there is nothing to add."""
+    return or_zero(F.sum(units.cast(WIDE)))
+
+
+def narrowed(name: str) -> Column:
+    """A wide column in 64 bits, or null where it does not fit."""
+    return F.col(name).try_cast("long").alias(name)

@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import times
-from shelfwatch.functions.terms import is_completed, is_reduction, or_zero, present, units_taken
+from shelfwatch.functions.terms import (
+    is_completed,
+    is_reduction,
+    narrowed,
+    or_zero,
+    present,
+    units_taken,
+    wide_sum,
+)
 from shelfwatch.operators.keyed import last_landed
 from shelfwatch.operators.timeline import Timeline, nearest, total
 
@@ -27,19 +35,21 @@ def reconcile_sales(orders: DataFrame, movements: DataFrame) -> DataFrame:
         reductions.select(*keys, F.lit(False).alias("is_sale"), "quantity")
     )
     is_sale, units = F.col("is_sale"), F.col("quantity")
+    sums = ["units_sold", "units_reduced", "difference"]
     return (
         both.groupBy("product_id", "event_date")
         .agg(
             F.count_if(is_sale).alias("completed_orders"),
             F.count_if(~is_sale).alias("reductions"),
-            or_zero(F.sum(F.when(is_sale, units))).alias("units_sold"),
-            or_zero(F.sum(F.when(~is_sale, units))).alias("units_reduced"),
+            wide_sum(F.when(is_sale, units)).alias("units_sold"),
+            wide_sum(F.when(~is_sale, units)).alias("units_reduced"),
         )
         .withColumn("difference", F.col("units_sold") - F.col("units_reduced"))
         .withColumn(
             "balanced",
             (F.col("difference") == 0) & (F.col("completed_orders") == F.col("reductions")),
         )
+        .withColumns({name: narrowed(name) for name in sums})
     )
 
 

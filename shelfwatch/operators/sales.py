@@ -11,8 +11,10 @@ from shelfwatch.functions.terms import (
     is_completed,
     is_failed,
     is_sale,
+    narrowed,
     or_zero,
     present,
+    wide_sum,
 )
 from shelfwatch.operators.keyed import first_landed, last_landed, last_landed_between
 
@@ -22,7 +24,7 @@ def fast_sellers(orders: DataFrame, products: DataFrame, day: date, top: int = 1
     days_back = times.period_at(day, times.DAY) - times.period_of("timestamp", times.DAY)
 
     def units_sold(back: int) -> Column:
-        return or_zero(F.sum(F.when(days_back == back, F.col("quantity"))))
+        return wide_sum(F.when(days_back == back, F.col("quantity")))
 
     columns = ["product_id", "quantity", "timestamp"]
     sold = (
@@ -42,9 +44,9 @@ def fast_sellers(orders: DataFrame, products: DataFrame, day: date, top: int = 1
             F.col("position").cast("long"),
             "product_id",
             "product_name",
-            "units",
-            "previous_units",
-            F.try_divide("units", "previous_units").alias("growth"),
+            narrowed("units"),
+            narrowed("previous_units"),
+            F.try_divide(F.col("units").cast("double"), "previous_units").alias("growth"),
         )
     )
 

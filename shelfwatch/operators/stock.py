@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import times
-from shelfwatch.functions.terms import is_sale, or_zero, present, units_taken
+from shelfwatch.functions.terms import WIDE, is_sale, narrowed, or_zero, present, wide_sum
 from shelfwatch.operators.keyed import greatest_row, last_landed, last_landed_between
 from shelfwatch.operators.timeline import Timeline, nearest
 
@@ -39,7 +39,7 @@ def stock_cover(
     sold = (
         last_landed_between(orders, start, as_of, "product_id", "quantity", where=is_sale())
         .groupBy("product_id")
-        .agg(F.sum("quantity").alias("units"))
+        .agg(wide_sum(F.col("quantity")).alias("units"))
     )
     stock, units = F.col("stock"), or_zero("units")
     hours = F.when(stock <= 0, 0.0).otherwise(F.try_divide(24.0 * stock, units))
@@ -50,7 +50,7 @@ def stock_cover(
         .select(
             "product_id",
             "stock",
-            units.alias("units_24h"),
+            units.try_cast("long").alias("units_24h"),
             hours.alias("hours_of_cover"),
             risk.alias("risk"),
         )
@@ -64,6 +64,7 @@ def daily_stock(
     first, last = (times.period_at(day, times.DAY) for day in (first_day, last_day))
     day = times.period_of("timestamp", times.DAY)
     columns = ["product_id", "timestamp", "quantity_before", "quantity_after"]
+    fall = F.col("quantity_before").cast(WIDE) - F.col("quantity_after")
     flows = (
         last_landed(movements, *columns, where=_has_level() & (day <= last))
         # All older history is folded into the eve of the first day, which only seeds the stock.
@@ -71,8 +72,8 @@ def daily_stock(
         .agg(
             F.max_by("quantity_after", F.struct("timestamp", "id")).alias("level"),
             F.count("*").alias("movements"),
-            F.sum(F.greatest(units_taken(), F.lit(0))).alias("units_out"),
-            F.sum(F.greatest(-units_taken(), F.lit(0))).alias("units_in"),
+            wide_sum(F.greatest(fall, F.lit(0))).alias("units_out"),
+            wide_sum(F.greatest(-fall, F.lit(0))).alias("units_in"),
         )
     )
     calendar = products.select(
@@ -83,11 +84,14 @@ def daily_stock(
         calendar.join(flows, ["product_id", "day"], "left")
         .withColumn("closing_stock", F.coalesce(level, "opening_stock"))
         .where(F.col("day") >= first)
+        .withColumns({name: or_zero(name) for name in ("movements", "units_out", "units_in")})
         .select(
             "product_id",
             times.date_of_day(F.col("day")).alias("stock_date"),
             "closing_stock",
-            *[or_zero(name).alias(name) for name in ("movements", "units_out", "units_in")],
+            "movements",
+            narrowed("units_out"),
+            narrowed("units_in"),
         )
     )
 

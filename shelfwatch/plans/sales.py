@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwatch.functions.terms import narrowed
 from shelfwatch.functions.times import DAY, as_utc
 from shelfwatch.operators import sales, stock, substitution
 from shelfwatch.plans import DEFAULT_AS_OF
@@ -28,11 +29,12 @@ def stream_sales_velocity(
 ) -> DataFrame:
     """Keep a table of each product's sales over an hour that slides by quarters.
 
-    Every sale is in four windows. The result counts orders and units per window and product.
+    Every sale is in four windows. The result counts orders and units per window and product; units
+    beyond 64 bits are null.
     """
     job = SalesVelocity(Workspace(spark, work_dir), every)
     job.start(stream_table(spark, data_dir, "order_events")).awaitTermination()
-    return job.table.read()
+    return job.table.read().withColumn("units", narrowed("units"))
 
 
 def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
     LongType,
     StringType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
 
 TEXT = StringType()
 LONG = LongType()
+WIDE_INTEGER = DecimalType(38, 0)
 DOUBLE = DoubleType()
 BOOLEAN = BooleanType()
 TIMESTAMP = TimestampType()

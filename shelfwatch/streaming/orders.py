@@ -10,7 +10,7 @@ from shelfwatch.feeds import INVENTORY, ORDERS
 from shelfwatch.functions.terms import is_completed, is_sale, present
 from shelfwatch.operators import admission
 from shelfwatch.operators.reconciliation import SALE
-from shelfwatch.schemas import INPUT_TABLES, LONG, TEXT, TIMESTAMP, record
+from shelfwatch.schemas import INPUT_TABLES, LONG, TEXT, TIMESTAMP, WIDE_INTEGER, record
 from shelfwatch.sources.tables import AppendTable, MergeTable, UpsertTable
 from shelfwatch.streaming.job import StreamingJob, first_arrivals, interval
 
@@ -83,7 +83,7 @@ class SalesVelocity(StreamingJob):
                 F.sum("order_count").alias("order_count"), F.sum("units").alias("units")
             )
 
-        schema = record(keys, order_count=LONG, units=LONG)
+        schema = record(keys, order_count=LONG, units=WIDE_INTEGER)
         return MergeTable(self.workspace.table_folder("sales_velocity"), schema, keys.names, add_up)
 
     def start(
@@ -99,7 +99,7 @@ class SalesVelocity(StreamingJob):
                 F.col("window.end").alias("window_end"),
                 "product_id",
                 F.lit(1).alias("order_count"),
-                F.col("quantity").alias("units"),
+                F.col("quantity").cast(WIDE_INTEGER).alias("units"),
             )
             self.table.merge(additions, batch)
 
