@@ -8,6 +8,7 @@ stack and take the executor down. So its argument is always made null for contai
 call instead would not do, because Spark may hoist it out of its branch.
 """
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column
@@ -18,6 +19,10 @@ from shelfwatch.functions.times import MINUTE, micros
 
 _DECIMAL_TEXT = r"\A[+-]?\d+(\.\d+)?\z"
 _WHOLE_TEXT = r"\A[+-]?\d+(\.0+)?\z"
+_NUMBER_PARTS = r"\A(-?)(\d+)\.?(\d*)[eE]?([+-]?\d*)\z"
+# Everything up to the next number that is not inside a string, and that number.
+_UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-\d][-+.\deE]*+)'
+_LONG_DIGITS = 19
 _TIMESTAMP_TEXT = (
     r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 )
@@ -97,6 +102,18 @@ def unpack(parsed: Column, path: str, text: Column) -> Column:
     return F.struct(kind.alias("kind"), text.alias("text"))
 
 
+def with_exact_number(value: Column, payload: Column, paths: Sequence[str]) -> Column:
+    """``value``, unpacked from the first of ``paths``, with a double's text as it was written.
+
+    A double holds ``1e-400`` as 0 and loses digits beyond 2^53. So the payload of this rare case is
+    parsed again with its numbers in quotes.
+    """
+    is_double = value["kind"] == "DOUBLE"
+    parsed = parse_payload(F.regexp_replace(F.when(is_double, payload), _UP_TO_NUMBER, '$1"$2"'))
+    written = [F.try_variant_get(parsed, f"$[0]{path}", "string") for path in paths]
+    return value.withField("text", F.coalesce(*written, value["text"]))
+
+
 def is_absent(value: Column) -> Column:
     return value["kind"].isNull()
 
@@ -113,15 +130,24 @@ def as_text(value: Column) -> Column:
 def as_whole_number(value: Column) -> Column:
     """A whole 64-bit number such as ``2``, ``2.0`` or ``2e0``, or one in plain decimal text."""
     text = value["text"]
-    number = text.try_cast("double")
-    is_whole = (number % 1 == 0) & (F.abs(number) < float(2**63))
     return (
         F.when(value["kind"] == "BIGINT", text.try_cast("long"))
-        .when(value["kind"] == "DOUBLE", F.when(is_whole, number.try_cast("long")))
+        .when(value["kind"] == "DOUBLE", _exactly_whole(F.when(value["kind"] == "DOUBLE", text)))
         .when(text.rlike(_WHOLE_TEXT), F.substring_index(text, ".", 1).try_cast("long"))
     )
 
 
+def _exactly_whole(number: Column) -> Column:
+    """The value of a JSON number's text, worked out on its digits, if it is a 64-bit integer."""
+    sign, whole, fraction, power = (F.regexp_extract(number, _NUMBER_PARTS, n) for n in range(1, 5))
+    digits = F.concat(whole, fraction)
+    unpadded = F.rtrim(digits, F.lit("0"))
+    exponent = F.when(power == "", 0).otherwise(power.try_cast("int")).cast("long")
+    zeros = exponent + F.length(whole) - F.length(unpadded)
+    padding = F.repeat(F.lit("0"), F.when(zeros.between(0, _LONG_DIGITS), zeros).cast("int"))
+    return F.when(unpadded == "", 0).otherwise(F.concat(sign, unpadded, padding).try_cast("long"))
+
+
 def as_finite_number(value: Column) -> Column:
     """A finite JSON number, or one in plain decimal text."""
     number = value["text"].try_cast("double")

@@ -78,7 +78,7 @@ def judge(messages: DataFrame, feed: Feed, stand_ins: Mapping[str, str] | None =
         reason = reason.when(is_unreadable, BAD_TYPE + key)
 
     return (
-        _extract(parse_messages(messages), keys, stand_ins or {})
+        _extract(parse_messages(messages), feed, stand_ins or {})
         .select("*", computed_once(*typed))
         .select("*", computed_once(reason.alias("failure_reason")))
         .withColumn("raw_message", F.when(is_refused(), F.coalesce("text", F.hex("value"))))
@@ -142,23 +142,32 @@ def refusing_layer() -> Column:
     )
 
 
-def _extract(parsed: DataFrame, keys: list[str], stand_ins: Mapping[str, str]) -> DataFrame:
+def _extract(parsed: DataFrame, feed: Feed, stand_ins: Mapping[str, str]) -> DataFrame:
     """Add the document's values as ``texts``, null if there is none, and each of them unpacked."""
+    keys = feed.document.names
     wanted = ", ".join(f"`{key}`: string" for key in dict.fromkeys([*keys, *stand_ins.values()]))
     texts = payloads.payload_part(F.col("parsed"), DOCUMENT_PATH, f"struct<{wanted}>")
 
     def value_of(key: str) -> Column:
-        return payloads.unpack(F.col("parsed"), f"{DOCUMENT_PATH}['{key}']", F.col("texts")[key])
+        return payloads.unpack(F.col("parsed"), _path(key), F.col("texts")[key])
 
     rows = parsed.withColumn("texts", texts)
     for key in keys:
         value = value_of(key)
         if key in stand_ins:
             value = F.when(payloads.is_absent(value), value_of(stand_ins[key])).otherwise(value)
-        rows = rows.select("*", computed_once(value.alias(_unpacked(key))))
+        if feed.document[key].dataType == LONG:
+            rows = rows.select("*", computed_once(value.alias("number")))
+            paths = [_path(name) for name in (key, stand_ins.get(key)) if name]
+            value = payloads.with_exact_number(F.col("number"), F.col("text"), paths)
+        rows = rows.select("*", computed_once(value.alias(_unpacked(key)))).drop("number")
     return rows
 
 
+def _path(key: str) -> str:
+    return f"{DOCUMENT_PATH}['{key}']"
+
+
 def _unpacked(key: str) -> str:
     return f"unpacked_{key}"
 
