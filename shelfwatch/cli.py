@@ -32,6 +32,9 @@ _OPTION_HELP = {
     "max_age": "the longest that a message may wait",
     "lead_time": "how long a restock takes to arrive",
     "cycle": "how long a restock should last",
+    "training_days": "learn from only so many of the last days",
+    "min_confidence": "the least share of a product's links that makes a rule",
+    "min_support": "the least share of a failure's letters in which a trait is named exactly",
     "percent": "the share of requests that should complete",
 }
 

@@ -17,11 +17,13 @@ from shelfwatch.functions.terms import present
 from shelfwatch.operators import validation
 from shelfwatch.sources.folders import materialize
 
+MIN_SUPPORT = 0.05
+
 _KIND = ["feed", "failure_reason"]
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
-def cluster_dead_letters(letters: DataFrame, min_support: float = 0.05) -> DataFrame:
+def cluster_dead_letters(letters: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """One row per cluster, numbered by size within its feed and reason, with its earliest payload.
 
     A trait counts as common if at least ``min_support`` of the reason's letters have it.

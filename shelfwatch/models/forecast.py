@@ -15,7 +15,6 @@ from shelfwatch.operators.keyed import first_landed
 from shelfwatch.sources.folders import materialize
 
 _WEEK = 7
-_HISTORY_DAYS = 8 * _WEEK
 _HALF_LIFE_DAYS = 10
 # A weekday's factor is drawn towards 1 as if this many further orders had shown no pattern.
 _PRIOR_ORDERS = 50
@@ -42,7 +41,7 @@ def forecast_demand(
     """
     first = times.period_at(start, times.DAY)
     demand = materialize(daily_demand(orders, products))
-    history = demand.where(F.col("day").between(first - _HISTORY_DAYS, first - 1))
+    history = demand.where(F.col("day") < first)
     shop = dict(history.groupBy("day").agg(F.sum("orders")).collect())
     known_days = range(min(shop, default=first - 1), first)
     factor = F.get(F.lit(_weekday_factors(shop, known_days)), _weekday(F.col("day")))
@@ -82,7 +81,7 @@ def _levels(history: DataFrame, known_days: range) -> DataFrame:
     age = known_days[-1] - F.col("day")
     weight = F.pow(decay, age) / sum(decay**age for age in range(len(known_days)))
     adjusted = F.col("orders") / F.col("factor")
-    mean = F.sum(adjusted).over(Window.partitionBy("product_id")) / len(known_days)
+    mean = F.sum(adjusted * weight).over(Window.partitionBy("product_id"))
     return (
         history.withColumn("usual", F.least(adjusted, mean + _SPIKE_DEVIATIONS * F.sqrt(mean) + 1))
         .groupBy("product_id")

@@ -1,21 +1,18 @@
 """How much demand stockouts hide, and what to reorder so that they stop."""
 
 from datetime import datetime, timedelta
-from itertools import accumulate
 from statistics import NormalDist
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import times
-from shelfwatch.functions.terms import FAILED, is_failed, is_sale, or_zero, present
-from shelfwatch.operators.keyed import last_landed_between, least_row
+from shelfwatch.functions.terms import FAILED, is_failed, is_sale, narrowed, or_zero, present
+from shelfwatch.operators.keyed import join_on, last_landed, least_row
 from shelfwatch.operators.stock import current_stock
 from shelfwatch.operators.stockouts import stockout_episodes
 from shelfwatch.sources.folders import materialize
 
-HISTORY = timedelta(days=14)
 LEAD_TIME = timedelta(days=1)
 ORDER_CYCLE = timedelta(days=7)
 
@@ -24,13 +21,9 @@ _PRIOR_CUSTOMERS = 20
 
 
 def estimate_hidden_demand(
-    orders: DataFrame,
-    movements: DataFrame,
-    products: DataFrame,
-    as_of: datetime,
-    history: timedelta = HISTORY,
+    orders: DataFrame, movements: DataFrame, products: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """The units that each product would have sold while it was sold out during ``history``.
+    """The units that each product would have sold in all its stockouts before ``as_of``.
 
     ``attempted_units`` is on record: a typical order for each customer and day with a failure, so
     that retries count once. ``silent_units`` is estimated, for the customers who saw the empty
@@ -40,7 +33,7 @@ def estimate_hidden_demand(
     afternoon: ``traffic_missed`` is the share of it for which the product was sold out.
     """
     return (
-        _true_demand(orders, movements, as_of, history)
+        _true_demand(orders, movements, as_of)
         .where(F.col("stockouts") > 0)
         .join(products, "product_id")
         .select(
@@ -48,7 +41,7 @@ def estimate_hidden_demand(
             "stockouts",
             "sold_out_hours",
             "traffic_missed",
-            "units_sold",
+            narrowed("units_sold"),
             "attempted_units",
             "silent_units",
             "hidden_units",
@@ -65,7 +58,6 @@ def plan_restocks(
     lead_time: timedelta = LEAD_TIME,
     cycle: timedelta = ORDER_CYCLE,
     service_level: float = 0.95,
-    history: timedelta = HISTORY,
 ) -> DataFrame:
     """What to reorder within the next ``cycle``, how much, and by when.
 
@@ -75,7 +67,7 @@ def plan_restocks(
     product that is often sold out would be ordered less and less.
     """
     lead_days, cycle_days = lead_time / times.DAY, cycle / times.DAY
-    demand = _true_demand(orders, movements, as_of, history)
+    demand = _true_demand(orders, movements, as_of)
     rate, on_hand = F.col("daily_units"), F.greatest("stock", F.lit(0))
     variance = rate * F.col("dispersion") * lead_days
     safety = NormalDist().inv_cdf(service_level) * F.sqrt(variance)
@@ -105,18 +97,16 @@ def plan_restocks(
     )
 
 
-def _true_demand(
-    orders: DataFrame, movements: DataFrame, as_of: datetime, history: timedelta
-) -> DataFrame:
+def _true_demand(orders: DataFrame, movements: DataFrame, as_of: datetime) -> DataFrame:
     """Per product: what it sold, what it would have sold besides, and how much that varies.
 
     Customers are taken to come in step with the shop's traffic. All of them are seen while the
     product is in stock, and the share that still tries while it is not.
     """
-    trade = materialize(_recent_trade(orders, as_of, history))
+    trade = materialize(_trade(orders, as_of))
     days = trade.agg(F.max("age") + 1).first()[0] or 1
     episodes = stockout_episodes(_first_refusals(trade), movements)
-    sold_out = _time_sold_out(episodes, trade, as_of, history)
+    sold_out = _time_sold_out(episodes, trade, as_of)
     seen = materialize(_recorded_demand(trade).join(sold_out, "product_id", "full").fillna(0))
 
     unseen = F.col("traffic_missed") * (1 - _share_who_still_try(seen))
@@ -150,7 +140,7 @@ def _share_who_still_try(seen: DataFrame) -> Column:
     return F.when(is_mostly_stocked, F.least(own, F.lit(1.0))).otherwise(shop)
 
 
-def _recent_trade(orders: DataFrame, as_of: datetime, history: timedelta) -> DataFrame:
+def _trade(orders: DataFrame, as_of: datetime) -> DataFrame:
     """Sales and failed orders, with their ``age`` in whole days before ``as_of``."""
     outcomes = orders.withColumns(
         {
@@ -160,9 +150,8 @@ def _recent_trade(orders: DataFrame, as_of: datetime, history: timedelta) -> Dat
     )
     elapsed = times.micros_between("timestamp", times.instant(as_of))
     columns = ["product_id", "timestamp", "units", "refused"]
-    return last_landed_between(
-        outcomes, as_of - history, as_of, *columns, where=is_sale() | is_failed()
-    ).withColumn("age", times.floor_divide(elapsed - 1, times.micros(times.DAY)))
+    trade = last_landed(outcomes, *columns, where=(is_sale() | is_failed()) & (elapsed > 0))
+    return trade.withColumn("age", times.floor_divide(elapsed - 1, times.micros(times.DAY)))
 
 
 def _first_refusals(trade: DataFrame) -> DataFrame:
@@ -177,7 +166,7 @@ def _recorded_demand(trade: DataFrame) -> DataFrame:
     """Per product: its ``customers``, served or ``refused``, and the units that it sold."""
     daily = trade.groupBy("product_id", "age").agg(
         F.count("units").alias("sales"),
-        F.sum("units").alias("units"),
+        F.sum(F.col("units").cast("double")).alias("units"),
         F.count("refused").alias("failures"),
         F.count_distinct("refused").alias("refused"),
     )
@@ -192,23 +181,23 @@ def _recorded_demand(trade: DataFrame) -> DataFrame:
     )
 
 
-def _time_sold_out(
-    periods: DataFrame, trade: DataFrame, as_of: datetime, history: timedelta
-) -> DataFrame:
-    """Per product, its stockouts within the history: their number, hours and share of traffic.
+def _time_sold_out(periods: DataFrame, trade: DataFrame, as_of: datetime) -> DataFrame:
+    """Per product, its stockouts before ``as_of``: their number, hours and share of traffic.
 
     The traffic of a period is all traffic up to its end, less all traffic up to its start.
     """
     now, sign, hour = times.instant(as_of), F.col("sign"), times.micros(times.HOUR)
-    start, end = F.greatest("start_ts", times.instant(as_of - history)), F.least("end_ts", now)
+    start, end = F.col("start_ts"), F.least("end_ts", now)
     into_hour = F.pmod(F.unix_micros("ts"), F.lit(hour)) / hour
     passed = F.col("share_before") + F.col("share") * into_hour
     both_ends = F.stack(F.lit(2), start, F.lit(-1), end, F.lit(1))
-    return (
+    ends = materialize(
         periods.where(start < end)
         .select("product_id", "failed_orders", both_ends.alias("ts", "sign"))
         .withColumn("hour", times.period_of("ts", times.HOUR))
-        .join(F.broadcast(_hourly_traffic(trade, as_of, history)), "hour")
+    )
+    return (
+        join_on(ends, _hourly_traffic(trade, ends), ["hour"], "inner")
         .groupBy("product_id")
         .agg(
             F.count_if(sign > 0).alias("stockouts"),
@@ -219,13 +208,13 @@ def _time_sold_out(
     )
 
 
-def _hourly_traffic(trade: DataFrame, as_of: datetime, history: timedelta) -> DataFrame:
-    """One row per hour of the history: its ``share`` of all orders, and the ``share_before`` it."""
-    first, last = (times.period_at(moment, times.HOUR) for moment in (as_of - history, as_of))
-    counts = dict(trade.groupBy(times.period_of("timestamp", times.HOUR)).count().collect())
-    hours, orders = range(first, last + 1), sum(counts.values()) or 1
-    shares = [counts.get(hour, 0) / orders for hour in hours]
-    before = [0.0, *accumulate(shares[:-1])]
-    return trade.sparkSession.createDataFrame(
-        pa.table({"hour": hours, "share": shares, "share_before": before})
-    )
+def _hourly_traffic(trade: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each ``hour`` that has trade or is ``wanted``: its ``share`` and the ``share_before`` it.
+
+    The running sum is over one row per hour, which only the calendar makes grow.
+    """
+    orders = trade.select(times.period_of("timestamp", times.HOUR), F.lit(1)).toDF("hour", "n")
+    hours = orders.union(wanted.select("hour", F.lit(0))).groupBy("hour").agg(F.sum("n").alias("n"))
+    before, everything = F.sum("n").over(Window.orderBy("hour")) - F.col("n"), trade.count() or 1
+    shares = {"share": F.col("n") / everything, "share_before": before / everything}
+    return hours.withColumns(shares).drop("n")

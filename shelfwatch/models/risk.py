@@ -16,23 +16,30 @@ from shelfwatch.functions import times
 from shelfwatch.functions.terms import is_failed, or_zero, present
 from shelfwatch.sources.folders import materialize
 
-_HISTORY_DAYS = 28
 _RECENT_DAYS = 7
 _REGULARISATION = 1e-3
 
 
 def product_days(
-    orders: DataFrame, movements: DataFrame, products: DataFrame, start: date, days: int = 3
+    orders: DataFrame,
+    movements: DataFrame,
+    products: DataFrame,
+    start: date,
+    days: int = 3,
+    training_days: int | None = None,
 ) -> DataFrame:
-    """One example per product and day, for the ``days`` from ``start`` and the weeks before.
+    """One example per product and day, for the ``days`` from ``start`` and all days before.
 
     ``is_training`` marks the days before ``start``. Their ``label`` is what was known at ``start``,
     whereas ``had_failure`` uses every row, and serves only to judge the predictions.
+    ``training_days`` keeps only so many of the last of them, and changes no example's features.
     """
     cutoff = times.period_at(start, times.DAY)
     landed = times.period_of("landed_ts", times.DAY)
     opened = orders.agg(F.coalesce(F.min(landed), F.lit(cutoff))).first()[0]
-    first = min(max(opened, cutoff - _HISTORY_DAYS), cutoff)
+    # Nothing is known about any product on the very first day, so it would teach nothing.
+    taught_from = opened + 1 if training_days is None else max(opened + 1, cutoff - training_days)
+    first = min(max(opened, taught_from - _RECENT_DAYS), cutoff)
     known_from = (landed + 1).alias("day")
 
     demand = (
@@ -60,8 +67,7 @@ def product_days(
     is_training = F.col("day") < cutoff
     return materialize(
         calendar.withColumn("features", _features(first))
-        # Nothing is known about any product on the very first day, so it would teach nothing.
-        .where(~is_training | (F.col("day") > first))
+        .where(~is_training | (F.col("day") >= taught_from))
         .select(
             "product_id",
             times.date_of_day(F.col("day")).alias("risk_date"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.batch.loading import reprocess_dead_letters
-from shelfwatch.models.failure_shapes import cluster_dead_letters
+from shelfwatch.models.failure_shapes import MIN_SUPPORT, cluster_dead_letters
 from shelfwatch.operators import dead_letters
 from shelfwatch.sources.inputs import read_messages, read_table, read_tables
 from shelfwatch.sources.workspace import Workspace
@@ -28,13 +28,15 @@ def dead_letter_sample(
     return dead_letters.sample_letters(read_table(spark, data_dir, "failed_events"), size, seed)
 
 
-def dead_letter_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_clusters(
+    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT
+) -> DataFrame:
     """Separate the root causes behind each failure reason by the shape of the payloads.
 
     One row per cluster, with a ``signature`` that says in words what its payloads have in common,
     its size and period, and an example.
     """
-    return cluster_dead_letters(read_table(spark, data_dir, "failed_events"))
+    return cluster_dead_letters(read_table(spark, data_dir, "failed_events"), min_support)
 
 
 def dead_letter_replay(

@@ -36,14 +36,16 @@ def stockout_risk_model(
     work_dir: str | None = None,
     as_of: datetime = BACKTEST_AS_OF,
     days: int = 3,
+    training_days: int | None = None,
 ) -> DataFrame:
     """Train and store a model of next-day stockouts, and score every product with it.
 
-    The model learns from what had landed before ``as_of``. One row per product and day, with the
-    ``probability`` of a failed order as it could be known that midnight.
+    The model learns from what had landed before ``as_of``: from every day, or from the last
+    ``training_days``. One row per product and day, with the ``probability`` of a failed order as it
+    could be known that midnight.
     """
     tables = read_tables(spark, data_dir, *_TRADE)
-    examples = risk.product_days(*tables, as_utc(as_of).date(), days)
+    examples = risk.product_days(*tables, as_utc(as_of).date(), days, training_days)
     model = risk.train(examples)
     if model is not None:
         folder = Workspace(spark, work_dir).new_model_folder("stockout_risk")
@@ -62,14 +64,18 @@ def demand_shape_clusters(spark: SparkSession, data_dir: str, clusters: int = 4)
 
 
 def substitute_recommendations(
-    spark: SparkSession, data_dir: str, as_of: datetime = BACKTEST_AS_OF, offers: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = BACKTEST_AS_OF,
+    offers: int = 5,
+    min_confidence: float = recommendations.MIN_CONFIDENCE,
 ) -> DataFrame:
     """Choose products, new to them, to offer each customer who has met a stockout.
 
     Only orders from before ``as_of`` are learned from. One row per offer, the best at position 1.
     """
     orders, products = read_tables(spark, data_dir, "order_events", "products")
-    return recommendations.recommend(orders, products, as_of, offers)
+    return recommendations.recommend(orders, products, as_of, offers, min_confidence)
 
 
 def hidden_demand_estimate(
@@ -77,8 +83,8 @@ def hidden_demand_estimate(
 ) -> DataFrame:
     """Estimate what sold-out products would have sold, also to customers who never tried.
 
-    One row per product that ran out in the last two weeks, with how long it was out and the units
-    and revenue that this hid.
+    One row per product that has ever run out, with how long it was out and the units and revenue
+    that this hid.
     """
     return replenishment.estimate_hidden_demand(*read_tables(spark, data_dir, *_TRADE), as_of)
 
