@@ -1,10 +1,9 @@
 """Grouping products by the time of day at which they are ordered."""
 
-from math import ceil
+import json
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import times
@@ -13,9 +12,13 @@ from shelfwatch.operators.keyed import first_landed
 from shelfwatch.sources.folders import materialize
 
 _HOURS = 24
-_PROFILES_PER_TASK = 100_000
-# k-means can settle in a poor optimum, so it starts once from each seed and the best run is kept.
-_SEEDS = (1, 2, 3)
+# k-means can settle in a poor optimum, so several runs go side by side and the best is kept.
+_RUNS = 3
+_MAX_STEPS = 50
+# A run has settled once a step lowers its squared distances by less than this share.
+_TOLERANCE = 1e-3
+# Shares are added up as whole billionths, so that the order of the tasks cannot matter.
+_UNIT = 10**9
 
 
 def hourly_profiles(orders: DataFrame, min_orders: int) -> DataFrame:
@@ -46,8 +49,7 @@ def cluster_demand_shapes(orders: DataFrame, clusters: int = 4, min_orders: int
     members = _assign(materialize(hourly_profiles(orders, min_orders)), clusters)
     mean = F.array(*[F.avg(F.col("profile")[hour]) for hour in range(_HOURS)])
     centres = members.groupBy("cluster").agg(mean.alias("centre"))
-    squares = F.zip_with("profile", "centre", lambda share, centre: F.pow(share - centre, 2))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    distance = F.sqrt(_squared_distance(F.col("centre")))
     return members.join(F.broadcast(centres), "cluster").select(
         "product_id",
         "order_count",
@@ -58,16 +60,48 @@ def cluster_demand_shapes(orders: DataFrame, clusters: int = 4, min_orders: int
 
 
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
-    count, shapes = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
-    if min(clusters, shapes) <= 1:
+    """Lloyd's algorithm. Each step is one aggregation, and only the centres leave the executors."""
+    runs, costs = _first_centres(profiles, clusters), np.full(_RUNS, np.inf)
+    if not runs[0]:
         return profiles.withColumn("cluster", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    # The first centres are drawn per partition, so a rerun needs the same rows in the same places.
-    tasks = ceil(count / _PROFILES_PER_TASK)
-    placed = points.repartition(tasks, "product_id").sortWithinPartitions("product_id")
-    # MLlib fails if it draws fewer centres than were asked for, so it gets a step for each.
-    learner = KMeans(
-        k=min(clusters, shapes), initSteps=clusters, maxIter=50, predictionCol="cluster"
-    )
-    models = [learner.setSeed(seed).fit(placed) for seed in _SEEDS]
-    return min(models, key=lambda model: round(model.summary.trainingCost, 9)).transform(points)
+    values = [F.array_min("squares"), *[F.col("profile")[hour] for hour in range(_HOURS)]]
+    sums = F.array(*[F.sum((value * _UNIT).cast("long")) for value in values])
+    for _ in range(_MAX_STEPS):
+        previous, costs = costs, np.zeros(_RUNS)
+        members = _measured(profiles, runs).groupBy("run", _nearest())
+        for run, cluster, count, (cost, *shares) in members.agg(F.count("*"), sums).collect():
+            runs[run][cluster] = [share / count / _UNIT for share in shares]
+            costs[run] += cost
+        if (costs >= (1 - _TOLERANCE) * previous).all():
+            break
+    return _measured(profiles, [runs[costs.argmin()]]).withColumn("cluster", _nearest())
+
+
+def _first_centres(profiles: DataFrame, clusters: int) -> list[list[list[float]]]:
+    """k-means++ for each run, with hashes of the product ids in place of random numbers."""
+    runs = [[] for _ in range(_RUNS)]
+    for cluster in range(clusters):
+        chance = F.pmod(F.xxhash64("product_id", "run", F.lit(cluster)), F.lit(_UNIT)) + 0.5
+        # The least of exponential waiting times draws each product in proportion to its rate.
+        wait = F.try_divide(-F.log(chance / _UNIT), F.coalesce(F.array_min("squares"), F.lit(1.0)))
+        drawn = _measured(profiles, runs).groupBy("run").agg(F.min_by("profile", wait))
+        for run, profile in drawn.collect():
+            runs[run] += [profile] if profile else []
+    return runs
+
+
+def _measured(profiles: DataFrame, runs: list[list[list[float]]]) -> DataFrame:
+    """Each profile once per ``run``, with the ``squares`` of its distances to the centres."""
+    known = F.from_json(F.lit(json.dumps(runs)), "array<array<array<double>>>")
+    squares = F.transform("centres", _squared_distance)
+    each_run = profiles.select("*", F.posexplode(known).alias("run", "centres"))
+    return each_run.withColumn("squares", squares).drop("centres")
+
+
+def _squared_distance(centre: Column) -> Column:
+    squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+
+def _nearest() -> Column:
+    return F.array_position("squares", F.array_min("squares")) - 1
