@@ -43,7 +43,7 @@ def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """``(node, hops, goal)`` for each other node from which edges lead to one of ``goals``.
 
     ``goals`` has the columns ``node`` and ``goal``; of equally near ones the least ``goal`` wins.
-    At each step every node takes the best route that its successors offer, until none improves.
+    At each step the routes that have just improved are offered along the edges, until none does.
     Each node also keeps one shortcut whose reach doubles at every step, so a long chain takes a
     logarithmic number of steps. Shortcuts stand for real paths, and so cannot falsify a route.
     """
@@ -54,8 +54,9 @@ def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
     targets = edges.select(F.col("target").alias("node")).distinct()
     reachable = goals.join(targets, "node", "left_semi")
     routes = reachable.select("node", _route(F.lit(0), F.col("goal")))
+    routes = routes.withColumn("improved", F.lit(True))
     while True:
-        routes = materialize(_improved(routes, edges.unionByName(shortcuts)))
+        routes = materialize(_improved(routes, edges, shortcuts))
         if routes.where("improved").isEmpty():
             return routes.select("node", "route.*").where(F.col("hops") > 0)
         shortcuts = materialize(_doubled(shortcuts).where(F.col("length") <= longest_route))
@@ -65,12 +66,16 @@ def _route(hops: Column, goal: Column) -> Column:
     return F.struct(hops.cast("long").alias("hops"), goal.alias("goal")).alias("route")
 
 
-def _improved(routes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each node's best ``route`` among its own and those over ``edges``, and if it ``improved``."""
-    onward = routes.select(F.col("node").alias("target"), "route.*")
-    offers = edges.join(onward, "target").select(
-        "node", _route(F.col("hops") + F.col("length"), F.col("goal"))
-    )
+def _improved(routes: DataFrame, edges: DataFrame, shortcuts: DataFrame) -> DataFrame:
+    """Each node's best ``route`` among its own and those offered to it, and if it ``improved``."""
+
+    def offered(some: DataFrame, links: DataFrame) -> DataFrame:
+        onward = some.select(F.col("node").alias("target"), "route.*")
+        route = _route(F.col("hops") + F.col("length"), F.col("goal"))
+        return links.join(onward, "target").select("node", route)
+
+    # The shortcuts are new at every step, so even an old route has not been along them.
+    offers = offered(routes.where("improved"), edges).union(offered(routes, shortcuts))
     known = routes.select("node", "route", F.col("route").alias("known"))
     best = F.min("route")
     return (
