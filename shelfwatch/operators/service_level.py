@@ -7,19 +7,23 @@ With ``target`` requests to complete, the least stock completes just that many a
 them. Stock for the first ``target`` requests will do. Less will do only if some of those fail and
 later, smaller ones complete instead. A request can only fail if it is larger than all that
 completes after it, so one that is ``d`` places short of the target must ask for more than ``d + 1``
-units. All others complete for certain and are merely added up. That leaves a few *contested*
-requests per product, whose number depends on the quantities asked for and not on the length of the
-history, and a small dynamic program chooses among them.
+of the smallest later request. All others complete for certain and are merely added up. That leaves
+the *contested* requests, whose number depends on the quantities asked for and not on the length of
+the history. One pass from the last to the first chooses among them, in logarithmic time for each.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import groupby
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.terms import or_zero
+from shelfwatch.functions.terms import WIDE, or_zero
 from shelfwatch.functions.times import floor_divide
-from shelfwatch.operators.admission import REQUEST_ORDER, WIDE, valid_requests
+from shelfwatch.operators.admission import REQUEST_ORDER, valid_requests
 from shelfwatch.operators.keyed import join_on
-from shelfwatch.operators.timeline import Timeline, total
+from shelfwatch.operators.timeline import Timeline, highest, total
 from shelfwatch.sources.folders import materialize
 
 
@@ -35,17 +39,12 @@ def stock_for_service_level(
         F.max(F.when(F.col("uncertain"), F.col("units"))).alias("largest_uncertain"),
         or_zero(F.sum(F.when(F.col("certain"), F.col("units").cast(WIDE)))).alias("certain_units"),
     )
-    contested = (
-        _contested_requests(placed, totals)
-        .groupBy("product_id")
-        .agg(F.collect_list(F.struct("place", "units", "certain_after")).alias("contested"))
-    )
-    cheapest = _cheapest_choice(F.sort_array("contested", asc=False), F.col("open_places"))
+    contested = _cheapest_choices(_contested_requests(placed, totals))
     needed = F.col("needed_stock")
     return (
         totals.join(products.select("product_id", "opening_stock"), "product_id")
         .join(contested, "product_id", "left")
-        .withColumn("needed_stock", (F.col("certain_units") + or_zero(cheapest)).try_cast("long"))
+        .withColumn("needed_stock", (F.col("certain_units") + or_zero("cheapest")).try_cast("long"))
         .select(
             "product_id",
             "requests",
@@ -66,10 +65,13 @@ def _placed_requests(requests: DataFrame, percent: int) -> DataFrame:
         .select("product_id", *timeline.order, F.col("requested_quantity").alias("units"))
         .distinct()
     )
-    queue = timeline.after(timeline.before(queue, place=total(F.lit(1))), behind=total(F.lit(1)))
+    queue = timeline.before(queue, place=total(F.lit(1)))
+    queue = timeline.after(queue, behind=total(F.lit(1)), least_negated=highest(-units))
     target = -floor_divide(-(F.col("place") + 1 + F.col("behind")) * percent, 100)
     still_needed = target - F.col("place")
-    queue = queue.withColumns({"within_target": still_needed > 0, "certain": units <= still_needed})
+    replacements = or_zero(floor_divide(units - 1, -F.col("least_negated")))
+    is_certain = replacements < still_needed
+    queue = queue.withColumns({"within_target": still_needed > 0, "certain": is_certain})
     queue = timeline.after(queue, certain_after=total(F.when(F.col("certain"), units.cast(WIDE))))
     return queue.select(
         "product_id",
@@ -98,21 +100,58 @@ def _contested_requests(placed: DataFrame, totals: DataFrame) -> DataFrame:
     return placed.where("uncertain").unionByName(reserves.select(placed.columns))
 
 
-def _cheapest_choice(last_to_first: Column, places: Column) -> Column:
-    """The fewest units with which exactly ``places`` of the contested requests complete.
+def _cheapest_choices(contested: DataFrame) -> DataFrame:
+    """Per product, the ``cheapest`` units with which as many complete as there are uncertain ones.
 
-    Going backwards, ``least[n]`` is the fewest units that complete ``n`` of the requests seen so
-    far, or null if nothing does. Fewer is always better, because it also lets more of the earlier
-    requests fail. So a request fails wherever it is larger than what follows, and else completes.
+    Going backwards, the requests seen so far are kept in a row whose first ``n`` add up to the
+    fewest units that complete ``n`` of them. Fewer is always better, because it also lets more of
+    the earlier requests fail. A request fails wherever it is larger than what follows, and else
+    completes, so it joins the row after the longest start that adds up to less than itself.
     """
 
-    def step(least: Column, request: Column) -> Column:
-        def choose(units: Column, count: Column) -> Column:
-            fails = request["units"] > units + request["certain_after"]
-            return F.when(fails, units).otherwise(F.get(least, count - 1) + request["units"])
-
-        return F.transform(least, choose)
+    # Local functions are sent to the executors by value, so they need not import this package.
+    def take_start(row: list[tuple], measure: int, limit: int) -> list[tuple]:
+        """Remove the longest start whose units (0) or requests (1) are within ``limit``.
+
+        The row is a stack of trees ``(units, requests, *halves)`` with its start on top.
+        """
+        taken = []
+        while row and (row[-1][measure] <= limit or row[-1][2:]):
+            tree = row.pop()
+            if tree[measure] <= limit:
+                limit -= tree[measure]
+                taken.append(tree)
+            else:
+                row += tree[2:]
+        return taken
+
+    def cheapest(requests: Iterator[dict]) -> int:
+        row, places, unavoidable = [], 0, 0
+        for request in requests:
+            units, later = request["units"], unavoidable + int(request["certain_after"])
+            if units <= later:
+                unavoidable += units
+                continue
+            places += request["uncertain"]
+            start = take_start(row, 0, units - later - 1)
+            row.append((units, 1))
+            # What was passed goes back in pairs, which halves the next walk over it.
+            while len(start) > 1:
+                second, first = start.pop(), start.pop()
+                row.append((first[0] + second[0], first[1] + second[1], second, first))
+            row += start
+        return unavoidable + sum(tree[0] for tree in take_start(row, 1, places))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        requests = (request for batch in batches for request in batch.to_pylist())
+        by_product = groupby(requests, lambda request: request["product_id"])
+        found = {product: cheapest(own) for product, own in by_product}
+        columns = [pa.array([*found], pa.string()), pa.array(found.values(), pa.decimal128(38))]
+        yield pa.record_batch(columns, ["product_id", "cheapest"])
 
-    impossible = F.array_repeat(F.lit(None).cast(WIDE), places.cast("int"))
-    start = F.array_prepend(impossible, F.lit(0).cast(WIDE))
-    return F.element_at(F.aggregate(last_to_first, start, step), -1)
+    return (
+        contested.select("product_id", "place", "units", "uncertain", "certain_after")
+        .repartition("product_id")
+        .sortWithinPartitions("product_id", F.desc("place"))
+        .mapInArrow(choose, f"product_id string, cheapest {WIDE}")
+    )
