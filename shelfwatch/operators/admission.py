@@ -8,20 +8,30 @@ on all earlier ones, which no running sum expresses.
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.feeds import ORDERS
-from shelfwatch.functions.terms import COMPLETED, FAILED, REDUCTION, is_completed, or_zero, present
+from shelfwatch.feeds import INVENTORY, ORDERS
+from shelfwatch.functions.terms import (
+    COMPLETED,
+    FAILED,
+    REDUCTION,
+    RESTOCK,
+    WIDE,
+    is_completed,
+    narrowed,
+    or_zero,
+    present,
+    wide_sum,
+)
 from shelfwatch.operators.keyed import join_on
 from shelfwatch.operators.timeline import SLICE, Timeline
-from shelfwatch.schemas import record
 from shelfwatch.sources.folders import materialize
 
 REQUEST_ORDER = Timeline(["product_id"], ["timestamp", "id"])
-
-# Sums of quantities that nobody has range-checked can exceed 64 bits.
-WIDE = "decimal(38, 0)"
+# At equal times a restock comes before the requests.
+INTAKE_ORDER = Timeline(["product_id"], ["timestamp", "is_request", "id"])
 
 _SLICE_KEY = ["product_id", SLICE]
 
@@ -54,28 +64,68 @@ def admit_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def admit(enriched: DataFrame, timeline: Timeline) -> DataFrame:
-    """Turn enriched requests into orders, with ``requested_quantity`` and ``stock_after``.
+    """Turn enriched requests into orders, with ``requested_quantity`` and ``stock_after``."""
+    events = enriched.withColumn("wanted", F.col("requested_quantity").cast(WIDE))
+    return as_orders(run_stock(events, timeline, has_restocks=False))
+
+
+def intake_events(requests: DataFrame, movements: DataFrame) -> DataFrame:
+    """Valid requests and all movements in one shape, for batches and streams.
+
+    A restock counts from when it landed and has a negative ``wanted``. Other movements have none.
+    """
+    fall = F.col("quantity_before").cast(WIDE) - F.col("quantity_after")
+    arrivals = movements.select(
+        "id",
+        "product_id",
+        F.col("landed_ts").alias("timestamp"),
+        F.when((F.col("movement_type") == RESTOCK) & (fall < 0), fall).alias("wanted"),
+        F.lit(False).alias("is_request"),
+    )
+    asked = {"wanted": F.col("requested_quantity").cast(WIDE), "is_request": F.lit(True)}
+    return valid_requests(requests).withColumns(asked).unionByName(arrivals, True)
+
+
+def run_stock(events: DataFrame, timeline: Timeline, has_restocks: bool) -> DataFrame:
+    """Add the ``stock`` that each enriched event meets, and what is ``taken`` of its ``wanted``.
 
     Each slice of ``timeline`` is settled in one pass by one task. A product that is cut into
     several slices first needs the stock with which each of them starts.
     """
-    requests = timeline.pinned(enriched.drop("known_product"))
-    requests = requests.withColumnRenamed("opening_stock", "stock")
+    events = events.where(F.col("known_product") | (F.col("wanted") > 0))
+    events = events.withColumn("stock", F.col("opening_stock").cast(WIDE))
+    events = timeline.pinned(events.drop("known_product", "opening_stock"))
     if timeline.cuts is not None:
-        starts = _starting_stocks(requests.where(present(SLICE)))
-        requests = (
-            requests.join(F.broadcast(starts), _SLICE_KEY, "left")
+        starts = _starting_stocks(events.where(present(SLICE)), timeline, has_restocks)
+        events = (
+            events.join(F.broadcast(starts), _SLICE_KEY, "left")
             .withColumn("stock", F.coalesce("start", "stock"))
             .drop("start")
         )
-    status = F.when(F.col("quantity") > 0, COMPLETED).otherwise(FAILED)
+    return _settle(events, timeline).withColumn("stock_after", F.col("stock") - F.col("taken"))
+
+
+def as_orders(settled: DataFrame) -> DataFrame:
+    """The requests among the events of ``run_stock``. A ``stock_after`` beyond 64 bits is null."""
+    status = F.when(F.col("taken") > 0, COMPLETED).otherwise(FAILED)
     return (
-        _settle(requests)
-        .withColumns({"order_status": status, "stock_after": F.col("stock") - F.col("quantity")})
-        .select(*ORDERS.row.names, "requested_quantity", "stock_after")
+        settled.where(F.col("wanted") > 0)
+        .withColumns({"order_status": status, "quantity": narrowed("taken")})
+        .select(*ORDERS.row.names, "requested_quantity", narrowed("stock_after"))
     )
 
 
+def as_ledger(settled: DataFrame) -> DataFrame:
+    """A movement for each event of ``run_stock`` that changed the stock."""
+    columns = {
+        "inventory_id": _inventory_id(),
+        "quantity_before": narrowed("stock"),
+        "quantity_after": narrowed("stock_after"),
+        "movement_type": F.when(F.col("taken") > 0, REDUCTION).otherwise(RESTOCK),
+    }
+    return settled.where(F.col("taken") != 0).withColumns(columns).select(INVENTORY.row.names)
+
+
 def stock_movements(orders: DataFrame) -> DataFrame:
     """One reduction for each completed order of ``admit``.
 
@@ -84,7 +134,7 @@ def stock_movements(orders: DataFrame) -> DataFrame:
     """
     return orders.where(is_completed()).select(
         F.col("id").alias("request_id"),
-        F.concat(F.lit("INV-"), F.upper(F.md5("id"))).alias("inventory_id"),
+        _inventory_id().alias("inventory_id"),
         "product_id",
         "product_name",
         "category",
@@ -95,35 +145,48 @@ def stock_movements(orders: DataFrame) -> DataFrame:
     )
 
 
-def _settle(requests: DataFrame) -> DataFrame:
-    """Run each slice's starting ``stock`` down to what each request meets, and add ``quantity``."""
+def _inventory_id() -> Column:
+    return F.concat(F.lit("INV-"), F.upper(F.md5("id")))
+
+
+def _settle(events: DataFrame, timeline: Timeline) -> DataFrame:
+    """Run each slice's starting ``stock`` on to what each event meets, and add what is ``taken``.
+
+    Up to a slice's first refusal that is a running sum. Only from there on do two numbers per event
+    go through Python, as text because they may exceed 64 bits.
+    """
 
     # A local function is sent to the executors by value, so they need not import this package.
-    def run_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run_down(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         remaining = 0
-        for batch in batches:
-            columns = batch.select(["turn", "stock", "requested_quantity"]).columns
-            met = []
-            for turn, start, wanted in zip(*(column.to_numpy().tolist() for column in columns)):
-                if turn == 1:
-                    remaining = start
-                met.append(remaining)
-                if wanted <= remaining:
-                    remaining -= wanted
-            position = batch.schema.get_field_index("stock")
-            yield batch.set_column(position, "stock", pa.array(met, pa.int64()))
-
-    turn = F.row_number().over(Window.partitionBy(*_SLICE_KEY).orderBy(*REQUEST_ORDER.order))
-    queue = requests.withColumn("turn", turn).sortWithinPartitions(
-        *_SLICE_KEY, *REQUEST_ORDER.order
-    )
-    wanted = F.col("requested_quantity")
-    return queue.mapInArrow(run_down, record(queue.schema)).withColumn(
-        "quantity", F.when(wanted <= F.col("stock"), wanted).otherwise(0)
+        for restarts, amounts in batches:
+            in_doubt, met = amounts.is_valid(), []
+            columns = (column.filter(in_doubt).to_pylist() for column in (restarts, amounts))
+            for restart, amount in zip(*columns):
+                remaining = remaining if restart is None else int(restart)
+                met.append(str(remaining))
+                if int(amount) <= max(remaining, 0):
+                    remaining -= int(amount)
+            yield pc.replace_with_mask(amounts, in_doubt, pa.array(met, amounts.type))
+
+    wanted, stock, assumed = F.col("wanted"), F.col("stock"), F.col("assumed")
+    in_order = Window.partitionBy(*_SLICE_KEY).orderBy(*timeline.order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    is_refused = wanted > F.greatest(assumed, F.lit(0))
+    restart = F.when(is_refused & (F.col("refusals") == 1), assumed).cast("string")
+    amount = F.when(F.col("refusals") > 0, wanted).cast("string")
+    # It depends on the rows before, so no filter may be moved ahead of it.
+    met = F.arrow_udf(run_down, "string").asNondeterministic()(restart, amount)
+    return (
+        events.withColumn("assumed", stock + wanted - F.sum(wanted).over(so_far))
+        .withColumn("refusals", F.count_if(is_refused).over(so_far))
+        .withColumn("stock", F.coalesce(met.cast(WIDE), assumed))
+        .withColumn("taken", F.when(wanted <= F.greatest(stock, F.lit(0)), wanted).otherwise(0))
+        .drop("assumed", "refusals")
     )
 
 
-def _starting_stocks(requests: DataFrame) -> DataFrame:
+def _starting_stocks(events: DataFrame, timeline: Timeline, has_restocks: bool) -> DataFrame:
     """The stock with which each slice starts: one row per slice, so of bounded size.
 
     Every slice is first assumed to get all it asks for. That gives each a starting stock, with
@@ -131,42 +194,53 @@ def _starting_stocks(requests: DataFrame) -> DataFrame:
     start moves. The first slice is right from the outset and each pass puts at least one more
     right, so this ends, and with the sequential result. It usually takes one or two passes,
     because only the slice in which the stock runs out is in doubt, and no other is settled.
+
+    With restocks it may run out in every slice, which then ends alike however it started. An end
+    that two different starts have led to is therefore kept as an ``anchor`` for the slices after.
     """
-    requests = requests.select(*_SLICE_KEY, *REQUEST_ORDER.order, "requested_quantity", "stock")
-    wanted = F.when(F.col("requested_quantity") <= F.col("stock"), F.col("requested_quantity"))
+    events = events.select(*_SLICE_KEY, *timeline.order, "wanted", "stock")
+    wanted, start, supply = F.col("wanted"), F.col("start"), F.col("supply")
+    asked = F.when((wanted > 0) & (F.lit(has_restocks) | (wanted <= F.col("stock"))), wanted)
+    nothing = F.lit(None).cast(WIDE)
     slices = (
-        requests.groupBy(*_SLICE_KEY)
+        events.groupBy(*_SLICE_KEY)
         .agg(
             F.max("stock").alias("opening"),
-            F.min(wanted).alias("smallest"),
-            or_zero(F.sum(wanted.cast(WIDE))).alias("demand"),
+            F.min(asked).alias("smallest"),
+            wide_sum(asked).alias("demand"),
+            wide_sum(F.when(wanted < 0, -wanted)).alias("supply"),
         )
-        .withColumns({"taken": F.col("demand"), "tried": F.lit(None).cast("long")})
+        .withColumns({"taken": F.col("demand") - supply, "tried": nothing, "anchor": nothing})
     )
-    start = F.col("start")
     # What a slice takes from this start, or null if only settling it can tell.
     known = (
-        F.when(start >= F.col("demand"), F.col("demand"))
-        .when(F.col("smallest").isNull() | (start < F.col("smallest")), 0)
+        F.when(start >= F.col("demand"), F.col("demand") - supply)
+        .when(F.col("smallest").isNull() | (start + supply < F.col("smallest")), -supply)
         .when(start == F.col("tried"), F.col("taken"))
     )
+    is_off_anchor = F.col("anchor") != start - F.col("taken")
     earlier = (
         Window.partitionBy("product_id").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     )
-    left = F.col("opening") - or_zero(F.sum("taken").over(earlier))
+    anchored = F.last(F.col("anchor") + F.col("taken") + F.col("before"), True).over(earlier)
+    left = F.coalesce(anchored, "opening") - F.col("before")
     floor = F.least("opening", F.lit(0))
+    taken = F.coalesce(known, "settled")
+    end = F.when(start - taken == F.col("tried") - F.col("taken"), start - taken)
+    anchor = F.when(start == F.col("tried"), F.col("anchor")).otherwise(end)
     while True:
-        slices = materialize(slices.withColumn("start", F.greatest(left, floor).cast("long")))
-        if slices.where(~known.eqNullSafe(F.col("taken"))).isEmpty():
+        slices = slices.withColumn("before", or_zero(F.sum("taken").over(earlier)))
+        slices = materialize(slices.withColumn("start", F.greatest(left, floor)))
+        if slices.where(~known.eqNullSafe(F.col("taken")) | is_off_anchor).isEmpty():
             return slices.select(*_SLICE_KEY, "start")
         in_doubt = slices.where(known.isNull()).select(*_SLICE_KEY, start.alias("stock"))
         settled = (
-            _settle(requests.drop("stock").join(F.broadcast(in_doubt), _SLICE_KEY))
+            _settle(events.drop("stock").join(F.broadcast(in_doubt), _SLICE_KEY), timeline)
             .groupBy(*_SLICE_KEY)
-            .agg(F.sum("quantity").alias("settled"))
+            .agg(F.sum("taken").alias("settled"))
         )
         slices = (
             slices.join(settled, _SLICE_KEY, "left")
-            .withColumns({"taken": F.coalesce(known, "settled"), "tried": start})
+            .withColumns({"taken": taken, "tried": start, "anchor": anchor})
             .drop("settled")
         )
