@@ -17,7 +17,10 @@ from shelfwatch.llm.texts import Words, as_lists, as_struct, chunks, map_texts
 
 _SLOT_BITS = 22
 _SLOTS = 2**_SLOT_BITS
+# A feature is worth a weight only if it is in so many documents, and its tie to the target is so
+# many standard errors from chance.
 _MIN_DOCUMENTS = 3
+_MIN_STANDARD_ERRORS = 3.5
 
 
 @dataclass(frozen=True)
@@ -145,7 +148,7 @@ def gather_design(
 
 def _screened(sample: DataFrame, features: Features, limit: int, only_positive: bool) -> np.ndarray:
     """The slots, ascending, whose densities correlate most with the target."""
-    mean = sample.agg(F.avg("target")).first()[0] or 0.0
+    mean, spread = sample.agg(F.avg("target"), F.stddev_pop("target")).fillna(0.0).first()
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents, product, square = np.zeros((3, _SLOTS))
@@ -169,7 +172,8 @@ def _screened(sample: DataFrame, features: Features, limit: int, only_positive:
         .mapInArrow(partial_sums, "slot long, documents double, product double, square double")
         .groupBy("slot")
         .agg(F.sum("documents").alias("documents"), strength.alias("strength"))
-        .where((F.col("documents") >= _MIN_DOCUMENTS) & (F.col("strength") > 0))
+        .where(F.col("documents") >= _MIN_DOCUMENTS)
+        .where(F.col("strength") > _MIN_STANDARD_ERRORS * spread)
         .orderBy(F.desc("strength"), "slot")
         .limit(limit)
     )

@@ -25,7 +25,7 @@ def write_warc(
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     records_per_file: int = RECORDS_PER_FILE,
 ) -> None:
-    """Write a record for each row of ``page_id, url, html`` to ``*.warc`` files in a new ``folder``.
+    """Write a record per row of ``page_id, url, html`` to ``*.warc`` files in a new ``folder``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the least id is a
     response, and the others are revisit records that refer to it. A null html is an empty payload,
