@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,39 +23,46 @@ def run_checks(
     letters: DataFrame | None = None,
     lookback: timedelta = alerts.LOOKBACK,
 ) -> DataFrame:
-    """Check ``orders`` for stockouts and ``letters`` for ill health, and return the outbox.
+    """Check ``orders`` for stockouts and ``letters`` for ill health, and return what fired.
 
     A check is stored once per ``as_of``, so a retry adds no second alert, and a check that breaks
     does not keep the other from being stored.
     """
 
-    def run(alert_type: str, check: Callable, rows: DataFrame) -> None:
-        outbox = workspace.outbox().writer(alert_type)
-        outbox.append(check(rows, as_of, lookback), times.epoch_micros(as_of))
+    def run(alert_type: str, check: Callable, rows: DataFrame) -> DataFrame:
+        batch = times.epoch_micros(as_of)
+        outbox = workspace.outbox().for_check(alert_type, batch)
+        outbox.append(check(rows, as_of, lookback), batch)
+        return outbox.read_batch(batch)
 
     checks = []
     if letters is not None:
         checks.append(partial(run, alerts.HEALTH, alerts.health_alert, letters))
     if orders is not None:
         checks.append(partial(run, alerts.STOCKOUT, alerts.stockout_alert, orders))
-    side_by_side(workspace.spark, checks)
-    return workspace.outbox().read()
+    return reduce(DataFrame.union, side_by_side(workspace.spark, checks))
 
 
 def catch_up_checks(
     workspace: Workspace, orders: DataFrame, letters: DataFrame, until: datetime
 ) -> DataFrame:
-    """Run all periodic checks up to ``until`` that have not been run, and return their outbox."""
-    outbox = AppendTable(
-        workspace.table_folder("scheduled_outbox"),
+    """Run the periodic checks up to ``until`` that are still due, and return what all found."""
+    findings = AppendTable(
+        workspace.table_folder("scheduled_checks"),
         record(as_of=TIMESTAMP, alert_type=TEXT, row_count=LONG, item_count=LONG),
     )
-    # A batch is numbered after the last check it covers, so the outbox is its own bookmark.
-    done, due = outbox.last_batch(), times.period_at(until, alerts.CADENCE)
-    if done is None or done < due:
-        after = None if done is None else times.EPOCH + done * alerts.CADENCE
-        outbox.append(alerts.scheduled_checks(orders, letters, until, after), due)
-    return outbox.read()
+    count = partial(_catch_up, findings, partial(alerts.scheduled_checks, orders, letters), until)
+    notify = partial(notify_on_schedule, workspace, "scheduled", orders, letters, until)
+    side_by_side(workspace.spark, [count, notify])
+    return findings.read()
+
+
+def notify_on_schedule(
+    workspace: Workspace, job: str, orders: DataFrame, letters: DataFrame, until: datetime
+) -> None:
+    """Store the notifications of the checks up to ``until`` that ``job`` has not yet run."""
+    checks = partial(alerts.scheduled_notifications, orders, letters)
+    _catch_up(workspace.outbox().writer(job), checks, until)
 
 
 def notify_of_backlogs(workspace: Workspace, deliveries: DataFrame, until: datetime) -> DataFrame:
@@ -69,3 +76,11 @@ def notify_of_backlogs(workspace: Workspace, deliveries: DataFrame, until: datet
             news = news.where(moment >= done)
         outbox.append(news.where(moment < due), due)
     return outbox.read()
+
+
+def _catch_up(table: AppendTable, checks: Callable[..., DataFrame], until: datetime) -> None:
+    # A batch is numbered after the last check it covers, so the table is its own bookmark.
+    done, due = table.last_batch(), times.period_at(until, alerts.CADENCE)
+    if done is None or done < due:
+        after = None if done is None else times.EPOCH + done * alerts.CADENCE
+        table.append(checks(until, after), due)

@@ -1,22 +1,21 @@
-"""Filling a workspace in bulk: imports, admissions, backfills and reprocessed dead letters."""
+"""Filling a workspace in bulk: imports, backfills and reprocessed dead letters."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.concurrency import side_by_side
-from shelfwatch.feeds import FEEDS, INVENTORY, ORDERS, Feed
+from shelfwatch.feeds import FEEDS, Feed
 from shelfwatch.functions.times import utc_date
 from shelfwatch.operators import validation
-from shelfwatch.operators.admission import admit_requests, stock_movements
-from shelfwatch.operators.publishing import as_inserts
 from shelfwatch.schemas import BOOLEAN, LONG, TEXT, TIMESTAMP, record
 from shelfwatch.sources.folders import materialize
 from shelfwatch.sources.tables import AppendTable, SharedTable, UpsertTable, no_rows
 from shelfwatch.sources.workspace import Workspace
+from shelfwatch.streaming.ingest import Ingest
+from shelfwatch.streaming.job import StreamingJob
 
 IMPORT_WRITER = "import"
 
@@ -27,46 +26,25 @@ _LETTER = record(feed=TEXT, message_id=LONG, raw_message=TEXT)
 _REPORTED_COLUMNS = ["id", "product_id", "timestamp"]
 
 
-def import_rows(table: SharedTable, rows: DataFrame) -> None:
-    """Start a landed or dead-letter table with rows from elsewhere. It happens only once."""
-    dated = rows.withColumn("event_date", utc_date("timestamp"))
-    padded = dated.unionByName(no_rows(rows.sparkSession, table.schema), allowMissingColumns=True)
-    table.writer(IMPORT_WRITER).append(padded, batch=0)
+class Import(StreamingJob):
+    """Copies rows from elsewhere into a landed or dead-letter table, each of their files once."""
 
+    def run(self, name: str, table: SharedTable, rows: DataFrame) -> None:
+        store = partial(import_rows, table)
+        self._start(f"import-{name}", rows, store, single_pass=True).awaitTermination()
 
-def record_admissions(workspace: Workspace, requests: DataFrame, products: DataFrame) -> None:
-    """Judge requests, and start both change logs with the orders and movements that result."""
-    orders = materialize(admit_requests(requests, products))
-    movements = stock_movements(orders).withColumnRenamed("request_id", "id")
-    for feed, rows in ((ORDERS, orders), (INVENTORY, movements)):
-        workspace.change_log(feed).writer("admission").append(as_inserts(rows, feed), batch=0)
 
+class Backfill(Ingest):
+    """An ingest of stored messages. Its progress records which files each run has consumed."""
 
-def backfill(workspace: Workspace, messages: DataFrame, load: int = 0) -> None:
-    """Ingest stored messages in one go, as if each had landed or failed when it was published.
+    kind = "backfill"
 
-    ``load`` identifies these messages: running the same load again only completes what is missing.
-    """
 
-    def ingest(feed: Feed) -> None:
-        writer, clock = f"backfill-{feed.name}", F.col("publish_ts")
-        with judged_once(messages, feed) as judged:
-            rows = validation.accepted_rows(judged, clock)
-            workspace.landed(feed).writer(writer).append(rows, load)
-            letters = validation.dead_letters(judged, feed, clock)
-            workspace.dead_letters().writer(writer).append(letters, load)
-
-    side_by_side(workspace.spark, [partial(ingest, feed) for feed in FEEDS])
-
-
-@contextmanager
-def judged_once(messages: DataFrame, feed: Feed) -> Iterator[DataFrame]:
-    """A topic's judged messages, kept at hand so that two outputs need not parse them twice."""
-    judged = validation.judge(validation.on_topic(messages, feed), feed).persist()
-    try:
-        yield judged
-    finally:
-        judged.unpersist()
+def import_rows(table: SharedTable, rows: DataFrame, batch: int = 0) -> None:
+    """Add a batch of rows from elsewhere to a landed or dead-letter table, unless it is there."""
+    dated = rows.withColumn("event_date", utc_date("timestamp"))
+    padded = dated.unionByName(no_rows(rows.sparkSession, table.schema), allowMissingColumns=True)
+    table.writer(IMPORT_WRITER).append(padded, batch)
 
 
 def reprocess_dead_letters(

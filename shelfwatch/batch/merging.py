@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.batch.loading import judged_once
 from shelfwatch.feeds import ORDERS
 from shelfwatch.functions.payloads import parse_timestamp
-from shelfwatch.operators import staging, validation
+from shelfwatch.operators import staging
 from shelfwatch.operators.keyed import greatest_row
 from shelfwatch.schemas import BOOLEAN, LONG, TEXT, record
 from shelfwatch.sources.tables import MergeTable, UpsertTable
 from shelfwatch.sources.workspace import Workspace
+from shelfwatch.streaming.ingest import TopicConsumer
 
 
-class StagedOrders:
+class StagedOrders(TopicConsumer):
     """One row per ``order_id``. ``action`` says whether a merge inserted or replaced it."""
 
     def __init__(self, workspace: Workspace):
-        self.workspace = workspace
+        super().__init__(workspace, ORDERS, "staged-orders")
         schema = record(ORDERS.row, action=TEXT)
         self.table = UpsertTable(workspace.table_folder("staged_orders"), schema, ["order_id"])
 
@@ -27,15 +27,14 @@ class StagedOrders:
             earliest = staging.deduplicate_orders(orders)
             self.table.replace(earliest.withColumn("action", F.lit("kept")))
 
-    def merge(self, messages: DataFrame, load: int = 0) -> None:
-        """Merge order messages in. Refused ones are quarantined, once for each ``load``."""
-        clock = F.col("publish_ts")
-        with judged_once(messages, ORDERS) as judged:
-            quarantine = self.workspace.dead_letters("quarantine").writer("staged-orders")
-            quarantine.append(validation.dead_letters(judged, ORDERS, clock), load)
-            arrived = validation.accepted_rows(judged, clock)
-            changes = staging.staging_changes(self.table.read(), arrived)
-            self.table.upsert(changes, self.table.next_batch())
+    def merge(self, messages: DataFrame) -> None:
+        """Merge in what is new of a stream of messages, and quarantine each refused one once."""
+        self.start(messages, F.col("publish_ts")).awaitTermination()
+
+    def accept(self, rows: DataFrame, batch: int) -> None:
+        # The table's batch 0 is its first content.
+        changes = staging.staging_changes(self.table.read(before=batch + 1), rows)
+        self.table.upsert(changes, batch + 1)
 
 
 class CurrentOrders:

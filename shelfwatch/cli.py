@@ -22,10 +22,11 @@ _OPTION_HELP = {
     "every": "keep running, and look for new input at this interval, such as 30s",
     "lookback": "how far back a check looks, such as 5m",
     "lateness": "forget windows older than this, and drop rows that come later still",
-    "load": "identifies these messages; a load that was stored before is not stored again",
+    "outage_start": "the time of the first change that meets the rehearsed outage",
+    "outage_end": "the time from which changes find the ingest revived",
     "attempts": "how often to make the same run",
     "key": "the column that identifies an order: order_id or id",
-    "appends": "the least number of small appends to store the orders in",
+    "appends": "the number of small appends to store the orders in",
     "days": "the number of days to cover",
     "top": "how many to name in each group",
     "tolerance": "the longest silence that is no gap",

@@ -69,11 +69,15 @@ def admit(enriched: DataFrame, timeline: Timeline) -> DataFrame:
     return as_orders(run_stock(events, timeline, has_restocks=False))
 
 
-def intake_events(requests: DataFrame, movements: DataFrame) -> DataFrame:
-    """Valid requests and all movements in one shape, for batches and streams.
+def intake_events(requests: DataFrame, movements: DataFrame | None) -> DataFrame:
+    """Valid requests and any movements in one shape, for batches and streams.
 
     A restock counts from when it landed and has a negative ``wanted``. Other movements have none.
     """
+    asked = {"wanted": F.col("requested_quantity").cast(WIDE), "is_request": F.lit(True)}
+    requests = valid_requests(requests).withColumns(asked)
+    if movements is None:
+        return requests
     fall = F.col("quantity_before").cast(WIDE) - F.col("quantity_after")
     arrivals = movements.select(
         "id",
@@ -82,8 +86,7 @@ def intake_events(requests: DataFrame, movements: DataFrame) -> DataFrame:
         F.when((F.col("movement_type") == RESTOCK) & (fall < 0), fall).alias("wanted"),
         F.lit(False).alias("is_request"),
     )
-    asked = {"wanted": F.col("requested_quantity").cast(WIDE), "is_request": F.lit(True)}
-    return valid_requests(requests).withColumns(asked).unionByName(arrivals, True)
+    return requests.unionByName(arrivals, allowMissingColumns=True)
 
 
 def run_stock(events: DataFrame, timeline: Timeline, has_restocks: bool) -> DataFrame:

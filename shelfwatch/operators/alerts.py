@@ -21,6 +21,8 @@ CADENCE = timedelta(minutes=5)
 
 STOCKOUT = "stockout"
 HEALTH = "health"
+LOW_STOCK = "low_stock"
+CRASH = "crash"
 
 # Alerts name a product as people know it, so ids that share a name and category are one product.
 PRODUCT_LABEL = ["product_name", "category"]
@@ -38,6 +40,11 @@ _HEALTH_BODY = (
 )
 _NO_VALUE = "None"
 
+_LOW_STOCK_SUBJECT = "[LOW STOCK] product %s is down to %s unit(s)"
+_LOW_STOCK_BODY = "Movement %s left product %s with %s unit(s).\n\nTimestamp: %s"
+_CRASH_SUBJECT = "[PIPELINE ALERT] the %s stage of feed %s has died"
+_CRASH_BODY = "%s\n\nTimestamp: %s"
+
 
 def since(rows: DataFrame, start: datetime) -> DataFrame:
     """Rows dated ``start`` or later. Of a table laid out by date, older folders are not opened."""
@@ -67,17 +74,17 @@ def stockout_alert(orders: DataFrame, as_of: datetime, lookback: timedelta = LOO
     Orders are counted first, so only the finished lines meet in the task that joins them. Where
     even those are too many for one message, use ``stockout_alert_pages``.
     """
-    return _stockout_notifications(_stockout_lines(orders, as_of, lookback), as_of)
+    return _stockout_notifications(_recent_lines(orders, as_of, lookback))
 
 
 def stockout_alert_pages(
     orders: DataFrame, as_of: datetime, lines_per_page: int, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
     """The stockout notification as numbered pages of bounded size, the worst products first."""
-    lines = _stockout_lines(orders, as_of, lookback).withColumn("calm", -F.col("failed_orders"))
+    lines = _recent_lines(orders, as_of, lookback).withColumn("calm", -F.col("failed_orders"))
     page = times.floor_divide(F.col("rank") - 1, lines_per_page) + 1
     paged = numbered(materialize(lines), ["calm", "line"], "rank").withColumn("page", page)
-    return _stockout_notifications(paged, as_of, "page")
+    return _stockout_notifications(paged, "page")
 
 
 def health_alert(letters: DataFrame, as_of: datetime, lookback: timedelta = LOOKBACK) -> DataFrame:
@@ -97,6 +104,33 @@ def health_notifications(counts: DataFrame, lookback: timedelta) -> DataFrame:
     )
 
 
+def notifications(counts: DataFrame, lookback: timedelta) -> DataFrame:
+    """Both kinds of notification, from the ``rows`` per ``as_of``, ``alert_type`` and product."""
+    is_stockout = F.col("alert_type") == STOCKOUT
+    failures = counts.where(is_stockout).withColumnRenamed("rows", "failed_orders")
+    letters = counts.where(~is_stockout).withColumnRenamed("rows", "dead_letters")
+    return _stockout_notifications(_lines(failures)).union(health_notifications(letters, lookback))
+
+
+def low_stock_notifications(warnings: DataFrame) -> DataFrame:
+    level = ["product_id", "quantity_after"]
+    return _notifications(
+        warnings.withColumns({"as_of": F.col("landed_ts"), "item_count": F.lit(1)}),
+        LOW_STOCK,
+        subject=F.format_string(_LOW_STOCK_SUBJECT, *level),
+        body=F.format_string(_LOW_STOCK_BODY, "id", *level, times.iso_text("as_of")),
+    )
+
+
+def crash_notifications(reports: DataFrame) -> DataFrame:
+    return _notifications(
+        reports.withColumns({"as_of": F.col("crashed_ts"), "item_count": F.lit(1)}),
+        CRASH,
+        subject=F.format_string(_CRASH_SUBJECT, "stage", "feed"),
+        body=F.format_string(_CRASH_BODY, "error", times.iso_text("as_of")),
+    )
+
+
 def alert_signals(orders: DataFrame, letters: DataFrame) -> DataFrame:
     """Failed orders and dead letters in one shape, for batches and streams.
 
@@ -130,18 +164,12 @@ def scheduled_checks(
     being copied to each, it is added at the first and taken off after the last. Running sums of
     those changes give the counts, over at most one row per product and check.
     """
-    signals = alert_signals(orders, letters)
-    first, last = _checks_that_see_row(cadence, lookback)
-    last = F.least(last, F.lit(times.period_at(until, cadence)))
-    if after is not None:
-        signals = alert_signals(since(orders, after - lookback), since(letters, after - lookback))
-        first = F.greatest(first, F.lit(times.period_at(after, cadence) + 1))
     changes = F.array(
-        F.struct(first.alias("check"), F.lit(1).alias("rows")),
-        F.struct((last + 1).alias("check"), F.lit(-1).alias("rows")),
+        F.struct(F.col("first").alias("check"), F.lit(1).alias("rows")),
+        F.struct((F.col("last") + 1).alias("check"), F.lit(-1).alias("rows")),
     )
     per_product = (
-        signals.where(first <= last)
+        _signals_with_checks(orders, letters, until, after, cadence, lookback)
         .select("alert_type", *PRODUCT_LABEL, F.inline(changes))
         .groupBy("alert_type", *PRODUCT_LABEL, "check")
         .agg(F.sum("rows").alias("rows"))
@@ -173,6 +201,30 @@ def scheduled_checks(
     )
 
 
+def scheduled_notifications(
+    orders: DataFrame,
+    letters: DataFrame,
+    until: datetime,
+    after: datetime | None = None,
+    cadence: timedelta = CADENCE,
+    lookback: timedelta = LOOKBACK,
+) -> DataFrame:
+    """The notification of each of the ``scheduled_checks``.
+
+    Rows are counted per run of checks that sees them before they are copied to those checks.
+    """
+    signal = ["alert_type", *PRODUCT_LABEL]
+    counts = (
+        _signals_with_checks(orders, letters, until, after, cadence, lookback)
+        .groupBy(*signal, "first", "last")
+        .count()
+        .withColumn("check", times.each_period(F.col("first"), F.col("last")))
+        .groupBy(*signal, times.period_start(F.col("check"), cadence).alias("as_of"))
+        .agg(F.sum("count").alias("rows"))
+    )
+    return notifications(counts, lookback)
+
+
 def polling_blind_spots(
     orders: DataFrame, cadence: timedelta = CADENCE, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
@@ -196,19 +248,42 @@ def _checks_that_see_row(cadence: timedelta, lookback: timedelta) -> tuple[Colum
     )
 
 
-def _stockout_lines(orders: DataFrame, as_of: datetime, lookback: timedelta) -> DataFrame:
+def _signals_with_checks(
+    orders: DataFrame,
+    letters: DataFrame,
+    until: datetime,
+    after: datetime | None,
+    cadence: timedelta,
+    lookback: timedelta,
+) -> DataFrame:
+    """The signals that checks in ``(after, until]`` see, with the ``first`` and ``last``."""
+    first, last = _checks_that_see_row(cadence, lookback)
+    last = F.least(last, F.lit(times.period_at(until, cadence)))
+    if after is not None:
+        orders, letters = since(orders, after - lookback), since(letters, after - lookback)
+        first = F.greatest(first, F.lit(times.period_at(after, cadence) + 1))
+    signals = alert_signals(orders, letters).where(first <= last)
+    return signals.withColumns({"first": first, "last": last})
+
+
+def _recent_lines(orders: DataFrame, as_of: datetime, lookback: timedelta) -> DataFrame:
+    recent = recent_stockouts(orders, as_of, lookback)
+    return _lines(recent.withColumn("as_of", times.instant(as_of)))
+
+
+def _lines(failures: DataFrame) -> DataFrame:
     label = [F.coalesce(column, F.lit(_NO_VALUE)) for column in PRODUCT_LABEL]
     line = F.format_string(_STOCKOUT_LINE, *label, "failed_orders")
-    return recent_stockouts(orders, as_of, lookback).select("failed_orders", line.alias("line"))
+    return failures.select("as_of", "failed_orders", line.alias("line"))
 
 
-def _stockout_notifications(lines: DataFrame, as_of: datetime, *keys: str) -> DataFrame:
-    digests = lines.groupBy(*keys).agg(
+def _stockout_notifications(lines: DataFrame, *keys: str) -> DataFrame:
+    digests = lines.groupBy("as_of", *keys).agg(
         F.count("*").alias("item_count"),
         F.array_join(F.sort_array(F.collect_list("line")), "\n").alias("lines"),
     )
     return _notifications(
-        digests.withColumn("as_of", times.instant(as_of)),
+        digests,
         STOCKOUT,
         *keys,
         subject=F.format_string(_STOCKOUT_SUBJECT, "item_count"),

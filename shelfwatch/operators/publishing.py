@@ -26,12 +26,12 @@ _JSON_OPTIONS = {
 }
 
 
-def as_inserts(rows: DataFrame, feed: Feed) -> DataFrame:
-    """The change log of inserting ``rows`` into an empty collection in the order of their times."""
+def as_inserts(rows: DataFrame, feed: Feed, after: int = 0) -> DataFrame:
+    """The changes that insert ``rows`` in the order of their times, numbered on from ``after``."""
     fields = {key: F.col(column_name(key)) for key in feed.document.names}
     fields["timestamp"] = iso_text("timestamp")
     return numbered(rows, ["timestamp", "id"], "change_id").select(
-        "change_id",
+        (F.col("change_id") + after).alias("change_id"),
         F.lit("insert").alias("operation_type"),
         F.col("timestamp").alias("wall_time"),
         F.col("id").alias("document_id"),

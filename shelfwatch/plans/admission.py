@@ -1,15 +1,17 @@
 """Order requests against the stock: what completes, what fails, and what would have been needed."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import admission, service_level
-from shelfwatch.sources.inputs import read_tables
-from shelfwatch.sources.replay import Replay
+from shelfwatch.sources.inputs import read_table, read_tables, stream_table
 from shelfwatch.sources.workspace import Workspace
-from shelfwatch.streaming.orders import OrderAdmission
+from shelfwatch.streaming.orders import OrderAdmission, OrderIntake
 
 _INPUTS = ["order_requests", "products"]
+_VERDICT = ["id", "product_id", "timestamp", "requested_quantity", "order_status", "quantity"]
 
 
 def enrich_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,29 +41,38 @@ def inventory_ledger(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def stream_order_admission(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """Replay the requests as they were made, judging each batch against the stock left so far.
+    """Follow the requests as they are made, judging each batch against the stock left so far.
 
     It stores the orders, their movements and the remaining stock, and judges exactly as
     ``order_admission`` does. One row per request, with the stock around it.
     """
-    job = OrderAdmission(Workspace(spark, work_dir))
-    requests, products = read_tables(spark, data_dir, *_INPUTS)
-    replay = Replay(job.workspace.replay_folder("order_requests"), requests, by="timestamp")
-    replay.play(lambda arrivals: job.start(arrivals, products))
+    job = OrderAdmission(Workspace(spark, work_dir), every)
+    requests = stream_table(spark, data_dir, "order_requests", ordered=True)
+    job.start(requests, read_table(spark, data_dir, "products")).awaitTermination()
     return job.table.read().select(
-        "id",
-        "product_id",
-        "timestamp",
-        "requested_quantity",
-        "order_status",
-        "quantity",
+        *_VERDICT,
         (F.col("stock_after") + F.col("quantity")).alias("quantity_before"),
         F.col("stock_after").alias("quantity_after"),
     )
 
 
+def live_order_intake(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: timedelta | None = None
+) -> DataFrame:
+    """Keep the shop open: judge arriving requests against stock that arriving restocks raise.
+
+    A restock counts from the moment it lands, ahead of any request of that moment. Every sale and
+    restock goes to a ledger. One row per request, with the stock after it.
+    """
+    job = OrderIntake(Workspace(spark, work_dir), every)
+    requests = stream_table(spark, data_dir, "order_requests", ordered=True)
+    movements = stream_table(spark, data_dir, "inventory_events", ordered=True)
+    job.start(requests, read_table(spark, data_dir, "products"), movements).awaitTermination()
+    return job.table.read().select(*_VERDICT, "stock_after")
+
+
 def stock_for_service_level(spark: SparkSession, data_dir: str, percent: int = 95) -> DataFrame:
     """Find the least opening stock with which each product would have served 95% of requests.
 

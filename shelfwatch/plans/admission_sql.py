@@ -33,6 +33,32 @@ SELECT id, product_id, timestamp, requested_quantity, order_status, quantity,
 FROM ({ORDER_ADMISSION})
 """
 
+LIVE_ORDER_INTAKE = """
+WITH RECURSIVE events AS (
+    SELECT DISTINCT id, product_id, timestamp, requested_quantity::HUGEINT AS wanted
+    FROM order_requests WHERE requested_quantity >= 1
+    UNION ALL
+    SELECT id, product_id, landed_ts, quantity_before::HUGEINT - quantity_after
+    FROM (FROM inventory_events QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_ts) = 1)
+    SEMI JOIN products USING (product_id)
+    WHERE movement_type = 'restock' AND quantity_after > quantity_before
+), queue AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY timestamp, wanted > 0, id) AS turn
+    FROM events LEFT JOIN products USING (product_id)
+), walk(product, step, quantity, stock) AS (
+    SELECT DISTINCT product_id, 0::BIGINT, 0::HUGEINT, coalesce(opening_stock, 0)::HUGEINT
+    FROM queue
+    UNION ALL
+    SELECT product, turn, if(wanted < 0 OR wanted <= stock, wanted, 0) AS taken, stock - taken
+    FROM walk JOIN queue ON product_id IS NOT DISTINCT FROM product AND turn = step + 1
+)
+SELECT id, product_id, timestamp, wanted::BIGINT AS requested_quantity,
+    if(quantity > 0, 'completed', 'failed') AS order_status, quantity::BIGINT AS quantity,
+    try_cast(stock AS BIGINT) AS stock_after
+FROM queue JOIN walk ON product_id IS NOT DISTINCT FROM product AND turn = step
+WHERE wanted > 0
+"""
+
 # Tries every stock from the sum of the smallest requests that would reach the target, to the sum of
 # the first ones.
 STOCK_FOR_SERVICE_LEVEL = f"""

@@ -9,8 +9,10 @@ from shelfwatch.batch.alerting import catch_up_checks, run_checks
 from shelfwatch.functions.times import shifted
 from shelfwatch.operators import alerts
 from shelfwatch.plans import DEFAULT_AS_OF
-from shelfwatch.sources.inputs import read_table, read_tables, stream_messages, stream_table
+from shelfwatch.sources.inputs import read_table, read_tables, stream_table
 from shelfwatch.sources.workspace import Workspace
+from shelfwatch.streaming.alert_service import AlertService
+from shelfwatch.streaming.crashes import ALERT, ALL_FEEDS, crashes_reported
 from shelfwatch.streaming.stockouts import HotProducts, MessageStockouts, StockoutIncidents
 from shelfwatch.streaming.windows import HealthWindows, StockoutWindows
 
@@ -98,16 +100,16 @@ def alert_run(
     lookback: timedelta = alerts.LOOKBACK,
     attempts: int = 2,
 ) -> DataFrame:
-    """Run both checks for one moment and return the outbox.
+    """Run both checks for one moment, and return what they put in the outbox.
 
     The run is made ``attempts`` times, as by a scheduler that retries. A repeat finds the checks
     stored, reads no table and adds nothing.
     """
     workspace = Workspace(spark, work_dir)
     orders, letters = read_tables(spark, data_dir, "order_events", "failed_events", dated=True)
-    for _ in range(attempts):
-        run_checks(workspace, as_of, orders=orders, letters=letters, lookback=lookback)
-    return workspace.outbox().read()
+    for _ in range(max(attempts, 1)):
+        fired = run_checks(workspace, as_of, orders=orders, letters=letters, lookback=lookback)
+    return fired
 
 
 def scheduled_alert_runs(
@@ -116,12 +118,27 @@ def scheduled_alert_runs(
     """Catch up on every five-minute check, each seeing only what had landed by its time.
 
     One row per check and alert type that fired. It is what a scheduler that never missed a beat
-    would have sent, so a late order may be in no check and a future-dated one in many.
+    would have sent, so a late order may be in no check and a future-dated one in many. The
+    notifications themselves go to the outbox.
     """
     orders, letters = read_tables(spark, data_dir, "order_events", "failed_events", dated=True)
     return catch_up_checks(Workspace(spark, work_dir), orders, letters, as_of)
 
 
+def live_alert_service(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: timedelta | None = None
+) -> DataFrame:
+    """Ingest both feeds and run the five-minute checks as one job that fills the outbox.
+
+    Time is that of the messages, so after a stop the missed checks are caught up as they would have
+    run. One row per check and alert type that fired, with its subject and body.
+    """
+    job = AlertService(Workspace(spark, work_dir), every)
+    with crashes_reported(job.workspace, ALL_FEEDS, ALERT):
+        job.start(stream_table(spark, data_dir, "feed_messages", ordered=True)).awaitTermination()
+    return job.notifications().select("as_of", "alert_type", "item_count", "subject", "body")
+
+
 def polling_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the failed orders that five-minute checks miss, or report more than once.
 
@@ -176,7 +193,7 @@ def stream_stockouts_from_messages(
     have been known.
     """
     job = MessageStockouts(Workspace(spark, work_dir), every)
-    job.start(stream_messages(spark, data_dir)).awaitTermination()
+    job.start(stream_table(spark, data_dir, "feed_messages")).awaitTermination()
     return job.table.read()
 
 

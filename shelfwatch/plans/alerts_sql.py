@@ -1,10 +1,10 @@
 """What the alert jobs return, in DuckDB SQL."""
 
-from shelfwatch.plans.shared_sql import AS_OF, accepted, ceil_to, floor_to, seconds
+from shelfwatch.plans.shared_sql import AS_OF, accepted, ceil_to, floor_to, judged, seconds
 
 _RECENT = f"timestamp >= {AS_OF} - INTERVAL 5 MINUTE"
 _BREAK = "chr(10) || chr(10)"
-_STAMP = "'Timestamp: 2025-03-17T00:00:00+00:00'"
+_STAMP = "strftime(timezone('UTC', as_of), 'Timestamp: %Y-%m-%dT%H:%M:%S+00:00')"
 _WINDOW = floor_to("timestamp", 5)
 _CHECKS = f"""generate_series(
     {ceil_to("landed_ts", 5)}, timestamp + INTERVAL 5 MINUTE, INTERVAL 5 MINUTE)"""
@@ -17,9 +17,10 @@ GROUP BY ALL
 
 FAILED_EVENTS_RECENT = f"SELECT count(*) AS dead_letters FROM failed_events WHERE {_RECENT}"
 
+_LINE = """'- ' || coalesce(product_name, 'None') || ' (' || coalesce(category, 'None') || '): '
+    || failed_orders || ' failed orders'"""
 _LINES = f"""(
-    SELECT '- ' || coalesce(product_name, 'None') || ' (' || coalesce(category, 'None') || '): '
-        || failed_orders || ' failed orders' AS line,
+    SELECT {AS_OF} AS as_of, {_LINE} AS line,
         (row_number() OVER (ORDER BY failed_orders DESC, line) + 19) // 20 AS page
     FROM ({STOCKOUT_RECENT})
 )"""
@@ -27,21 +28,21 @@ _DIGEST = f"""count(*) AS item_count,
     '[STOCKOUT ALERT] ' || count(*) || ' product(s) out of stock' AS subject,
     'The following products have insufficient stock and are failing orders:' || {_BREAK}
         || string_agg(line, chr(10) ORDER BY line) || {_BREAK} || {_STAMP} AS body"""
-
-STOCKOUT_ALERT = f"""
-SELECT 'stockout' AS alert_type, {AS_OF} AS as_of, {_DIGEST} FROM {_LINES} HAVING count(*) > 0
+_HEALTH = f"""dead_letters AS item_count,
+    '[PIPELINE ALERT] ' || dead_letters || ' failed events detected' AS subject,
+    dead_letters
+        || ' messages failed to process in the last 5 minutes and were routed to failed_events.'
+        || {_BREAK} || 'Check the failed_events table for details.' || {_BREAK} || {_STAMP} AS body
 """
 
+STOCKOUT_ALERT = f"SELECT 'stockout' AS alert_type, as_of, {_DIGEST} FROM {_LINES} GROUP BY as_of"
+
 STOCKOUT_ALERT_PAGES = f"""
-SELECT 'stockout' AS alert_type, {AS_OF} AS as_of, page, {_DIGEST} FROM {_LINES} GROUP BY page
+SELECT 'stockout' AS alert_type, as_of, page, {_DIGEST} FROM {_LINES} GROUP BY as_of, page
 """
 
 HEALTH_ALERT = f"""
-SELECT 'health' AS alert_type, {AS_OF} AS as_of, dead_letters AS item_count,
-    '[PIPELINE ALERT] ' || dead_letters || ' failed events detected' AS subject,
-    dead_letters
-        || ' messages failed to process in the last 5 minutes and were routed to failed_events.'
-        || {_BREAK} || 'Check the failed_events table for details.' || {_BREAK} || {_STAMP} AS body
+SELECT 'health' AS alert_type, {AS_OF} AS as_of, {_HEALTH}
 FROM ({FAILED_EVENTS_RECENT}) WHERE dead_letters > 0
 """
 
@@ -61,6 +62,28 @@ WHERE as_of <= {AS_OF}
 GROUP BY as_of, alert_type
 """
 
+LIVE_ALERT_SERVICE = f"""
+WITH orders AS MATERIALIZED (FROM {judged("orders")}), signals AS (
+    SELECT 'stockout' AS alert_type, product_name, category, timestamp, publish_ts AS landed_ts
+    FROM orders WHERE failure_reason IS NULL AND order_status = 'failed'
+    UNION ALL
+    SELECT 'health', NULL, NULL, publish_ts, publish_ts FROM orders WHERE failure_reason NOT NULL
+    UNION ALL
+    SELECT 'health', NULL, NULL, publish_ts, publish_ts
+    FROM {judged("inventory")} WHERE failure_reason NOT NULL
+), seen AS (
+    SELECT as_of, alert_type, product_name, category,
+        count(*) AS failed_orders, count(*) AS dead_letters
+    FROM (SELECT *, unnest({_CHECKS}) AS as_of FROM signals)
+    WHERE as_of < (SELECT max(publish_ts) FROM feed_messages)
+    GROUP BY ALL
+)
+SELECT as_of, alert_type, {_DIGEST}
+FROM (SELECT *, {_LINE} AS line FROM seen) WHERE alert_type = 'stockout' GROUP BY as_of, alert_type
+UNION ALL
+SELECT as_of, alert_type, {_HEALTH} FROM seen WHERE alert_type = 'health'
+"""
+
 POLLING_BLIND_SPOTS = f"""
 SELECT id, product_id, timestamp, landed_ts, {seconds("timestamp", "landed_ts")} AS delay_seconds,
     len({_CHECKS}) AS times_seen, if(times_seen = 0, 'missed', 'repeated') AS verdict

@@ -1,23 +1,37 @@
 """Change capture: from the collections' change logs to their topics, and on to alerts."""
 
+import time
 from collections.abc import Callable
-from datetime import timedelta
+from contextlib import closing
+from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.batch.loading import record_admissions
+from shelfwatch.concurrency import side_by_side
 from shelfwatch.feeds import FEEDS, INVENTORY, ORDERS, Feed
+from shelfwatch.functions.times import instant
 from shelfwatch.operators.publishing import count_messages, describe_messages
-from shelfwatch.sources.inputs import read_table, read_tables, stream_table
-from shelfwatch.sources.replay import Replay
+from shelfwatch.schemas import LONG, record
+from shelfwatch.sources.inputs import read_table, stream_table
+from shelfwatch.sources.replay import Replay, equal_parts
+from shelfwatch.sources.tables import UpsertTable
 from shelfwatch.sources.workspace import Workspace
+from shelfwatch.streaming.crashes import ADMIT, ALERT, ALL_FEEDS, crashes_reported
 from shelfwatch.streaming.ingest import Ingest
 from shelfwatch.streaming.job import run_stages
 from shelfwatch.streaming.listener import ChangeListener
+from shelfwatch.streaming.orders import Checkout
+from shelfwatch.streaming.supervisor import Supervisor
 from shelfwatch.streaming.windows import WindowAlerts
 
+# The changes between these two moments meet the rehearsed outage of ``supervised_feeds``.
+OUTAGE_START = datetime(2025, 3, 19, 8, tzinfo=UTC)
+OUTAGE_END = datetime(2025, 3, 19, 16, tzinfo=UTC)
+
+_REHEARSAL_PACE = timedelta(milliseconds=100)
+
 
 def publish_order_changes(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: timedelta | None = None
@@ -50,18 +64,10 @@ def change_listener_restart(
     ``changes`` throughout.
     """
     workspace = Workspace(spark, work_dir)
-    logs = {
-        feed: Replay(
-            workspace.replay_folder(feed.change_table),
-            read_table(spark, data_dir, feed.change_table),
-            by="change_id",
-            deliveries=2,
-        )
-        for feed in FEEDS
-    }
-    for deliveries in (1, None):
+    logs = _held_back(workspace, data_dir, equal_parts("change_id", 2))
+    for half in (0, 1):
         for log in logs.values():
-            log.deliver(deliveries)
+            log.deliver(half)
         ChangeListener(workspace).run(lambda feed: logs[feed].stream())
     counts = [count_messages(workspace.topic(feed).read(), feed) for feed in FEEDS]
     return reduce(DataFrame.unionByName, counts)
@@ -72,14 +78,15 @@ def changes_to_alerts(
 ) -> DataFrame:
     """Run the whole system: publish changes, ingest the messages, and alert per five minutes.
 
-    The result is the outbox, with one row per window and alert type. A stockout row counts failed
-    orders and their products, and a health row the changes that became dead letters.
+    The result has one row per window and alert type, and the outbox a notification for each. A
+    stockout row counts failed orders and their products, and a health row the changes that became
+    dead letters.
     """
     return _run_system(Workspace(spark, work_dir), partial(_changes, spark, data_dir), every)
 
 
 def requests_to_alerts(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """Run the whole system from the shop's door: admit the requests, and alert on the refusals.
 
@@ -87,12 +94,86 @@ def requests_to_alerts(
     they take the same way as in ``changes_to_alerts``.
     """
     workspace = Workspace(spark, work_dir)
-    record_admissions(workspace, *read_tables(spark, data_dir, "order_requests", "products"))
-    return _run_system(workspace, lambda feed: workspace.change_log(feed).stream(), every=None)
+
+    def admit() -> None:
+        requests = stream_table(spark, data_dir, "order_requests", ordered=True)
+        products = read_table(spark, data_dir, "products")
+        with crashes_reported(workspace, ALL_FEEDS, ADMIT):
+            Checkout(workspace, every).start(requests, products).awaitTermination()
+
+    return _run_system(workspace, lambda feed: workspace.change_log(feed).stream(), every, admit)
+
+
+def supervised_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    every: timedelta | None = None,
+    outage_start: datetime = OUTAGE_START,
+    outage_end: datetime = OUTAGE_END,
+) -> DataFrame:
+    """Keep both feeds running from change log to table, and report and restart a stage that dies.
+
+    With ``every`` it is a standing job, which revives dead stages at that interval. Without, it
+    rehearses an outage in three phases: the changes before ``outage_start`` flow, those up to
+    ``outage_end`` kill the order ingest, and it is revived for the rest. One row per phase and feed
+    says what had been published and stored by then, and what was still waiting.
+    """
+    workspace = Workspace(spark, work_dir)
+    if every is None:
+        moments = (outage_start, outage_end)
+        phase = sum((F.col("wall_time") >= instant(moment)).cast("int") for moment in moments)
+        return _rehearse_outage(workspace, _held_back(workspace, data_dir, lambda rows: phase + 1))
+    with closing(Supervisor(workspace, partial(_changes, spark, data_dir), every)) as supervisor:
+        while not supervisor.was_stopped():
+            supervisor.revive()
+            time.sleep(every.total_seconds())
+        return supervisor.status()
+
+
+class _FragileIngest(Ingest):
+    """An ingest that dies on its next message, storing nothing, while it ``is_doomed``."""
+
+    is_doomed = False
+
+    def accept(self, rows: DataFrame, batch: int) -> None:
+        if self.is_doomed:
+            raise RuntimeError("rehearsed outage of the ingest")
+        super().accept(rows, batch)
+
+
+def _rehearse_outage(workspace: Workspace, logs: dict[Feed, Replay]) -> DataFrame:
+    feeds = Supervisor(workspace, lambda feed: logs[feed].stream(), _REHEARSAL_PACE, _FragileIngest)
+    schema = record(record(phase=LONG), feeds.status().schema)
+    reports = UpsertTable(workspace.table_folder("outage_phases"), schema, ["phase", "feed"])
+    with closing(feeds):
+        # A later run takes up the phase that was interrupted, or else the last one once more.
+        for phase in range(min(reports.next_batch() + 1, 3), 4):
+            feeds.ingests[ORDERS].is_doomed = phase == 2
+            for log in logs.values():
+                log.deliver(phase)
+            feeds.revive()
+            feeds.catch_up()
+            reports.upsert(feeds.status().withColumn("phase", F.lit(phase)), reports.next_batch())
+    return reports.read()
+
+
+def _held_back(
+    workspace: Workspace, data_dir: str, part_of: Callable[[DataFrame], Column]
+) -> dict[Feed, Replay]:
+    def replay(feed: Feed) -> Replay:
+        changes = _changes(workspace.spark, data_dir, feed)
+        return Replay(workspace.replay_folder(feed.change_table), changes, part_of)
+
+    replays = side_by_side(workspace.spark, [partial(replay, feed) for feed in FEEDS])
+    return dict(zip(FEEDS, replays))
 
 
 def _run_system(
-    workspace: Workspace, changes_of: Callable[[Feed], DataFrame], every: timedelta | None
+    workspace: Workspace,
+    changes_of: Callable[[Feed], DataFrame],
+    every: timedelta | None,
+    *earlier_stages: Callable[[], None],
 ) -> DataFrame:
     alerts = WindowAlerts(workspace, every)
 
@@ -106,9 +187,10 @@ def _run_system(
 
     def alert() -> None:
         orders, letters = workspace.landed(ORDERS).stream(), workspace.dead_letters().stream()
-        alerts.start(orders, letters).awaitTermination()
+        with crashes_reported(workspace, ALL_FEEDS, ALERT):
+            alerts.start(orders, letters).awaitTermination()
 
-    run_stages(workspace.spark, [publish, ingest, alert], every)
+    run_stages(workspace.spark, [*earlier_stages, publish, ingest, alert], every)
     return alerts.table.read()
 
 

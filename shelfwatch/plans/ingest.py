@@ -1,6 +1,6 @@
 """Ingest: from raw messages to the order, inventory and dead-letter tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial, reduce
 
@@ -8,14 +8,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.batch.loading import IMPORT_WRITER, backfill, import_rows
+from shelfwatch.batch.loading import IMPORT_WRITER, Backfill, Import
 from shelfwatch.concurrency import side_by_side
 from shelfwatch.feeds import FEEDS, INVENTORY, ORDERS, Feed
 from shelfwatch.functions.times import utc_date
 from shelfwatch.operators.audits import describe_dates
 from shelfwatch.operators.validation import count_outcomes, refusing_layer
-from shelfwatch.sources.inputs import file_format_of, read_messages, read_table, stream_messages
-from shelfwatch.sources.replay import Replay
+from shelfwatch.sources.inputs import file_format_of, read_table, stream_table
+from shelfwatch.sources.replay import Replay, equal_parts
 from shelfwatch.sources.tables import AppendTable
 from shelfwatch.sources.workspace import Workspace
 from shelfwatch.streaming.ingest import Ingest
@@ -26,7 +26,7 @@ def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Use it before a backfill, or to try a sender's new release. One row per feed and outcome.
     """
-    messages = read_messages(spark, data_dir)
+    messages = read_table(spark, data_dir, "feed_messages")
     return reduce(DataFrame.unionByName, [count_outcomes(messages, feed) for feed in FEEDS])
 
 
@@ -77,11 +77,10 @@ def stream_ingest_restart(
     workspace = Workspace(spark, work_dir)
     messages = Replay(
         workspace.replay_folder("feed_messages"),
-        read_table(spark, data_dir, "feed_messages"),
-        by="publish_ts",
-        deliveries=2,
+        stream_table(spark, data_dir, "feed_messages"),
+        equal_parts("publish_ts", 2),
     )
-    messages.deliver(1)
+    messages.deliver(0)
     try:
         _CrashingIngest.run(workspace, lambda feed: messages.stream())
     except* StreamingQueryException as crashes:
@@ -100,31 +99,23 @@ def stream_ingest_restart(
     )
 
 
-def backfill_ingest(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, load: int = 0
-) -> DataFrame:
+def backfill_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append the waiting messages to the existing tables in one batch, and count rows by date.
 
     This is how to catch up after a long outage. The tables are first imported into the workspace,
-    and the result sets ``old_rows`` against ``new_rows`` for each table and event date.
+    and the result sets ``old_rows`` against ``new_rows`` for each table and event date. A later run
+    takes up only the files that have come since.
     """
     workspace = Workspace(spark, work_dir)
-    tables = {feed.landed_table: workspace.landed(feed) for feed in FEEDS}
-    tables["failed_events"] = workspace.dead_letters()
-    is_own_input = Workspace(spark, data_dir).root.path == workspace.root.path
-    imports = [
-        partial(import_rows, table, read_table(spark, data_dir, name))
-        for name, table in tables.items()
-        if file_format_of(spark, data_dir, name) or not is_own_input
-    ]
-    messages = read_messages(spark, data_dir)
-    side_by_side(spark, [*imports, partial(backfill, workspace, messages, load)])
+    messages, clock = stream_table(spark, data_dir, "feed_messages"), F.col("publish_ts")
+    backfill = partial(Backfill.run, workspace, lambda feed: messages, clock=clock)
+    side_by_side(spark, [*_imports(workspace, data_dir), backfill])
 
     parts = [
         table.writer(writer)
         .read()
         .select(F.lit(name).alias("table_name"), "event_date", F.lit(writer).alias("writer"))
-        for name, table in tables.items()
+        for name, table in workspace.landed_tables().items()
         for writer in table.writers()
     ]
     is_old = F.col("writer") == IMPORT_WRITER
@@ -144,15 +135,38 @@ def compact_landed_orders(
     have to open. One row per event date, with its contents and its number of files.
     """
     folder = Workspace(spark, work_dir).table_folder("compacted_orders")
-    orders = read_table(spark, data_dir, "order_events")
+    orders = stream_table(spark, data_dir, "order_events")
     dated = orders.withColumn("event_date", utc_date("timestamp"))
-    Replay(folder, dated, by="landed_ts", deliveries=appends).deliver()
+    Replay(folder, dated, equal_parts("landed_ts", appends)).deliver()
 
     table = AppendTable(folder, dated.schema, partition_by=["event_date"], sort_by=["timestamp"])
     table.compact()
     return describe_dates(table.read())
 
 
+def compact_landed_tables(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Rewrite what ingest has appended to a workspace's three tables into large, sorted files.
+
+    Give the workspace as both folders; tables from any other ``data_dir`` are imported first. Only
+    new appends are rewritten, and ingest can go on meanwhile. One row per table and event date.
+    """
+    workspace = Workspace(spark, work_dir)
+    side_by_side(spark, _imports(workspace, data_dir))
+    workspace.compact_landed_tables()
+    parts = [
+        table.read().select(F.lit(name), "event_date", F.input_file_name())
+        for name, table in workspace.landed_tables().items()
+    ]
+    return (
+        reduce(DataFrame.union, parts)
+        .toDF("table_name", "event_date", "file")
+        .groupBy("table_name", "event_date")
+        .agg(F.count("*").alias("row_count"), F.count_distinct("file").alias("data_files"))
+    )
+
+
 class _CrashingIngest(Ingest):
     """An ingest that dies at the worst moment: its rows are stored, but not its dead letters."""
 
@@ -162,9 +176,20 @@ class _CrashingIngest(Ingest):
         raise RuntimeError(self.REASON)
 
 
+def _imports(workspace: Workspace, data_dir: str) -> list[Callable[[], None]]:
+    """Jobs that copy the landed tables of ``data_dir``, unless they are the workspace's own."""
+    spark = workspace.spark
+    is_own_input = Workspace(spark, data_dir).root.path == workspace.root.path
+    return [
+        partial(Import(workspace).run, name, table, stream_table(spark, data_dir, name))
+        for name, table in workspace.landed_tables().items()
+        if file_format_of(spark, data_dir, name) or not is_own_input
+    ]
+
+
 def _ingest(
     workspace: Workspace, data_dir: str, feeds: Sequence[Feed], every: timedelta | None
 ) -> Workspace:
-    messages = stream_messages(workspace.spark, data_dir)
+    messages = stream_table(workspace.spark, data_dir, "feed_messages")
     Ingest.run(workspace, lambda feed: messages, feeds, every)
     return workspace

@@ -11,6 +11,7 @@ from shelfwatch.plans import DEFAULT_AS_OF
 from shelfwatch.sources.inputs import read_table, read_tables, stream_table
 from shelfwatch.sources.workspace import Workspace
 from shelfwatch.streaming.orders import SalesVelocity
+from shelfwatch.streaming.sales_report import SalesReport
 
 
 def fast_sellers(
@@ -37,6 +38,19 @@ def stream_sales_velocity(
     return job.table.read().withColumn("units", narrowed("units"))
 
 
+def refresh_sales_report(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: timedelta | None = None
+) -> DataFrame:
+    """Bring the stored report of sales per day and product up to date with newly landed orders.
+
+    An order counts in its last landed version, so an update corrects the day and product that it
+    was under before, however long ago. Only the dates that new rows affect are read or written.
+    """
+    job = SalesReport(Workspace(spark, work_dir), every)
+    job.start(stream_table(spark, data_dir, "order_events")).awaitTermination()
+    return job.report()
+
+
 def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect hours in which a product's demand is ten times its level of the last three days.
 

@@ -133,3 +133,16 @@ found(product_id, substitute_id, hops, substitute_stock) USING KEY (product_id)
 SELECT product_id, substitute_id, hops, substitute_stock
 FROM levels LEFT JOIN found USING (product_id) WHERE sold_out
 """
+
+REFRESH_SALES_REPORT = f"""
+SELECT {utc_date("timestamp")} AS event_date, product_id,
+    count(*) FILTER (order_status = 'completed') AS completed_orders,
+    count(*) FILTER (order_status = 'failed') AS failed_orders,
+    try_cast(coalesce(sum(sold), 0) AS BIGINT) AS units,
+    coalesce(sum(sold * price) FILTER (isfinite(price) AND price > 0), 0) AS revenue
+FROM (
+    SELECT *, CASE WHEN order_status = 'completed' AND quantity > 0 THEN quantity END AS sold
+    FROM {LAST_ORDERS} WHERE order_status IN ('completed', 'failed')
+)
+GROUP BY ALL
+"""

@@ -1,11 +1,12 @@
 """Clean order tables beside the raw history, and reports on what is wrong with that history."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.batch.merging import CurrentOrders, StagedOrders
 from shelfwatch.operators import audits, staging
-from shelfwatch.sources.inputs import read_messages, read_table, read_tables
-from shelfwatch.sources.replay import Replay
+from shelfwatch.sources.inputs import read_table, read_tables, stream_table
 from shelfwatch.sources.workspace import Workspace
 from shelfwatch.streaming.orders import CleanOrders
 
@@ -23,31 +24,34 @@ def dedup_orders(
 
 
 def stream_dedup_orders(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, key: str = "order_id"
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    every: timedelta | None = None,
+    key: str = "order_id",
 ) -> DataFrame:
-    """Replay the orders as they landed, passing on only the first arrival of each.
+    """Follow the orders as they land, passing on only the first arrival of each.
 
     Unlike ``dedup_orders`` it never revises a row, so readers downstream can treat the clean table
     as append-only.
     """
     job = CleanOrders(Workspace(spark, work_dir))
-    orders = read_table(spark, data_dir, "order_events")
-    replay = Replay(job.workspace.replay_folder("order_events"), orders, by="landed_ts")
-    replay.play(lambda arrivals: job.start(arrivals, key))
+    job.start(stream_table(spark, data_dir, "order_events", ordered=True), key).awaitTermination()
     return job.table.read()
 
 
 def merge_staged_orders(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, load: int = 0
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Merge waiting order messages into the staging table, writing only the rows that change.
 
     A new order is ``inserted``, and a staged one ``replaced`` only by an earlier claim to its id.
-    All others are ``kept``. The result is the table after the merge.
+    All others are ``kept``. The result is the table after the merge. A later run takes up only the
+    messages that have come since.
     """
     staged = StagedOrders(Workspace(spark, work_dir))
     staged.initialise(read_table(spark, data_dir, "order_events"))
-    staged.merge(read_messages(spark, data_dir), load)
+    staged.merge(stream_table(spark, data_dir, "feed_messages", ordered=True))
     return staged.table.read()
 
 

@@ -8,10 +8,9 @@ from shelfwatch.feeds import INVENTORY
 from shelfwatch.functions.times import DAY, as_utc
 from shelfwatch.operators import stock, stockouts
 from shelfwatch.plans import DEFAULT_AS_OF
-from shelfwatch.sources.inputs import read_table, read_tables, stream_messages, stream_table
-from shelfwatch.sources.replay import Replay
+from shelfwatch.sources.inputs import read_table, read_tables, stream_table
 from shelfwatch.sources.workspace import Workspace
-from shelfwatch.streaming.inventory import READING, LiveStock, LowStockWarnings, Mirror
+from shelfwatch.streaming.inventory import LiveStock, LowStockWarnings, Mirror
 
 _EVENTS = ["order_events", "inventory_events"]
 
@@ -83,7 +82,7 @@ def stream_current_stock(
     The movement with the latest timestamp decides, so a redelivered old message changes nothing.
     """
     job = LiveStock(Workspace(spark, work_dir), every)
-    job.start(stream_messages(spark, data_dir)).awaitTermination()
+    job.start(stream_table(spark, data_dir, "feed_messages")).awaitTermination()
     return job.table.read()
 
 
@@ -100,15 +99,13 @@ def stream_inventory_mirror(
 
 
 def stream_low_stock_warnings(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """Replay the movements as they landed, warning once each time that a product runs low.
+    """Follow the movements as they land, warning once each time that a product runs low.
 
     A product warns at five units or fewer, and again only after it has had ten or more, so stock
     that hovers around the threshold does not keep alerting.
     """
     job = LowStockWarnings(Workspace(spark, work_dir))
-    movements = read_table(spark, data_dir, "inventory_events").select(READING.names)
-    replay = Replay(job.workspace.replay_folder("inventory_events"), movements, by="landed_ts")
-    replay.play(job.start)
+    job.start(stream_table(spark, data_dir, "inventory_events", ordered=True)).awaitTermination()
     return job.table.read()

@@ -97,6 +97,8 @@ LABEL = record(product_name=TEXT, category=TEXT)
 
 ALERT = record(alert_type=TEXT, as_of=TIMESTAMP, item_count=LONG, subject=TEXT, body=TEXT)
 
+CRASH_REPORT = record(feed=TEXT, stage=TEXT, error=TEXT, crashed_ts=TIMESTAMP)
+
 INPUT_TABLES = {
     "products": record(
         product_id=TEXT, product_name=TEXT, category=TEXT, price=DOUBLE, opening_stock=LONG
@@ -120,4 +122,7 @@ INPUT_TABLES = {
         message_id=LONG, subscription=TEXT, publish_ts=TIMESTAMP, ack_ts=TIMESTAMP
     ),
     "heartbeats": HEARTBEAT,
+    "product_suppliers": record(
+        product_id=TEXT, supplier_id=LONG, lead_days=LONG, min_order=LONG, pack_size=LONG
+    ),
 }

@@ -18,9 +18,6 @@ from shelfwatch.sources.workspace import Workspace
 
 FORMATS = ("parquet", "orc", "json")
 
-_MESSAGES = "feed_messages"
-_ROW_GROUP_BYTES = 128 * 2**20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str, dated: bool = False) -> DataFrame:
     """An input table with its declared columns.
@@ -42,7 +39,7 @@ def read_tables(
     return [read_table(spark, data_dir, name, dated) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, ordered: bool = False) -> DataFrame:
     """An input table as a stream: its present rows first, then any that are added."""
     schema = INPUT_TABLES[name]
     if file_format := file_format_of(apply_job_defaults(spark), data_dir, name):
@@ -50,37 +47,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         if Folder(spark, f"{data_dir}/{entry}").is_file():
             # The file source refuses a lone file but accepts a pattern that matches only that file.
             entry = "{" + entry + "}"
-        rows = file_stream(spark, schema).format(file_format).load(f"{data_dir}/{entry}")
+        rows = file_stream(spark, schema, ordered).format(file_format).load(f"{data_dir}/{entry}")
     else:
-        rows = reduce(DataFrame.union, [part.stream() for part in _stored(spark, data_dir, name)])
+        parts = _stored(spark, data_dir, name)
+        rows = reduce(DataFrame.union, [part.stream(ordered) for part in parts])
     return rows.select(schema.names)
 
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw messages, ready to be parsed by all cores."""
-    return _spread_if_lone(read_table(spark, data_dir, _MESSAGES), data_dir)
-
-
-def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw messages as a stream, ready to be parsed by all cores."""
-    return _spread_if_lone(stream_table(spark, data_dir, _MESSAGES), data_dir)
-
-
 def file_format_of(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """The format of a table that is given as files; none if it is not."""
     found = (kind for kind in FORMATS if Folder(spark, f"{data_dir}/{name}.{kind}").exists())
     return next(found, None)
 
 
-def _spread_if_lone(messages: DataFrame, data_dir: str) -> DataFrame:
-    """Shuffle a single file with fewer row groups than cores, since parsing costs far more."""
-    spark = messages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    file = Folder(spark, f"{data_dir}/{_MESSAGES}.parquet")
-    is_narrow = file.is_file() and file.size() < cores * _ROW_GROUP_BYTES
-    return messages.repartition(cores) if is_narrow else messages
-
-
 def _stored(spark: SparkSession, data_dir: str, name: str) -> list[SharedTable]:
     """The parts of a table in a workspace. A mistyped path must not pass for a quiet shop."""
     workspace = Workspace(spark, data_dir)

@@ -1,63 +1,68 @@
-"""Delivering stored history to a streaming job in the order in which it happened."""
+"""Handing a table to a job bit by bit, to rehearse what happens when it stops in between."""
 
 from collections.abc import Callable
-from math import ceil
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.schemas import TIMESTAMP, record
 from shelfwatch.sources.folders import Folder
 from shelfwatch.sources.tables import AppendTable
 
-_ROWS_PER_CORE = 2_000_000
+# A delivery's number is made of that of its load and its part of that load.
+_PARTS_PER_LOAD = 10**6
 
 
 class Replay:
-    """Rows cut by a time or sequence number into consecutive deliveries of about equal size.
+    """The rows of a stream, cut into deliveries that are held back until they are asked for.
 
-    Spark's file source follows the age of files, not their content, so a job whose result depends
-    on arrival order cannot read a stored table directly. Each delivery is written by many tasks
-    and appears at once, and no row of it is earlier than a row of the delivery before. There are
-    at least ``deliveries`` of them, data permitting, and more if the cluster needs smaller ones.
+    Each time it is set up on the same folder, it takes the files that are new since the last time
+    as a further load, whose rows ``part_of`` numbers from 0. A delivery appears all at once.
     """
 
-    def __init__(self, folder: Folder, rows: DataFrame, by: str, deliveries: int = 3):
-        self.table = AppendTable(folder, record(rows.schema))
+    def __init__(self, folder: Folder, stream: DataFrame, part_of: Callable[[DataFrame], Column]):
+        self.table = AppendTable(folder, record(stream.schema))
         self._waiting = folder / "waiting"
-        if not self._waiting.exists():
-            attempt = folder / "staging" / uuid4().hex
-            _numbered(rows, by, deliveries).write.partitionBy("batch").parquet(attempt.path)
-            attempt.publish_as(self._waiting)
+
+        def hold_back(rows: DataFrame, load: int) -> None:
+            if not self._load(load).exists():
+                attempt = folder / "staging" / uuid4().hex
+                parts = rows.withColumn("part", part_of(rows))
+                parts.write.partitionBy("part").parquet(attempt.path)
+                attempt.publish_as(self._load(load))
+
+        writer = stream.writeStream.foreachBatch(hold_back).trigger(availableNow=True)
+        writer.start(checkpointLocation=(folder / "progress").path).awaitTermination()
 
     def stream(self) -> DataFrame:
         """The delivered rows. A micro-batch always holds whole deliveries."""
         reader = self._waiting.spark.readStream.schema(self.table.schema)
         return reader.option("recursiveFileLookup", True).parquet(self.table.log.folder("*").path)
 
-    def waiting(self) -> list[int]:
-        """The numbers of the deliveries that are still held back."""
-        return self._waiting.numbers("batch=")
-
-    def deliver(self, count: int | None = None) -> None:
-        """Make the next ``count`` deliveries visible, by default all that are left."""
-        for batch in self.waiting()[:count]:
-            (self._waiting / f"batch={batch}").publish_as(self.table.log.folder(batch))
-
-    def play(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
-        """Deliver the rows bit by bit, each time starting a job and letting it catch up."""
-        # A run that was interrupted may have left nothing to deliver, yet something to process.
-        for _ in range(max(len(self.waiting()), 1)):
-            self.deliver(1)
-            start(self.stream()).awaitTermination()
-
-
-def _numbered(rows: DataFrame, by: str, at_least: int) -> DataFrame:
-    capacity = _ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    count = max(at_least, ceil(rows.count() / capacity))
-    shares = [step / count for step in range(1, count + 1)]
-    moment = F.unix_micros(by) if rows.schema[by].dataType == TIMESTAMP else F.col(by)
-    ends = rows.agg(F.percentile_approx(moment, shares, 100 * count)).first()[0] or [0]
-    return rows.withColumn("batch", sum((moment > end).cast("int") for end in sorted(set(ends))))
+    def waiting(self) -> list[tuple[int, int]]:
+        """The load and part of each delivery that is still held back."""
+        loads = self._waiting.numbers("load=")
+        return [(load, part) for load in loads for part in self._load(load).numbers("part=")]
+
+    def deliver(self, last_part: int = _PARTS_PER_LOAD) -> None:
+        """Make the waiting deliveries visible, of each load only those up to ``last_part``."""
+        for load, part in self.waiting():
+            if part <= last_part:
+                delivery = self.table.log.folder(load * _PARTS_PER_LOAD + part)
+                (self._load(load) / f"part={part}").publish_as(delivery)
+
+    def _load(self, load: int) -> Folder:
+        return self._waiting / f"load={load}"
+
+
+def equal_parts(by: str, count: int) -> Callable[[DataFrame], Column]:
+    """Cuts rows by a time or sequence number into so many consecutive parts, data permitting."""
+
+    def part_of(rows: DataFrame) -> Column:
+        shares = [step / count for step in range(1, count + 1)]
+        moment = F.unix_micros(by) if rows.schema[by].dataType == TIMESTAMP else F.col(by)
+        ends = rows.agg(F.percentile_approx(moment, shares, 100 * count)).first()[0] or [0]
+        return sum((moment > end).cast("int") for end in sorted(set(ends)))
+
+    return part_of

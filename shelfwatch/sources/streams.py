@@ -9,8 +9,15 @@ BATCH_BYTES_SETTING = "spark.shelfwatch.batchBytes"
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
-def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
-    """A reader that works off a backlog of any size in micro-batches of one full task per core."""
+def file_stream(spark: SparkSession, schema: StructType, ordered: bool = False) -> DataStreamReader:
+    """A reader that works off a backlog of any size in micro-batches of one full task per core.
+
+    Spark takes files by their age, not their content. A job that needs its rows ``ordered``
+    therefore gets all new files in one micro-batch to sort, and relies only on later files holding
+    later rows.
+    """
+    reader = spark.readStream.schema(schema)
+    if ordered:
+        return reader
     default = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(default))
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(default)))

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwatch.functions.times import utc_date
 from shelfwatch.operators.keyed import greatest_row, join_on
-from shelfwatch.schemas import BOOLEAN, LONG, record
+from shelfwatch.schemas import ALERT, BOOLEAN, DATE, LONG, record
 from shelfwatch.sources.folders import Folder
 from shelfwatch.sources.streams import file_stream
 
@@ -122,9 +123,13 @@ class AppendTable(Table):
         self.sort_by = list(sort_by)
         self.self_compacting = self_compacting
 
+    def accepts(self, batch: int) -> bool:
+        """Whether readers would see this batch, as they do unless a compaction passed it by."""
+        return self.log.folder(batch).exists() or all(n < batch for n in self.base.numbers())
+
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add a batch, unless it is there. One that readers would no longer look at is refused."""
-        if not self.log.folder(batch).exists() and any(n >= batch for n in self.base.numbers()):
+        if not self.accepts(batch):
             raise ValueError(f"batch {batch} precedes the last compaction of {self.log.root.path}")
         self.log.write(rows, batch)
         if self.self_compacting and self._is_compaction_due():
@@ -237,6 +242,32 @@ class UpsertTable(KeyedTable):
         return greatest_row(changes, self.keys, ["batch"])
 
 
+class DatedTable:
+    """An upsert table laid out by the UTC date of ``dated_by``, a time that is part of its key.
+
+    Every version of a row lies under the same ``event_date``, so a reader that filters on that
+    column opens no other date, and a compaction rewrites only what is new.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str], dated_by: str):
+        self.keys = list(keys)
+        self._dated_by = dated_by
+        versions = record(schema, version=LONG, **{DELETED: BOOLEAN}, event_date=DATE)
+        self._versions = AppendTable(folder, versions, ["event_date"], [dated_by])
+
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Store at most one row per key. A row whose ``deleted`` column is true removes its key."""
+        marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+        stamp = {"version": F.lit(batch), "event_date": utc_date(self._dated_by)}
+        self._versions.append(marked.withColumns(stamp).hint("rebalance", "event_date"), batch)
+
+    def read(self, before: int | None = None, dated: bool = False) -> DataFrame:
+        """The table, or what it held before a batch. With ``dated`` it keeps ``event_date``."""
+        latest = greatest_row(self._versions.read(before), ["event_date", *self.keys], ["version"])
+        rows = latest.where(~F.col(DELETED)).drop("version", DELETED)
+        return rows if dated else rows.drop("event_date")
+
+
 class SharedTable:
     """An append-only table that several jobs fill, each numbering its own batches.
 
@@ -259,17 +290,44 @@ class SharedTable:
         parts = [self.writer(name).read() for name in self.writers()]
         return reduce(DataFrame.unionByName, parts or [no_rows(self.folder.spark, self.schema)])
 
-    def stream(self) -> DataFrame:
+    def stream(self, ordered: bool = False) -> DataFrame:
         """Every appended row, present and future, without the partition columns."""
         logs = self.writer("*").log
-        reader = file_stream(self.folder.spark, self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(logs.folder("*").path).drop(*logs.partition_by)
+        reader = file_stream(self.folder.spark, self.schema, ordered)
+        rows = reader.parquet(logs.folder("*").path, recursiveFileLookup=True)
+        return rows.drop(*logs.partition_by)
 
     def compact(self) -> None:
         for name in self.writers():
             self.writer(name).compact()
 
 
+class Outbox(SharedTable):
+    """The notifications of all jobs. Those about a window are revised when late rows come."""
+
+    _REVISABLE = "revisable-"
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder, ALERT, sort_by=["as_of"])
+
+    def revisable(self, name: str) -> DatedTable:
+        """The part of the outbox in which a job keeps one row per alert type and ``as_of``."""
+        folder = self.folder / f"{self._REVISABLE}{name}"
+        return DatedTable(folder, self.schema, ["alert_type", "as_of"], "as_of")
+
+    def for_check(self, name: str, batch: int) -> AppendTable:
+        """The part that takes a check, also one that was missed and is made up for much later."""
+        late = AppendTable(self.folder / f"late-{name}", self.schema, self_compacting=False)
+        return self.writer(name) if self.writer(name).accepts(batch) else late
+
+    def read(self) -> DataFrame:
+        parts = [no_rows(self.folder.spark, self.schema)]
+        for name in self.writers():
+            job = name.removeprefix(self._REVISABLE)
+            parts.append((self.writer(name) if job == name else self.revisable(job)).read())
+        return reduce(DataFrame.unionByName, parts)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

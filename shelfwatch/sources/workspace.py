@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.feeds import FEEDS, Feed
 from shelfwatch.schemas import (
-    ALERT,
+    CRASH_REPORT,
     DATE,
     DEAD_LETTER,
     HEARTBEAT,
@@ -19,7 +19,7 @@ from shelfwatch.schemas import (
 )
 from shelfwatch.session import apply_job_defaults
 from shelfwatch.sources.folders import Folder, shared_folder
-from shelfwatch.sources.tables import SharedTable, SnapshotTable
+from shelfwatch.sources.tables import Outbox, SharedTable, SnapshotTable
 
 _BY_EVENT_TIME = {
     "partition_by": ["event_date"],
@@ -81,23 +81,30 @@ class Workspace:
     def heartbeats(self) -> SharedTable:
         return SharedTable(self.table_folder("heartbeats"), HEARTBEAT, sort_by=["ts"])
 
-    def outbox(self) -> SharedTable:
+    def outbox(self) -> Outbox:
         """Notifications that wait to be delivered."""
-        return SharedTable(self.table_folder("outbox"), ALERT, sort_by=["as_of"])
+        return Outbox(self.table_folder("outbox"))
+
+    def crash_reports(self) -> SharedTable:
+        return SharedTable(self.table_folder("crash_reports"), CRASH_REPORT)
+
+    def landed_tables(self) -> dict[str, SharedTable]:
+        """The three tables that ingest fills, by name."""
+        landed = {feed.landed_table: self.landed(feed) for feed in FEEDS}
+        return landed | {"failed_events": self.dead_letters()}
 
     def inputs_for_other_jobs(self) -> dict[str, list[SharedTable]]:
         """What jobs store here that can serve as an input table, by the name of that table."""
         return {
             **{feed.change_table: [self.change_log(feed)] for feed in FEEDS},
             "feed_messages": [self.topic(feed) for feed in FEEDS],
-            **{feed.landed_table: [self.landed(feed)] for feed in FEEDS},
-            "failed_events": [self.dead_letters()],
+            **{name: [table] for name, table in self.landed_tables().items()},
             "heartbeats": [self.heartbeats()],
         }
 
     def compact_landed_tables(self) -> None:
         """Rewrite what ingest has appended since the last time. Ingest can go on meanwhile."""
-        for table in [*map(self.landed, FEEDS), self.dead_letters()]:
+        for table in self.landed_tables().values():
             table.compact()
 
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

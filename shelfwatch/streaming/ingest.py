@@ -13,6 +13,7 @@ from shelfwatch.concurrency import side_by_side
 from shelfwatch.feeds import FEEDS, Feed
 from shelfwatch.operators.validation import accepted_rows, dead_letters, judge, on_topic
 from shelfwatch.sources.workspace import Workspace
+from shelfwatch.streaming.crashes import INGEST, crashes_reported
 from shelfwatch.streaming.job import StreamingJob
 
 
@@ -33,8 +34,10 @@ class TopicConsumer(StreamingJob, ABC):
 
     def start(self, messages: DataFrame, clock: Column | None = None) -> StreamingQuery:
         clock = F.current_timestamp() if clock is None else clock
-        judged = judge(on_topic(messages, self.feed), self.feed).withColumn("processed_ts", clock)
-        return self._start(self.name, judged, self._store)
+        return self._start(self.name, self.judged(messages, clock), self.store)
+
+    def judged(self, messages: DataFrame, clock: Column) -> DataFrame:
+        return judge(on_topic(messages, self.feed), self.feed).withColumn("processed_ts", clock)
 
     @abstractmethod
     def accept(self, rows: DataFrame, batch: int) -> None:
@@ -44,7 +47,7 @@ class TopicConsumer(StreamingJob, ABC):
         """Keep refused messages apart from ingest's, where they would count twice in alerts."""
         self.workspace.dead_letters("quarantine").writer(self.name).append(letters, batch)
 
-    def _store(self, judged: DataFrame, batch: int) -> None:
+    def store(self, judged: DataFrame, batch: int) -> None:
         clock = F.col("processed_ts")
         self.accept(accepted_rows(judged, clock), batch)
         self.quarantine(dead_letters(judged, self.feed, clock), batch)
@@ -53,8 +56,10 @@ class TopicConsumer(StreamingJob, ABC):
 class Ingest(TopicConsumer):
     """Appends a feed's rows to its landed table and its failures to the shared dead letters."""
 
+    kind = "ingest"
+
     def __init__(self, workspace: Workspace, feed: Feed, every: timedelta | None = None):
-        super().__init__(workspace, feed, f"ingest-{feed.name}", every)
+        super().__init__(workspace, feed, f"{self.kind}-{feed.name}", every)
 
     def accept(self, rows: DataFrame, batch: int) -> None:
         self.workspace.landed(self.feed).writer(self.name).append(rows, batch)
@@ -74,6 +79,7 @@ class Ingest(TopicConsumer):
         """Ingest the feeds until they end. Each has its own position, and fails on its own."""
 
         def ingest(feed: Feed) -> None:
-            cls(workspace, feed, every).start(messages_of(feed), clock).awaitTermination()
+            with crashes_reported(workspace, feed.name, INGEST):
+                cls(workspace, feed, every).start(messages_of(feed), clock).awaitTermination()
 
         side_by_side(workspace.spark, [partial(ingest, feed) for feed in feeds])

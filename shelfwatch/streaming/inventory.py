@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.feeds import INVENTORY, Feed
 from shelfwatch.functions.terms import present
 from shelfwatch.operators import staging
+from shelfwatch.operators.alerts import low_stock_notifications
 from shelfwatch.operators.keyed import greatest_row
 from shelfwatch.operators.timeline import Timeline, highest, nearest, total
 from shelfwatch.schemas import BOOLEAN, LONG, TEXT, TIMESTAMP, record
@@ -89,7 +90,7 @@ class LowStockWarnings(StreamingJob):
     @property
     def table(self) -> AppendTable:
         schema = record(record(product_id=TEXT, warning_no=LONG), READING)
-        return AppendTable(self.workspace.table_folder("low_stock_outbox"), schema)
+        return AppendTable(self.workspace.table_folder("low_stock_warnings"), schema)
 
     @property
     def state(self) -> UpsertTable:
@@ -108,7 +109,9 @@ class LowStockWarnings(StreamingJob):
 
     def _store(self, readings: DataFrame, batch: int) -> None:
         judged = materialize(_advance(self.state.read(before=batch), readings))
-        self.table.append(judged.where("warns"), batch)
+        warnings = judged.where("warns")
+        self.table.append(warnings, batch)
+        self.workspace.outbox().writer("low-stock").append(low_stock_notifications(warnings), batch)
         self.state.upsert(greatest_row(judged, ["product_id"], ["timestamp", "id"]), batch)
 
 

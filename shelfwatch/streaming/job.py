@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.concurrency import side_by_side
-from shelfwatch.operators.keyed import least_row
 from shelfwatch.sources.folders import scratch_scope
 from shelfwatch.sources.workspace import Workspace
 
@@ -38,7 +37,7 @@ class StreamingJob:
 
         After a failure it is called again with the same rows and number, so it must be idempotent.
         The rows are computed once and cached, unless ``single_pass`` says that the stream has no
-        state and ``store`` reads them only once.
+        state and ``store`` has no use for that.
         """
 
         def run_batch(rows: DataFrame, batch: int) -> None:
@@ -63,6 +62,34 @@ class StreamingJob:
         progress = self.workspace.progress_folder(name).path
         return writer.queryName(progress).option("checkpointLocation", progress).start()
 
+    def _start_on_first_arrivals(
+        self,
+        name: str,
+        stream: DataFrame,
+        store: Callable[[DataFrame, int], None],
+        keys: Sequence[str],
+        order: Sequence[str],
+    ) -> StreamingQuery:
+        """Like ``_start``, with each key once: its least row by ``order`` in its first micro-batch.
+
+        The stream's state holds only the keys. The rows travel beside it, and meet them per batch.
+        """
+        # The keys travel as one struct: Spark cannot cache a micro-batch that it knows to be sorted
+        # by one of the source's own columns.
+        keyed = stream.withColumn("_key", F.struct(*keys))
+        if set(keys) == set(stream.columns):
+            return self._start(name, _new_keys(keyed).select("_key.*"), store)
+
+        def store_firsts(rows: DataFrame, batch: int) -> None:
+            place = F.when(F.col("_is_new").isNull(), F.struct(*order))
+            firsts = rows.groupBy("_key").agg(
+                F.min_by(F.struct(*stream.columns), place).alias("first"),
+                F.bool_or("_is_new").alias("is_new"),
+            )
+            store(firsts.where("is_new").select("first.*"), batch)
+
+        return self._start(name, keyed.unionByName(_new_keys(keyed), True), store_firsts)
+
     @contextmanager
     def _adaptive(self, stream_session: SparkSession) -> Iterator[None]:
         """A stateful stream turns adaptive execution off, but batch joins need it for hot keys."""
@@ -90,25 +117,23 @@ def run_stages(
         side_by_side(spark, stages)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Each key's first row, once: the least by ``order`` in the first micro-batch with that key.
+def on_dates_of(history: DataFrame, affected: DataFrame) -> DataFrame:
+    """The part of a table laid out by ``event_date`` that shares a date with ``affected``."""
+    day = F.unix_date("event_date")
+    days = [row[0] for row in affected.select(day).distinct().collect()]
+    return history.where(day.isin(days) | day.isNull() if None in days else day.isin(days))
+
+
+def _new_keys(stream: DataFrame) -> DataFrame:
+    """Each ``_key`` of a stream, in the first micro-batch that has it.
 
-    ``dropDuplicates`` would keep an arbitrary row of that batch, and would shuffle every copy of a
-    hot key to one task. An aggregation reduces copies before the shuffle. It reports a key each
-    time it recurs, so those that more than one micro-batch has seen are left out.
+    ``dropDuplicates`` would shuffle every copy of a hot key to one task. An aggregation reduces
+    copies before the shuffle. It reports a key each time it recurs, so those that more than one
+    micro-batch has seen are left out.
     """
-    # The keys travel as one struct: Spark cannot cache a micro-batch that it knows to be sorted by
-    # one of the source's own columns.
-    stamped = stream.withColumns({"_key": F.struct(*keys), "_batch_ts": F.current_timestamp()})
-    last_batch = F.max("_batch_ts")
     return (
-        least_row(stamped.drop(*keys), ["_key"], ["_batch_ts", *order], _last_batch_ts=last_batch)
-        .where(F.col("_batch_ts") == F.col("_last_batch_ts"))
-        .select([f"_key.{name}" if name in keys else name for name in stream.columns])
+        stream.select("_key", F.current_timestamp().alias("batch_ts"))
+        .groupBy("_key")
+        .agg((F.min("batch_ts") == F.max("batch_ts")).alias("_is_new"))
+        .where("_is_new")
     )
-
-
-def on_dates_of(history: DataFrame, affected: DataFrame) -> DataFrame:
-    """The part of a table laid out by ``event_date`` that shares a date with ``affected``."""
-    dates = affected.agg(F.collect_set(F.unix_date("event_date"))).first()[0]
-    return history.where(F.unix_date("event_date").isin(dates))

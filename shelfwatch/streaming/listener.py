@@ -14,6 +14,7 @@ from shelfwatch.functions import times
 from shelfwatch.operators.liveness import HEARTBEAT_PERIOD
 from shelfwatch.operators.publishing import encode_changes
 from shelfwatch.sources.workspace import Workspace
+from shelfwatch.streaming.crashes import PUBLISH, crashes_reported
 from shelfwatch.streaming.job import StreamingJob
 
 
@@ -41,8 +42,8 @@ class ChangeListener(StreamingJob):
         messages = encode_changes(changes, feed)
         return self._start(f"listen-{feed.name}", messages, topic.append, single_pass=True)
 
-    def _watch(self, feed: Feed, changes_of: Callable[[Feed], DataFrame]) -> None:
-        query = self.start(feed, changes_of(feed))
+    def attend(self, feed: Feed, query: StreamingQuery) -> None:
+        """Leave heartbeats for as long as a feed's ``query`` runs."""
         try:
             # Beats follow the clock rather than the batches, since an idle stream has none.
             self._beat(feed)
@@ -51,6 +52,10 @@ class ChangeListener(StreamingJob):
         finally:
             query.stop()
 
+    def _watch(self, feed: Feed, changes_of: Callable[[Feed], DataFrame]) -> None:
+        with crashes_reported(self.workspace, feed.name, PUBLISH):
+            self.attend(feed, self.start(feed, changes_of(feed)))
+
     def _beat(self, feed: Feed) -> None:
         now = datetime.now(UTC)
         beat = self.workspace.spark.range(1, numPartitions=1).select(

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.feeds import INVENTORY, ORDERS
-from shelfwatch.functions.terms import is_completed, is_sale, present
+from shelfwatch.functions.terms import is_sale, present
 from shelfwatch.operators import admission
+from shelfwatch.operators.publishing import as_inserts
 from shelfwatch.operators.reconciliation import SALE
 from shelfwatch.schemas import INPUT_TABLES, LONG, TEXT, TIMESTAMP, WIDE_INTEGER, record
+from shelfwatch.sources.folders import materialize
 from shelfwatch.sources.tables import AppendTable, MergeTable, UpsertTable
-from shelfwatch.streaming.job import StreamingJob, first_arrivals, interval
+from shelfwatch.streaming.job import StreamingJob, interval
 
 VELOCITY_WINDOW = timedelta(hours=1)
 VELOCITY_SLIDE = timedelta(minutes=15)
 
+_CHANGES_PER_BATCH = 2**40
+
 
 class CleanOrders(StreamingJob):
     """Appends the first arrival of each order, and drops every later one however late it comes."""
@@ -27,8 +31,8 @@ class CleanOrders(StreamingJob):
         return AppendTable(folder, INPUT_TABLES["order_events"])
 
     def start(self, orders: DataFrame, key: str = "order_id") -> StreamingQuery:
-        firsts = first_arrivals(orders, [key], ["landed_ts", "id"])
-        return self._start("clean-orders", firsts, self.table.append)
+        store, order = self.table.append, ["landed_ts", "id"]
+        return self._start_on_first_arrivals("clean-orders", orders, store, [key], order)
 
 
 class OrderAdmission(StreamingJob):
@@ -38,37 +42,63 @@ class OrderAdmission(StreamingJob):
     the batch operator, which spreads a hot product over many tasks.
     """
 
+    name = "admission"
+
     @property
     def table(self) -> AppendTable:
         schema = record(ORDERS.row, requested_quantity=LONG, stock_after=LONG)
-        return AppendTable(self.workspace.table_folder("admitted_orders"), schema)
+        return AppendTable(self.workspace.table_folder(f"{self.name}_orders"), schema)
 
     @property
     def movements(self) -> AppendTable:
-        return AppendTable(self.workspace.table_folder("admitted_movements"), INVENTORY.row)
+        return AppendTable(self.workspace.table_folder(f"{self.name}_movements"), INVENTORY.row)
 
     @property
     def stock(self) -> UpsertTable:
-        """What is left of each product that has sold anything."""
-        folder = self.workspace.table_folder("remaining_stock")
-        return UpsertTable(folder, record(product_id=TEXT, stock=LONG), ["product_id"])
+        """What is left of each product whose stock has moved."""
+        folder = self.workspace.table_folder(f"{self.name}_stock")
+        return UpsertTable(folder, record(product_id=TEXT, stock=WIDE_INTEGER), ["product_id"])
+
+    def start(
+        self, requests: DataFrame, products: DataFrame, movements: DataFrame | None = None
+    ) -> StreamingQuery:
+        """With ``movements``, each that is a restock as it first lands raises the stock."""
+        order = admission.INTAKE_ORDER.order
 
-    def start(self, requests: DataFrame, products: DataFrame) -> StreamingQuery:
-        def store(arrived: DataFrame, batch: int) -> None:
+        def store(firsts: DataFrame, batch: int) -> None:
+            arrived = materialize(firsts.where(present("wanted")))
             catalogue = products.join(self.stock.read(before=batch), "product_id", "left")
             catalogue = catalogue.withColumn("opening_stock", F.coalesce("stock", "opening_stock"))
             enriched = admission.enrich_requests(arrived, catalogue)
-            timeline = admission.REQUEST_ORDER.balanced_for(arrived)
-            self.table.append(admission.admit(enriched, timeline), batch)
+            timeline = admission.INTAKE_ORDER.balanced_for(arrived)
+            settled = materialize(admission.run_stock(enriched, timeline, movements is not None))
+            self.record(admission.as_orders(settled), admission.as_ledger(settled), batch)
+            left = F.max_by("stock_after", F.struct(*order)).alias("stock")
+            self.stock.upsert(settled.where("taken <> 0").groupBy("product_id").agg(left), batch)
+
+        events = admission.intake_events(requests, movements)
+        return self._start_on_first_arrivals(self.name, events, store, ["is_request", "id"], order)
+
+    def record(self, orders: DataFrame, movements: DataFrame, batch: int) -> None:
+        self.table.append(orders, batch)
+        self.movements.append(movements, batch)
+
+
+class OrderIntake(OrderAdmission):
+    """Admission for a shop that is restocked, with tables and progress of its own."""
+
+    name = "intake"
+
+
+class Checkout(OrderAdmission):
+    """Admission that inserts its orders and movements into the two collections' change logs."""
 
-            sold = self.table.read_batch(batch).where(is_completed())
-            movements = admission.stock_movements(sold).withColumnRenamed("request_id", "id")
-            self.movements.append(movements, batch)
-            left = sold.groupBy("product_id").agg(F.min("stock_after").alias("stock"))
-            self.stock.upsert(left, batch)
+    name = "checkout"
 
-        new_requests = first_arrivals(admission.valid_requests(requests), ["id"])
-        return self._start("order-admission", new_requests, store)
+    def record(self, orders: DataFrame, movements: DataFrame, batch: int) -> None:
+        for feed, rows in ((ORDERS, orders), (INVENTORY, movements)):
+            changes = as_inserts(rows, feed, after=batch * _CHANGES_PER_BATCH)
+            self.workspace.change_log(feed).writer(self.name).append(changes, batch)
 
 
 class SalesVelocity(StreamingJob):
@@ -104,4 +134,4 @@ class SalesVelocity(StreamingJob):
             self.table.merge(additions, batch)
 
         sales = orders.where(is_sale() & present(*SALE)).select(SALE)
-        return self._start("sales-velocity", first_arrivals(sales, SALE), store)
+        return self._start_on_first_arrivals("sales-velocity", sales, store, SALE, SALE)

@@ -14,7 +14,7 @@ from shelfwatch.operators.keyed import join_on
 from shelfwatch.operators.timeline import Timeline
 from shelfwatch.schemas import DATE, LABEL, LONG, TEXT, TIMESTAMP, record
 from shelfwatch.sources.folders import materialize
-from shelfwatch.sources.tables import DELETED, AppendTable, MergeTable, SnapshotTable, UpsertTable
+from shelfwatch.sources.tables import DELETED, AppendTable, DatedTable, MergeTable, SnapshotTable
 from shelfwatch.sources.workspace import Workspace
 from shelfwatch.streaming.ingest import TopicConsumer
 from shelfwatch.streaming.job import StreamingJob, on_dates_of
@@ -69,7 +69,8 @@ class StockoutIncidents(StreamingJob):
     """One row per run of a product's failed orders with no more than ``gap`` between them.
 
     Spark's session windows report a session only once a watermark has closed it. Here a running
-    incident is visible at once, and a row of any lateness can extend one or join two.
+    incident is visible at once, and a row of any lateness can extend one or join two. Incidents are
+    stored by the date of their end, so those that ended before a batch's rows are not opened.
     """
 
     def __init__(
@@ -79,12 +80,12 @@ class StockoutIncidents(StreamingJob):
         self.gap = gap
 
     @property
-    def table(self) -> UpsertTable:
+    def table(self) -> DatedTable:
         schema = record(
             LABEL, first_ts=TIMESTAMP, last_ts=TIMESTAMP, failed_rows=LONG, failed_orders=LONG
         )
         folder = self.workspace.table_folder("stockout_incidents")
-        return UpsertTable(folder, schema, [*PRODUCT_LABEL, "first_ts"])
+        return DatedTable(folder, schema, [*PRODUCT_LABEL, "last_ts"], "last_ts")
 
     def start(self, orders: DataFrame) -> StreamingQuery:
         # All rows of a period as long as the gap are in the same incident.
@@ -96,32 +97,41 @@ class StockoutIncidents(StreamingJob):
 
     def _store(self, failures: DataFrame, batch: int) -> None:
         key = self.table.keys
-        spans = materialize(self._chain(self.table.read(before=batch), failures))
-        absorbed = spans.where(F.col("stored") & (F.col("first_ts") != F.col("run_start")))
-        changed = (
-            spans.groupBy(*PRODUCT_LABEL, F.col("run_start").alias("first_ts"))
-            .agg(
-                F.max("last_ts").alias("last_ts"),
-                F.sum("failed_rows").alias("failed_rows"),
-                F.bool_and("stored").alias("stored"),
-            )
-            .where(~F.col("stored"))
+        spans = materialize(self._chain(self._within_reach(failures, batch), failures))
+        runs = spans.groupBy(*PRODUCT_LABEL, F.col("run_start").alias("first_ts")).agg(
+            F.max("last_ts").alias("last_ts"),
+            F.sum("failed_rows").alias("failed_rows"),
+            F.bool_and("stored").alias("stored"),
+        )
+        absorbed = join_on(spans.where("stored").select(key), runs.select(key), key, "left_anti")
+        current = self._count_orders(runs.where(~F.col("stored")), failures, batch)
+        gone = absorbed.withColumn(DELETED, F.lit(True))
+        rows = current.withColumn(DELETED, F.lit(False)).unionByName(gone, allowMissingColumns=True)
+        self.table.upsert(rows, batch)
+
+    def _within_reach(self, failures: DataFrame, batch: int) -> DataFrame:
+        """The stored incidents that come within ``gap`` of the span of their product's failures."""
+        earliest = times.shifted(F.min("timestamp"), -self.gap)
+        first_day = failures.agg(times.period_of(earliest, times.DAY)).first()[0]
+        reach = failures.groupBy(*PRODUCT_LABEL).agg(
+            earliest.alias("earliest"), times.shifted(F.max("timestamp"), self.gap).alias("latest")
+        )
+        recent = self.table.read(batch, dated=True).where(F.unix_date("event_date") >= first_day)
+        return (
+            join_on(recent, reach, PRODUCT_LABEL, "inner")
+            .where("last_ts >= earliest AND first_ts <= latest")
+            .select(*PRODUCT_LABEL, "first_ts", "last_ts", "failed_rows")
         )
-        current = self._count_orders(changed, failures, batch).withColumn(DELETED, F.lit(False))
-        gone = absorbed.select(*key, F.lit(True).alias(DELETED))
-        self.table.upsert(current.unionByName(gone, allowMissingColumns=True), batch)
 
     def _chain(self, incidents: DataFrame, failures: DataFrame) -> DataFrame:
-        """The new failures, as one span per period, chained with their products' incidents."""
+        """The new failures, as one span per period, chained with the stored ``incidents``."""
         new = failures.groupBy(*PRODUCT_LABEL, "period").agg(
             F.min("timestamp").alias("first_ts"),
             F.max("timestamp").alias("last_ts"),
             F.count("*").alias("failed_rows"),
             F.lit(False).alias("stored"),
         )
-        products = failures.select(PRODUCT_LABEL).distinct()
-        old = join_on(incidents, products, PRODUCT_LABEL, "left_semi").drop("failed_orders")
-        spans = new.drop("period").unionByName(old.withColumn("stored", F.lit(True)))
+        spans = new.drop("period").unionByName(incidents.withColumn("stored", F.lit(True)))
         return Timeline(PRODUCT_LABEL, ["first_ts", "stored"]).runs(spans, "last_ts", self.gap)
 
     def _count_orders(self, incidents: DataFrame, failures: DataFrame, batch: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Unlike polling, these count every row exactly once, in the window of its own timestamp. Counts are
 stored as soon as they change, so the newest window of a quiet shop does not wait for later data.
+Each job also keeps a notification per window in the outbox, as of the window's end.
 """
 
 from datetime import timedelta
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.functions.terms import is_failed
+from shelfwatch.functions.times import utc_date
 from shelfwatch.operators import alerts
 from shelfwatch.operators.alerts import CADENCE, PRODUCT_LABEL
-from shelfwatch.schemas import ALERT, LABEL, LONG, TEXT, TIMESTAMP, record
-from shelfwatch.sources.tables import UpsertTable
+from shelfwatch.schemas import LABEL, LONG, TEXT, TIMESTAMP, record
+from shelfwatch.sources.folders import materialize
+from shelfwatch.sources.tables import DatedTable
 from shelfwatch.sources.workspace import Workspace
-from shelfwatch.streaming.job import StreamingJob, interval
+from shelfwatch.streaming.job import StreamingJob, interval, on_dates_of
 
 _WINDOW = record(window_start=TIMESTAMP, window_end=TIMESTAMP)
 
@@ -49,29 +52,47 @@ class WindowCounts(StreamingJob):
             .drop("window")
         )
 
+    def _whole_windows(self, table: DatedTable, changed: DataFrame, batch: int) -> DataFrame:
+        """Store the ``changed`` counts, and return all counts of their windows."""
+        table.upsert(changed, batch)
+        windows = changed.select("window_start", utc_date("window_start").alias("event_date"))
+        nearby = on_dates_of(table.read(batch + 1, dated=True), windows)
+        return nearby.join(windows.distinct(), windows.columns, "left_semi")
+
+    def _notify(self, name: str, counts: DataFrame, batch: int) -> None:
+        dated = counts.withColumnRenamed("window_end", "as_of")
+        messages = alerts.notifications(dated, self.length)
+        self.workspace.outbox().revisable(name).upsert(messages, batch)
+
 
 class StockoutWindows(WindowCounts):
     """Failed orders per window and product."""
 
     @property
-    def table(self) -> UpsertTable:
-        return UpsertTable(
+    def table(self) -> DatedTable:
+        return DatedTable(
             self.workspace.table_folder("stockout_windows"),
             record(_WINDOW, LABEL, failed_orders=LONG),
             ["window_start", *PRODUCT_LABEL],
+            "window_start",
         )
 
     def start(self, orders: DataFrame) -> StreamingQuery:
         counts = self._count(orders.where(is_failed()), PRODUCT_LABEL, "failed_orders")
-        return self._start("stockout-windows", counts, self.table.upsert)
+        return self._start("stockout-windows", counts, self._store)
+
+    def _store(self, changed: DataFrame, batch: int) -> None:
+        counts = self._whole_windows(self.table, changed, batch)
+        signals = {"alert_type": F.lit(alerts.STOCKOUT), "rows": F.col("failed_orders")}
+        self._notify("stockout-windows", counts.withColumns(signals), batch)
 
 
 class HealthWindows(WindowCounts):
-    """One health notification per window with dead letters, as of the window's end."""
+    """One health notification per window with dead letters."""
 
     @property
-    def table(self) -> UpsertTable:
-        return UpsertTable(self.workspace.table_folder("health_windows"), ALERT, ["as_of"])
+    def table(self) -> DatedTable:
+        return self.workspace.outbox().revisable("health-windows")
 
     def start(self, letters: DataFrame) -> StreamingQuery:
         counts = self._count(letters, [], "dead_letters").withColumnRenamed("window_end", "as_of")
@@ -80,14 +101,15 @@ class HealthWindows(WindowCounts):
 
 
 class WindowAlerts(WindowCounts):
-    """An outbox with one row per window and alert type, for both checks at once."""
+    """One row per window and alert type, for both checks at once."""
 
     @property
-    def table(self) -> UpsertTable:
-        return UpsertTable(
-            self.workspace.table_folder("window_outbox"),
+    def table(self) -> DatedTable:
+        return DatedTable(
+            self.workspace.table_folder("window_alerts"),
             record(window_start=TIMESTAMP, alert_type=TEXT, row_count=LONG, item_count=LONG),
             ["window_start", "alert_type"],
+            "window_start",
         )
 
     def start(self, orders: DataFrame, letters: DataFrame) -> StreamingQuery:
@@ -99,16 +121,15 @@ class WindowAlerts(WindowCounts):
         # A stream cannot count distinct products, so the changed windows are summed up again from
         # their counts per product.
         alert = self.table.keys
-        details = UpsertTable(
-            self.workspace.table_folder("window_outbox_details"),
+        details = DatedTable(
+            self.workspace.table_folder("window_alert_details"),
             record(_WINDOW, LABEL, alert_type=TEXT, rows=LONG),
             [*alert, *PRODUCT_LABEL],
+            "window_start",
         )
-        details.upsert(changed, batch)
-        totals = (
-            details.read(before=batch + 1)
-            .join(changed.select(alert).distinct(), alert, "left_semi")
-            .groupBy(*alert)
-            .agg(F.sum("rows").alias("row_count"), alerts.item_count(F.sum("rows"), F.count("*")))
+        counts = materialize(self._whole_windows(details, changed, batch))
+        totals = counts.groupBy(*alert).agg(
+            F.sum("rows").alias("row_count"), alerts.item_count(F.sum("rows"), F.count("*"))
         )
+        self._notify("window-alerts", counts, batch)
         self.table.upsert(totals, batch)
