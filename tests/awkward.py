@@ -15,6 +15,8 @@ CATEGORIES = ["Skin", "skin", "Hair", ""]
 STATUSES = ["completed"] * 5 + ["failed"] * 5 + ["FAILED", "failed ", "cancelled"]
 PRICES = [9.5, 9.5, 20.0, 0.1, 1e-7, 1e22, 0.0, -5.0, float("nan"), float("inf")]
 ANCHORS = [0, -300, -600, -3600, -5400, -86400, -2 * 86400, -4 * 86400, -14 * 86400, 7200]
+# The last two are where the rehearsed outage of the feeds begins and ends.
+CHANGE_ANCHORS = [*ANCHORS[:-2], 56 * 3600, 64 * 3600]
 OFFSETS = [0, 0, 0, 1e-6, -1e-6, 1, 2, -2, 2.000001, 60, -60, 299.5, 300, 1800, -1800]
 BAD_TIMES = ["", "soon", "2025", "2025-02-30T00:00:00", "2025-03-16 10:00:00", "10:30:00"]
 
@@ -132,7 +134,7 @@ class _Shop:
             {
                 "change_id": number,
                 "operation_type": self.pick(operations),
-                "wall_time": self.time(),
+                "wall_time": self.time(CHANGE_ANCHORS),
                 "document_id": self.maybe(self.document_id()),
                 "full_document": self.maybe(self.stored(make)),
                 "updated_fields": self.pick([None, [], ["channel", None]]),

@@ -3,14 +3,16 @@
 import itertools
 import random
 import re
+import time
 
 import pytest
 
 from shelfwatch.operators.admission import admit_requests, stock_movements
 from shelfwatch.operators.service_level import stock_for_service_level
 from shelfwatch.plans import admission, admission_sql
+from shelfwatch.streaming.orders import OrderIntake
 from tests import plain
-from tests.support import assert_same, at, dicts, frame, run_sql, tuples
+from tests.support import assert_same, at, dicts, frame, run_sql, tuples, write_tables
 
 HUGE = 2**63 - 1
 
@@ -107,3 +109,40 @@ def test_the_least_stock_is_found_although_more_can_do_worse(spark, tiny_slices,
 def test_an_outsize_request_is_simply_left_to_fail(spark):
     result = stock_for_service_level(*shop(spark, {"p": (0, [1, HUGE, HUGE] + [2] * 37)}))
     assert tuples(result, "needed_stock", "completed_requests") == [(75, 38)]
+
+
+def test_bulk_requests_of_every_size_do_not_take_quadratic_time(spark):
+    draw = random.Random(0)
+    quantities = [int(10 ** draw.uniform(0, 12)) for _ in range(9999)]
+    started = time.monotonic()
+    [row] = dicts(stock_for_service_level(*shop(spark, {"p": (0, quantities)})))
+    assert time.monotonic() - started < 30
+    enough, too_little = (plain.admit(row["needed_stock"] - less, quantities) for less in (0, 1))
+    assert sum(map(bool, too_little)) < sum(map(bool, enough)) == 9500
+
+
+def test_restocks_raise_the_stock_of_a_product_cut_into_slices(
+    spark, tiny_slices, workspace, tmp_path
+):
+    draw, requests, restocks, expected, ledger = random.Random(0), [], [], [], []
+    for product, stock, delivery in [("scarce", 5, 9), ("vast", HUGE, HUGE), ("in debt", -30, 4)]:
+        for n in range(90):
+            key = {"id": f"{product}-{n:03}", "product_id": product}
+            if n % 7 == 6:
+                levels = {"quantity_before": 0, "quantity_after": delivery}
+                restocks.append(key | levels | {"movement_type": "restock", "landed_ts": at(n)})
+                stock += delivery
+                ledger.append((key["id"], "restock", stock if stock <= HUGE else None))
+            wanted = draw.choice([1, 2, 3, HUGE if product == "vast" and n > 40 else 2])
+            requests.append(key | {"requested_quantity": wanted, "timestamp": at(n)})
+            stock -= (taken := wanted if wanted <= stock else 0)
+            expected.append((key["id"], taken, stock if stock <= HUGE else None))
+            ledger += [(key["id"], "reduction", expected[-1][2])] * bool(taken)
+    opening = {"scarce": 5, "vast": HUGE, "in debt": -30}
+    products = [{"product_id": key, "opening_stock": stock} for key, stock in opening.items()]
+    tables = {"order_requests": requests, "inventory_events": restocks * 2, "products": products}
+    data_dir = write_tables(tmp_path / "input", tables)
+    orders = admission.live_order_intake(spark, data_dir, workspace.root.path)
+    assert tuples(orders, "id", "quantity", "stock_after") == sorted(expected)
+    movements = OrderIntake(workspace).movements.read()
+    assert tuples(movements, "id", "movement_type", "quantity_after") == sorted(ledger)

@@ -12,6 +12,7 @@ from shelfwatch.operators import alerts
 from shelfwatch.plans import alerts_sql
 from shelfwatch.plans.alerts import stockout_recent, stream_health_windows
 from shelfwatch.sources.inputs import read_tables
+from shelfwatch.sources.tables import BATCHES_PER_COMPACTION_SETTING
 from tests.support import (
     assert_same,
     at,
@@ -19,6 +20,7 @@ from tests.support import (
     frame,
     physical_plan,
     run_sql,
+    settings,
     tuples,
     write_tables,
 )
@@ -79,8 +81,8 @@ def test_nothing_fires_when_nothing_is_recent(workspace, orders, letters):
 
 def test_a_retry_adds_no_alert_but_the_next_check_fires_again(workspace, orders, letters):
     for as_of in (at(), at(), at(300)):
-        outbox = run_checks(workspace, as_of, orders=orders, letters=letters)
-    assert tuples(outbox, "as_of", "alert_type", "item_count") == [
+        run_checks(workspace, as_of, orders=orders, letters=letters)
+    assert tuples(workspace.outbox().read(), "as_of", "alert_type", "item_count") == [
         (at(), "health", 3),
         (at(), "stockout", 2),
         (at(300), "health", 1),
@@ -88,6 +90,20 @@ def test_a_retry_adds_no_alert_but_the_next_check_fires_again(workspace, orders,
     ]
 
 
+def test_a_check_returns_only_its_own_alert_from_a_shared_outbox(workspace, orders, letters):
+    run_checks(workspace, at(300), orders=orders, letters=letters)
+    run_checks(workspace, at(), letters=letters)
+    fired = run_checks(workspace, at(), orders=orders)
+    assert tuples(fired, "as_of", "alert_type") == [(at(), "stockout")]
+
+
+def test_a_missed_check_can_be_made_up_after_a_compaction(spark, workspace, orders):
+    with settings(spark, {BATCHES_PER_COMPACTION_SETTING: "1"}):
+        for as_of in (at(300), at(), at(-1), at()):
+            assert tuples(run_checks(workspace, as_of, orders=orders), "as_of") == [(as_of,)]
+    assert tuples(workspace.outbox().read(), "as_of") == [(at(-1),), (at(),), (at(300),)]
+
+
 def test_a_broken_check_does_not_suppress_the_other(workspace, orders, letters):
     unreadable = letters.withColumn("timestamp", F.raise_error("unreadable").cast("timestamp"))
     with pytest.raises(ExceptionGroup):
@@ -102,6 +118,10 @@ def test_missed_checks_are_caught_up_without_repeats(spark, workspace, awkward_d
     for until in (at(days=-2), at(-3599), at(-5400), at(), at()):
         outbox = catch_up_checks(workspace, *tables, until)
     assert_same(outbox, run_sql(alerts_sql.SCHEDULED_ALERT_RUNS, awkward_dir))
+    sent = dicts(workspace.outbox().read())
+    assert tuples(sent, "as_of", "alert_type", "item_count") == tuples(outbox.drop("row_count"))
+    stockouts = [row for row in sent if row["alert_type"] == "stockout"]
+    assert all(row["body"].count("\n- ") == row["item_count"] for row in stockouts)
 
 
 def test_the_check_pushes_its_filters_into_the_scan(spark, shop_dir):

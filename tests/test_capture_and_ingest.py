@@ -88,11 +88,33 @@ def test_an_idle_feed_keeps_beating_and_outlives_the_other(spark, workspace, tmp
         before = beats()
         wait_until(lambda: beats()["orders"] >= before["orders"] + 3)
         assert beats()["inventory"] <= before["inventory"] + 1
+        wait_until(lambda: tuples(workspace.outbox().read(), "alert_type") == [("crash",)])
+        reports = workspace.crash_reports().read()
+        assert tuples(reports, "feed", "stage") == [("inventory", "publish")]
         write_tables(tmp_path / "input", awkward_tables(seed=4, size=20), part=1)
         wait_until(lambda: workspace.topic(ORDERS).read().count() == 20)
     assert len(outcome.exception().exceptions) == 1
 
 
+def test_a_standing_supervisor_revives_a_stage_once_its_input_is_mended(spark, workspace, tmp_path):
+    tables = awkward_tables(seed=4, size=20)
+    data_dir = write_tables(tmp_path / "input", tables)
+    file = tmp_path / "input/order_changes.parquet/part-0.parquet"
+    content = file.read_bytes()
+    # Made unreadable on purpose.
+    file.write_bytes(bytes(len(content)))
+
+    def published(feed) -> int:
+        return workspace.topic(feed).read().count()
+
+    with running(spark, capture.supervised_feeds, spark, data_dir, workspace.root.path, 5 * MOMENT):
+        wait_until(lambda: published(INVENTORY) == 20 and workspace.crash_reports().read().count())
+        assert published(ORDERS) == 0
+        file.write_bytes(content)
+        wait_until(lambda: published(ORDERS) == 20 and workspace.landed(ORDERS).read().count())
+    assert set(tuples(workspace.crash_reports().read(), "feed", "stage")) == {("orders", "publish")}
+
+
 def test_the_whole_system_runs_continuously(spark, workspace, tmp_path):
     tables = awkward_tables(seed=5, size=60)
     data_dir = write_tables(tmp_path / "input", {})
@@ -153,3 +175,15 @@ def test_compaction_leaves_every_order_in_one_file_per_date(spark, request, work
     for _ in range(2):
         result = ingest.compact_landed_orders(spark, data_dir, workspace.root.path)
         assert_same(result, run_sql(expected, data_dir))
+
+
+def test_the_tables_that_checks_read_are_compacted_in_place(spark, workspace, tmp_path):
+    messages, shop = awkward_tables(seed=6, size=90)["feed_messages"], workspace.root.path
+    for part in range(2):
+        data_dir = write_tables(tmp_path / "input", {"feed_messages": messages[part::2]}, part)
+        ingest.stream_dead_letters(spark, data_dir, shop)
+    before = {name: table.read().toArrow() for name, table in workspace.landed_tables().items()}
+    assert set(tuples(ingest.compact_landed_tables(spark, shop, shop), "data_files")) == {(1,)}
+    for name, table in workspace.landed_tables().items():
+        assert all("/base/" in file for file in table.read().inputFiles())
+        assert_same(table.read(), before[name])

@@ -9,10 +9,22 @@ import pytest
 
 from shelfwatch.models.demand_shapes import cluster_demand_shapes
 from shelfwatch.models.forecast import forecast_demand
+from shelfwatch.models.risk import product_days
 from shelfwatch.plans import planning
 from shelfwatch.plans.planning import BACKTEST_AS_OF
 from shelfwatch.plans.shared_sql import FIRST_ORDERS
-from tests.support import assert_same, at, dicts, frame, run_sql, stored_rows, tuples, write_tables
+from shelfwatch.sources.inputs import read_tables
+from tests.support import (
+    assert_same,
+    at,
+    dicts,
+    frame,
+    run_sql,
+    settings,
+    stored_rows,
+    tuples,
+    write_tables,
+)
 
 each_scale = pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 
@@ -163,6 +175,13 @@ class TestDemandShapes:
         backwards = write_tables(tmp_path, {"order_events": orders[::-1]})
         assert_same(*(planning.demand_shape_clusters(spark, d) for d in (shop_dir, backwards)))
 
+    def test_does_not_depend_on_the_number_of_tasks(self, spark, shop_dir):
+        expected = tuples(planning.demand_shape_clusters(spark, shop_dir), "product_id", "cluster")
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            spread = planning.demand_shape_clusters(spark, shop_dir)
+        assert len(spread.inputFiles()) > 1
+        assert tuples(spread, "product_id", "cluster") == expected
+
     def test_fewer_shapes_than_clusters(self, spark):
         moments = {"a": [at(hours=3)] * 20, "b": [at(hours=3)] * 25, "rare": [at()] * 19}
         result = cluster_demand_shapes(orders_at(spark, moments))
@@ -210,3 +229,15 @@ class TestRecommendations:
     def test_ignore_later_orders(self, spark, shop_dir, history_dir):
         job = planning.substitute_recommendations
         assert_same(job(spark, shop_dir), job(spark, history_dir))
+
+
+def test_an_order_of_two_months_ago_still_counts_in_the_forecast(spark):
+    orders = orders_at(spark, {"a": [at(days=-60)]})
+    products = frame(spark, "products", [{"product_id": "a"}])
+    assert all(row["forecast"] > 0 for row in dicts(forecast_demand(orders, products, at().date())))
+
+
+def test_bounding_the_training_days_changes_no_examples_features(spark, shop_dir):
+    tables = read_tables(spark, shop_dir, "order_events", "inventory_events", "products")
+    every, recent = (product_days(*tables, BACKTEST_AS_OF.date(), 1, days) for days in (None, 2))
+    assert tuples(recent) == tuples(every.where("risk_date >= DATE '2025-03-12'"))

@@ -1,6 +1,7 @@
 """Stops, crashes and arrival order must not change what a job ends up with."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Lock
 
@@ -8,19 +9,20 @@ import pytest
 
 from shelfwatch.catalog import JOBS
 from shelfwatch.feeds import FEEDS
+from shelfwatch.plans.shared_sql import judged
 from shelfwatch.sources.folders import Folder
 from shelfwatch.sources.tables import BATCHES_PER_COMPACTION_SETTING, Batches
 from shelfwatch.sources.workspace import Workspace
 from shelfwatch.streaming.orders import OrderAdmission
 from tests.awkward import awkward_tables
-from tests.support import assert_same, run_sql, settings, sql_of, tuples, write_tables
+from tests.support import assert_same, at, run_sql, settings, sql_of, tuples, write_tables
 
 # Jobs that accept their input in any order, with the number of writes in one of their batches.
 UNORDERED_STREAMS = {
-    "changes_to_alerts": 9,
+    "changes_to_alerts": 10,
     "stream_ingest_orders": 2,
     "stream_ingest_inventory": 2,
-    "stream_stockout_windows": 1,
+    "stream_stockout_windows": 2,
     "stream_health_windows": 1,
     "stream_stockouts_from_messages": 3,
     "stream_stockout_incidents": 2,
@@ -29,13 +31,33 @@ UNORDERED_STREAMS = {
     "stream_inventory_mirror": 1,
     "stream_unmatched_orders": 2,
     "stream_sales_velocity": 1,
+    "refresh_sales_report": 2,
+    "backfill_ingest": 7,
+    "change_listener_restart": 8,
+    "stream_ingest_restart": 5,
 }
 
-# Jobs that read their whole input, with the writes after which successive runs are made to die.
+# Jobs that need later files to hold later rows, with the same number.
+ORDERED_STREAMS = {
+    "requests_to_alerts": 9,
+    "stream_dedup_orders": 1,
+    "stream_order_admission": 3,
+    "stream_low_stock_warnings": 3,
+    "live_order_intake": 3,
+    "live_alert_service": 5,
+}
+ARRIVAL_COLUMNS = {
+    "order_requests": "timestamp",
+    "order_events": "landed_ts",
+    "inventory_events": "landed_ts",
+    "feed_messages": "publish_ts",
+}
+
+# Jobs on an input that stays as it is, with the writes after which successive runs are made to die.
 RESUMABLE_JOBS = {
-    "stream_dedup_orders": [3, 1, 1],
-    "stream_order_admission": [3, 4, 2],
-    "stream_low_stock_warnings": [3, 3, 1],
+    "stream_dedup_orders": [1],
+    "stream_order_admission": [1, 1, 1],
+    "stream_low_stock_warnings": [1, 1, 1],
     "backfill_ingest": [1],
     "merge_staged_orders": [1, 1, 1],
     "apply_order_changes": [1, 1],
@@ -43,38 +65,95 @@ RESUMABLE_JOBS = {
     "scheduled_alert_runs": [1],
 }
 
+# For each workspace that is to crash, the writes that it has left.
+_writes_left: dict[str, int] = {}
 
-@contextmanager
-def crash_after(writes: int):
-    """Let a job publish so many folders, then kill it before it can record its progress."""
-    publish, lock, done = Folder.publish_as, Lock(), []
+
+@pytest.fixture(scope="module", autouse=True)
+def staged_crashes():
+    publish, lock = Folder.publish_as, Lock()
 
     def publish_and_die(folder: Folder, target: Folder) -> None:
         with lock:
-            if len(done) < writes:
+            doomed = [root for root in list(_writes_left) if target.path.startswith(f"{root}/")]
+            if all(_writes_left[root] for root in doomed):
                 publish(folder, target)
-                done.append(target)
-            if len(done) == writes:
+                _writes_left.update({root: _writes_left[root] - 1 for root in doomed})
+            if not all(_writes_left[root] for root in doomed):
                 raise OSError("crash staged by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "publish_as", publish_and_die)
         yield
-    assert len(done) == writes
 
 
-@pytest.mark.parametrize("job", UNORDERED_STREAMS)
-def test_rows_in_any_order_over_batches_with_crashes(spark, tmp_path, job):
+@contextmanager
+def crash_after(writes: int, work_dir: str):
+    """Let a job publish so many folders, then kill it before it can record its progress."""
+    _writes_left[work_dir] = writes
+    with pytest.raises(Exception):
+        yield
+    assert _writes_left.pop(work_dir) == 0
+
+
+def shuffled_third(name: str, rows: list[dict], part: int) -> list[dict]:
+    return rows[part::3]
+
+
+def consecutive_third(name: str, rows: list[dict], part: int) -> list[dict]:
+    if name not in ARRIVAL_COLUMNS:
+        return [] if part else rows
+    cuts = [at(days=-1), at(-300)]
+    return [row for row in rows if sum(row[ARRIVAL_COLUMNS[name]] > cut for cut in cuts) == part]
+
+
+def run_on_growing_tables(spark, folder, job: str):
     tables, draw = awkward_tables(seed=2), random.Random(job)
-    data_dir, work_dir = tmp_path / "input", str(tmp_path / "work")
-    crashes = [None, draw.randint(1, max(UNORDERED_STREAMS[job] - 1, 1)), UNORDERED_STREAMS[job]]
-    for part, writes in enumerate(crashes):
-        write_tables(data_dir, {name: rows[part::3] for name, rows in tables.items()}, part)
+    third = consecutive_third if job in ORDERED_STREAMS else shuffled_third
+    most, work_dir = (UNORDERED_STREAMS | ORDERED_STREAMS)[job], str(folder / "work")
+    for part, writes in enumerate([None, draw.randint(1, max(most - 1, 1)), most]):
+        arrivals = {name: third(name, rows, part) for name, rows in tables.items()}
+        data_dir = write_tables(folder / "input", arrivals, part)
         if writes:
-            with crash_after(writes):
-                JOBS[job](spark, str(data_dir), work_dir)
-        result = JOBS[job](spark, str(data_dir), work_dir)
-    assert_same(result, run_sql(sql_of(job), str(data_dir)))
+            with crash_after(writes, work_dir):
+                JOBS[job](spark, data_dir, work_dir)
+        result = JOBS[job](spark, data_dir, work_dir)
+    return result.toArrow(), run_sql(sql_of(job), data_dir)
+
+
+class TestGrowingTablesWithCrashes:
+    @pytest.fixture(scope="class")
+    def runs(self, request, spark, tmp_path_factory):
+        """The selected jobs, started together: one job on small tables leaves cores idle."""
+        selected = [item for item in request.session.items if item.cls is request.cls]
+        with ThreadPoolExecutor(4) as pool:
+            yield {
+                job: pool.submit(run_on_growing_tables, spark, tmp_path_factory.mktemp(job), job)
+                for job in (item.callspec.params["job"] for item in selected)
+            }
+            pool.shutdown(cancel_futures=True)
+
+    @pytest.mark.parametrize("job", ORDERED_STREAMS | UNORDERED_STREAMS)
+    def test_equals_one_run_over_all_rows(self, runs, job):
+        assert_same(*runs[job].result())
+
+
+def test_compacting_a_growing_table_stores_all_of_it(spark, tmp_path):
+    orders = awkward_tables(seed=2, size=40)["order_events"]
+    for part in range(2):
+        data_dir = write_tables(tmp_path / "input", {"order_events": orders[part::2]}, part)
+        dates = JOBS["compact_landed_orders"](spark, data_dir, str(tmp_path / "work"), appends=3)
+    assert sum(rows for [rows] in tuples(dates, "row_count")) == len(orders)
+
+
+def test_merging_a_growing_topic_quarantines_each_refused_message_once(spark, workspace, tmp_path):
+    messages = awkward_tables(seed=2)["feed_messages"]
+    for part in range(2):
+        data_dir = write_tables(tmp_path / "input", {"feed_messages": messages[part::2]}, part)
+        JOBS["merge_staged_orders"](spark, data_dir, workspace.root.path)
+    refused = f"SELECT message_id FROM {judged('orders')} WHERE failure_reason NOT NULL"
+    quarantined = workspace.dead_letters("quarantine").read().select("message_id")
+    assert_same(quarantined, run_sql(refused, data_dir))
 
 
 @pytest.mark.parametrize(
@@ -94,7 +173,7 @@ def test_tables_that_compact_themselves_midstream(spark, tmp_path, job):
 @pytest.mark.parametrize("job", RESUMABLE_JOBS)
 def test_interrupted_and_repeated_runs_end_alike(spark, awkward_dir, tmp_path, job):
     for writes in RESUMABLE_JOBS[job]:
-        with crash_after(writes):
+        with crash_after(writes, str(tmp_path)):
             JOBS[job](spark, awkward_dir, str(tmp_path))
     for _ in range(2):
         assert_same(JOBS[job](spark, awkward_dir, str(tmp_path)), run_sql(sql_of(job), awkward_dir))
@@ -117,7 +196,7 @@ def test_a_micro_batch_that_is_lost_from_memory_is_recomputed_alike(
 
 
 def test_streamed_admission_records_one_movement_per_completed_order(spark, awkward_dir, tmp_path):
-    with crash_after(4):
+    with crash_after(1, str(tmp_path)):
         JOBS["stream_order_admission"](spark, awkward_dir, str(tmp_path))
     JOBS["stream_order_admission"](spark, awkward_dir, str(tmp_path))
     movements = OrderAdmission(Workspace(spark, str(tmp_path))).movements.read()
@@ -129,7 +208,7 @@ def test_replaying_a_growing_dead_letter_table_lands_each_letter_once(spark, tmp
     letters = awkward_tables(seed=3)["failed_events"]
     data_dir = write_tables(tmp_path / "input", {"failed_events": letters[:200]})
     workspace = Workspace(spark, str(tmp_path / "work"))
-    with crash_after(2):
+    with crash_after(2, workspace.root.path):
         JOBS["dead_letter_replay"](spark, data_dir, workspace.root.path)
     write_tables(tmp_path / "input", {"failed_events": letters[150:]}, part=1)
     for _ in range(3):

@@ -97,3 +97,23 @@ def test_a_product_that_is_stocked_only_for_short_sales_is_not_blown_up(spark, s
     best_seller = max(dicts(estimates), key=lambda row: row["units_sold"])
     assert best_seller["traffic_missed"] > 0.5
     assert best_seller["silent_units"] < best_seller["units_sold"]
+
+
+def test_a_stockout_that_began_weeks_ago_still_hides_demand_and_needs_a_restock(spark):
+    def row(key: str, day: float, **fields) -> dict:
+        return dict(id=key, product_id="gone", timestamp=at(days=day), landed_ts=at()) | fields
+
+    sale = {"order_status": "completed", "quantity": 2}
+    orders = [row(f"a{day}", day, **sale) for day in range(-90, -20)]
+    orders += [row(f"b{day}", day, **sale, product_id="other") for day in range(-90, 0)]
+    orders += [row(f"c{n}", -19.5, order_status="failed", customer_id=str(n)) for n in range(20)]
+    tables = (
+        frame(spark, "order_events", orders),
+        frame(spark, "inventory_events", [row("last", -20, quantity_after=0)]),
+        frame(spark, "products", [{"product_id": "gone", "opening_stock": 140}]),
+    )
+    [hidden] = dicts(estimate_hidden_demand(*tables, at()))
+    assert (hidden["sold_out_hours"], hidden["units_sold"]) == (20 * 24, 140)
+    assert hidden["hidden_units"] >= hidden["attempted_units"] == 40
+    [proposal] = dicts(plan_restocks(*tables, at()))
+    assert proposal["urgency"] == "sold_out" and proposal["order_quantity"] >= 16

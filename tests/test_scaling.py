@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.catalog import JOBS
+from shelfwatch.operators.admission import enrich_requests
 from shelfwatch.operators.keyed import join_on, last_landed_between
-from tests.support import at, frame, physical_plan, settings, tuples
+from shelfwatch.streaming.stockouts import StockoutIncidents
+from tests.support import at, frame, physical_plan, settings, tuples, write_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 EAGER_SPLITTING = {
@@ -24,6 +26,64 @@ def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark):
     assert "skew=true" in physical_plan(joined)
 
 
+def hot_rows(spark):
+    """Rows with a long ``id``, a third of them with the ``key`` 0."""
+    key = F.when(F.col("id") % 3 > 0, F.col("id") % 997 + 1).otherwise(0).cast("string")
+    return spark.range(60_000, numPartitions=8).select(key.alias("key"), F.expr("md5(id || '') id"))
+
+
+def test_a_hot_products_requests_are_split_when_enriched(spark):
+    requests = hot_rows(spark).withColumnRenamed("key", "product_id")
+    products = frame(spark, "products", [{"product_id": str(key)} for key in range(998)])
+    with settings(spark, NO_BROADCASTS | EAGER_SPLITTING):
+        enriched = enrich_requests(requests, products)
+        assert len(enriched.collect()) == 60_000
+    assert "skew=true" in physical_plan(enriched)
+
+
+def test_a_hot_incidents_orders_are_split_when_counted(spark, workspace):
+    label = {"product_name": F.col("key"), "category": F.lit("c")}
+    moment = {"timestamp": F.timestamp_micros(F.lit(0)), "period": F.lit(0)}
+    failures = hot_rows(spark).withColumns(label | moment).drop("key")
+    incidents = failures.selectExpr(*label, "timestamp AS first_ts", "timestamp AS last_ts")
+    with settings(spark, NO_BROADCASTS | EAGER_SPLITTING):
+        counted = StockoutIncidents(workspace)._count_orders(incidents.distinct(), failures, 0)
+        assert sum(row["failed_orders"] for row in counted.collect()) == 60_000
+    assert "skew=true" in physical_plan(counted)
+
+
+def test_a_hot_date_is_compacted_by_several_tasks(spark, tmp_path):
+    orders = [
+        {"id": str(n**3), "timestamp": at(days=n % 30 if n % 3 else 0), "landed_ts": at(n)}
+        for n in range(9000)
+    ]
+    data_dir = write_tables(tmp_path, {"order_events": orders})
+    with settings(spark, EAGER_SPLITTING):
+        dates = JOBS["compact_landed_orders"](spark, data_dir, appends=8)
+    assert max(tuples(dates, "row_count", "data_files")) >= (3000, 3)
+
+
+@pytest.mark.parametrize(
+    "job", ["stream_stockout_incidents", "changes_to_alerts", "refresh_sales_report"]
+)
+def test_a_batch_of_current_rows_opens_no_old_date(spark, tmp_path, job):
+    for part, moment in enumerate([at(days=-9), at()]):
+        order = {"product_id": "p", "product_name": "p", "order_status": "failed"}
+        document = order | {"_id": str(part), "timestamp": moment.isoformat()}
+        tables = {
+            "order_events": [order | {"id": str(part), "timestamp": moment, "landed_ts": moment}],
+            "order_changes": [{"change_id": part, "wall_time": moment, "full_document": document}],
+        }
+        old = {file: file.read_bytes() for file in tmp_path.glob("**/event_date=*/*.parquet")}
+        for file in old:
+            # Made unreadable on purpose, while the job runs.
+            file.write_bytes(bytes(len(old[file])))
+        result = JOBS[job](spark, write_tables(tmp_path / "in", tables, part), f"{tmp_path}/work")
+        for file in old:
+            file.write_bytes(old[file])
+    assert old and result.count() == 2
+
+
 @pytest.mark.parametrize("job", ["enrich_requests", "current_stock", "fast_sellers", "stock_cover"])
 def test_the_catalogue_is_never_forced_into_a_broadcast(spark, shop_dir, job):
     with settings(spark, NO_BROADCASTS):

@@ -49,6 +49,19 @@ def test_a_late_dead_letter_rewrites_its_windows_notification(spark, workspace,
     ]
 
 
+@pytest.mark.parametrize("job", ["stream_stockout_windows", "changes_to_alerts"])
+def test_a_windows_one_notification_names_all_its_products(spark, workspace, tmp_path, job):
+    for part, name in enumerate(["Soap", "Balm"]):
+        order = {"product_name": name, "category": "Skin", "order_status": "failed"}
+        change = {"change_id": part, "full_document": order | {"timestamp": at(9).isoformat()}}
+        tables = {"order_events": [order | {"timestamp": at(9)}], "order_changes": [change]}
+        JOBS[job](spark, write_tables(tmp_path / "input", tables, part), workspace.root.path)
+    [sent] = dicts(workspace.outbox().read())
+    assert sent["subject"] == "[STOCKOUT ALERT] 2 product(s) out of stock"
+    assert "- Balm (Skin): 1 failed orders\n- Soap (Skin): 1 failed orders" in sent["body"]
+    assert sent["as_of"] == at(300)
+
+
 def test_a_late_failure_joins_two_incidents_and_leaves_neither_behind(spark, workspace, tmp_path):
     for part, failures in enumerate([[("a", 0), ("a", 60)], [("b", 30)]]):
         orders = [

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfwatch.schemas import LONG, TEXT, record
 from shelfwatch.sources.folders import Folder, materialize, scratch_scope, shared_folder
-from shelfwatch.sources.replay import Replay
+from shelfwatch.sources.inputs import read_table, stream_table
+from shelfwatch.sources.replay import Replay, equal_parts
 from shelfwatch.sources.tables import AppendTable, MergeTable, SharedTable, UpsertTable
-from tests.support import assert_same, at, frame, tuples
+from tests.support import assert_same, at, frame, tuples, write_tables
 
 SCHEMA = record(key=TEXT, value=LONG)
 
@@ -104,15 +105,19 @@ def test_writers_of_a_shared_table_number_their_batches_independently(folder, ro
     assert tuples(table.read()) == [("a", 1), ("b", 2)]
 
 
-def test_a_replay_delivers_all_rows_in_order_and_can_be_reopened(spark, folder):
-    history = frame(spark, "id long, ts timestamp", [(n, at(n * 7 % 30)) for n in range(90)])
-    Replay(folder, history, by="ts", deliveries=3).deliver(1)
-    replay = Replay(folder, history, by="ts", deliveries=3)
-    assert replay.waiting() == [1, 2]
+def test_a_replay_delivers_all_rows_in_order_and_takes_up_new_files(spark, folder, tmp_path):
+    def reopened(part: int, seconds: range) -> Replay:
+        beats = [{"ts": at(second * 7 % 30 + 30 * part)} for second in seconds]
+        data_dir = write_tables(tmp_path / "input", {"heartbeats": beats}, part)
+        return Replay(folder, stream_table(spark, data_dir, "heartbeats"), equal_parts("ts", 3))
+
+    reopened(0, range(90)).deliver(last_part=0)
+    replay = reopened(1, range(1))
+    assert replay.waiting() == [(0, 1), (0, 2), (1, 0)]
     replay.deliver()
-    first, second, third = (tuples(replay.table.read_batch(n), "ts") for n in range(3))
-    assert first[-1] < second[0] and second[-1] < third[0]
-    assert_same(replay.table.read(), history)
+    deliveries = [tuples(replay.table.read_batch(n), "ts") for n in replay.table.log.numbers()]
+    assert all(one[-1] < other[0] for one, other in zip(deliveries, deliveries[1:]))
+    assert_same(replay.table.read(), read_table(spark, f"{tmp_path}/input", "heartbeats"))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -73,6 +73,10 @@ REFUSED = [
     (order(category='{"\\ud800": 1, "\\ud801": 2}'), "bad_type:category"),
     (order(category="-1", channel="[]"), "bad_type:category"),
     *[(order(channel=text), "bad_type:channel") for text in ("true", "false", "0.5", "1e400")],
+    *[
+        (order(quantity=text), "bad_type:quantity")
+        for text in ("1e-400", "1e400", "9223372036854775808e0", "3." + "0" * 60 + "1")
+    ],
     (order(category="7", price="true"), "bad_type:category"),
     *[
         (order(quantity=text), "bad_type:quantity")
@@ -128,6 +132,11 @@ ACCEPTED = [
     (order(price='"19.99"'), "price", 19.99),
     (order(price="7"), "price", 7.0),
     (order(price="1e-7"), "price", 1e-7),
+    (order(quantity="9007199254740993e0"), "quantity", 2**53 + 1),
+    (order(quantity="-9.223372036854775808E+18", channel=r'"7 \" -1"'), "quantity", -(2**63)),
+    (order(quantity="1200e-2"), "quantity", 12),
+    (order(quantity="0.0e999"), "quantity", 0),
+    (order(quantity="3." + "0" * 60), "quantity", 3),
     (order(timestamp='"2025-03-17T00:00:00.25Z"'), "timestamp", at(0.25)),
     (order(timestamp='"2025-03-17T05:30:00+05:30"'), "timestamp", at()),
     (order(timestamp='"2025-03-16T00:01:00-23:59"'), "timestamp", at()),
