@@ -10,6 +10,8 @@ from shelfwatch.session import apply_job_defaults
 
 BROADCAST_ROWS = 1_000_000
 
+_TICKETS = 2**52
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return apply_job_defaults(spark).read.parquet(f"{data_dir}/{name}.parquet")
@@ -36,22 +38,23 @@ def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
-def sample_texts(docs: DataFrame, examples: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` distinct rows of ``examples``, each with the ``text`` of its ``doc_id``.
+def sample_texts(docs: DataFrame, limit: int, examples: DataFrame | None = None) -> DataFrame:
+    """At most ``limit`` distinct ids of ``docs``, or rows of ``examples``, each with its ``text``.
 
-    The rows are chosen by a hash, so the sample is the same for any partitioning. An id that
+    They are those with the least hashes, so the sample is the same for any partitioning. An id that
     ``docs`` repeats has the least of its texts; null ids and ids that ``docs`` lacks are not
     chosen.
     """
-    columns = examples.columns
-    chosen = (
-        examples.distinct()
-        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), *columns)
-        .limit(limit)
-    )
+    eligible = docs.select("doc_id").dropna()
+    if examples is not None:
+        eligible = eligible.join(examples.distinct(), "doc_id")
+    # A threshold that about twice as many pass keeps all the others out of the shuffle.
+    ticket = F.pmod(F.xxhash64("doc_id"), F.lit(_TICKETS))
+    share = 2 * (limit + 50) / max(eligible.agg(F.approx_count_distinct("doc_id")).first()[0], 1)
+    likely = eligible.where(ticket < share * _TICKETS).distinct()
+    chosen = likely.orderBy(ticket, *likely.columns).limit(limit)
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return found.groupBy(*columns).agg(F.min("text").alias("text"))
+    return found.groupBy(*chosen.columns).agg(F.min("text").alias("text"))
 
 
 def numbered(rows: DataFrame, key: str, order: Sequence[str], buckets: int) -> DataFrame:

@@ -90,7 +90,11 @@ class Design:
         least_weight: float = -np.inf,
         epochs: int = 300,
     ) -> LinearScorer:
-        """Minimise a risk with Adam from zero weights; ``slope`` is its gradient in margins."""
+        """Minimise a risk, whose gradient in the margins is ``slope``, from zero weights.
+
+        This is Adam with one scale for all weights. With a scale each, a feature that fits a few
+        examples by chance would grow as fast as one that explains them all.
+        """
         parameters = np.r_[np.zeros(len(self.slots)), bias]
         steps = np.r_[np.full(len(self.slots), step), 0.05]
         mean, square = np.zeros((2, len(parameters)))
@@ -103,6 +107,7 @@ class Design:
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             scale = np.sqrt(square / (1 - 0.99**epoch)) + 1e-12
+            scale[:-1] = scale[:-1].max(initial=0)
             parameters -= steps * (1 - epoch / (epochs + 1)) * mean / (1 - 0.9**epoch) / scale
             np.maximum(weights, least_weight, out=weights)
         return LinearScorer(self.features, self.slots, parameters[:-1], float(parameters[-1]))

@@ -129,12 +129,12 @@ def train_quality_classifier(
     label_model = fit_label_model(docs, labellers)
     target = label_model.posterior(votes(F.col("text"), labellers)).alias("target")
     with scratch_scope():
-        sample = sample_texts(docs, docs.select("doc_id"), max_examples).select("*", target)
+        sample = sample_texts(docs, max_examples).select("*", target)
         design = gather_design(materialize(sample), FEATURES, max_features)
     return design.fit(
         lambda margins: (sigmoid(margins) - design.target) / max(len(margins), 1),
         bias=logit(label_model.good_share),
-        step=0.3,
+        step=1.0,
         decay=1e-5,
     )
 

@@ -98,7 +98,7 @@ def learn_quality_rules(
     known = labels.select("doc_id", is_bad).dropna()
     counts = F.col("counts")
     table = (
-        sample_texts(docs, known, max_examples)
+        sample_texts(docs, max_examples, known)
         .select("doc_id", "is_bad", text_counts(F.col("text")).alias("counts"))
         .select(
             F.pmod(F.hash("doc_id"), F.lit(_FOLDS)).alias("fold"),

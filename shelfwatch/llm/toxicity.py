@@ -56,17 +56,16 @@ def train_toxicity(
     and repeated ones count once. Without a toxic example, every text scores ``prior``.
     """
     prior = float(np.clip(prior, _LEAST_PRIOR, 1 - _LEAST_PRIOR))
-    toxic = toxic_ids.select("doc_id", F.lit(1.0).alias("target"))
-    unlabelled = docs.select("doc_id", F.lit(0.0).alias("target"))
+    toxic = sample_texts(docs, max_toxic, toxic_ids.select("doc_id"))
+    unlabelled = sample_texts(docs, max_unlabelled).withColumn("target", F.lit(0.0))
     with scratch_scope():
-        sample = sample_texts(docs, toxic, max_toxic)
-        sample = materialize(sample.union(sample_texts(docs, unlabelled, max_unlabelled)))
+        sample = materialize(unlabelled.union(toxic.withColumn("target", F.lit(1.0))))
         design = gather_design(sample, FEATURES, max_features, only_positive=True)
     is_toxic = design.target == 1
     return design.fit(
         lambda margins: non_negative_risk_slope(margins, is_toxic, prior),
         bias=logit(prior),
-        step=3.0,
+        step=30.0,
         decay=1e-8,
         least_weight=0.0,
     )
