@@ -1,7 +1,7 @@
 """Shingle sets and their circulant MinHash signatures (Li and Li, "C-MinHash", 2022).
 
 Classic MinHash needs a permutation of the universe per coordinate. Here two are enough: the first
-scatters a set, and coordinate k is the set's least value under the second, shifted round by k. The
+scatters a set, and coordinate k is the set's least value under the second, rotated by k. The
 values of all coordinates for one element thus lie side by side in one table.
 
 Words are lower-cased in A-Z and separated by ASCII white space. A shingle stands for its words by a
@@ -65,7 +65,7 @@ class CirculantMinHash:
 
     @cached_property
     def _shifts(self) -> np.ndarray:
-        """Row ``i`` holds the second permutation at ``i``, ``i + 1``, ..., wrapping round."""
+        """Row ``i`` holds the second permutation at ``i``, ``i + 1``, ..., cyclically."""
         coordinates, circle = self.bands * self.rows, self.permutations[1]
         return sliding_window_view(np.resize(circle, len(circle) + coordinates), coordinates)
 

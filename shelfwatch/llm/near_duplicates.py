@@ -64,8 +64,7 @@ def near_duplicate_groups(
     sketches = materialize(texts.select("*", sketch).select("doc_id", "text_hash", "sketch.*"))
 
     documents = materialize(_with_originals(sketches))
-    originals = documents.where(F.col("original") == F.col("doc_id"))
-    members = materialize(_circle_members(sketches, originals, block_documents))
+    members = materialize(_circle_members(sketches, documents, block_documents))
     wanted = broadcast_if_few(members.select("doc_id", "text_hash"))
     candidates = texts.join(wanted, ["doc_id", "text_hash"], "left_semi")
     candidates = materialize(candidates.select("doc_id", "text").distinct())
@@ -143,11 +142,11 @@ def _with_originals(sketches: DataFrame) -> DataFrame:
     return join_on(documents, originals, ["fingerprint"], "inner").drop("fingerprint")
 
 
-def _circle_members(sketches: DataFrame, originals: DataFrame, block_documents: int) -> DataFrame:
+def _circle_members(sketches: DataFrame, documents: DataFrame, block_documents: int) -> DataFrame:
     """Each ``circle`` with its members, the ``load`` each puts on a block, and its ``blocks``."""
-    identity = ["doc_id", "text_hash"]
-    keys = sketches.join(broadcast_if_few(originals.select(identity)), identity, "left_semi")
-    keys = keys.select("doc_id", F.explode("keys").alias("key"))
+    others = documents.where(~F.col("original").eqNullSafe(F.col("doc_id"))).select("doc_id")
+    originals = sketches.dropna(subset="doc_id").join(broadcast_if_few(others), "doc_id", "anti")
+    keys = originals.select("doc_id", F.explode("keys").alias("key"))
     buckets = materialize(
         keys.groupBy("key")
         .agg(F.min("doc_id").alias("circle"), F.max("doc_id").alias("last"))
@@ -159,8 +158,8 @@ def _circle_members(sketches: DataFrame, originals: DataFrame, block_documents:
         keys.join(broadcast_if_few(buckets), "key")
         .select("circle", "doc_id")
         .distinct()
-        .join(originals, "doc_id")
-        .select("circle", *identity, "n_shingles", load.alias("load"))
+        .join(documents, "doc_id")
+        .select("circle", "doc_id", "text_hash", "n_shingles", load.alias("load"))
     )
     blocks = members.groupBy("circle").agg(F.ceil(F.sum("load")).alias("blocks"))
     return join_on(members, blocks, ["circle"], "inner")
