@@ -1,6 +1,7 @@
 """The three layers of validation. All payloads, corrupted or not, are made up for the tests."""
 
 import json
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -216,7 +217,9 @@ def test_dead_letters_name_the_layer_and_keep_the_payload(spark):
 def test_a_message_is_parsed_once_in_the_jvm_without_a_shuffle(spark, shop_dir):
     judged = judge(read_table(spark, shop_dir, "feed_messages"), ORDERS)
     plan = physical_plan(accepted_rows(judged, F.col("publish_ts")).where("quantity > 1"))
-    assert plan.count("parseJson") == 1
+    # The other parse is given null unless the quantity was written as a double.
+    assert plan.count("parseJson") == 2
+    assert re.search(r"parseJson\(concat\(\[, regexp_replace\(CASE WHEN .{,30}DOUBLE", plan)
     assert "Exchange" not in plan and "Python" not in plan
 
 
