@@ -83,8 +83,8 @@ class StockoutWindows(WindowCounts):
 
     def _store(self, changed: DataFrame, batch: int) -> None:
         counts = self._whole_windows(self.table, changed, batch)
-        signals = {"alert_type": F.lit(alerts.STOCKOUT), "rows": F.col("failed_orders")}
-        self._notify("stockout-windows", counts.withColumns(signals), batch)
+        signals = counts.withColumn("alert_type", F.lit(alerts.STOCKOUT))
+        self._notify("stockout-windows", signals.withColumnRenamed("failed_orders", "rows"), batch)
 
 
 class HealthWindows(WindowCounts):

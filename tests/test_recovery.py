@@ -121,18 +121,19 @@ def run_on_growing_tables(spark, folder, job: str):
     return result.toArrow(), run_sql(sql_of(job), data_dir)
 
 
-class TestGrowingTablesWithCrashes:
-    @pytest.fixture(scope="class")
-    def runs(self, request, spark, tmp_path_factory):
-        """The selected jobs, started together: one job on small tables leaves cores idle."""
-        selected = [item for item in request.session.items if item.cls is request.cls]
-        with ThreadPoolExecutor(4) as pool:
-            yield {
-                job: pool.submit(run_on_growing_tables, spark, tmp_path_factory.mktemp(job), job)
-                for job in (item.callspec.params["job"] for item in selected)
-            }
-            pool.shutdown(cancel_futures=True)
+@pytest.fixture(scope="class")
+def runs(request, spark, tmp_path_factory):
+    """The selected jobs of a class, started together: one job on small tables leaves cores idle."""
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            job: pool.submit(run_on_growing_tables, spark, tmp_path_factory.mktemp(job), job)
+            for job in (item.callspec.params["job"] for item in selected)
+        }
+        pool.shutdown(cancel_futures=True)
+
 
+class TestGrowingTablesWithCrashes:
     @pytest.mark.parametrize("job", ORDERED_STREAMS | UNORDERED_STREAMS)
     def test_equals_one_run_over_all_rows(self, runs, job):
         assert_same(*runs[job].result())
