@@ -1,6 +1,8 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
 import os
+from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from itertools import batched, chain, pairwise
 from pathlib import Path
@@ -12,17 +14,23 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from shelfwatch.llm.texts import as_lists, byte_class, chunks
+from shelfwatch.llm.texts import CHUNK_BYTES, as_lists, byte_class, chunks
 
 TOKEN_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _CHUNK_BYTES = 32 * 2**20
-_TEXTS_PER_CALL = 1000
+_ROWS_AT_ONCE = 1000
 _LETTER = byte_class(rb"[A-Za-z]")
 _OTHER_ASCII = byte_class(rb"[^A-Za-z\x80-\xFF]")
 # In UTF-8, every white-space character begins with one of the bytes left out here.
 _SURELY_VISIBLE = byte_class(rb"[^\x00-\x20\xC2\xE1-\xE3]")
+# A byte-level vocabulary spells these bytes as the characters from U+0100 on, and all others as in
+# Latin-1.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 def default_tokenizer_file() -> str:
@@ -58,7 +66,7 @@ def token_pieces(
                 for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded)
                 for piece in _cut(np.append(ids, TOKEN_TYPE.type(end_id)), max_tokens)
             )
-            for rows in batched(pieces, _TEXTS_PER_CALL):
+            for rows in batched(pieces, _ROWS_AT_ONCE):
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
                 columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)]
                 yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
@@ -74,18 +82,20 @@ def encode(tokenizer: Tokenizer, texts: list[bytes]) -> Iterator[np.ndarray]:
     chunk is encoded only once. That is several times faster, and gives the same ids.
     """
     if not _keeps_words_apart(tokenizer):
-        yield from (_encode_each(tokenizer, [text.decode()]).values.to_numpy() for text in texts)
+        yield from (np.array(_encode_whole(tokenizer, text.decode()), TOKEN_TYPE) for text in texts)
         return
     data = b"".join(texts)
     text_edges = np.cumsum([0, *map(len, texts)])
-    edges = _word_edges(data, text_edges)
+    starts = range(0, len(data), CHUNK_BYTES)
+    inner = [start + _word_edges(data[start : start + CHUNK_BYTES + 2]) for start in starts]
+    edges = np.sort(np.concatenate([text_edges, *inner]), kind="stable")
     buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
     words = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers).dictionary_encode()
-    known = _encode_each(tokenizer, words.dictionary.to_pylist())
+    known = _encode_words(tokenizer, words.dictionary)
     specials = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
     for text, (first, end) in zip(texts, pairwise(np.searchsorted(edges, text_edges))):
         if any(special in text for special in specials):
-            yield _encode_each(tokenizer, [text.decode()]).values.to_numpy()
+            yield np.array(_encode_whole(tokenizer, text.decode()), TOKEN_TYPE)
         else:
             yield known.take(words.indices[first:end]).values.to_numpy()
 
@@ -96,26 +106,33 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
     return is_plain and splitter.use_regex and not splitter.add_prefix_space
 
 
-def _word_edges(data: bytes, text_edges: np.ndarray) -> np.ndarray:
-    """Places that no token spans: after an ASCII word, and before the space that opens a word."""
+def _word_edges(data: bytes) -> np.ndarray:
+    """Inner places that no token spans: after an ASCII word, and before a space that opens one."""
     letter, other, visible = (
         np.frombuffer(data.translate(kind), bool)
         for kind in (_LETTER, _OTHER_ASCII, _SURELY_VISIBLE)
     )
-    is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[1:-1] = letter[:-1] & other[1:]
-    is_edge[:-2] |= (np.frombuffer(data, np.uint8)[:-1] == ord(" ")) & visible[1:]
-    is_edge[text_edges] = True
-    return np.flatnonzero(is_edge)
-
-
-def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
-    counts, ids = [], [np.empty(0, TOKEN_TYPE)]
-    for some in batched(texts, _TEXTS_PER_CALL):
-        lists = [found.ids for found in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        counts += map(len, lists)
-        ids.append(np.fromiter(chain.from_iterable(lists), TOKEN_TYPE))
-    return as_lists(counts, np.concatenate(ids))
+    opens_word = (np.frombuffer(data, np.uint8)[1:-1] == ord(" ")) & visible[2:]
+    return np.flatnonzero(letter[:-2] & other[1:-1] | opens_word) + 1
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """The ids of each word. One of letters alone needs no splitting, and goes straight to BPE."""
+    merge, counts, ids = tokenizer.model.tokenize, array("q"), array("I")
+    for start in range(0, len(words), _ROWS_AT_ONCE):
+        for word in words[start : start + _ROWS_AT_ONCE].to_numpy(zero_copy_only=False):
+            if word.removeprefix(" ").isalpha():
+                spelled, _ = charmap_decode(word.encode(), "strict", _BYTE_SPELLING)
+                found = [token.id for token in merge(spelled)]
+            else:
+                found = _encode_whole(tokenizer, word)
+            counts.append(len(found))
+            ids.extend(found)
+    return as_lists(counts, np.asarray(ids, TOKEN_TYPE))
+
+
+def _encode_whole(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _cut(ids: np.ndarray, max_tokens: int) -> Iterator[tuple[int, int, int, bytes]]:
