@@ -1,4 +1,4 @@
-"""Reading uncompressed WARC archives in parallel, also within one file.
+"""Reading WARC archives, plain or gzipped by record, in parallel also within one file.
 
 A task that starts in the middle of a file cannot tell a record from the text of one inside another
 record's payload. So it only emits candidates: every place that looks like a record, with the offset
@@ -10,7 +10,10 @@ Tasks open files through ``pyarrow.fs``, so archives may lie on local, HDFS, S3
 """
 
 import re
+import zlib
 from collections.abc import Iterator
+from contextlib import suppress
+from itertools import pairwise
 from urllib.parse import quote
 
 import numpy as np
@@ -19,7 +22,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.warc_writer import PAGE_ID_FIELD, RECORD_END
+from shelfwatch.llm.warc_writer import GZIP_FORMAT, PAGE_ID_FIELD, RECORD_END
 from shelfwatch.operators.keyed import join_on
 from shelfwatch.sources.folders import materialize
 
@@ -27,12 +30,15 @@ SPLIT_BYTES = 8 * 2**20
 
 _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
 _MAGIC_BYTES = 10
+_GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
 # Field lines, each of which may go on in indented ones.
 _FIELDS = re.compile(rb"(?:[!-9;-~]+:[^\r\n]*+\r\n(?:[ \t][^\r\n]*+\r\n)*+)*+")
 _FIELD = re.compile(r"([^:\r\n]+):[ \t]*((?:[^\r\n]*\r\n[ \t])*[^\r\n]*)\r\n")
 _LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})[ \t]*\r$", re.IGNORECASE | re.MULTILINE)
 _END = RECORD_END.encode()
 _READ_AHEAD_BYTES = 2**16
+_INFLATE_BYTES = 2**13
+_SPLITS_PER_TASK = 16
 
 _CANDIDATES = "path string, size long, split long, offset long, successor long, exit long"
 _RECORDS = "path string, offset long, fields map<string, string>, payload binary"
@@ -49,7 +55,8 @@ def read_warc(
 
     ``fields`` maps the lower-cased names of the WARC header to their values, and ``payload`` is the
     block less any HTTP header. A file whose chain breaks off raises ``DamagedArchive``; without
-    ``strict``, the records before the break are returned. Empty files have no records.
+    ``strict``, the records before the break are returned. Empty files have no records. Files whose
+    names end in ``.gz`` are taken as gzipped, and their offsets are those of gzip members.
     """
     files = spark.read.format("binaryFile").load(path).where("length > 0")
     files = materialize(files.select("path", F.col("length").alias("size")))
@@ -57,7 +64,7 @@ def read_warc(
     total, longest = files.agg(F.sum(last_split + 1), F.max(last_split + 1)).first()
     splits = files.select("*", F.explode(F.sequence(F.lit(0), last_split)).alias("split"))
     # Offsets are so small that adaptive execution would hand all splits to a few tasks.
-    tasks = total or 1
+    tasks = max(spark.sparkContext.defaultParallelism, (total or 0) // _SPLITS_PER_TASK)
     candidates = materialize(find_candidates(splits.repartition(tasks), split_bytes))
     entries = _reachable_entries(candidates, longest or 1)
     if strict:
@@ -65,7 +72,7 @@ def read_warc(
     return (
         candidates.join(entries.select("path", "split", "entry"), ["path", "split"])
         .groupBy("path", "split", "entry")
-        .agg(F.map_from_entries(F.collect_list(F.struct("offset", "successor"))).alias("links"))
+        .agg(F.sort_array(F.collect_list(F.array("offset", "successor"))).alias("links"))
         .repartition(tasks)
         .mapInArrow(_read_records, _RECORDS)
     )
@@ -76,8 +83,9 @@ def find_candidates(splits: DataFrame, split_bytes: int) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (row for batch in batches for row in batch.to_pylist()):
+            find = _gzip_links if split["path"].endswith(".gz") else _plain_links
             with _open(split["path"]) as file:
-                links = list(_links(file, split["split"] * split_bytes, split_bytes))
+                links = list(find(file, split["split"] * split_bytes, split_bytes))
             offsets, successors = np.array(links, np.int64).reshape(-1, 2).T
             columns = {name: pa.repeat(value, len(links)) for name, value in split.items()}
             columns.update(offset=offsets, successor=successors, exit=_exits(offsets, successors))
@@ -121,7 +129,7 @@ def _open(path: str) -> pa.NativeFile:
     return system.open_input_file(name)
 
 
-def _links(file: pa.NativeFile, start: int, length: int) -> Iterator[tuple[int, int]]:
+def _plain_links(file: pa.NativeFile, start: int, length: int) -> Iterator[tuple[int, int]]:
     """The offset and successor of each candidate that begins within ``length`` of ``start``."""
     size = file.size()
     data = file.read_at(min(length + _MAGIC_BYTES - 1, size - start), start)
@@ -142,6 +150,23 @@ def _links(file: pa.NativeFile, start: int, length: int) -> Iterator[tuple[int,
                 yield start + magic.start(), successor
 
 
+def _gzip_links(file: pa.NativeFile, start: int, length: int) -> Iterator[tuple[int, int]]:
+    """Like ``_plain_links``, for gzip members: where one ends shows only by inflating it."""
+    size = file.size()
+    data = file.read_at(min(length + _READ_AHEAD_BYTES, size - start), start)
+    for magic in _GZIP_MAGIC.finditer(data, 0, length + 2):
+        inflater, done = zlib.decompressobj(GZIP_FORMAT), magic.start()
+        with suppress(zlib.error):
+            while not inflater.eof and start + done < size:
+                more = data[done : done + _INFLATE_BYTES] or file.read_at(
+                    min(_READ_AHEAD_BYTES, size - start - done), start + done
+                )
+                inflater.decompress(more)
+                done += len(more)
+        if inflater.eof:
+            yield start + magic.start(), start + done - len(inflater.unused_data)
+
+
 def _exits(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
     """For each candidate, the first offset on its chain that is not among ``offsets``."""
     following = np.minimum(np.searchsorted(offsets, successors), len(offsets) - 1)
@@ -186,23 +211,28 @@ def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             chain.append(links[chain[-1]])
         with _open(split["path"]) as file:
             data = file.read_at(chain[-1] - chain[0], chain[0])
-        edges = [offset - chain[0] for offset in chain]
-        fields, payloads = zip(*(_parse(data, start, end) for start, end in zip(edges, edges[1:])))
-        yield pa.record_batch(
-            {
-                "path": pa.repeat(split["path"], len(fields)),
-                "offset": pa.array(chain[:-1], pa.int64()),
-                "fields": pa.array(fields, pa.map_(pa.string(), pa.string())),
-                "payload": pa.array(payloads, pa.binary()),
-            }
-        )
-
-
-def _parse(data: bytes, start: int, end: int) -> tuple[dict[str, str], bytes]:
-    block, end = data.index(_END, start) + len(_END), end - len(_END)
-    header = data[start + _MAGIC_BYTES : block].decode(errors="replace")
-    fields = {name.lower(): value.replace("\r\n", "") for name, value in _FIELD.findall(header)}
-    if fields.get("content-type", "").startswith("application/http"):
-        blank_line = data.find(_END, block, end)
-        block = end if blank_line < 0 else blank_line + len(_END)
-    return fields, data[block:end]
+        rows = []
+        for offset, successor in pairwise(chain):
+            raw = data[offset - chain[0] : successor - chain[0]]
+            plain = zlib.decompress(raw, GZIP_FORMAT) if split["path"].endswith(".gz") else raw
+            rows += [(split["path"], offset, *record) for record in _parse(plain)]
+        kinds = (pa.string(), pa.int64(), pa.map_(pa.string(), pa.string()), pa.binary())
+        record = pa.struct(zip(("path", "offset", "fields", "payload"), kinds))
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, record))
+
+
+def _parse(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The fields and payload of each record in ``data``. A gzip member may hold any number."""
+    start = 0
+    while start < len(data):
+        if not _MAGIC.match(data, start):
+            raise DamagedArchive("a gzip member holds something other than records")
+        block = data.index(_END, start) + len(_END)
+        header = data[start + _MAGIC_BYTES : block].decode(errors="replace")
+        fields = {name.lower(): value.replace("\r\n", "") for name, value in _FIELD.findall(header)}
+        end = block + int(fields["content-length"])
+        if fields.get("content-type", "").startswith("application/http"):
+            blank_line = data.find(_END, block, end)
+            block = end if blank_line < 0 else blank_line + len(_END)
+        yield fields, data[block:end]
+        start = end + len(_END)

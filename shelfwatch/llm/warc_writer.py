@@ -1,17 +1,21 @@
 """Writing web pages as WARC 1.1 archives (ISO 28500), storing equal payloads only once."""
 
+import zlib
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.barriers import computed_once
+from shelfwatch.llm.texts import map_texts
 from shelfwatch.sources.folders import Folder, materialize, scratch_scope
 
 MIN_REVISIT_BYTES = 100
 RECORDS_PER_FILE = 50_000
 RECORD_END = "\r\n\r\n"
 PAGE_ID_FIELD = "WARC-Page-ID"
+GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BROADCAST_BYTES = 64 * 2**20
@@ -24,8 +28,12 @@ def write_warc(
     fetched_at: datetime | None = None,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     records_per_file: int = RECORDS_PER_FILE,
+    compressed: bool = True,
 ) -> None:
-    """Write a record per row of ``page_id, url, html`` to ``*.warc`` files in a new ``folder``.
+    """Write a record per row of ``page_id, url, html`` to archives in a new ``folder``.
+
+    They are ``*.warc.gz`` files with a gzip member per record, or without ``compressed`` plain
+    ones.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the least id is a
     response, and the others are revisit records that refer to it. A null html is an empty payload,
@@ -34,18 +42,32 @@ def write_warc(
     Other columns are ignored.
     """
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    line, ending, suffix = _record(date), RECORD_END, ".warc"
+    if compressed:
+        line, ending, suffix = map_texts(line, _members, "binary").cast("string"), "\0", ".warc.gz"
     described = _described(pages)
     with scratch_scope():
         originals = materialize(_originals(described, min_revisit_bytes))
         size = originals.agg(F.sum(F.octet_length("original_uri") + _FIXED_BYTES_PER_ORIGINAL))
         if (size.first()[0] or 0) <= _BROADCAST_BYTES:
             originals = F.broadcast(originals)
-        records = described.join(originals, "digest", "left").select(_record(date))
-        records.write.option("maxRecordsPerFile", records_per_file).text(folder, lineSep=RECORD_END)
+        records = described.join(originals, "digest", "left").select(line)
+        records.write.option("maxRecordsPerFile", records_per_file).text(folder, lineSep=ending)
     written = Folder(pages.sparkSession, folder)
     for name in written.names():
         if name.endswith(".txt"):
-            (written / name).publish_as(written / f"{name.removesuffix('.txt')}.warc")
+            (written / name).publish_as(written / (name.removesuffix(".txt") + suffix))
+
+
+def _members(records: list[bytes]) -> pa.Array:
+    """Each record gzipped, less its final zero byte, which Spark's text writer adds as a line end.
+
+    That way Spark commits the files, and a retried task leaves nothing twice. The last byte is the
+    highest of the record's length, so a record of 16 MiB or more needs an empty member after it.
+    """
+    end, nothing = RECORD_END.encode(), zlib.compress(b"", wbits=GZIP_FORMAT)
+    members = (zlib.compress(record + end, wbits=GZIP_FORMAT) for record in records)
+    return pa.array([(data + nothing if data[-1] else data)[:-1] for data in members], pa.binary())
 
 
 def _described(pages: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import gzip
 from datetime import UTC, datetime
 from hashlib import sha256
 
@@ -43,6 +44,17 @@ def test_records_inside_payloads_are_rejected_wherever_splits_fall(spark, tmp_pa
     assert [payload.decode() for _, payload in found] == blocks
 
 
+@pytest.mark.parametrize("split_bytes", [41, 2**20])
+def test_gzip_members_inside_members_are_rejected(spark, tmp_path, split_bytes):
+    inner = gzip.compress(record("inner").encode()) * 3
+    host = record("@" * len(inner)).encode().replace(b"@" * len(inner), inner)
+    # Stored without compression, so that the inner members show through.
+    members = [gzip.compress(host, 0), gzip.compress(b""), gzip.compress(record("2").encode() * 2)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    found = tuples(read_warc(spark, str(tmp_path), split_bytes), "offset", "payload")
+    assert [payload for _, payload in found] == [inner, b"2", b"2"]
+
+
 def test_a_split_by_itself_cannot_tell_decoys_from_records(spark, tmp_path):
     data = record(record("inner") * 3).encode()
     (tmp_path / "a.warc").write_bytes(data)
@@ -51,7 +63,8 @@ def test_a_split_by_itself_cannot_tell_decoys_from_records(spark, tmp_path):
     assert len(links) == 4 and links[0] == (0, len(data))
 
 
-def test_odd_pages_survive_the_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("compressed", [True, False])
+def test_odd_pages_survive_the_round_trip(spark, tmp_path, compressed):
     large, small = "é" * 50, "x" * 99
     pages = [
         (7, "http://b.example/", large),
@@ -61,10 +74,12 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
         (1, "http://d.example/" + "long" * 50_000, small),
         (2, "http://e.example/\r\nContent-Length: 0", small),
         (3, None, None),
+        (4, "http://g.example/", "huge" * 2**22),
         *[(10 + n, "http://f.example/", decoy) for n, decoy in enumerate(DECOYS)],
     ]
-    write_warc(with_clashes(frame(spark, PAGE, pages)), f"{tmp_path}/new", records_per_file=5)
-    found = resolve_revisits(page_records(read_warc(spark, f"{tmp_path}/new", 2**16)))
+    rows, folder = with_clashes(frame(spark, PAGE, pages)), f"{tmp_path}/new"
+    write_warc(rows, folder, records_per_file=5, compressed=compressed)
+    found = resolve_revisits(page_records(read_warc(spark, folder, 2**17)))
     assert tuples(found, "page_id", "url", "payload", "refers_to") == in_order(
         (
             page_id,
@@ -80,8 +95,8 @@ def test_archives_can_be_read_from_start_to_end_by_the_standard(spark, tmp_path)
     html = prose(0)
     pages = frame(spark, PAGE, [(1, "http://a.example/", html), (2, "http://b.example/", html)])
     write_warc(pages.coalesce(1), f"{tmp_path}/new", datetime(2025, 3, 17, tzinfo=UTC))
-    [file] = (tmp_path / "new").glob("part*.warc")
-    data, records = file.read_bytes(), []
+    [file] = (tmp_path / "new").glob("part*.warc.gz")
+    data, records = gzip.decompress(file.read_bytes()), []
     while data:
         header, _, data = data.partition(b"\r\n\r\n")
         version, *lines = header.decode().split("\r\n")
