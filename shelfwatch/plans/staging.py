@@ -35,7 +35,7 @@ def stream_dedup_orders(
     Unlike ``dedup_orders`` it never revises a row, so readers downstream can treat the clean table
     as append-only.
     """
-    job = CleanOrders(Workspace(spark, work_dir))
+    job = CleanOrders(Workspace(spark, work_dir), every)
     job.start(stream_table(spark, data_dir, "order_events", ordered=True), key).awaitTermination()
     return job.table.read()
 

@@ -106,6 +106,6 @@ def stream_low_stock_warnings(
     A product warns at five units or fewer, and again only after it has had ten or more, so stock
     that hovers around the threshold does not keep alerting.
     """
-    job = LowStockWarnings(Workspace(spark, work_dir))
+    job = LowStockWarnings(Workspace(spark, work_dir), every)
     job.start(stream_table(spark, data_dir, "inventory_events", ordered=True)).awaitTermination()
     return job.table.read()

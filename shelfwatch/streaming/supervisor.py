@@ -56,6 +56,8 @@ class Supervisor:
         """Wait until each stage has worked off its input, or has died and been reported."""
         for query, watcher in self._running.values():
             with suppress(StreamingQueryException):
+                # The first wait may be ended by a look at the input that was already under way.
+                query.processAllAvailable()
                 query.processAllAvailable()
             if query.exception():
                 wait([watcher])

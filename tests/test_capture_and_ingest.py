@@ -9,16 +9,28 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from shelfwatch.catalog import JOBS
 from shelfwatch.feeds import FEEDS, INVENTORY, ORDERS
 from shelfwatch.operators.publishing import decode_changes, encode_changes
 from shelfwatch.plans import capture, capture_sql, ingest
 from shelfwatch.sources.inputs import read_table, stream_table
 from shelfwatch.sources.streams import BATCH_BYTES_SETTING
+from shelfwatch.streaming.inventory import LowStockWarnings
 from shelfwatch.streaming.listener import ChangeListener
+from shelfwatch.streaming.orders import CleanOrders, OrderAdmission
 from shelfwatch.streaming.windows import WindowAlerts
 from tests import plain
 from tests.awkward import awkward_tables
-from tests.support import assert_same, dicts, run_sql, settings, stored_rows, tuples, write_tables
+from tests.support import (
+    assert_same,
+    at,
+    dicts,
+    run_sql,
+    settings,
+    stored_rows,
+    tuples,
+    write_tables,
+)
 
 PUBLISHERS = {ORDERS: capture.publish_order_changes, INVENTORY: capture.publish_inventory_changes}
 MOMENT = timedelta(milliseconds=200)
@@ -127,6 +139,26 @@ def test_the_whole_system_runs_continuously(spark, workspace, tmp_path):
             wait_until(lambda: tuples(outbox.read()) == expected)
 
 
+@pytest.mark.parametrize(
+    "job, kind",
+    [
+        ("stream_dedup_orders", CleanOrders),
+        ("stream_order_admission", OrderAdmission),
+        ("stream_low_stock_warnings", LowStockWarnings),
+    ],
+)
+def test_an_order_dependent_stream_follows_its_table(spark, workspace, tmp_path, job, kind):
+    data_dir = write_tables(tmp_path / "input", {})
+    with running(spark, JOBS[job], spark, data_dir, workspace.root.path, MOMENT):
+        for part in (1, 2):
+            keys = dict.fromkeys(["id", "order_id", "product_id"], str(part))
+            moments = dict.fromkeys(["timestamp", "landed_ts"], at(part))
+            rows = [keys | moments | {"requested_quantity": 1, "quantity_after": 0}]
+            names = ["order_events", "order_requests", "inventory_events"]
+            write_tables(tmp_path / "input", dict.fromkeys(names, rows), part)
+            wait_until(lambda: kind(workspace).table.read().count() == part)
+
+
 @pytest.mark.parametrize("folder", ["shop_dir", "awkward_dir"])
 def test_every_refused_message_becomes_one_dead_letter(spark, request, folder):
     data_dir, started = request.getfixturevalue(folder), datetime.now(UTC)
@@ -183,7 +215,10 @@ def test_the_tables_that_checks_read_are_compacted_in_place(spark, workspace, tm
         data_dir = write_tables(tmp_path / "input", {"feed_messages": messages[part::2]}, part)
         ingest.stream_dead_letters(spark, data_dir, shop)
     before = {name: table.read().toArrow() for name, table in workspace.landed_tables().items()}
-    assert set(tuples(ingest.compact_landed_tables(spark, shop, shop), "data_files")) == {(1,)}
+    dates = ingest.compact_landed_tables(spark, shop, shop)
+    # A file per date and writer, and both feeds write dead letters.
+    most_files = {"order_events": 1, "inventory_events": 1, "failed_events": 2}
+    assert dict(tuples(dates, "table_name", "data_files")) == most_files
     for name, table in workspace.landed_tables().items():
         assert all("/base/" in file for file in table.read().inputFiles())
         assert_same(table.read(), before[name])
