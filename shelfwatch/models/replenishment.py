@@ -58,16 +58,22 @@ def plan_restocks(
     lead_time: timedelta = LEAD_TIME,
     cycle: timedelta = ORDER_CYCLE,
     service_level: float = 0.95,
+    suppliers: DataFrame | None = None,
 ) -> DataFrame:
     """What to reorder within the next ``cycle``, how much, and by when.
 
     An order is due when stock falls to the ``reorder_point``: the demand expected during the
     ``lead_time`` plus a safety stock that covers its variation with probability ``service_level``.
     It brings stock up to that plus a cycle's demand. Demand includes what stockouts hid, or a
-    product that is often sold out would be ordered less and less.
+    product that is often sold out would be ordered less and less. A positive ``lead_days`` that
+    ``suppliers`` quote for a product replaces ``lead_time``.
     """
-    lead_days, cycle_days = lead_time / times.DAY, cycle / times.DAY
+    lead_days, cycle_days = F.lit(lead_time / times.DAY), cycle / times.DAY
     demand = _true_demand(orders, movements, as_of)
+    if suppliers is not None:
+        quotes = suppliers.where(F.col("lead_days") > 0).select("product_id", "lead_days")
+        demand = demand.join(quotes, "product_id", "left")
+        lead_days = F.coalesce("lead_days", lead_days)
     rate, on_hand = F.col("daily_units"), F.greatest("stock", F.lit(0))
     variance = rate * F.col("dispersion") * lead_days
     safety = NormalDist().inv_cdf(service_level) * F.sqrt(variance)
@@ -97,6 +103,25 @@ def plan_restocks(
     )
 
 
+def on_suppliers_terms(plan: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Raise each proposal of ``plan_restocks`` to its supplier's minimum, and then to whole packs.
+
+    A term that is missing or not positive does not bind.
+    """
+    pack_size = F.greatest("pack_size", F.lit(1))
+    packs = -times.floor_divide(-F.greatest("order_quantity", "min_order"), pack_size)
+    return plan.join(suppliers, "product_id", "left").select(
+        "supplier_id",
+        "product_id",
+        "product_name",
+        "urgency",
+        "order_by",
+        F.col("order_quantity").alias("needed_units"),
+        packs.alias("packs"),
+        F.try_multiply(packs, pack_size).alias("order_quantity"),
+    )
+
+
 def _true_demand(orders: DataFrame, movements: DataFrame, as_of: datetime) -> DataFrame:
     """Per product: what it sold, what it would have sold besides, and how much that varies.
 

@@ -103,3 +103,19 @@ def restock_plan(
     """
     tables = read_tables(spark, data_dir, *_TRADE)
     return replenishment.plan_restocks(*tables, as_of, lead_time, cycle)
+
+
+def purchase_orders(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    cycle: timedelta = replenishment.ORDER_CYCLE,
+) -> DataFrame:
+    """Plan restocks by each supplier's lead time, in quantities that the supplier will accept.
+
+    One row per product to reorder in the coming week, with the units that it needs and the whole
+    packs to order. A product without a supplier stays in, so that someone finds it one.
+    """
+    suppliers, *trade = read_tables(spark, data_dir, "product_suppliers", *_TRADE)
+    plan = replenishment.plan_restocks(*trade, as_of, cycle=cycle, suppliers=suppliers)
+    return replenishment.on_suppliers_terms(plan, suppliers)

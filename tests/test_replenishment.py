@@ -5,7 +5,11 @@ from collections import Counter
 
 import pytest
 
-from shelfwatch.models.replenishment import estimate_hidden_demand, plan_restocks
+from shelfwatch.models.replenishment import (
+    estimate_hidden_demand,
+    on_suppliers_terms,
+    plan_restocks,
+)
 from shelfwatch.plans import planning
 from tests.support import at, dicts, frame
 
@@ -79,6 +83,18 @@ def test_restocks_cover_lead_time_and_cycle_and_fall_due_in_time(shop):
     assert 8 * DAILY_UNITS * 0.9 < rows["still out"]["order_quantity"] < 9 * DAILY_UNITS
 
 
+def test_a_slow_supplier_is_asked_earlier_and_in_whole_packs(spark, shop):
+    terms = [("by night", 1, 10, None, 7), ("by day", 2, -1, 5001, 1000), ("idle", 3, 1, 1, 1)]
+    suppliers = frame(spark, "product_suppliers", terms)
+    plan = plan_restocks(*shop[:3], at(), suppliers=suppliers)
+    rows = {row["product_id"]: row for row in dicts(on_suppliers_terms(plan, suppliers))}
+    slow, bulky, unsupplied = (rows[key] for key in ("by night", "by day", "still out"))
+    assert slow["urgency"] == "order_now"
+    assert 0 <= 7 * slow["packs"] - slow["needed_units"] < 7
+    assert (bulky["packs"], bulky["order_quantity"]) == (6, 6000)
+    assert unsupplied["order_quantity"] == unsupplied["needed_units"] and "idle" not in rows
+
+
 @pytest.mark.parametrize("folder", ["shop_dir", "awkward_dir"])
 def test_estimates_and_proposals_stay_sensible_on_dirty_tables(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
