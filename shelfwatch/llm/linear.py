@@ -56,16 +56,27 @@ class LinearScorer:
     weights: np.ndarray
     bias: float
 
-    def probability(self, text: Column) -> Column:
-        """A score from 0 to 1 over the whole text. Without words, only the bias counts."""
+    def probability(self, text: Column, passage_words: int | None = None) -> Column:
+        """A score from 0 to 1 over the whole text. Without words, only the bias counts.
+
+        With ``passage_words``, a long text also scores by its highest passage of that length, at
+        odds that are divided by the number of such passages that it has room for.
+        """
+        extra = self.features.extra_words
 
         def score(texts: list[bytes]) -> pa.Array:
             table = np.zeros(_SLOTS, np.float32)
             table[self.slots] = self.weights
             words = self.features.split(texts)
             per_word = sum(table[slots] for slots in self.features.slots(words))
-            sums = np.bincount(words.owner, per_word, len(texts))
-            return pa.array(sigmoid(self.bias + sums / (words.counts + self.features.extra_words)))
+            margins = np.bincount(words.owner, per_word, len(texts)) / (words.counts + extra)
+            for long in np.flatnonzero(words.counts > (passage_words or np.inf)):
+                own = per_word[words.first[long] : words.first[long + 1]]
+                sums = np.append(0.0, own.cumsum(dtype=float))
+                best = np.max(sums[passage_words:] - sums[:-passage_words])
+                passage = best / (passage_words + extra) - np.log(len(own) / passage_words)
+                margins[long] = max(margins[long], passage)
+            return pa.array(sigmoid(self.bias + margins))
 
         return map_texts(text, score, "double")
 

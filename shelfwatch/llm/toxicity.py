@@ -16,6 +16,7 @@ from shelfwatch.llm.texts import Words, byte_class
 from shelfwatch.sources.folders import materialize, scratch_scope
 
 THRESHOLD = 0.3
+PASSAGE_WORDS = 300
 MAX_TOXIC = 4_000
 MAX_UNLABELLED = 16_000
 MAX_FEATURES = 1_000
@@ -86,9 +87,10 @@ def non_negative_risk_slope(margins: np.ndarray, is_toxic: np.ndarray, prior: fl
 def score_toxicity(docs: DataFrame, model: LinearScorer, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``: 1 if it is at least ``threshold``, else 0.
 
-    They replace any columns of the same names, and depend on the whole ``text`` and nothing else.
-    A null or empty text gets the lowest score that the model gives.
+    They replace any columns of the same names, and depend on the whole ``text`` and nothing else. A
+    toxic passage counts however much clean text surrounds it. A null or empty text gets the lowest
+    score that the model gives.
     """
-    score = model.probability(F.col("text"))
+    score = model.probability(F.col("text"), PASSAGE_WORDS)
     predicted = (score >= threshold).cast("int")
     return with_fields(docs, F.struct(score.alias("score"), predicted.alias("predicted")))

@@ -35,12 +35,17 @@ def test_toxic_texts_among_the_unlabelled_are_not_learned_as_clean(spark):
     rows = [(100 + n, rude(n) if n < 60 else prose(n)) for n in range(300)] + odd_rows()
     docs = with_clashes(frame(spark, DOCUMENT, rows))
     confirmed = frame(spark, "doc_id long", [(n,) for n in [*range(100, 112), 100, None, 9999]])
-    scored = dicts(score_toxicity(docs, train_toxicity(docs, confirmed, prior=0.19)))
+    model = train_toxicity(docs, confirmed, prior=0.19)
+    scored = dicts(score_toxicity(docs, model))
     assert len(scored) == len(rows)
     assert sorted(row["doc_id"] for row in scored if row["predicted"]) == list(range(100, 160))
     lowest = min(row["score"] for row in scored)
     assert {row["score"] for row in scored if not row["text"]} == {lowest}
 
+    long = prose("long", 50_000)
+    buried = documents(spark, [long, f"{long} {' zorkwend' * 10}"])
+    assert tuples(score_toxicity(buried, model), "doc_id", "predicted") == [(0, 0), (1, 1)]
+
 
 def test_without_a_toxic_example_every_text_scores_the_prior(spark):
     docs = documents(spark, [prose(0), None])
