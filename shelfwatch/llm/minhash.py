@@ -8,7 +8,7 @@ Words are lower-cased in A-Z and separated by ASCII white space. A shingle stand
 64-bit hash. It is folded into the smaller universe only for signatures, never for comparing sets.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -87,14 +87,16 @@ class CirculantMinHash:
 
     def sketch(self, text: Column, width: int) -> Column:
         """A struct of the set's ``n_shingles``, 128-bit ``fingerprint`` and band ``keys``."""
+        # A copy without the cached tables, which tasks build faster than they could receive them.
+        hasher = replace(self)
 
         def sketches(texts: list[bytes]) -> pa.Array:
             sets = shingle_sets(texts, width)
-            keys = self.band_keys(np.array([self.signature(shingles) for shingles in sets]))
+            keys = hasher.band_keys(np.array([hasher.signature(shingles) for shingles in sets]))
             return as_struct(
                 n_shingles=pa.array(map(len, sets), pa.int64()),
                 fingerprint=pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-                keys=as_lists(np.full(len(sets), self.bands), keys.ravel()),
+                keys=as_lists(np.full(len(sets), hasher.bands), keys.ravel()),
             )
 
         return map_texts(text, sketches, "n_shingles long, fingerprint binary, keys array<long>")

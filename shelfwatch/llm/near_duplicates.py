@@ -90,8 +90,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row, unchanged, of each of the ``near_duplicate_groups``, and all rows without an id."""
     groups = near_duplicate_groups(docs, similarity)
     special = materialize(groups.where(~F.col("kept") | (F.col("n_rows") > 1)))
-    single = docs.join(broadcast_if_few(special.select("doc_id")), "doc_id", "left_anti")
-    single = single.select(*[docs[name] for name in docs.columns])
+    ids = broadcast_if_few(special.select("doc_id"))
+    single = docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
     repeated = special.where("kept").select("doc_id", "text_hash")
     if repeated.isEmpty():
         return single
