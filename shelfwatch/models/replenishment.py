@@ -129,7 +129,8 @@ def _true_demand(orders: DataFrame, movements: DataFrame, as_of: datetime) -> Da
     product is in stock, and the share that still tries while it is not.
     """
     trade = materialize(_trade(orders, as_of))
-    days = trade.agg(F.max("age") + 1).first()[0] or 1
+    # Days with any trade, so that one order with a wild date does not dilute every rate.
+    days = trade.agg(F.count_distinct("age")).first()[0] or 1
     episodes = stockout_episodes(_first_refusals(trade), movements)
     sold_out = _time_sold_out(episodes, trade, as_of)
     seen = materialize(_recorded_demand(trade).join(sold_out, "product_id", "full").fillna(0))

@@ -10,7 +10,6 @@ from shelfwatch.functions.terms import (
     is_completed,
     is_reduction,
     narrowed,
-    or_zero,
     present,
     units_taken,
     wide_sum,

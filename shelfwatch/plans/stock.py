@@ -8,7 +8,7 @@ from shelfwatch.feeds import INVENTORY
 from shelfwatch.functions.times import DAY, as_utc
 from shelfwatch.operators import stock, stockouts
 from shelfwatch.plans import DEFAULT_AS_OF
-from shelfwatch.sources.inputs import read_table, read_tables, stream_table
+from shelfwatch.sources.inputs import read_tables, stream_table
 from shelfwatch.sources.workspace import Workspace
 from shelfwatch.streaming.inventory import LiveStock, LowStockWarnings, Mirror
 

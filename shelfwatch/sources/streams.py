@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 BATCH_BYTES_SETTING = "spark.shelfwatch.batchBytes"
+FILES_IN_ORDER_SETTING = "spark.shelfwatch.filesInOrder"
 
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 
@@ -13,11 +14,11 @@ def file_stream(spark: SparkSession, schema: StructType, ordered: bool = False)
     """A reader that works off a backlog of any size in micro-batches of one full task per core.
 
     Spark takes files by their age, not their content. A job that needs its rows ``ordered``
-    therefore gets all new files in one micro-batch to sort, and relies only on later files holding
-    later rows.
+    therefore gets all new files in one micro-batch to sort, and relies only on files added later
+    holding later rows. Where that holds for any two files, ``FILES_IN_ORDER_SETTING`` says so.
     """
     reader = spark.readStream.schema(schema)
-    if ordered:
+    if ordered and spark.conf.get(FILES_IN_ORDER_SETTING, "false") != "true":
         return reader
     default = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(default)))

@@ -1,6 +1,7 @@
 """From change logs to topics to landed tables."""
 
 import json
+import os
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -14,7 +15,7 @@ from shelfwatch.feeds import FEEDS, INVENTORY, ORDERS
 from shelfwatch.operators.publishing import decode_changes, encode_changes
 from shelfwatch.plans import capture, capture_sql, ingest
 from shelfwatch.sources.inputs import read_table, stream_table
-from shelfwatch.sources.streams import BATCH_BYTES_SETTING
+from shelfwatch.sources.streams import BATCH_BYTES_SETTING, FILES_IN_ORDER_SETTING
 from shelfwatch.streaming.inventory import LowStockWarnings
 from shelfwatch.streaming.listener import ChangeListener
 from shelfwatch.streaming.orders import CleanOrders, OrderAdmission
@@ -195,6 +196,20 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, workspace, tmp_path):
     assert workspace.landed(ORDERS).writer("ingest-orders").last_batch() == 2
 
 
+@pytest.mark.parametrize("landings, in_order, batches", [((2, 1), "false", 1), ((1, 2), "true", 2)])
+def test_an_ordered_backlog_is_cut_only_if_its_files_are_in_order(
+    spark, workspace, tmp_path, landings, in_order, batches
+):
+    for part, second in enumerate(landings):
+        orders = [{"id": "a", "order_id": "same", "landed_ts": at(second)}]
+        data_dir = write_tables(tmp_path / "input", {"order_events": orders}, part)
+        os.utime(f"{data_dir}/order_events.parquet/part-{part}.parquet", (part + 1, part + 1))
+    with settings(spark, {BATCH_BYTES_SETTING: "1", FILES_IN_ORDER_SETTING: in_order}):
+        firsts = JOBS["stream_dedup_orders"](spark, data_dir, workspace.root.path)
+    assert tuples(firsts, "landed_ts") == [(at(1),)]
+    assert len((workspace.progress_folder("clean-orders") / "commits").names()) == batches
+
+
 @pytest.mark.parametrize("folder", ["shop_dir", "awkward_dir"])
 def test_compaction_leaves_every_order_in_one_file_per_date(spark, request, workspace, folder):
     data_dir = request.getfixturevalue(folder)
