@@ -16,6 +16,11 @@ JOB_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Without Hadoop's native library, Spark's first choice starts processes for each checkpoint file.
+_LOCAL_CHECKPOINT_MANAGER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 # These can only be chosen when the session is built.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,6 +41,7 @@ def apply_job_defaults(spark: SparkSession) -> SparkSession:
     if is_local(spark):
         # A stream opens a state store per partition, and 200 of them slow one machine fivefold.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_CHECKPOINT_MANAGER
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

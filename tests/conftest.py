@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.maxMetadataStringLength": "1000",
+            # No checksum file beside each of the many small files that the tests write.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             # Far from UTC and not a whole hour, so that any use of the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },

@@ -121,19 +121,30 @@ def run_on_growing_tables(spark, folder, job: str):
     return result.toArrow(), run_sql(sql_of(job), data_dir)
 
 
+def run_with_interruptions(spark, folder, job: str):
+    data_dir, work_dir = write_tables(folder / "input", awkward_tables(seed=1)), f"{folder}/work"
+    for writes in RESUMABLE_JOBS[job]:
+        with crash_after(writes, work_dir):
+            JOBS[job](spark, data_dir, work_dir)
+    results = [JOBS[job](spark, data_dir, work_dir).toArrow() for _ in range(2)]
+    return results, run_sql(sql_of(job), data_dir)
+
+
 @pytest.fixture(scope="class")
 def runs(request, spark, tmp_path_factory):
     """The selected jobs of a class, started together: one job on small tables leaves cores idle."""
     selected = [item for item in request.session.items if item.cls is request.cls]
     with ThreadPoolExecutor(4) as pool:
         yield {
-            job: pool.submit(run_on_growing_tables, spark, tmp_path_factory.mktemp(job), job)
+            job: pool.submit(request.cls.scenario, spark, tmp_path_factory.mktemp(job), job)
             for job in (item.callspec.params["job"] for item in selected)
         }
         pool.shutdown(cancel_futures=True)
 
 
 class TestGrowingTablesWithCrashes:
+    scenario = staticmethod(run_on_growing_tables)
+
     @pytest.mark.parametrize("job", ORDERED_STREAMS | UNORDERED_STREAMS)
     def test_equals_one_run_over_all_rows(self, runs, job):
         assert_same(*runs[job].result())
@@ -171,13 +182,14 @@ def test_tables_that_compact_themselves_midstream(spark, tmp_path, job):
     assert_same(result, run_sql(sql_of(job), data_dir))
 
 
-@pytest.mark.parametrize("job", RESUMABLE_JOBS)
-def test_interrupted_and_repeated_runs_end_alike(spark, awkward_dir, tmp_path, job):
-    for writes in RESUMABLE_JOBS[job]:
-        with crash_after(writes, str(tmp_path)):
-            JOBS[job](spark, awkward_dir, str(tmp_path))
-    for _ in range(2):
-        assert_same(JOBS[job](spark, awkward_dir, str(tmp_path)), run_sql(sql_of(job), awkward_dir))
+class TestInterruptedAndRepeatedRuns:
+    scenario = staticmethod(run_with_interruptions)
+
+    @pytest.mark.parametrize("job", RESUMABLE_JOBS)
+    def test_end_alike(self, runs, job):
+        results, expected = runs[job].result()
+        for result in results:
+            assert_same(result, expected)
 
 
 @pytest.mark.parametrize(
