@@ -114,10 +114,11 @@ def supervised_feeds(
 ) -> DataFrame:
     """Keep both feeds running from change log to table, and report and restart a stage that dies.
 
-    With ``every`` it is a standing job, which revives dead stages at that interval. Without, it
-    rehearses an outage in three phases: the changes before ``outage_start`` flow, those up to
-    ``outage_end`` kill the order ingest, and it is revived for the rest. One row per phase and feed
-    says what had been published and stored by then, and what was still waiting.
+    With ``every`` it is a standing job, which revives dead stages at that interval and gives each
+    feed's counts once it is stopped. Without, it rehearses an outage in three phases: the changes
+    before ``outage_start`` flow, those up to ``outage_end`` kill the order ingest, and it is
+    revived for the rest. One row per phase and feed says what had been published and stored by
+    then, and what was still waiting.
     """
     workspace = Workspace(spark, work_dir)
     if every is None:
