@@ -10,10 +10,18 @@ from shelfwatch.session import apply_job_defaults
 
 BROADCAST_ROWS = 1_000_000
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 4 * 2**20
 _TICKETS = 2**52
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A Parquet table of ``data_dir``. A session without a limit of its own gets small batches.
+
+    A batch of texts is held several times over, outside the heap, on its way to Python.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
     return apply_job_defaults(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 

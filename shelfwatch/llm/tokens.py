@@ -1,26 +1,28 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
 import os
-from array import array
 from codecs import charmap_decode
-from collections.abc import Iterator
-from itertools import batched, chain, pairwise
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
+from itertools import chain, pairwise
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from shelfwatch.llm.texts import CHUNK_BYTES, as_lists, byte_class, chunks
+from shelfwatch.llm.texts import byte_class, chunks
 
 TOKEN_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_CHUNK_BYTES = 32 * 2**20
-_ROWS_AT_ONCE = 1000
+_PIECE = pa.struct(dict(doc_id="int64", piece="int32", start="int64", length="int64", ids="binary"))
+_CACHED_WORDS = 2**18
 _LETTER = byte_class(rb"[A-Za-z]")
 _OTHER_ASCII = byte_class(rb"[^A-Za-z\x80-\xFF]")
 # In UTF-8, every white-space character begins with one of the bytes left out here.
@@ -54,50 +56,55 @@ def token_pieces(
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encoder = Encoder(Tokenizer.from_str(shared.value))
+        end = np.array(end_id, TOKEN_TYPE).tobytes()
         for batch in batches:
-            encoded = chain.from_iterable(
-                encode(tokenizer, chunk) for chunk in chunks(batch["text"], _CHUNK_BYTES)
-            )
-            pieces = (
+            encoded = chain.from_iterable(map(encoder.encode, chunks(batch["text"])))
+            pieces = [
                 (doc_id, *piece)
                 for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded)
-                for piece in _cut(np.append(ids, TOKEN_TYPE.type(end_id)), max_tokens)
-            )
-            for rows in batched(pieces, _ROWS_AT_ONCE):
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-                columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)]
-                yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
+                for piece in _cut(ids + end, max_tokens)
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE))
 
     text = F.make_valid_utf8("text").cast("binary").alias("text")
     return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(tokenise, _PIECES)
 
 
-def encode(tokenizer: Tokenizer, texts: list[bytes]) -> Iterator[np.ndarray]:
-    """The ids that ``tokenizer`` gives each text.
+class Encoder:
+    """Gives texts the ids of a tokenizer, as bytes of ``TOKEN_TYPE``.
 
-    No token of a byte-level tokenizer crosses the end of a word, so each distinct word of the
-    chunk is encoded only once. That is several times faster, and gives the same ids.
+    No token of a byte-level tokenizer crosses the end of a word, so a word that was seen lately
+    need not be encoded again. That is several times faster, and gives the same ids.
     """
-    if not _keeps_words_apart(tokenizer):
-        yield from (np.array(_encode_whole(tokenizer, text.decode()), TOKEN_TYPE) for text in texts)
-        return
-    data = b"".join(texts)
-    text_edges = np.cumsum([0, *map(len, texts)])
-    starts = range(0, len(data), CHUNK_BYTES)
-    inner = [start + _word_edges(data[start : start + CHUNK_BYTES + 2]) for start in starts]
-    edges = np.sort(np.concatenate([text_edges, *inner]), kind="stable")
-    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
-    words = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers).dictionary_encode()
-    known = _encode_words(tokenizer, words.dictionary)
-    specials = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
-    for text, (first, end) in zip(texts, pairwise(np.searchsorted(edges, text_edges))):
-        if any(special in text for special in specials):
-            yield np.array(_encode_whole(tokenizer, text.decode()), TOKEN_TYPE)
-        else:
-            yield known.take(words.indices[first:end]).values.to_numpy()
+
+    def __init__(self, tokenizer: Tokenizer):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer = tokenizer
+        self._specials = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        merge = tokenizer.model.tokenize
+        self._encode_word = lru_cache(_CACHED_WORDS)(partial(_encode_word, tokenizer, merge))
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        if not _keeps_words_apart(self._tokenizer):
+            return [_encode_whole(self._tokenizer, text) for text in texts]
+        data = b"".join(texts)
+        text_edges = np.cumsum([0, *map(len, texts)])
+        edges = np.sort(np.r_[text_edges, _word_edges(data)], kind="stable")
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        words = words.dictionary_encode()
+        known = pa.array(map(self._encode_word, words.dictionary.to_numpy(False)), pa.binary())
+        first_words = np.searchsorted(edges, text_edges)
+        by_text = pa.ListArray.from_arrays(first_words, known.take(words.indices))
+        return [
+            _encode_whole(self._tokenizer, text) if self._has_special(text) else ids
+            for text, ids in zip(texts, pc.binary_join(by_text, b"").to_pylist())
+        ]
+
+    def _has_special(self, text: bytes) -> bool:
+        return any(special in text for special in self._specials)
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
@@ -116,26 +123,22 @@ def _word_edges(data: bytes) -> np.ndarray:
     return np.flatnonzero(letter[:-2] & other[1:-1] | opens_word) + 1
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    """The ids of each word. One of letters alone needs no splitting, and goes straight to BPE."""
-    merge, counts, ids = tokenizer.model.tokenize, array("q"), array("I")
-    for start in range(0, len(words), _ROWS_AT_ONCE):
-        for word in words[start : start + _ROWS_AT_ONCE].to_numpy(zero_copy_only=False):
-            if word.removeprefix(" ").isalpha():
-                spelled, _ = charmap_decode(word.encode(), "strict", _BYTE_SPELLING)
-                found = [token.id for token in merge(spelled)]
-            else:
-                found = _encode_whole(tokenizer, word)
-            counts.append(len(found))
-            ids.extend(found)
-    return as_lists(counts, np.asarray(ids, TOKEN_TYPE))
+def _encode_word(tokenizer: Tokenizer, merge: Callable, word: bytes) -> bytes:
+    """A word of letters alone needs no splitting, and goes straight to the merges."""
+    if not word.decode().removeprefix(" ").isalpha():
+        return _encode_whole(tokenizer, word)
+    tokens = merge(charmap_decode(word, "strict", _BYTE_SPELLING)[0])
+    return pack(f"<{len(tokens)}I", *[token.id for token in tokens])
 
 
-def _encode_whole(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
+    [encoding] = tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+    return np.array(encoding.ids, TOKEN_TYPE).tobytes()
 
 
-def _cut(ids: np.ndarray, max_tokens: int) -> Iterator[tuple[int, int, int, bytes]]:
-    first = len(ids) % max_tokens or max_tokens
-    for piece, (start, end) in enumerate(pairwise([0, *range(first, len(ids) + 1, max_tokens)])):
-        yield piece, start, end - start, ids[start:end].tobytes()
+def _cut(ids: bytes, max_tokens: int) -> Iterator[tuple[int, int, int, bytes]]:
+    width = TOKEN_TYPE.itemsize
+    count = len(ids) // width
+    ends = range(count % max_tokens or max_tokens, count + 1, max_tokens)
+    for piece, (start, end) in enumerate(pairwise([0, *ends])):
+        yield piece, start, end - start, ids[width * start : width * end]
