@@ -23,7 +23,7 @@ from shelfwatch.llm.frames import numbered
 from shelfwatch.sources.folders import materialize
 
 _PLACE_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "copies", "first_offset")
-_PIECES_PER_BUCKET = 100_000
+_PIECES_PER_BUCKET = 10_000
 _MIN_BUCKETS = 64
 
 
