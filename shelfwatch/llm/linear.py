@@ -167,18 +167,15 @@ def _screened(sample: DataFrame, features: Features, limit: int, only_positive:
     mean, spread = sample.agg(F.avg("target"), F.stddev_pop("target")).fillna(0.0).first()
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents, product, square = np.zeros((3, _SLOTS))
         for batch in batches:
             deviations = batch["target"].to_numpy() - mean
             for texts in chunks(batch["text"]):
                 rows, slots, values = features.densities(texts)
-                np.add.at(documents, slots, 1.0)
-                np.add.at(product, slots, np.sqrt(values) * deviations[rows])
-                np.add.at(square, slots, values)
+                seen, places = np.unique(slots, return_inverse=True)
+                terms = (np.ones(len(rows)), np.sqrt(values) * deviations[rows], values)
+                sums = [np.bincount(places, term).astype(float) for term in terms]
+                yield pa.record_batch([seen, *sums], ["slot", "documents", "product", "square"])
                 deviations = deviations[len(texts) :]
-        seen = np.flatnonzero(documents)
-        sums = [seen, documents[seen], product[seen], square[seen]]
-        yield pa.record_batch(sums, ["slot", "documents", "product", "square"])
 
     correlation = F.sum("product") / F.sqrt(F.sum("square"))
     # Rounded, so that the order in which tasks add up cannot break ties.
