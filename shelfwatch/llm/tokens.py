@@ -2,9 +2,9 @@
 
 import os
 from codecs import charmap_decode
-from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
-from itertools import chain, pairwise
+from collections import deque
+from collections.abc import Iterator, Sequence
+from itertools import batched, pairwise
 from pathlib import Path
 from struct import pack
 
@@ -22,7 +22,8 @@ TOKEN_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PIECE = pa.struct(dict(doc_id="int64", piece="int32", start="int64", length="int64", ids="binary"))
-_CACHED_WORDS = 2**18
+_CHUNKS_PER_VOCABULARY = 48
+_WORDS_AT_ONCE = 1000
 _LETTER = byte_class(rb"[A-Za-z]")
 _OTHER_ASCII = byte_class(rb"[^A-Za-z\x80-\xFF]")
 # In UTF-8, every white-space character begins with one of the bytes left out here.
@@ -56,55 +57,68 @@ def token_pieces(
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Encoder(Tokenizer.from_str(shared.value))
-        end = np.array(end_id, TOKEN_TYPE).tobytes()
-        for batch in batches:
-            encoded = chain.from_iterable(map(encoder.encode, chunks(batch["text"])))
-            pieces = [
-                (doc_id, *piece)
-                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded)
-                for piece in _cut(ids + end, max_tokens)
-            ]
-            yield pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE))
+        tokenizer = Tokenizer.from_str(shared.value)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        end, doc_ids = np.array(end_id, TOKEN_TYPE).tobytes(), deque()
+
+        def arriving() -> Iterator[list[bytes]]:
+            for batch in batches:
+                doc_ids.extend(batch["doc_id"].to_pylist())
+                yield from chunks(batch["text"])
+
+        for group in batched(arriving(), _CHUNKS_PER_VOCABULARY):
+            for encoded in encode(tokenizer, group):
+                rows = ((doc_ids.popleft(), ids + end) for ids in encoded)
+                pieces = [(key, *piece) for key, ids in rows for piece in _cut(ids, max_tokens)]
+                yield pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE))
+        pa.default_memory_pool().release_unused()
 
     text = F.make_valid_utf8("text").cast("binary").alias("text")
     return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(tokenise, _PIECES)
 
 
-class Encoder:
-    """Gives texts the ids of a tokenizer, as bytes of ``TOKEN_TYPE``.
+def encode(tokenizer: Tokenizer, group: Sequence[list[bytes]]) -> Iterator[list[bytes]]:
+    """For each chunk of texts, the ids that ``tokenizer`` gives them, as bytes of ``TOKEN_TYPE``.
 
-    No token of a byte-level tokenizer crosses the end of a word, so a word that was seen lately
-    need not be encoded again. That is several times faster, and gives the same ids.
+    No token of a byte-level tokenizer crosses the end of a word, so each distinct word of the whole
+    group is encoded only once. That is several times faster, and gives the same ids.
     """
-
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._specials = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
-        merge = tokenizer.model.tokenize
-        self._encode_word = lru_cache(_CACHED_WORDS)(partial(_encode_word, tokenizer, merge))
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if not _keeps_words_apart(self._tokenizer):
-            return [_encode_whole(self._tokenizer, text) for text in texts]
-        data = b"".join(texts)
-        text_edges = np.cumsum([0, *map(len, texts)])
-        edges = np.sort(np.r_[text_edges, _word_edges(data)], kind="stable")
-        buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
-        words = words.dictionary_encode()
-        known = pa.array(map(self._encode_word, words.dictionary.to_numpy(False)), pa.binary())
-        first_words = np.searchsorted(edges, text_edges)
-        by_text = pa.ListArray.from_arrays(first_words, known.take(words.indices))
-        return [
-            _encode_whole(self._tokenizer, text) if self._has_special(text) else ids
-            for text, ids in zip(texts, pc.binary_join(by_text, b"").to_pylist())
+    if not _keeps_words_apart(tokenizer):
+        yield from ([_encode_whole(tokenizer, text) for text in texts] for texts in group)
+        return
+    first_words, words = zip(*map(_split, group))
+    words = pa.chunked_array(words).unify_dictionaries().chunks
+    known = pa.array(_encode_words(tokenizer, words[0].dictionary), pa.binary())
+    specials = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+    for texts, firsts, own in zip(group, first_words, words, strict=True):
+        joined = pc.binary_join(pa.ListArray.from_arrays(firsts, known.take(own.indices)), b"")
+        yield [
+            _encode_whole(tokenizer, text) if any(mark in text for mark in specials) else ids
+            for text, ids in zip(texts, joined.to_pylist())
         ]
 
-    def _has_special(self, text: bytes) -> bool:
-        return any(special in text for special in self._specials)
+
+def _split(texts: list[bytes]) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Where each text begins among the words of all, and those words."""
+    data = b"".join(texts)
+    text_edges = np.cumsum([0, *map(len, texts)])
+    edges = np.sort(np.r_[text_edges, _word_edges(data)], kind="stable")
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+    return np.searchsorted(edges, text_edges), words.dictionary_encode()
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Iterator[bytes]:
+    """The ids of each word. One of letters alone needs no splitting, and goes straight to BPE."""
+    merge = tokenizer.model.tokenize
+    for start in range(0, len(words), _WORDS_AT_ONCE):
+        for word in words[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False):
+            if word.decode().removeprefix(" ").isalpha():
+                tokens = merge(charmap_decode(word, "strict", _BYTE_SPELLING)[0])
+                yield pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+            else:
+                yield _encode_whole(tokenizer, word)
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
@@ -123,14 +137,6 @@ def _word_edges(data: bytes) -> np.ndarray:
     return np.flatnonzero(letter[:-2] & other[1:-1] | opens_word) + 1
 
 
-def _encode_word(tokenizer: Tokenizer, merge: Callable, word: bytes) -> bytes:
-    """A word of letters alone needs no splitting, and goes straight to the merges."""
-    if not word.decode().removeprefix(" ").isalpha():
-        return _encode_whole(tokenizer, word)
-    tokens = merge(charmap_decode(word, "strict", _BYTE_SPELLING)[0])
-    return pack(f"<{len(tokens)}I", *[token.id for token in tokens])
-
-
 def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
     [encoding] = tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
     return np.array(encoding.ids, TOKEN_TYPE).tobytes()

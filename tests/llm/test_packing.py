@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from shelfwatch.llm.jobs import packed_documents
 from shelfwatch.llm.packing import Capacity, assemble_sequences, best_fit, pack_pieces
-from shelfwatch.llm.tokens import TOKEN_TYPE, Encoder, default_tokenizer_file, token_pieces
+from shelfwatch.llm.tokens import TOKEN_TYPE, default_tokenizer_file, encode, token_pieces
 from tests.llm.support import DOCUMENT, documents, odd_rows, prose, with_clashes
 from tests.support import dicts, frame, in_order, tuples
 
@@ -58,14 +58,16 @@ def sequences_of(packed: list[dict], capacity: Capacity) -> list[list[int]]:
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=4))
 def test_encoding_distinct_words_gives_the_tokenizers_own_ids(tokenizer, texts):
-    encoded = Encoder(tokenizer).encode([text.encode() for text in texts])
-    found = [np.frombuffer(ids, TOKEN_TYPE).tolist() for ids in encoded]
+    data = [text.encode() for text in texts]
+    one, other = encode(tokenizer, [data[:2], data[2:]])
+    found = [np.frombuffer(ids, TOKEN_TYPE).tolist() for ids in one + other]
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def test_a_tokenizer_that_normalises_encodes_whole_texts():
     other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    ids = np.frombuffer(*Encoder(other).encode([prose(0).encode()]), TOKEN_TYPE)
+    [[encoded]] = encode(other, [[prose(0).encode()]])
+    ids = np.frombuffer(encoded, TOKEN_TYPE)
     assert ids.tolist() == other.encode(prose(0), add_special_tokens=False).ids
 
 
