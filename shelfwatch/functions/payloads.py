@@ -141,7 +141,7 @@ def _exactly_whole(number: Column) -> Column:
     """The value of a JSON number's text, worked out on its digits, if it is a 64-bit integer."""
     sign, whole, fraction, power = (F.regexp_extract(number, _NUMBER_PARTS, n) for n in range(1, 5))
     digits = F.concat(whole, fraction)
-    unpadded = F.rtrim(digits, F.lit("0"))
+    unpadded = F.regexp_replace(digits, r"(?<!0)0++\z", "")
     exponent = F.when(power == "", 0).otherwise(power.try_cast("int")).cast("long")
     zeros = exponent + F.length(whole) - F.length(unpadded)
     padding = F.repeat(F.lit("0"), F.when(zeros.between(0, _LONG_DIGITS), zeros).cast("int"))

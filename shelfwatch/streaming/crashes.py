@@ -17,6 +17,9 @@ ADMIT, PUBLISH, INGEST, ALERT = "admit", "publish", "ingest", "alert"
 # What a stage that serves both feeds reports as its feed.
 ALL_FEEDS = "all"
 
+# After this line, Spark's message goes on with the query's whole plan.
+_PLAN_HEADING = "=== Streaming Query ==="
+
 _log = logging.getLogger(__name__)
 
 
@@ -31,7 +34,7 @@ def crashes_reported(workspace: Workspace, feed: str, stage: str) -> Iterator[No
         report = workspace.spark.range(1, numPartitions=1).select(
             F.lit(feed).alias("feed"),
             F.lit(stage).alias("stage"),
-            F.lit(str(crash)).alias("error"),
+            F.lit(str(crash).partition(_PLAN_HEADING)[0].strip()).alias("error"),
             times.instant(now).alias("crashed_ts"),
         )
         writer, batch = f"crash-{stage}-{feed}", times.epoch_micros(now)
