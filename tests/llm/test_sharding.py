@@ -8,10 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfwatch.llm import sharding
 from shelfwatch.llm.sharding import ROW_BYTES, Shards
 from shelfwatch.llm.transfers import cheapest_transfers
 from tests.llm.support import DOCUMENT, odd_rows, with_clashes
-from tests.support import dicts, frame, in_order, tuples
+from tests.support import dicts, frame, in_order, physical_plan, tuples
+from tests.support import settings as session_settings
 
 
 def table_of_files(folder, row_counts: list[int]) -> str:
@@ -87,3 +89,21 @@ def test_a_real_corpus_ends_within_a_document_of_equal_shards(spark, corpus_dir,
     [largest] = max(tuples(shards.read(), "size"))
     assert len(members(shards)) == 40
     assert np.abs(shards.sizes() - shards.sizes().mean()).max() <= largest
+
+
+def test_a_manifest_too_large_to_broadcast_gives_the_same_shards(spark, tmp_path, monkeypatch):
+    old = Shards.adopt(spark, table_of_files(tmp_path / "old", [150, 100, 50]), 3)
+    expected = members(old.reshard(4, f"{tmp_path}/broadcast"))
+    monkeypatch.setattr(sharding, "_BROADCAST_BYTES", 0, raising=False)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        new = old.reshard(4, f"{tmp_path}/shuffled")
+        assert "BroadcastExchange" not in physical_plan(new.read())
+        assert members(new) == expected
+
+
+def test_a_table_with_columns_in_its_folder_names_is_refused(spark, tmp_path):
+    docs = frame(spark, "doc_id long, text string, lang string", [(1, "a", "en"), (2, "b", "de")])
+    docs.write.partitionBy("lang").parquet(f"{tmp_path}/day=1")
+    with pytest.raises(ValueError, match="partitioned by lang"):
+        Shards.adopt(spark, f"{tmp_path}/day=1", 2)
+    assert members(Shards.adopt(spark, f"{tmp_path}/day=1/lang=en", 1)) == {0: {1}}
