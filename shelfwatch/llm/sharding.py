@@ -4,7 +4,8 @@ A sharded corpus is a manifest that gives each of its Parquet files to a shard.
 text's UTF-8 bytes plus ``ROW_BYTES``. To reshard, a minimum-cost flow over the shard sizes says how
 many bytes each old shard sends to each new one, and these transfers are laid out as consecutive
 blocks of the old shard. A file that lies within one block is not touched, even if it changes shard.
-Only files in which a block ends are rewritten, and no text is shuffled.
+Only files in which a block ends are rewritten. No text is shuffled, unless there are so many files
+that their list is too large to broadcast.
 
 Rows are never looked into beyond their size, so nulls, repeats and further columns stay as they
 are. Nothing is deleted: files that the new manifest no longer lists are the caller's to expire.
@@ -30,6 +31,8 @@ from shelfwatch.sources.folders import materialize
 ROW_BYTES = 16
 
 _ROWS_PER_STRETCH = 64
+_BROADCAST_BYTES = 256 * 2**20
+_FIXED_BYTES_PER_ENTRY = 64
 _MANIFEST = "shard int, path string, rows long, bytes long"
 _CUTS = "path string, target int, first_byte long, end_byte long"
 
@@ -51,8 +54,13 @@ class Shards:
 
     @classmethod
     def adopt(cls, spark: SparkSession, path: str, count: int) -> "Shards":
-        """Take an unpartitioned Parquet table as it lies, and deal its files to the shards."""
+        """Take a Parquet table as it lies, and deal its files to the shards.
+
+        A partitioned table is refused, since its files alone lack the partition columns.
+        """
         table = spark.read.parquet(path)
+        if keys := _partition_columns(table):
+            raise ValueError(f"{path} is partitioned by {', '.join(keys)}; adopt each partition")
         found = sorted(_measured(_located(table)))
         files = (ShardFile(number % count, *file) for number, file in enumerate(found))
         return cls(spark, table.schema, tuple(sorted(files)))
@@ -80,7 +88,7 @@ class Shards:
         names = [name for name in self.schema.names if name.lower() not in added]
         own = [F.col("row")[name].alias(name) for name in names]
         slot = (F.col("first_slot") + F.col("position")).alias("slot")
-        rows = self._scan(self.files).join(F.broadcast(manifest), "path")
+        rows = self._scan(self.files).join(_broadcast_if_small(manifest, starts), "path")
         return rows.select(*own, "size", "shard", slot)
 
     def reshard(
@@ -109,24 +117,23 @@ class Shards:
         return Shards(self.spark, self.schema, tuple(sorted(files)))
 
     def _scan(self, files: Sequence[ShardFile]) -> DataFrame:
-        paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(file.path)) for file in files]
+        paths = [_literal(file.path) for file in files]
         return _located(self.spark.read.schema(self.schema).parquet(*paths))
 
     def _rewrite(self, divided: dict[ShardFile, list[tuple]], folder: str) -> list[ShardFile]:
         rows = self._scan(list(divided))
         cuts = [(file.path, *part) for file, parts in divided.items() for part in parts]
         middle = F.col("middle")
-        # One row for each part of a file, so no more than there are files and transfers.
         ranges = (
             _middle_bytes(rows)
-            .join(F.broadcast(_frame(self.spark, cuts, _CUTS)), "path")
+            .join(_broadcast_if_small(_frame(self.spark, cuts, _CUTS), cuts), "path")
             .where((middle >= F.col("first_byte")) & (middle < F.col("end_byte")))
             .groupBy("path", "target")
             .agg(F.min("position").alias("first"), F.max("position").alias("last"))
         )
         key = "shard" if "shard" not in map(str.lower, self.schema.names) else unused_name()
         (
-            rows.join(F.broadcast(ranges), "path")
+            rows.join(_broadcast_if_small(ranges, cuts), "path")
             .where(F.col("position").between(F.col("first"), F.col("last")))
             .select("row.*", F.col("target").alias(key))
             .write.partitionBy(key)
@@ -139,6 +146,27 @@ class Shards:
         ]
 
 
+def _broadcast_if_small(rows: DataFrame, entries: Sequence[tuple]) -> DataFrame:
+    """``rows`` has at most one for each of the ``entries``, which begin with a path.
+
+    Without the broadcast, adaptive execution splits a huge file's side of the join.
+    """
+    size = sum(len(path) + _FIXED_BYTES_PER_ENTRY for path, *_ in entries)
+    return F.broadcast(rows) if size <= _BROADCAST_BYTES else rows
+
+
+def _literal(uri: str) -> str:
+    """A file's URI as a path that Spark's readers do not take for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))
+
+
+def _partition_columns(table: DataFrame) -> list[str]:
+    file = min(table.inputFiles(), default="")
+    in_path = [name for name in table.columns if f"/{name}=" in unquote(file)]
+    stored = table.sparkSession.read.parquet(_literal(file)).columns if in_path else []
+    return [name for name in in_path if name not in stored]
+
+
 def _located(table: DataFrame) -> DataFrame:
     """Each ``row`` of a scan with its file's ``path``, its ``position`` there, and its ``size``."""
     file = table.metadataColumn("_metadata")

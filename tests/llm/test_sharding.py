@@ -94,7 +94,7 @@ def test_a_real_corpus_ends_within_a_document_of_equal_shards(spark, corpus_dir,
 def test_a_manifest_too_large_to_broadcast_gives_the_same_shards(spark, tmp_path, monkeypatch):
     old = Shards.adopt(spark, table_of_files(tmp_path / "old", [150, 100, 50]), 3)
     expected = members(old.reshard(4, f"{tmp_path}/broadcast"))
-    monkeypatch.setattr(sharding, "_BROADCAST_BYTES", 0, raising=False)
+    monkeypatch.setattr(sharding, "_BROADCAST_BYTES", 0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         new = old.reshard(4, f"{tmp_path}/shuffled")
         assert "BroadcastExchange" not in physical_plan(new.read())
