@@ -6,7 +6,8 @@ at which its successor would begin. The true records are those that this chain r
 0. Pointer jumping finds them in a logarithmic number of steps, first within each split and then, as
 joins, across splits. Only offsets are shuffled; payloads are read once they are known to be real.
 
-Tasks open files through ``pyarrow.fs``, so archives may lie on local, HDFS, S3 or GCS paths.
+Tasks read byte ranges through ``pyarrow.fs``. From a store that it cannot open, Spark's own reader
+brings each file to its splits instead, so that there a file is shuffled and must fit in a task.
 """
 
 import re
@@ -22,6 +23,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.texts import map_texts
 from shelfwatch.llm.warc_writer import GZIP_FORMAT, PAGE_ID_FIELD, RECORD_END
 from shelfwatch.operators.keyed import join_on
 from shelfwatch.sources.folders import materialize
@@ -40,6 +42,7 @@ _READ_AHEAD_BYTES = 2**16
 _INFLATE_BYTES = 2**13
 _SPLITS_PER_TASK = 16
 
+_SPLIT_COLUMNS = ("path", "size", "split")
 _CANDIDATES = "path string, size long, split long, offset long, successor long, exit long"
 _RECORDS = "path string, offset long, fields map<string, string>, payload binary"
 
@@ -58,14 +61,22 @@ def read_warc(
     ``strict``, the records before the break are returned. Empty files have no records. Files whose
     names end in ``.gz`` are taken as gzipped, and their offsets are those of gzip members.
     """
-    files = spark.read.format("binaryFile").load(path).where("length > 0")
-    files = materialize(files.select("path", F.col("length").alias("size")))
+    archives = spark.read.format("binaryFile").load(path).where("length > 0")
+    files = materialize(archives.select("path", F.col("length").alias("size")))
     last_split = F.expr(f"(size - 1) div {split_bytes}")
     total, longest = files.agg(F.sum(last_split + 1), F.max(last_split + 1)).first()
     splits = files.select("*", F.explode(F.sequence(F.lit(0), last_split)).alias("split"))
     # Offsets are so small that adaptive execution would hand all splits to a few tasks.
     tasks = max(spark.sparkContext.defaultParallelism, (total or 0) // _SPLITS_PER_TASK)
-    candidates = materialize(find_candidates(splits.repartition(tasks), split_bytes))
+    reads_ranges = _tasks_can_open(files)
+
+    def dealt(splits: DataFrame) -> DataFrame:
+        if reads_ranges:
+            return splits.repartition(tasks)
+        own = splits.groupBy("path").agg(F.collect_list(F.struct("*")).alias("splits"))
+        return archives.select("path", "content").join(own.hint("shuffle_hash"), "path")
+
+    candidates = materialize(find_candidates(dealt(splits), split_bytes))
     entries = _reachable_entries(candidates, longest or 1)
     if strict:
         _require_whole(files, entries)
@@ -73,7 +84,7 @@ def read_warc(
         candidates.join(entries.select("path", "split", "entry"), ["path", "split"])
         .groupBy("path", "split", "entry")
         .agg(F.sort_array(F.collect_list(F.array("offset", "successor"))).alias("links"))
-        .repartition(tasks)
+        .transform(dealt)
         .mapInArrow(_read_records, _RECORDS)
     )
 
@@ -82,16 +93,15 @@ def find_candidates(splits: DataFrame, split_bytes: int) -> DataFrame:
     """Each well-formed record that begins in a split, and where its chain leaves it or breaks."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split in (row for batch in batches for row in batch.to_pylist()):
+        for split, file in _with_files(batches):
             find = _gzip_links if split["path"].endswith(".gz") else _plain_links
-            with _open(split["path"]) as file:
-                links = list(find(file, split["split"] * split_bytes, split_bytes))
+            links = list(find(file, split["split"] * split_bytes, split_bytes))
             offsets, successors = np.array(links, np.int64).reshape(-1, 2).T
-            columns = {name: pa.repeat(value, len(links)) for name, value in split.items()}
+            columns = {name: pa.repeat(split[name], len(links)) for name in _SPLIT_COLUMNS}
             columns.update(offset=offsets, successor=successors, exit=_exits(offsets, successors))
             yield pa.record_batch(columns)
 
-    return splits.select("path", "size", "split").mapInArrow(scan, _CANDIDATES)
+    return splits.mapInArrow(scan, _CANDIDATES)
 
 
 def page_records(records: DataFrame) -> DataFrame:
@@ -129,6 +139,26 @@ def _open(path: str) -> pa.NativeFile:
     return system.open_input_file(name)
 
 
+def _tasks_can_open(files: DataFrame) -> bool:
+    """Tried in a task, since executors may have other libraries and credentials than the caller."""
+
+    def opens(path: bytes) -> bool:
+        with suppress(OSError, pa.ArrowException), _open(path.decode()):
+            return True
+        return False
+
+    tried = map_texts(F.col("path"), lambda paths: pa.array(map(opens, paths), "bool"), "boolean")
+    return all(opened for [opened] in files.limit(1).select(tried).collect())
+
+
+def _with_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.NativeFile]]:
+    """Each split with its open file. A row is a split, or a file's ``content`` and ``splits``."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        with pa.BufferReader(row["content"]) if "content" in row else _open(row["path"]) as file:
+            for split in row.get("splits", [row]):
+                yield split, file
+
+
 def _plain_links(file: pa.NativeFile, start: int, length: int) -> Iterator[tuple[int, int]]:
     """The offset and successor of each candidate that begins within ``length`` of ``start``."""
     size = file.size()
@@ -205,12 +235,11 @@ def _require_whole(files: DataFrame, entries: DataFrame) -> None:
 
 
 def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for split in (row for batch in batches for row in batch.to_pylist()):
+    for split, file in _with_files(batches):
         links, chain = dict(split["links"]), [split["entry"]]
         while chain[-1] in links:
             chain.append(links[chain[-1]])
-        with _open(split["path"]) as file:
-            data = file.read_at(chain[-1] - chain[0], chain[0])
+        data = file.read_at(chain[-1] - chain[0], chain[0])
         rows = []
         for offset, successor in pairwise(chain):
             raw = data[offset - chain[0] : successor - chain[0]]

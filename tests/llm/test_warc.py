@@ -13,7 +13,7 @@ from shelfwatch.llm.warc_reader import (
 )
 from shelfwatch.llm.warc_writer import write_warc
 from tests.llm.support import prose, with_clashes
-from tests.support import dicts, frame, in_order, tuples
+from tests.support import dicts, frame, in_order, physical_plan, settings, tuples
 
 PAGE = "page_id long, url string, html string"
 
@@ -55,6 +55,18 @@ def test_gzip_members_inside_members_are_rejected(spark, tmp_path, split_bytes):
     assert [payload for _, payload in found] == [inner, b"2", b"2"]
 
 
+def test_a_store_that_only_spark_can_open_gives_the_same_records(spark, tmp_path):
+    records = [record(block).encode() for block in DECOYS]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    assert "binaryFile" not in physical_plan(read_warc(spark, str(tmp_path)))
+    with settings(spark, {"fs.viewfs.mounttable.archives.link./crawl": tmp_path.as_uri()}):
+        found = read_warc(spark, "viewfs://archives/crawl", split_bytes=700)
+        assert "binaryFile" in physical_plan(found)
+        rows = tuples(found, "path", "offset", "payload")
+    assert [payload.decode() for *_, payload in rows] == 2 * DECOYS
+
+
 def test_a_split_by_itself_cannot_tell_decoys_from_records(spark, tmp_path):
     data = record(record("inner") * 3).encode()
     (tmp_path / "a.warc").write_bytes(data)
