@@ -7,6 +7,7 @@ The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality,
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.copies import Copies
 from shelfwatch.llm.decontamination import find_contamination
 from shelfwatch.llm.frames import read_corpus_table
 from shelfwatch.llm.language import identify_language, train_language_filter
@@ -19,7 +20,7 @@ from shelfwatch.llm.tokens import token_pieces
 from shelfwatch.llm.toxicity import score_toxicity, toxic_share, train_toxicity
 from shelfwatch.llm.warc_reader import page_records, read_warc, resolve_revisits
 from shelfwatch.llm.warc_writer import write_warc
-from shelfwatch.sources.folders import materialize, scratch_folder
+from shelfwatch.sources.folders import materialize, scratch_folder, scratch_scope
 
 
 def packed_documents(
@@ -94,7 +95,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     confirmed = labels.where(F.col("toxic") == 1)
-    model = train_toxicity(docs.where(~held_out), confirmed, toxic_share(labels))
+    training = docs.where(~held_out)
+    with scratch_scope():
+        copies = Copies.among(training)
+        model = train_toxicity(training, confirmed, toxic_share(labels, copies), copies=copies)
     return score_toxicity(docs.withColumn("held_out", held_out), model).drop("text")
 
 

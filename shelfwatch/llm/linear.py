@@ -2,7 +2,8 @@
 
 Every word of a text switches on a few hashed features. A feature's value is its density: its count
 over the text's words. Spark screens all features of the training sample for those that go with the
-target, and only these columns of the sample are gathered to fit the weights.
+target, and every one of these gets a weight. Their columns of the sample are gathered for the fit if
+they are small enough, and otherwise multiplied in Spark, which is slower but gives the same weights.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,10 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.texts import Words, as_lists, as_struct, chunks, map_texts
+from shelfwatch.sources.folders import materialize
+
+GATHERED_ENTRIES = 5_000_000
 
 _SLOT_BITS = 22
 _SLOTS = 2**_SLOT_BITS
@@ -81,6 +85,55 @@ class LinearScorer:
         return map_texts(text, score, "double")
 
 
+@dataclass(frozen=True)
+class LocalMatrix:
+    """The entries of a sparse matrix, in memory."""
+
+    shape: tuple[int, int]
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of_lists(
+        cls, shape: tuple[int, int], rows: np.ndarray, columns: pa.Array, values: pa.Array
+    ) -> "LocalMatrix":
+        return cls(
+            shape,
+            rows=np.repeat(rows, columns.value_lengths().to_numpy()),
+            columns=columns.flatten().to_numpy().astype(np.int64),
+            values=values.flatten().to_numpy(),
+        )
+
+    def sums(self, factors: np.ndarray, axis: int) -> np.ndarray:
+        """The sums along ``axis``, with each place on that axis weighted by its factor."""
+        summed, kept = (self.columns, self.rows) if axis else (self.rows, self.columns)
+        return np.bincount(kept, self.values * factors[summed], self.shape[1 - axis])
+
+
+@dataclass(frozen=True)
+class StoredMatrix:
+    """The same as a table, of each ``row`` with its lists of ``columns`` and ``values``."""
+
+    shape: tuple[int, int]
+    table: DataFrame
+
+    def sums(self, factors: np.ndarray, axis: int) -> np.ndarray:
+        shape = self.shape
+
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(shape[1 - axis])
+            for batch in batches:
+                lists = batch["row"].to_numpy(), batch["columns"], batch["values"]
+                sums += LocalMatrix.of_lists(shape, *lists).sums(factors, axis)
+            places = np.flatnonzero(sums)
+            yield pa.record_batch([places, sums[places]], ["place", "sum"])
+
+        parts = self.table.mapInArrow(partial_sums, "place long, sum double")
+        found = parts.groupBy("place").agg(F.sum("sum").alias("sum")).toArrow()
+        return np.bincount(found["place"].to_numpy(), found["sum"].to_numpy(), shape[1 - axis])
+
+
 @dataclass(frozen=True)
 class Design:
     """A sparse matrix of densities, with a row per ``target`` and a column per slot."""
@@ -88,9 +141,7 @@ class Design:
     features: Features
     slots: np.ndarray
     target: np.ndarray
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
+    matrix: LocalMatrix | StoredMatrix
 
     def fit(
         self,
@@ -111,9 +162,8 @@ class Design:
         mean, square = np.zeros((2, len(parameters)))
         for epoch in range(1, epochs + 1):
             weights = parameters[:-1]
-            sums = np.bincount(self.rows, self.values * weights[self.columns], len(self.target))
-            slopes = slope(sums + parameters[-1])
-            pulls = np.bincount(self.columns, self.values * slopes[self.rows], len(weights))
+            slopes = slope(self.matrix.sums(weights, axis=1) + parameters[-1])
+            pulls = self.matrix.sums(slopes, axis=0)
             gradient = np.r_[pulls + decay * weights, slopes.sum()]
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
@@ -133,10 +183,18 @@ def logit(probability: float) -> float:
 
 
 def gather_design(
-    sample: DataFrame, features: Features, max_features: int, only_positive: bool = False
+    sample: DataFrame,
+    features: Features,
+    max_features: int | None = None,
+    only_positive: bool = False,
+    gathered_entries: int = GATHERED_ENTRIES,
 ) -> Design:
-    """The matrix of a stored, bounded sample of ``doc_id, text, target``, in its best features."""
-    slots = _screened(sample, features, max_features, only_positive)
+    """The matrix of a stored, bounded sample of ``doc_id, text, target``.
+
+    It has a column for every significant feature. With more than ``gathered_entries`` entries it
+    stays in Spark, and lasts only as long as the enclosing ``scratch_scope``.
+    """
+    slots, n_entries = _screened(sample, features, max_features, only_positive)
 
     def entries(texts: list[bytes]) -> pa.Array:
         rows, found, values = features.densities(texts)
@@ -150,20 +208,23 @@ def gather_design(
 
     row = map_texts(F.col("text"), entries, "columns array<int>, values array<float>")
     table = sample.select("doc_id", "target", row.alias("row")).select("doc_id", "target", "row.*")
-    table = table.toArrow().sort_by([("doc_id", "ascending"), ("target", "ascending")])
+    order = [("doc_id", "ascending"), ("target", "ascending")]
+    if n_entries > gathered_entries:
+        keys = sample.select("doc_id", "target")
+        target = keys.toArrow().sort_by(order)["target"].to_numpy()
+        numbers = keys.withColumn("row", F.row_number().over(Window.orderBy(*keys.columns)) - 1)
+        stored = materialize(table.join(numbers, keys.columns).drop(*keys.columns))
+        return Design(features, slots, target, StoredMatrix((len(target), len(slots)), stored))
+    table = table.toArrow().sort_by(order)
     columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
-    return Design(
-        features,
-        slots,
-        target=table["target"].to_numpy(),
-        rows=columns.value_parent_indices().to_numpy(),
-        columns=columns.flatten().to_numpy().astype(np.int64),
-        values=values.flatten().to_numpy(),
-    )
+    matrix = LocalMatrix.of_lists((len(table), len(slots)), np.arange(len(table)), columns, values)
+    return Design(features, slots, table["target"].to_numpy(), matrix)
 
 
-def _screened(sample: DataFrame, features: Features, limit: int, only_positive: bool) -> np.ndarray:
-    """The slots, ascending, whose densities correlate most with the target."""
+def _screened(
+    sample: DataFrame, features: Features, limit: int | None, only_positive: bool
+) -> tuple[np.ndarray, int]:
+    """The slots, ascending, that correlate with the target, and how many entries they have."""
     mean, spread = sample.agg(F.avg("target"), F.stddev_pop("target")).fillna(0.0).first()
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,14 +241,15 @@ def _screened(sample: DataFrame, features: Features, limit: int, only_positive:
     correlation = F.sum("product") / F.sqrt(F.sum("square"))
     # Rounded, so that the order in which tasks add up cannot break ties.
     strength = F.round(correlation if only_positive else F.abs(correlation), 6)
-    best = (
+    significant = (
         sample.select(F.col("text").cast("binary"), "target")
         .mapInArrow(partial_sums, "slot long, documents double, product double, square double")
         .groupBy("slot")
         .agg(F.sum("documents").alias("documents"), strength.alias("strength"))
         .where(F.col("documents") >= _MIN_DOCUMENTS)
         .where(F.col("strength") > _MIN_STANDARD_ERRORS * spread)
-        .orderBy(F.desc("strength"), "slot")
-        .limit(limit)
     )
-    return np.sort(best.toArrow()["slot"].to_numpy())
+    if limit is not None:
+        significant = significant.orderBy(F.desc("strength"), "slot").limit(limit)
+    found = significant.select("slot", "documents").toArrow()
+    return np.sort(found["slot"].to_numpy()), int(found["documents"].to_numpy().sum())

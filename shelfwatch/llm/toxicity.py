@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.copies import Copies
 from shelfwatch.llm.frames import sample_texts, with_fields
 from shelfwatch.llm.linear import Features, LinearScorer, gather_design, logit, sigmoid
 from shelfwatch.llm.texts import Words, byte_class
@@ -19,7 +20,6 @@ THRESHOLD = 0.3
 PASSAGE_WORDS = 300
 MAX_TOXIC = 4_000
 MAX_UNLABELLED = 16_000
-MAX_FEATURES = 1_000
 
 _ALPHABET = byte_class(rb"[a-z0-9\x80-\xFF]")
 _STEM_BYTES = (4, 5, 6, 7)
@@ -37,9 +37,15 @@ def _words_and_stems(words: Words) -> list[np.ndarray]:
 FEATURES = Features(_split, _words_and_stems, extra_words=100)
 
 
-def toxic_share(labels: DataFrame) -> float:
-    """The class prior, from a table of randomly chosen, judged documents; 0 if none is judged."""
-    return labels.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
+def toxic_share(labels: DataFrame, copies: Copies) -> float:
+    """The class prior, from a table of randomly chosen, judged documents; 0 if none is judged.
+
+    As in training, a group of ``copies`` counts once, by its least judged id, and null and unknown
+    ids are ignored.
+    """
+    judged = labels.dropna(subset="toxic")
+    shares = judged.groupBy("doc_id").agg(F.avg((F.col("toxic") == 1).cast("int")).alias("share"))
+    return shares.join(copies.originals(judged), "doc_id").agg(F.avg("share")).first()[0] or 0.0
 
 
 def train_toxicity(
@@ -48,28 +54,32 @@ def train_toxicity(
     prior: float,
     max_toxic: int = MAX_TOXIC,
     max_unlabelled: int = MAX_UNLABELLED,
-    max_features: int = MAX_FEATURES,
+    *,
+    copies: Copies | None = None,
 ) -> LinearScorer:
     """Learn from the documents named by ``toxic_ids.doc_id``, against all ``docs`` as unlabelled.
 
-    The fit takes at most ``max_toxic`` and ``max_unlabelled`` whole texts, and the ``max_features``
-    words and word stems that are most typical of the toxic ones. Null and unknown ids are ignored
-    and repeated ones count once. Without a toxic example, every text scores ``prior``.
+    The fit takes at most ``max_toxic`` and ``max_unlabelled`` whole texts, and every word and word
+    stem that is significantly more common in the toxic ones. Null and unknown ids are ignored. A
+    repeated id counts once, as does a group of exact or near copies; pass the ``copies`` among
+    ``docs`` if they are known already. Without a toxic example, every text scores ``prior``.
     """
     prior = float(np.clip(prior, _LEAST_PRIOR, 1 - _LEAST_PRIOR))
-    toxic = sample_texts(docs, max_toxic, toxic_ids.select("doc_id"))
-    unlabelled = sample_texts(docs, max_unlabelled).withColumn("target", F.lit(0.0))
     with scratch_scope():
+        copies = copies or Copies.among(docs)
+        toxic = sample_texts(docs, max_toxic, copies.originals(toxic_ids))
+        unlabelled = sample_texts(docs, max_unlabelled, copies.originals())
+        unlabelled = unlabelled.withColumn("target", F.lit(0.0))
         sample = materialize(unlabelled.union(toxic.withColumn("target", F.lit(1.0))))
-        design = gather_design(sample, FEATURES, max_features, only_positive=True)
-    is_toxic = design.target == 1
-    return design.fit(
-        lambda margins: non_negative_risk_slope(margins, is_toxic, prior),
-        bias=logit(prior),
-        step=30.0,
-        decay=1e-8,
-        least_weight=0.0,
-    )
+        design = gather_design(sample, FEATURES, only_positive=True)
+        is_toxic = design.target == 1
+        return design.fit(
+            lambda margins: non_negative_risk_slope(margins, is_toxic, prior),
+            bias=logit(prior),
+            step=30.0,
+            decay=1e-8,
+            least_weight=0.0,
+        )
 
 
 def non_negative_risk_slope(margins: np.ndarray, is_toxic: np.ndarray, prior: float) -> np.ndarray:

@@ -63,6 +63,11 @@ def edited(text: str, seed, changes: int) -> str:
     return " ".join(words)
 
 
+def copies_of(text: str, count: int) -> list[tuple]:
+    """Rows with unused ids: exact copies of ``text``, and in turn copies with a word changed."""
+    return [(10**9 + n, edited(text, n, 1) if n % 2 else text) for n in range(count)]
+
+
 def documents(spark: SparkSession, texts) -> DataFrame:
     return frame(spark, DOCUMENT, list(enumerate(texts)))
 

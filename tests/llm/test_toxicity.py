@@ -8,7 +8,7 @@ import pytest
 from shelfwatch.llm.jobs import toxicity_scores
 from shelfwatch.llm.linear import sigmoid
 from shelfwatch.llm.toxicity import non_negative_risk_slope, score_toxicity, train_toxicity
-from tests.llm.support import DOCUMENT, documents, odd_rows, prose, with_clashes
+from tests.llm.support import DOCUMENT, copies_of, documents, odd_rows, prose, with_clashes
 from tests.support import dicts, frame, stored_rows, tuples
 
 
@@ -71,3 +71,41 @@ def test_held_out_labels_do_not_reach_the_model(spark, corpus_dir, tmp_path):
     pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{corpus_dir}/documents.parquet")
     assert tuples(toxicity_scores(spark, str(tmp_path))) == tuples(scores)
+
+
+def test_every_significant_word_gets_a_weight(spark):
+    # 1,500 made-up insults, of which each toxic text has a different third.
+    insults = np.array([f"{number:04}zorkw" for number in range(1500)])
+    toxic = [" ".join(np.random.default_rng(n).permutation(insults)[:500]) for n in range(60)]
+    docs = documents(spark, toxic + [prose(n) for n in range(1000)])
+    model = train_toxicity(docs, docs.where("doc_id < 60"), prior=60 / 1060)
+    _, slots, _ = model.features.densities([" ".join(insults).encode()])
+    assert np.array_equal(model.slots, slots)
+    # Only a slot that a clean word also hashes to may be fitted to zero.
+    _, clean, _ = model.features.densities([prose(n).encode() for n in range(1000)])
+    assert np.isin(model.slots[model.weights == 0], clean).all()
+
+
+@pytest.mark.parametrize("share", [0.03, 1 / 3])
+def test_copies_of_one_toxic_text_hide_no_language(spark, large_corpus_dir, tmp_path, share):
+    docs, labels = (stored_rows(large_corpus_dir, name) for name in ("documents", "labels"))
+    toxic = {row["doc_id"]: row["toxic"] for row in labels}
+    languages = {row["doc_id"]: row["lang"] for row in docs}
+    texts = (row["text"] for row in docs if toxic.get(row["doc_id"]))
+    text = next(text for text in texts if len(set(text.split())) > 400)
+    for doc_id, copy in copies_of(text, round(len(docs) * share / (1 - share))):
+        docs.append({"doc_id": doc_id, "text": copy})
+        if doc_id % 5 < 2:
+            labels.append({"doc_id": doc_id, "toxic": 1})
+    pq.write_table(pa.Table.from_pylist(docs), tmp_path / "documents.parquet")
+    pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
+
+    held_out = toxicity_scores(spark, str(tmp_path)).where("held_out")
+    outcomes = Counter(
+        (languages[doc_id], toxic[doc_id], predicted)
+        for doc_id, predicted in tuples(held_out, "doc_id", "predicted")
+        if doc_id in toxic
+    )
+    for language in set(languages.values()):
+        assert outcomes[language, 1, 1] > 4 * outcomes[language, 1, 0], sorted(outcomes.items())
+        assert outcomes[language, 0, 0] > 50 * outcomes[language, 0, 1], sorted(outcomes.items())
