@@ -185,7 +185,6 @@ def logit(probability: float) -> float:
 def gather_design(
     sample: DataFrame,
     features: Features,
-    max_features: int | None = None,
     only_positive: bool = False,
     gathered_entries: int = GATHERED_ENTRIES,
 ) -> Design:
@@ -194,7 +193,7 @@ def gather_design(
     It has a column for every significant feature. With more than ``gathered_entries`` entries it
     stays in Spark, and lasts only as long as the enclosing ``scratch_scope``.
     """
-    slots, n_entries = _screened(sample, features, max_features, only_positive)
+    slots, n_entries = _screened(sample, features, only_positive)
 
     def entries(texts: list[bytes]) -> pa.Array:
         rows, found, values = features.densities(texts)
@@ -221,9 +220,7 @@ def gather_design(
     return Design(features, slots, table["target"].to_numpy(), matrix)
 
 
-def _screened(
-    sample: DataFrame, features: Features, limit: int | None, only_positive: bool
-) -> tuple[np.ndarray, int]:
+def _screened(sample: DataFrame, features: Features, only_positive: bool) -> tuple[np.ndarray, int]:
     """The slots, ascending, that correlate with the target, and how many entries they have."""
     mean, spread = sample.agg(F.avg("target"), F.stddev_pop("target")).fillna(0.0).first()
 
@@ -249,7 +246,5 @@ def _screened(
         .where(F.col("documents") >= _MIN_DOCUMENTS)
         .where(F.col("strength") > _MIN_STANDARD_ERRORS * spread)
     )
-    if limit is not None:
-        significant = significant.orderBy(F.desc("strength"), "slot").limit(limit)
     found = significant.select("slot", "documents").toArrow()
     return np.sort(found["slot"].to_numpy()), int(found["documents"].to_numpy().sum())

@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.copies import Copies
 from shelfwatch.llm.frames import sample_texts, with_fields
 from shelfwatch.llm.linear import Features, LinearScorer, gather_design, logit, sigmoid
 from shelfwatch.llm.statistics import REPEAT_WINDOW_WORDS, ratios, text_counts
@@ -22,7 +23,6 @@ from shelfwatch.sources.folders import materialize, scratch_scope
 GOOD, BAD = 1, -1
 THRESHOLD = 0.5
 MAX_EXAMPLES = 10_000
-MAX_FEATURES = 300
 
 # Before any data, a labeller counts as right on 8 of 10 documents, and 8 of 10 documents as good.
 _PRIOR_RIGHT, _PRIOR_TOTAL = 8, 10
@@ -108,9 +108,19 @@ class LabelModel:
         return 1 / (1 + F.exp(-logit(self.good_share) - evidence))
 
 
-def fit_label_model(docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS) -> LabelModel:
-    """Fit on all documents. Only their patterns of votes are gathered: 2^labellers at most."""
-    cast = docs.select(*votes(F.col("text"), labellers))
+def fit_label_model(
+    docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS, ids: DataFrame | None = None
+) -> LabelModel:
+    """Fit on all documents, or on all that ``ids.doc_id`` names, without repeats.
+
+    Only their patterns of votes are gathered: 2^labellers at most.
+    """
+    voted = votes(F.col("text"), labellers)
+    if ids is None:
+        cast = docs.select(*voted)
+    else:
+        cast = docs.select("doc_id", *voted).distinct().join(ids.select("doc_id"), "doc_id")
+        cast = cast.drop("doc_id")
     tally = np.array(sorted(cast.groupBy(*cast.columns).count().collect()), np.int64)
     tally = tally.reshape(-1, len(labellers) + 1)
     return LabelModel.fit(tally[:, :-1], tally[:, -1])
@@ -120,23 +130,24 @@ def train_quality_classifier(
     docs: DataFrame,
     labellers: Sequence[Labeller] = LABELLERS,
     max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
 ) -> LinearScorer:
     """Fit the label model on all ``docs``, and the scorer on ``max_examples`` of them at most.
 
+    In both, a group of exact or near copies counts once. Every significant feature gets a weight.
     A repeated id is one example, and a null id none. Without examples every text scores as good.
     """
-    label_model = fit_label_model(docs, labellers)
-    target = label_model.posterior(votes(F.col("text"), labellers)).alias("target")
     with scratch_scope():
-        sample = sample_texts(docs, max_examples).select("*", target)
-        design = gather_design(materialize(sample), FEATURES, max_features)
-    return design.fit(
-        lambda margins: (sigmoid(margins) - design.target) / max(len(margins), 1),
-        bias=logit(label_model.good_share),
-        step=1.0,
-        decay=1e-5,
-    )
+        originals = Copies.among(docs).originals()
+        label_model = fit_label_model(docs, labellers, originals)
+        target = label_model.posterior(votes(F.col("text"), labellers)).alias("target")
+        sample = sample_texts(docs, max_examples, originals).select("*", target)
+        design = gather_design(materialize(sample), FEATURES)
+        return design.fit(
+            lambda margins: (sigmoid(margins) - design.target) / max(len(margins), 1),
+            bias=logit(label_model.good_share),
+            step=1.0,
+            decay=1e-5,
+        )
 
 
 def quality_score(text: Column, model: LinearScorer) -> Column:

@@ -16,7 +16,16 @@ from shelfwatch.llm.quality_rules import (
     cover,
     learn_quality_rules,
 )
-from tests.llm.support import DOCUMENT, documents, junk, odd_rows, prose, spaced_words, with_clashes
+from tests.llm.support import (
+    DOCUMENT,
+    copies_of,
+    documents,
+    junk,
+    odd_rows,
+    prose,
+    spaced_words,
+    with_clashes,
+)
 from tests.support import dicts, frame, physical_plan, stored_rows, tuples
 
 LABEL = "doc_id long, quality int"
@@ -115,6 +124,27 @@ def test_the_classifier_agrees_with_labels_that_it_never_saw(corpus):
     assert outcomes[0, True] < 0.05 * outcomes[0, False]
 
 
+def test_a_third_of_the_rows_copied_from_one_junk_text_hides_no_other_junk(spark, corpus):
+    docs, labels = corpus
+    docs = docs.select("doc_id", "text")
+    bad = tuples(docs.join(labels.where("quality = 0"), "doc_id"), "doc_id", "text")
+    text = next(text for _, text in bad if len(set(spaced_words(text))) > 400)
+    flooded = docs.union(frame(spark, DOCUMENT, copies_of(text, docs.count() // 2)))
+    scored = score_quality(docs.join(labels, "doc_id"), train_quality_classifier(flooded))
+    outcomes = Counter(tuples(scored, "quality", "kept"))
+    assert outcomes[1, False] < 0.005 * outcomes[1, True]
+    assert outcomes[0, True] < 0.05 * outcomes[0, False]
+
+
+def test_every_significant_word_of_junk_gets_a_weight(spark):
+    # 600 made-up junk words, of which each junk text has a different third.
+    words = np.array([f"BUY{number}###" for number in range(600)])
+    spam = [" ".join(np.random.default_rng(n).permutation(words)[:200]) for n in range(60)]
+    model = train_quality_classifier(documents(spark, spam + [prose(n) for n in range(400)]))
+    own_slots = next(model.features.slots(model.features.split([" ".join(words).encode()])))
+    assert np.isin(own_slots, model.slots[model.weights < 0]).all()
+
+
 def test_a_clean_corpus_is_not_split_into_good_and_bad(corpus):
     docs, labels = corpus
     clean = docs.join(labels.where("quality = 1"), "doc_id")
