@@ -113,6 +113,10 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     They replace any columns of the same names. A null role or text becomes empty. A record that is
     null, malformed or of no declared layout stays, with null ``layout`` and ``turns``, so that it
     can be counted or set aside. Rows are converted one by one, so repeated ones stay repeated.
+
+    Spark's parser also takes a record for malformed if it has a string of over 20 million
+    characters, or exceeds 128 MiB once parsed. ``gather_turns`` needs no parser and has neither
+    limit.
     """
     catalogue = materialize(schema_catalogue(records, layouts).select("fingerprint", "layout"))
     parsed = F.col("parsed")
