@@ -5,9 +5,14 @@ products that a customer took up one after the other, which gives as many links
 whereas pairing all of a customer's products would give their square. A product's score is the sum
 of the confidences of the rules that lead to it from the customer's history. Every other product of
 the catalogue ranks below those, by popularity.
+
+One known product brings in many candidates, and adaptive execution sizes a join's tasks only by
+what goes into it. So the candidates are counted first, and that number decides how many tasks make
+and score them.
 """
 
 from datetime import datetime
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,11 +20,13 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import times
 from shelfwatch.functions.terms import is_failed, or_zero, present
 from shelfwatch.operators.keyed import first_landed, join_on
-from shelfwatch.operators.timeline import Timeline, nearest, numbered, total
+from shelfwatch.operators.timeline import SLICE, Timeline, nearest, numbered, total
 from shelfwatch.sources.folders import materialize
 
 MIN_CONFIDENCE = 0.02
+CANDIDATES_PER_TASK_SETTING = "spark.shelfwatch.candidatesPerTask"
 
+_CANDIDATES_PER_TASK = 500_000
 # Confidences are damped as if each product had this many more links, so that one chance link of a
 # rarely ordered product does not look like a certainty.
 _PRIOR_LINKS = 10
@@ -35,27 +42,30 @@ def recommend(
     """The best ``offers`` among the products that each affected customer has not yet ordered."""
     history = materialize(_history(orders, products, before))
     affected = history.where("failed").select("customer_id").distinct()
-    known = join_on(history, affected, ["customer_id"], "left_semi").select(
-        "customer_id", "product_id", "place"
-    )
+    known = join_on(history, affected, ["customer_id"], "left_semi")
+    known = materialize(known.select("customer_id", "product_id", "place"))
     rules = materialize(association_rules(history, min_confidence))
-    by_rule = known.join(rules, "product_id").select(
-        "customer_id", F.col("consequent").alias("product_id"), "confidence"
-    )
     # Each product that a customer knows brings in one more of the most popular, so that ``offers``
     # of those are left even if the customer knows nothing else.
     place = F.col("place")
     ranks = F.sequence(F.when(place == 1, place).otherwise(place + offers), place + offers)
-    by_popularity = known.select("customer_id", F.explode(ranks).alias("rank")).join(
-        _popularity_ranks(history, products), "rank"
+    wanted = known.select("customer_id", F.explode(ranks).alias("rank"))
+
+    tasks = _task_count(known, rules, wanted)
+    by_rule = _spread_join(known, rules, "product_id", tasks).select(
+        "customer_id", F.col("consequent").alias("product_id"), "confidence"
+    )
+    by_popularity = _spread_join(wanted, _popularity_ranks(history, products), "rank", tasks)
+    candidates = by_rule.unionByName(by_popularity, allowMissingColumns=True).unionByName(
+        known, allowMissingColumns=True
     )
 
     score = F.coalesce(F.round(F.sum("confidence"), 9), min_confidence / (F.min("rank") + 1))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        by_rule.unionByName(by_popularity, allowMissingColumns=True)
-        .unionByName(known, allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
+        _sliced(candidates, "customer_id", "product_id", like=known)
+        .repartition(tasks, "customer_id", SLICE)
+        .groupBy("customer_id", SLICE, "product_id")
         .agg(score.alias("score"), F.count("place").alias("known"))
         .where(F.col("known") == 0)
         .withColumn("position", F.row_number().over(best_first))
@@ -114,3 +124,29 @@ def _popularity_ranks(history: DataFrame, products: DataFrame) -> DataFrame:
         "product_id", (-or_zero("customers")).alias("obscurity")
     )
     return numbered(materialize(catalogue), ["obscurity", "product_id"], "rank").drop("obscurity")
+
+
+def _task_count(known: DataFrame, rules: DataFrame, wanted: DataFrame) -> int:
+    """How many tasks the candidates need, found without making them. Every core gets one."""
+    spark = known.sparkSession
+    reach = known.groupBy("product_id").count().join(rules, "product_id").select("count")
+    counts = reach.union(known.groupBy().count()).union(wanted.groupBy().count())
+    candidates = counts.agg(F.sum("count")).first()[0]
+    per_task = int(spark.conf.get(CANDIDATES_PER_TASK_SETTING, str(_CANDIDATES_PER_TASK)))
+    return max(spark.sparkContext.defaultParallelism, ceil(candidates / per_task))
+
+
+def _spread_join(rows: DataFrame, lookup: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Join customers' ``rows`` to the few rows that ``lookup`` has per key, in ``tasks`` tasks.
+
+    The customers of a hot key are cut into slices, and each slice gets its own copy of those rows.
+    """
+    keys = [key, SLICE]
+    rows = _sliced(rows, key, "customer_id", like=rows)
+    copies = lookup.join(rows.select(keys).distinct(), key).repartition(tasks, *keys)
+    return rows.repartition(tasks, *keys).join(copies.hint("shuffle_hash"), keys).drop(SLICE)
+
+
+def _sliced(rows: DataFrame, key: str, order: str, like: DataFrame) -> DataFrame:
+    """Add ``SLICE``, from 0, which cuts the keys that are oversized in ``like`` along ``order``."""
+    return Timeline([key], [order]).balanced_for(like).sliced(rows).fillna({SLICE: 0})
