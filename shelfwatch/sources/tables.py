@@ -76,6 +76,9 @@ class Table(ABC):
     def read(self, before: int | None = None) -> DataFrame:
         """The table, or what it held before a batch: the view that a retry of that batch needs."""
 
+    def has_batches(self, before: int | None = None) -> bool:
+        return any(self._parts(before))
+
     def last_batch(self) -> int | None:
         return max(self.log.numbers() + self.base.numbers(), default=None)
 
@@ -258,15 +261,28 @@ class DatedTable:
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store at most one row per key. A row whose ``deleted`` column is true removes its key."""
         marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        stamp = {"version": F.lit(batch), "event_date": utc_date(self._dated_by)}
-        self._versions.append(marked.withColumns(stamp).hint("rebalance", "event_date"), batch)
+        self._versions.append(self._stamped(marked, batch).hint("rebalance", "event_date"), batch)
+
+    def read(
+        self, before: int | None = None, dated: bool = False, without: DataFrame | None = None
+    ) -> DataFrame:
+        """The table, or what it held before a batch. With ``dated`` it keeps ``event_date``.
 
-    def read(self, before: int | None = None, dated: bool = False) -> DataFrame:
-        """The table, or what it held before a batch. With ``dated`` it keeps ``event_date``."""
-        latest = greatest_row(self._versions.read(before), ["event_date", *self.keys], ["version"])
+        The keys of ``without`` are left out. They count as the newest deletions, which unlike an
+        anti join costs the stored rows no further shuffle.
+        """
+        versions = self._versions.read(before)
+        if without is not None and self._versions.has_batches(before):
+            deletions = without.select(*self.keys, F.lit(True).alias(DELETED))
+            deletions = self._stamped(deletions, self._versions.next_batch())
+            versions = versions.unionByName(deletions, allowMissingColumns=True)
+        latest = greatest_row(versions, ["event_date", *self.keys], ["version"])
         rows = latest.where(~F.col(DELETED)).drop("version", DELETED)
         return rows if dated else rows.drop("event_date")
 
+    def _stamped(self, rows: DataFrame, batch: int) -> DataFrame:
+        return rows.withColumns({"version": F.lit(batch), "event_date": utc_date(self._dated_by)})
+
 
 class SharedTable:
     """An append-only table that several jobs fill, each numbering its own batches.

@@ -27,8 +27,8 @@ class SalesReport(StreamingJob):
     """Orders, units and revenue per day and product, counting each order in its last version.
 
     The stream's state remembers in which cells of the report an order has ever been. A micro-batch
-    adds up only those cells again, from orders stored by date, so it opens no other dates, and no
-    rounding error can build up from taking amounts off again.
+    adds up only those cells again, from its own orders and the earlier ones stored by date. So it
+    opens no other dates, and no rounding error can build up from taking amounts off again.
     """
 
     @property
@@ -48,23 +48,28 @@ class SalesReport(StreamingJob):
             F.max_by(F.struct(*_CELL.names, *_VALUES.names), "landed_ts").alias("last"),
             F.collect_set(F.struct(*_CELL.names)).alias("cells"),
         )
-        return self._start("sales-report", versions, self._store)
+        # One row per order and cell. This must happen before the micro-batch is cached: while it
+        # has the column that it is partitioned by, a plan that uses it twice computes it again.
+        visits = versions.select("order.id", "last", F.inline("cells"))
+        has_left = F.struct(*_CELL.names) != F.struct(*[f"last.{name}" for name in _CELL.names])
+        values = {name: F.col("last")[name] for name in _VALUES.names}
+        visits = visits.withColumns(values | {DELETED: has_left}).drop("last")
+        return self._start("sales-report", visits, self._store)
 
-    def _store(self, changed: DataFrame, batch: int) -> None:
+    def _store(self, visits: DataFrame, batch: int) -> None:
         folder = self.workspace.table_folder("sales_report_orders")
         schema = record(_CELL, _VALUES, id=TEXT)
         orders = DatedTable(folder, schema, [*_CELL.names, "id"], "day_start")
-        has_left = F.struct(*_CELL.names) != F.struct(*[f"last.{name}" for name in _CELL.names])
-        visits = changed.select("order.id", "last", F.inline("cells"))
-        values = {name: F.col("last")[name] for name in _VALUES.names}
-        orders.upsert(visits.withColumns(values | {DELETED: has_left}), batch)
+        orders.upsert(visits, batch)
 
         cells = visits.select(*_CELL.names, times.utc_date("day_start").alias("event_date"))
-        present = on_dates_of(orders.read(batch + 1, dated=True), cells)
-        present = join_on(present, cells.distinct(), cells.columns, "left_semi")
+        unchanged = on_dates_of(orders.read(batch, dated=True, without=visits), cells)
+        unchanged = join_on(unchanged, cells.distinct(), cells.columns, "left_semi")
+        # An order counts for nothing in a cell that it has left, but that cell is added up again.
+        counted = visits.withColumn("order_status", F.when(~F.col(DELETED), F.col("order_status")))
         sold = F.when(is_sale(), F.col("quantity"))
         totals = (
-            present.unionByName(cells, allowMissingColumns=True)
+            unchanged.unionByName(counted, allowMissingColumns=True)
             .groupBy(*_CELL.names)
             .agg(
                 F.count_if(is_completed()).alias("completed_orders"),

@@ -2,6 +2,8 @@
 
 import importlib.util
 import math
+from collections import Counter
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -116,6 +118,21 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that the jobs within ``read``, ``shuffled`` out and ``fetched`` back."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextJobId()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    tracker, jobs = spark.sparkContext.statusTracker(), context.dagScheduler().nextJobId()
+    for number in {n for job in range(first, jobs) for n in tracker.getJobInfo(job).stageIds}:
+        stage = context.statusStore().lastStageAttempt(number)
+        moved["read"] += stage.inputRecords()
+        moved["shuffled"] += stage.shuffleWriteRecords()
+        moved["fetched"] += stage.shuffleReadRecords()
+
+
 def _is_same_value(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9) or (math.isnan(left) and math.isnan(right))
