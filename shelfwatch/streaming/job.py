stream_dedup_orders: pick first arrivals without a cache

Symptom: Every micro-batch was cached whole and counted only to be used once, and each new order went through the last shuffle twice.
Evidence: For 1,066,240 order rows, the stage that filled the cache was the costliest, the cache was scanned twice, and the last shuffle moved 2,051,433 rows for 1,024,682 results.
Fix: Send the micro-batch straight into the choice of first rows, with a marker only for keys that earlier batches had; a retry still goes over its rows to commit their keys. Admission shares this path. State keeps its layout and holds only keys, so the second scan, of the key column alone, stays.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 590 -> 441 s, shuffle 1.60 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 1.10 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 2650 -> 1700 s, shuffle 9.70 -> 8.79 GB, spill 4.75 -> 0.00 GB, read 19.19 -> 6.76 GB, longest task 56 -> 22 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 593 -> 461 s, shuffle 1.58 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 1.07 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.concurrency import side_by_side
+from shelfwatch.operators.keyed import least_row
 from shelfwatch.sources.folders import scratch_scope
 from shelfwatch.sources.workspace import Workspace
 
@@ -36,8 +37,8 @@ class StreamingJob:
         """Call ``store`` with the new or changed rows and the number of each micro-batch.
 
         After a failure it is called again with the same rows and number, so it must be idempotent.
-        The rows are computed once and cached, unless ``single_pass`` says that the stream has no
-        state and ``store`` has no use for that.
+        The rows are computed once and cached, unless ``single_pass`` says that ``store`` has no use
+        for that. A stream's state is then committed only if ``store`` goes over all the rows.
         """
 
         def run_batch(rows: DataFrame, batch: int) -> None:
@@ -72,23 +73,25 @@ class StreamingJob:
     ) -> StreamingQuery:
         """Like ``_start``, with each key once: its least row by ``order`` in its first micro-batch.
 
-        The stream's state holds only the keys. The rows travel beside it, and meet them per batch.
+        The stream's state holds only the keys, which it gets from a scan of their columns. The rows
+        travel beside it and are not cached, so ``store`` must go over them once, on a retry too.
         """
         # The keys travel as one struct: Spark cannot cache a micro-batch that it knows to be sorted
         # by one of the source's own columns.
-        keyed = stream.withColumn("_key", F.struct(*keys))
+        batch_keys = _new_keys(stream.withColumn("_key", F.struct(*keys)))
         if set(keys) == set(stream.columns):
-            return self._start(name, _new_keys(keyed).select("_key.*"), store)
+            return self._start(name, batch_keys.where("_is_new").select("_key.*"), store)
+
+        # A key that an earlier micro-batch had gets a stand-in, which sorts ahead of all its rows.
+        stand_ins = batch_keys.where(~F.col("_is_new")).select("_key.*", "_is_new")
+        candidates = stream.withColumn("_is_new", F.lit(True)).unionByName(stand_ins, True)
+        place = ["_is_new", *[column for column in order if column not in keys]]
 
         def store_firsts(rows: DataFrame, batch: int) -> None:
-            place = F.when(F.col("_is_new").isNull(), F.struct(*order))
-            firsts = rows.groupBy("_key").agg(
-                F.min_by(F.struct(*stream.columns), place).alias("first"),
-                F.bool_or("_is_new").alias("is_new"),
-            )
-            store(firsts.where("is_new").select("first.*"), batch)
+            with self._adaptive(rows.sparkSession):
+                store(least_row(rows, keys, place).where("_is_new").drop("_is_new"), batch)
 
-        return self._start(name, keyed.unionByName(_new_keys(keyed), True), store_firsts)
+        return self._start(name, candidates, store_firsts, single_pass=True)
 
     @contextmanager
     def _adaptive(self, stream_session: SparkSession) -> Iterator[None]:
@@ -125,15 +128,14 @@ def on_dates_of(history: DataFrame, affected: DataFrame) -> DataFrame:
 
 
 def _new_keys(stream: DataFrame) -> DataFrame:
-    """Each ``_key`` of a stream, in the first micro-batch that has it.
+    """Each ``_key`` of a micro-batch once, and whether it ``_is_new`` to the stream.
 
     ``dropDuplicates`` would shuffle every copy of a hot key to one task. An aggregation reduces
-    copies before the shuffle. It reports a key each time it recurs, so those that more than one
-    micro-batch has seen are left out.
+    copies before the shuffle. It reports a key each time it recurs, so a key is new only as long as
+    a single micro-batch has seen it.
     """
     return (
         stream.select("_key", F.current_timestamp().alias("batch_ts"))
         .groupBy("_key")
         .agg((F.min("batch_ts") == F.max("batch_ts")).alias("_is_new"))
-        .where("_is_new")
     )

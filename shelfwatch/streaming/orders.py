@@ -31,7 +31,13 @@ class CleanOrders(StreamingJob):
         return AppendTable(folder, INPUT_TABLES["order_events"])
 
     def start(self, orders: DataFrame, key: str = "order_id") -> StreamingQuery:
-        store, order = self.table.append, ["landed_ts", "id"]
+        def store(firsts: DataFrame, batch: int) -> None:
+            if self.table.log.folder(batch).exists():
+                # A retry has nothing left to write, but only a pass over the rows commits the keys.
+                firsts.count()
+            self.table.append(firsts, batch)
+
+        order = ["landed_ts", "id"]
         return self._start_on_first_arrivals("clean-orders", orders, store, [key], order)
 
 

@@ -1,7 +1,7 @@
 """A micro-batch must not go over its rows more often than its result needs."""
 
 from shelfwatch.catalog import JOBS
-from tests.support import at, rows_moved, tuples, write_tables
+from tests.support import at, in_order, rows_moved, tuples, write_tables
 
 ROWS = 3000
 
@@ -51,3 +51,42 @@ def test_the_sales_report_follows_null_keys_and_repeats_across_loads(spark, tmp_
         orders = [dict(zip(columns, row), price=2.0) for row in rows]
         report = run_load(spark, tmp_path, "refresh_sales_report", part, order_events=orders)
         assert tuples(report) == expected
+
+
+def test_deduplication_shuffles_a_new_order_once_as_a_key_and_once_as_a_row(spark, tmp_path):
+    for part, redelivered in enumerate([[], sales(0)[:10]]):
+        with rows_moved(spark) as moved:
+            orders = sales(part) + redelivered
+            firsts = run_load(spark, tmp_path, "stream_dedup_orders", part, order_events=orders)
+        assert firsts.count() == (part + 1) * ROWS
+        assert moved["shuffled"] == 2 * len(orders) + len(redelivered)
+
+
+def test_deduplication_reduces_a_hot_key_before_its_shuffles(spark, tmp_path):
+    orders = [sale | {"order_id": None} for sale in sales(0)]
+    with rows_moved(spark) as moved:
+        firsts = run_load(spark, tmp_path, "stream_dedup_orders", 0, order_events=orders)
+    assert tuples(firsts, "id") == [("0-0",)]
+    assert moved["shuffled"] < ROWS / 100
+
+
+def test_deduplication_follows_null_keys_and_repeats_across_loads(spark, tmp_path):
+    columns, expected = ["order_id", "landed_ts", "id"], []
+    loads = [
+        ([], []),
+        (
+            [(None, at(2), "a"), (None, at(1), "c"), (None, at(1), "b"), ("", at(1), "d")] * 2,
+            [(None, at(1), "b"), ("", at(1), "d")],
+        ),
+        (
+            [(None, None, None), ("", at(), "e"), ("x", at(3), "f"), ("x", None, None)],
+            [("x", None, None)],
+        ),
+        ([], []),
+        ([("x", at(4), "f"), (None, at(4), "g"), ("X", at(4), "f")], [("X", at(4), "f")]),
+    ]
+    for part, (rows, added) in enumerate(loads):
+        orders = [dict(zip(columns, row)) for row in rows]
+        firsts = run_load(spark, tmp_path, "stream_dedup_orders", part, order_events=orders)
+        expected += added
+        assert tuples(firsts, *columns) == in_order(expected)
