live_order_intake: count arrivals as they are written

Symptom: Every micro-batch scanned the arrivals it had just written only to count them, and went on to join, settle and write three tables even if there were none.
Evidence: For 1,209,127 requests and movements, balancing the timeline began with a scan of all 313,502 arrivals and two stages that gave nothing but their number.
Fix: Observe the count during the write and hand it to the timeline. A batch with no new request or restock ends once its ids are remembered.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 718 -> 489 s, shuffle 1.36 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 1.19 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 2596 -> 1847 s, shuffle 8.84 -> 6.66 GB, spill 1.98 -> 0.00 GB, read 18.80 -> 6.23 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 615 -> 562 s, shuffle 1.33 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 1.14 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -72,13 +72,15 @@ class Timeline:
     cuts: DataFrame | None = None
     most_cuts: int = 0
 
-    def balanced_for(self, rows: DataFrame) -> "Timeline":
+    def balanced_for(self, rows: DataFrame, row_count: int | None = None) -> "Timeline":
         """Find the oversized keys of ``rows``, and where to cut them, from a sample.
 
         ``rows`` need only resemble the rows to be processed. Callers pass the raw table where they
-        can, which costs a scan of the key and order columns and no shuffle of them.
+        can, which costs a scan of the key and order columns and no shuffle of them. The rows are
+        counted first, unless the caller knows their ``row_count``.
         """
-        row_count = rows.count()
+        if row_count is None:
+            row_count = rows.count()
         slice_rows = _slice_rows(rows.sparkSession, row_count)
         if row_count <= 2 * slice_rows:
             return self

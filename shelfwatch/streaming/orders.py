@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -72,11 +72,15 @@ class OrderAdmission(StreamingJob):
         order = admission.INTAKE_ORDER.order
 
         def store(firsts: DataFrame, batch: int) -> None:
-            arrived = materialize(firsts.where(present("wanted")))
+            written, wanted = Observation(), firsts.where(present("wanted"))
+            arrived = materialize(wanted.observe(written, F.count("*").alias("rows")))
+            row_count = written.get["rows"]
+            if not row_count:
+                return
             catalogue = products.join(self.stock.read(before=batch), "product_id", "left")
             catalogue = catalogue.withColumn("opening_stock", F.coalesce("stock", "opening_stock"))
             enriched = admission.enrich_requests(arrived, catalogue)
-            timeline = admission.INTAKE_ORDER.balanced_for(arrived)
+            timeline = admission.INTAKE_ORDER.balanced_for(arrived, row_count)
             settled = materialize(admission.run_stock(enriched, timeline, movements is not None))
             self.record(admission.as_orders(settled), admission.as_ledger(settled), batch)
             left = F.max_by("stock_after", F.struct(*order)).alias("stock")

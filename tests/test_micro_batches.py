@@ -1,6 +1,8 @@
 """A micro-batch must not go over its rows more often than its result needs."""
 
 from shelfwatch.catalog import JOBS
+from shelfwatch.sources.workspace import Workspace
+from shelfwatch.streaming.orders import OrderIntake
 from tests.support import at, in_order, rows_moved, tuples, write_tables
 
 ROWS = 3000
@@ -90,3 +92,50 @@ def test_deduplication_follows_null_keys_and_repeats_across_loads(spark, tmp_pat
         firsts = run_load(spark, tmp_path, "stream_dedup_orders", part, order_events=orders)
         expected += added
         assert tuples(firsts, *columns) == in_order(expected)
+
+
+def request(key: str | None, product: str | None, second: int, units: int | None) -> dict:
+    return {"id": key, "product_id": product, "timestamp": at(second), "requested_quantity": units}
+
+
+def movement(key: str | None, product: str | None, second: int, kind: str | None) -> dict:
+    rise = {"quantity_before": 0, "quantity_after": 10, "movement_type": kind}
+    return {"id": key, "product_id": product, "landed_ts": at(second)} | rise
+
+
+def run_intake(spark, folder, part: int, requests: list[dict], movements: list[dict]):
+    products = [] if part else [{"product_id": "p", "opening_stock": 3}]
+    tables = {"order_requests": requests, "inventory_events": movements, "products": products}
+    return run_load(spark, folder, "live_order_intake", part, **tables)
+
+
+def test_intake_does_not_read_its_arrivals_to_count_them(spark, tmp_path):
+    requests = [request(str(n), "p", n, 1) for n in range(ROWS)]
+    with rows_moved(spark) as moved:
+        orders = run_intake(spark, tmp_path, 0, requests, [])
+    assert orders.count() == ROWS
+    # The source's keys and rows, the arrivals, and the verdicts for each of the three tables.
+    assert moved["read"] // ROWS == 2 + 1 + 3
+
+
+def test_intake_only_remembers_the_ids_of_a_load_with_nothing_to_judge(spark, tmp_path):
+    run_intake(spark, tmp_path, 0, [request("a", "p", 0, 2)], [])
+    run_intake(spark, tmp_path, 1, [request("a", "p", 0, 2)], [movement("m", "p", 1, "reduction")])
+    late_restock = movement("m", "p", 2, "restock")
+    orders = run_intake(spark, tmp_path, 2, [request("b", "p", 3, 1)], [late_restock])
+    assert tuples(orders, "id", "stock_after") == [("a", 1), ("b", 0)]
+    job = OrderIntake(Workspace(spark, str(tmp_path / "work")))
+    for table in (job.table, job.movements, job.stock):
+        assert table.log.numbers() == [0, 2]
+
+
+def test_intake_follows_null_keys_and_repeats_across_loads(spark, tmp_path):
+    assert run_intake(spark, tmp_path, 0, [], []).isEmpty()
+    requests = [("a", "p", 1, 2), ("b", None, 1, 1), ("c", "p", 2, None), (None, "p", 4, 2)]
+    movements = [("m", "p", 2, None), ("m", "p", 3, "restock"), (None, None, 3, "restock")]
+    later = [(None, "p", 6, 1), ("d", "p", 7, 5)], [(key, "p", 7, "restock") for key in ("a", None)]
+    for part, (asked, moved) in enumerate([(requests * 2, movements * 2), later], start=1):
+        load = [request(*row) for row in asked], [movement(*row) for row in moved]
+        orders = run_intake(spark, tmp_path, part, *load)
+    expected = [(None, 0, 1), ("a", 2, 1), ("b", 0, 0), ("d", 5, 6)]
+    assert tuples(orders, "id", "quantity", "stock_after") == expected
